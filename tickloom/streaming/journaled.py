@@ -1,0 +1,156 @@
+"""Streams whose results cannot be patched, because a correction can take back a high or an alert.
+
+Each batch is added to a journal, in a folder of its own, so a repeated batch overwrites itself.
+The coin-days that the batch can affect are then recomputed from the journal and replaced. Only the
+months that hold them are read or written.
+"""
+
+from abc import abstractmethod
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom import schemas
+from tickloom.functions.time import parse_stamp, utc_date
+from tickloom.operators import audits, candles, staging, ticks
+from tickloom.operators.keyed import distinct_dates
+from tickloom.schemas import DOUBLE, INSTANT, LONG, STRING, schema_of
+from tickloom.sources import filesystem
+from tickloom.sources.scratch import materialize
+from tickloom.sources.tables import DatedTable
+from tickloom.streaming.job import BatchJob
+
+
+class JournaledJob(BatchJob):
+    schema: StructType
+    """The stored result. A row belongs to its coin and the UTC date of its ``time_column``."""
+
+    time_column: str
+
+    reach: tuple[int, ...] = (0,)
+    """The journal's days that a day's results depend on, counted from that day."""
+
+    @abstractmethod
+    def entries(self, batch: DataFrame) -> DataFrame:
+        """What to keep of a batch, with ``coin_id`` and ``day``."""
+
+    @abstractmethod
+    def derive(self, entries: DataFrame) -> DataFrame:
+        """The results of some entries, given without ``day``."""
+
+    @property
+    def table(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.root}/table", self.schema, self.time_column)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        entries = self.entries(batch)
+        self._record(entries, batch_id)
+        recorded = self._journal(entries.schema, [f"{month}/batch={batch_id}" for month in self._months()])
+        if recorded is None:
+            return
+
+        affected_by = {-offset for offset in self.reach}
+        needed_for = {result + entry for result in affected_by for entry in self.reach}
+        touched = materialize(recorded.select("coin_id", "day").distinct())
+        dates = distinct_dates(touched, "day")
+
+        needed_dates = _shift_dates(dates, needed_for)
+        known = self._journal(entries.schema, {f"month={day.replace(day=1)}" for day in needed_dates})
+        inputs = known.where(F.col("day").between(min(needed_dates), max(needed_dates)))
+        inputs = inputs.join(_shift_days(touched, needed_for), ["coin_id", "day"], "left_semi")
+
+        affected = _shift_days(touched, affected_by)
+        self.table.replace_days(affected, _shift_dates(dates, affected_by), self.derive(inputs.drop("day")))
+
+    def _record(self, entries: DataFrame, batch_id: int) -> None:
+        writer = (
+            entries.withColumns({"month": F.trunc("day", "month"), "batch": F.lit(batch_id)})
+            .sortWithinPartitions("month", "batch", "day")
+            .write.partitionBy("month", "batch")
+            .option("partitionOverwriteMode", "dynamic")
+        )
+        filesystem.overwrite(self.spark, writer, f"{self.root}/journal")
+
+    def _months(self) -> list[str]:
+        return [name for name in filesystem.children(self.spark, f"{self.root}/journal") if name.startswith("month=")]
+
+    def _journal(self, schema: StructType, parts) -> DataFrame | None:
+        folders = [folder for part in parts if filesystem.exists(self.spark, folder := f"{self.root}/journal/{part}")]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders) if folders else None
+
+
+def _shift_dates(dates: list[date], offsets: set[int]) -> set[date]:
+    return {day + timedelta(days=offset) for day in dates for offset in offsets if (date.max - day).days >= offset}
+
+
+def _shift_days(coin_days: DataFrame, offsets: set[int]) -> DataFrame:
+    return coin_days.withColumn("day", F.explode(F.array(*[F.date_add("day", offset) for offset in sorted(offsets)])))
+
+
+class _PriceJob(JournaledJob):
+    """Journals the valid rows of a stream of raw prices."""
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return staging.clean_prices(batch).withColumn("day", utc_date("price_at"))
+
+
+class LiveCandles(_PriceJob):
+    """The candle fact of all raw prices seen so far, the unfinished day included."""
+
+    schema = schemas.CANDLE_FACT
+    time_column = "price_date"
+
+    def derive(self, entries: DataFrame) -> DataFrame:
+        return candles.candle_fact(candles.daily_candles(staging.dedupe_latest_load(entries)))
+
+
+class SlidingRanges(_PriceJob):
+    """High, low and mean price in 24-hour windows that start every six hours."""
+
+    schema = schema_of(coin_id=STRING, window_start=INSTANT, high_usd=DOUBLE, low_usd=DOUBLE, mean_usd=DOUBLE, n_points=LONG)
+    time_column = "window_start"
+    reach = (0, 1)
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return super().entries(batch.drop(*staging.GAUGES))
+
+    def derive(self, entries: DataFrame) -> DataFrame:
+        return ticks.sliding_ranges(staging.dedupe_latest_load(entries))
+
+
+class JumpAlerts(_PriceJob):
+    """Sudden price jumps. An alert that later data disproves is withdrawn."""
+
+    schema = schema_of(coin_id=STRING, price_at=INSTANT, price_usd=DOUBLE, previous_at=INSTANT, previous_usd=DOUBLE, ratio=DOUBLE)
+    time_column = "price_at"
+    reach = (-1, 0)
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return super().entries(batch.drop(*staging.GAUGES))
+
+    def derive(self, entries: DataFrame) -> DataFrame:
+        return ticks.price_jumps(staging.dedupe_latest_load(entries))
+
+
+class LoadMatches(JournaledJob):
+    """Each coin's price loads with the snapshots of the same run.
+
+    Its stream is :func:`~tickloom.operators.audits.load_sightings` of the price and the snapshot
+    stream. Either side may come first, by any margin.
+    """
+
+    schema = schema_of(coin_id=STRING, loaded_at=INSTANT, n_price_rows=LONG, n_snapshot_rows=LONG, snapshot_at=INSTANT)
+    time_column = "loaded_at"
+    reach = (0, 1)
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy("coin_id", "_loaded_at").agg(*[F.sum(name).alias(name) for name in ("n_price_rows", "n_snapshot_rows")])
+        return counts.withColumn("loaded_at", parse_stamp()).withColumn("day", utc_date("loaded_at")).drop("_loaded_at")
+
+    def derive(self, entries: DataFrame) -> DataFrame:
+        return audits.match_loads(entries)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests import odd_market
 from tickloom.session import build_session
 
 
@@ -20,6 +21,20 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_market_dir(tmp_path_factory):
+    return odd_market.write_tables(tmp_path_factory.mktemp("odd_market"), odd_market.tables())
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd_market"])
+def data_dir(request, spark, data_root, odd_market_dir):
+    """Each of two sets of input tables. The odd one is queried in a time zone far from UTC, which must never show."""
+    is_odd = request.param == "odd_market"
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham" if is_odd else "UTC")
+    yield odd_market_dir if is_odd else f"{data_root}/{request.param}"
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

@@ -1,5 +1,6 @@
 """UTC time arithmetic. It works on epoch numbers, so the session's time zone never matters."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -66,6 +67,12 @@ def elapsed_ms(start: Column | str, end: Column | str) -> Column:
     return F.unix_millis(end) - F.unix_millis(start)
 
 
+def is_among_dates(column: str, dates: Iterable[date]) -> Column:
+    """Like ``isin``, but built from one piece of text, as years of dates are slow to pass one by one."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def midnight_ms(day: date) -> int:
     return (day - _EPOCH.date()).days * DAY_MS
 

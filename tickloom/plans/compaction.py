@@ -1,5 +1,7 @@
 """Rewriting many small landed batches into a folder laid out by date."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -18,6 +20,9 @@ def compact_raw_prices(raw: DataFrame, target: str) -> DataFrame:
     A date gets one file, or as many evenly sized ones as it needs.
     """
     spark = raw.sparkSession
+    inside_target = f"{urlsplit(filesystem.qualified(spark, target)).path}/"
+    if any(unquote(urlsplit(file).path).startswith(inside_target) for file in raw.inputFiles()):
+        raise ValueError(f"{target} holds some of the input, which would be lost")
     rows = raw.select(schemas.RAW_PRICES.names).distinct().withColumn("price_date", date_of_ms("ts_ms"))
     arranged = rows.hint("rebalance", "price_date").sortWithinPartitions("price_date", "coin_id", "ts_ms")
     filesystem.overwrite(spark, arranged.write.partitionBy("price_date"), target)

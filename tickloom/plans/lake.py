@@ -39,6 +39,10 @@ class Lake:
     def exports_path(self) -> str:
         return f"{self.root}/exports"
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.root}/compacted/prices"
+
     def quarantine_path(self, kind: Literal["chart", "market"]) -> str:
         return f"{self.root}/quarantine/{kind}"
 

@@ -4,34 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import date_of_ms
-from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, fact_from_raw, lookback_cutoff
+from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, candle_fact, daily_candles, fact_from_raw, lookback_cutoff
 from tickloom.operators.dimension import merge_snapshots
 from tickloom.operators.keyed import distinct_dates
 from tickloom.operators.metrics import coin_metrics
-from tickloom.operators.staging import stage_coins, valid_prices
+from tickloom.operators.staging import stage_coins, stage_prices, valid_prices
 from tickloom.sources.landing import priced_around, priced_since
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import DatedTable, VersionedTable
 
 
 class CandleRefresh:
-    """One refresh of the stored fact, planned so that its input can be checked before it runs.
+    """One refresh of the stored fact, planned so that ``prices``, its staged input, can be checked before it runs.
 
-    It recomputes the dates from ``lookback_days`` before the fact's newest on. Older corrections,
-    and the earlier history of a new coin, need a full refresh or :func:`upsert_late_candles`.
+    It recomputes the dates from ``lookback_days`` before the fact's newest on, and reads no others.
+    Older corrections, and the earlier history of a new coin, need a full refresh or
+    :func:`upsert_late_candles`.
     """
 
-    def __init__(self, raw: DataFrame, fact: DatedTable, lookback_days: int = LOOKBACK_DAYS, full_refresh: bool = False):
+    def __init__(self, raw: DataFrame, fact: DatedTable, lookback_days: int, full_refresh: bool):
         self.fact = fact
         self.cutoff = None if full_refresh else lookback_cutoff(fact.newest_date(), lookback_days)
-        self.raw = raw if self.cutoff is None else priced_since(raw, self.cutoff)
+        self.prices = stage_prices(raw if self.cutoff is None else priced_since(raw, self.cutoff))
 
     def run(self) -> None:
         store = self.fact.rebuild if self.cutoff is None else self.fact.upsert
-        store(fact_from_raw(self.raw))
+        store(candle_fact(daily_candles(self.prices)))
 
 
-def refresh_candles(raw: DataFrame, fact: DatedTable, lookback_days: int = LOOKBACK_DAYS, full_refresh: bool = False) -> None:
+def refresh_candles(
+    raw: DataFrame, fact: DatedTable, lookback_days: int = LOOKBACK_DAYS, full_refresh: bool = False
+) -> None:
     """Build the fact in full if it is empty or if asked to; else replace, by key, the candles inside the lookback."""
     CandleRefresh(raw, fact, lookback_days, full_refresh).run()
 

@@ -1,6 +1,7 @@
 """Finding the ready-made queries by name, and the SQL that states their results."""
 
 import inspect
+import re
 from collections.abc import Callable, Mapping
 from functools import cache
 from importlib import import_module, resources
@@ -11,8 +12,6 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("ingestion", "marts", "steps", "warehouse", "serving", "quality", "ticks", "markets", "models", "streams")
 
-_USES = "-- uses: "
-
 
 def all_queries() -> dict[str, Query]:
     """Every public function of every area, by its name."""
@@ -38,24 +37,26 @@ def has_sql(name: str) -> bool:
 def sql_for(name: str, inputs: Mapping[str, str] | None = None) -> str:
     """One DuckDB statement over the six input tables that returns what the query returns.
 
-    A file whose first line is ``-- uses: a, b`` may select from the statements of those names. An
-    entry ``c = a with d as raw_prices`` gives it, as ``c``, statement ``a`` run on the rows of ``d``.
-    ``inputs`` names such replacements for this statement, by table.
+    A line ``-- uses: a, b`` lets a file select from the statements of those names. An entry
+    ``c = a with d as raw_prices`` gives it, as ``c``, statement ``a`` run on the rows of ``d``.
+    ``inputs`` holds such replacements for this statement, by the name that they replace.
     """
-    parts = {table: f"SELECT * FROM {source}\n" for table, source in (inputs or {}).items()}
+    parts = {replaced: f"SELECT * FROM {source}\n" for replaced, source in (inputs or {}).items()}
 
     def include(entry: str) -> None:
         alias, _, rerun = entry.partition(" = ")
+        if alias in parts:
+            return
         if rerun:
-            statement, _, swaps = rerun.partition(" with ")
-            replacements = {table: source for source, table in (swap.split(" as ") for swap in swaps.split(" and "))}
-            used, text = replacements.values(), sql_for(statement, replacements)
+            replacements = {replaced: source for source, replaced in re.findall(r"(\w+) as (\w+)", rerun)}
+            text, used = sql_for(rerun.split()[0], replacements), replacements.values()
         else:
             text = _statements()[alias]
-            used = text.splitlines()[0].removeprefix(_USES).split(", ") if text.startswith(_USES) else []
+            used = [other for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE) for other in line.split(", ")]
         for other in used:
             include(other)
-        parts.setdefault(alias, text)
+        parts[alias] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}\n"
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}\n"

@@ -19,7 +19,7 @@ from tickloom.operators.staging import newest_load
 from tickloom.plans import compaction, daily, refresh, warehouse
 from tickloom.plans.lake import MARTS, Lake
 from tickloom.plans.layers import Layers
-from tickloom.queries.lakes import lake_over
+from tickloom.queries.lakes import empty_lake, lake_over
 from tickloom.schemas import LONG, STRING, schema_of
 from tickloom.session import in_parallel, small_frame
 from tickloom.sources import exports
@@ -181,7 +181,7 @@ def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the landed prices into a folder per date, without exact copies, and account for each date."""
     raw = Dataset(spark, data_dir).raw_prices()
-    compacted = compaction.compact_raw_prices(raw, f"{scratch_folder(spark, 'compacted')}/prices")
+    compacted = compaction.compact_raw_prices(raw, empty_lake(spark).compacted_path)
     return compaction.compaction_report(raw, compacted)
 
 

@@ -8,7 +8,7 @@ one schema, so they are grouped by their stored types and each group gets its ow
 import json
 from collections import defaultdict
 from collections.abc import Iterator
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -54,7 +54,7 @@ def _files_by_layout(spark: SparkSession, files: list[str], names: list[str]) ->
     listing = small_frame(spark, [(file,) for file in files], schema_of(file=STRING)).repartition(tasks)
     groups = defaultdict(list)
     for file, layout in listing.mapInArrow(read_footers, "file string, layout string").collect():
-        groups[layout].append(file)
+        groups[layout].append(unquote(file))
     return groups
 
 

@@ -1,0 +1,42 @@
+"""The rows that a stream has seen, kept so that any day can be recomputed."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.functions.time import is_among_dates
+from tickloom.sources import filesystem
+from tickloom.sources.tables import read_folders
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Entries with a ``day`` column, in one folder per month and batch, so that a repeated batch overwrites itself."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def record(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch and return it as read back."""
+        writer = (
+            entries.withColumns({"month": F.trunc("day", "month"), "batch": F.lit(batch_id)})
+            .sortWithinPartitions("month", "batch", "day")
+            .write.partitionBy("month", "batch")
+            .option("partitionOverwriteMode", "dynamic")
+        )
+        filesystem.overwrite(self.spark, writer, self.path)
+        return self._read([f"{month}/batch={batch_id}" for month in filesystem.children(self.spark, self.path)])
+
+    def read(self, dates: set[date]) -> DataFrame:
+        """The entries of some days, from all batches. Other months are not even listed."""
+        return self._read({f"month={day.replace(day=1)}" for day in dates}).where(is_among_dates("day", dates))
+
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/{part}" for part in parts]
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        return read_folders(self.spark, self.schema, present, recursiveFileLookup="true")

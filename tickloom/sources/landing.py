@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.time import DAY_MS, date_of_ms, midnight_ms
+from tickloom.functions.time import DAY_MS, date_of_ms, is_among_dates, midnight_ms
 from tickloom.operators.keyed import union_batches
 from tickloom.sources.tables import conform, read_if_present
 
@@ -43,10 +44,11 @@ def priced_since(raw: DataFrame, first: date) -> DataFrame:
 
 def priced_around(raw: DataFrame, dates: Iterable[date]) -> DataFrame:
     """At least the raw rows of some dates, without the folders and row groups that cannot hold any."""
-    dates = sorted(dates)
+    months = {month: list(days) for month, days in groupby(sorted(dates), lambda day: day.replace(day=1))}
     if PRICE_MONTH in raw.columns:
-        raw = raw.where(F.col(PRICE_MONTH).isin({day.replace(day=1) for day in dates}))
-    return raw.where(F.col("ts_ms").between(midnight_ms(dates[0]), midnight_ms(dates[-1]) + DAY_MS - 1))
+        raw = raw.where(is_among_dates(PRICE_MONTH, months))
+    spans = [(midnight_ms(days[0]), midnight_ms(days[-1]) + DAY_MS) for days in months.values()]
+    return raw.where(" OR ".join(f"(ts_ms >= {start} AND ts_ms < {end})" for start, end in spans) or "false")
 
 
 def price_writer(rows: DataFrame) -> DataFrameWriter:

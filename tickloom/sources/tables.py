@@ -30,9 +30,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])
 
 
-def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
     """Parquet folders as one table. No folders make an empty one."""
-    return spark.read.schema(schema).parquet(*folders) if folders else small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders, **options) if folders else small_frame(spark, [], schema)
 
 
 def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streams whose results cannot be patched, because a correction can take back a high or an alert.
 
-Each batch is added to a journal, in a folder of its own, so a repeated batch overwrites itself.
-The coin-days that the batch can affect are then recomputed from the journal and replaced. Only the
-months that hold them are read or written.
+Each batch is added to a journal. The coin-days that it can affect are then recomputed from the
+journal and replaced. Only the months that hold them are read or written.
 """
 
 from abc import abstractmethod
@@ -17,7 +16,7 @@ from tickloom.functions.time import parse_stamp, utc_date
 from tickloom.operators import audits, candles, staging, ticks
 from tickloom.operators.keyed import distinct_dates
 from tickloom.schemas import DOUBLE, INSTANT, LONG, STRING, schema_of
-from tickloom.sources import filesystem
+from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import DatedTable
 from tickloom.streaming.job import BatchJob
@@ -49,39 +48,17 @@ class JournaledJob(BatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.entries(batch)
-        self._record(entries, batch_id)
-        recorded = self._journal(entries.schema, [f"{month}/batch={batch_id}" for month in self._months()])
-        if recorded is None:
-            return
-
-        affected_by = {-offset for offset in self.reach}
-        needed_for = {result + entry for result in affected_by for entry in self.reach}
-        touched = materialize(recorded.select("coin_id", "day").distinct())
+        journal = Journal(self.spark, f"{self.root}/journal", entries.schema)
+        touched = materialize(journal.record(entries, batch_id).select("coin_id", "day").distinct())
         dates = distinct_dates(touched, "day")
+        if not dates:
+            return
 
-        needed_dates = _shift_dates(dates, needed_for)
-        known = self._journal(entries.schema, {f"month={day.replace(day=1)}" for day in needed_dates})
-        inputs = known.where(F.col("day").between(min(needed_dates), max(needed_dates)))
-        inputs = inputs.join(_shift_days(touched, needed_for), ["coin_id", "day"], "left_semi")
-
-        affected = _shift_days(touched, affected_by)
-        self.table.replace_days(affected, _shift_dates(dates, affected_by), self.derive(inputs.drop("day")))
-
-    def _record(self, entries: DataFrame, batch_id: int) -> None:
-        writer = (
-            entries.withColumns({"month": F.trunc("day", "month"), "batch": F.lit(batch_id)})
-            .sortWithinPartitions("month", "batch", "day")
-            .write.partitionBy("month", "batch")
-            .option("partitionOverwriteMode", "dynamic")
-        )
-        filesystem.overwrite(self.spark, writer, f"{self.root}/journal")
-
-    def _months(self) -> list[str]:
-        return [name for name in filesystem.children(self.spark, f"{self.root}/journal") if name.startswith("month=")]
-
-    def _journal(self, schema: StructType, parts) -> DataFrame | None:
-        folders = [folder for part in parts if filesystem.exists(self.spark, folder := f"{self.root}/journal/{part}")]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders) if folders else None
+        # Counted from a touched day: the days whose results it can change, and the days that those depend on.
+        affected = {-offset for offset in self.reach}
+        needed = {day + offset for day in affected for offset in self.reach}
+        inputs = journal.read(_shift_dates(dates, needed)).join(_shift_days(touched, needed), ["coin_id", "day"], "left_semi")
+        self.table.replace_days(_shift_days(touched, affected), _shift_dates(dates, affected), self.derive(inputs.drop("day")))
 
 
 def _shift_dates(dates: list[date], offsets: set[int]) -> set[date]:

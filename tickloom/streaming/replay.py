@@ -1,11 +1,14 @@
 """Feeding landed history to a streaming job, to fill a new job's tables or to try one out on real data."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.time import parse_stamp
 from tickloom.session import in_parallel
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.job import StreamJob, landed_files
@@ -36,11 +39,9 @@ def replay(
 
 def _schedule(table: DataFrame, deliveries: int) -> list[Column]:
     """Conditions that split a table into consecutive runs of loads with about equally many rows."""
-    loads = sorted(table.groupBy("_loaded_at").count().collect())
-    total, seen, last_stamps = sum(size for _, size in loads), 0, [""] * deliveries
-    for stamp, size in loads:
-        delivery = deliveries * (2 * seen + size) // (2 * total)
-        last_stamps[delivery:] = [stamp] * (deliveries - delivery)
-        seen += size
-    stamp = F.col("_loaded_at")
-    return [(stamp > after) & (stamp <= last) for after, last in zip(["", *last_stamps], last_stamps, strict=False)]
+    shares = [part / deliveries for part in range(1, deliveries)]
+    loads = table.groupBy("_loaded_at").count()
+    seconds = loads.agg(F.percentile(F.unix_seconds(parse_stamp()), shares, F.col("count"))).first()[0] or [0] * len(shares)
+    # Stamps sort as text, and comparing them as text lets the scan skip the other deliveries' row groups.
+    before_cut = [F.col("_loaded_at") < datetime.fromtimestamp(int(second) + 1, UTC).isoformat() for second in seconds]
+    return [~earlier & until for earlier, until in pairwise([F.lit(False), *before_cut, F.lit(True)])]

@@ -32,7 +32,9 @@ def price(coin, moment, usd, cap=None, volume=None, loaded=at(400)) -> tuple:
     return coin, ms(moment), usd, cap, volume, loaded.isoformat()
 
 
-def snapshot(coin, loaded, symbol="sym", name="Name", rank=1, circulating=1.0, total=2.0, ath=3.0, ath_date=None) -> tuple:
+def snapshot(
+    coin, loaded, symbol="sym", name="Name", rank=1, circulating=1.0, total=2.0, ath=3.0, ath_date=None
+) -> tuple:
     return coin, symbol, name, rank, circulating, total, ath, ath_date, loaded.isoformat()
 
 
@@ -59,8 +61,12 @@ def marks(spark, **seconds: int) -> DataFrame:
 
 def closes(spark, series: Mapping[str, Sequence[float | None]]) -> DataFrame:
     """As much of a candle fact as the metrics need. None is a day without a candle."""
-    rows = [(coin, day(n), usd, True) for coin, values in series.items() for n, usd in enumerate(values) if usd is not None]
-    return small_frame(spark, rows, schema_of(coin_id=STRING, price_date=DATE, close_usd=DOUBLE, is_complete_day=BOOLEAN))
+    rows = [
+        (coin, day(n), usd, True) for coin, values in series.items() for n, usd in enumerate(values) if usd is not None
+    ]
+    return small_frame(
+        spark, rows, schema_of(coin_id=STRING, price_date=DATE, close_usd=DOUBLE, is_complete_day=BOOLEAN)
+    )
 
 
 def log_returns(spark, series: Mapping[str, Sequence[float | None]]) -> DataFrame:

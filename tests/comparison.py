@@ -8,7 +8,19 @@ from pyspark.sql import DataFrame
 TABLES = ("raw_prices", "raw_coins", "chart_payloads", "market_payloads", "coin_universe", "coin_watermarks")
 
 # Columns that can be arbitrarily close to 0 by cancellation. All others are compared relatively, as prices can be tiny.
-_ABSOLUTE = ("corr", "return", "beta", "vol_", "volatility", "change", "momentum", "dispersion", "spread", "shortfall", "latest_z")
+_ABSOLUTE = (
+    "corr",
+    "return",
+    "beta",
+    "vol_",
+    "volatility",
+    "change",
+    "momentum",
+    "dispersion",
+    "spread",
+    "shortfall",
+    "latest_z",
+)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -34,7 +46,9 @@ def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, in the same order and of the same types, and the same rows, repeats included."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]

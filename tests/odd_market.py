@@ -19,7 +19,7 @@ HOUR_MS = 3_600_000
 
 
 def run_after(day_number: int):
-    """The stamp of the run that lands a day. Every fifth run is just before midnight, so its snapshot falls on the next date."""
+    """The stamp of the run that lands a day. Every fifth is so late that its snapshot can fall on the next date."""
     if day_number % 5 == 0:
         return at(day_number + 1, hours=23, minutes=55)
     return at(day_number + 1, hours=6, microseconds=250_000 * (day_number % 3))
@@ -42,9 +42,18 @@ def price_rows(rng: random.Random) -> list[tuple]:
 
     for today in range(DAYS):
         rows += [price("pegged", at(today, hours=hour), 1.0, 5e8, None, run_after(today)) for hour in range(24)]
-        rows += [price("newcomer", at(today, hours=hour), 2.0 + today % 3, 5e8, 1.0, run_after(DAYS - 3)) for hour in range(20)]
-        rows += [price("sticky", at(today, hours=h), rng.choice([1.0] * 6 + [1.5]), loaded=run_after(today)) for h in (1, 5, 6, 23)]
-    rows += [price("dense", at(20, seconds=second), rng.choice([4.0] * 5 + [4.5]), loaded=run_after(20)) for second in range(0, 86_400, 300)]
+        rows += [
+            price("newcomer", at(today, hours=hour), 2.0 + today % 3, 5e8, 1.0, run_after(DAYS - 3))
+            for hour in range(20)
+        ]
+        rows += [
+            price("sticky", at(today, hours=h), rng.choice([1.0] * 6 + [1.5]), loaded=run_after(today))
+            for h in (1, 5, 6, 23)
+        ]
+    rows += [
+        price("dense", at(20, seconds=second), rng.choice([4.0] * 5 + [4.5]), loaded=run_after(20))
+        for second in range(0, 86_400, 300)
+    ]
     rows.append(price(LEADER, at(DAYS, milliseconds=-1), 12_345.0, loaded=run_after(DAYS - 1)))
 
     # Steps of exactly, and of just over, each duration that some rule names.
@@ -52,7 +61,10 @@ def price_rows(rng: random.Random) -> list[tuple]:
     for step, hours in enumerate([1, 2, 6, 24, 48, 72] * 2):
         elapsed += hours * HOUR_MS + step // 6
         rows.append(price("edges", at(milliseconds=elapsed), 1.0 + step % 2, loaded=run_after(15)))
-    rows += [price("lonely", at(3, minutes=30), 7.0, loaded=run_after(3)), price("broken", at(3), NAN, loaded=run_after(3))]
+    rows += [
+        price("lonely", at(3, minutes=30), 7.0, loaded=run_after(3)),
+        price("broken", at(3), NAN, loaded=run_after(3)),
+    ]
 
     for coin, ts_ms, usd, cap, volume, stamp in rng.sample(rows, 400):
         later = run_after(min(DAYS - 1, (ts_ms - ms(at())) // (24 * HOUR_MS) + rng.choice([1, 2, 4, 30]))).isoformat()
@@ -69,7 +81,9 @@ def snapshot_rows(rng: random.Random) -> list[tuple]:
     rows = []
     for today in range(2, DAYS):
         for coin in rng.sample([*HOURLY[:5], "pegged", "unpriced", None], 6) + [LEADER]:
-            delay = rng.choice([at(minutes=1), at(), at(minutes=10), at(minutes=10, microseconds=1), at(seconds=-1)]) - at()
+            delay = rng.choice(
+                [at(minutes=1), at(), at(minutes=10), at(minutes=10, microseconds=1), at(seconds=-1)]
+            ) - at()
             rows.append(
                 snapshot(
                     coin,
@@ -87,13 +101,25 @@ def snapshot_rows(rng: random.Random) -> list[tuple]:
 
 
 def chart_rows(rng: random.Random) -> list[tuple]:
-    broken = [None, "", "<html></html>", '{"error":"unknown id"}', '{"prices":[[1,2]', '{"prices":"none"}', '{"prices":[[1]]}', "[]"]
+    broken = [
+        None,
+        "",
+        "<html></html>",
+        '{"error":"unknown id"}',
+        '{"prices":[[1,2]',
+        '{"prices":"none"}',
+        '{"prices":[[1]]}',
+        "[]",
+    ]
     rows = []
     for run in (at(DAYS + 1, hours=6), at(DAYS + 1, hours=6, minutes=30), at(DAYS + 2, hours=6, microseconds=5)):
         for coin in (*HOURLY[:5], "fresh", "stale", "untracked"):
             times = [ms(run) - hours * HOUR_MS for hours in (*range(-1, 40), 2160, 2161)]
             lists = {
-                name: [[rng.choice([t, float(t)]), rng.choice([rng.uniform(1, 2)] * 6 + [None, 0, -1])] for t in rng.choices(times, k=60)]
+                name: [
+                    [rng.choice([t, float(t)]), rng.choice([rng.uniform(1, 2)] * 6 + [None, 0, -1])]
+                    for t in rng.choices(times, k=60)
+                ]
                 for name in rng.sample(["prices", "prices", "market_caps", "total_volumes"], 3)
             }
             rows += [(coin, json.dumps(lists, indent=rng.choice([None, 1])), run.isoformat())] * rng.choice([1, 1, 2])
@@ -103,7 +129,14 @@ def chart_rows(rng: random.Random) -> list[tuple]:
 
 def market_rows() -> list[tuple]:
     entries = [
-        {"id": LEADER, "symbol": "vqr", "name": "Vél", "market_cap_rank": 1.0, "circulating_supply": 5, "extra": {"id": "x"}},
+        {
+            "id": LEADER,
+            "symbol": "vqr",
+            "name": "Vél",
+            "market_cap_rank": 1.0,
+            "circulating_supply": 5,
+            "extra": {"id": "x"},
+        },
         {"id": "fresh", "symbol": "new", "market_cap_rank": 2.5, "total_supply": "many", "ath": 1e-9},
         {"id": "untracked", "symbol": 7, "name": True, "ath": [1]},
         {"id": None},
@@ -121,7 +154,14 @@ def tables() -> dict[str, list[tuple]]:
         "chart_payloads": chart_rows(rng),
         "market_payloads": market_rows(),
         "coin_universe": [(coin,) for coin in (*HOURLY, LEADER, "fresh", "stale", "never")],
-        "coin_watermarks": [(LEADER, second - 1), ("Velquorin", 0), ("9lives", second + 10**6), ("zeta", second - 10**5), ("stale", 5), ("gone", 9)],
+        "coin_watermarks": [
+            (LEADER, second - 1),
+            ("Velquorin", 0),
+            ("9lives", second + 10**6),
+            ("zeta", second - 10**5),
+            ("stale", 5),
+            ("gone", 9),
+        ],
     }
 
 

@@ -7,7 +7,9 @@ from tickloom.operators import candles, metrics, risk, staging
 def test_a_candle_takes_the_last_known_gauges_and_sums_nothing(spark):
     points = [(10.0, 1.0, 5.0), (14.0, 2.0, 6.0), (8.0, None, 7.0), (12.0, None, None)]
     raw = raw_prices(spark, [price("a", at(hours=hour), *point) for hour, point in enumerate(points)])
-    assert rows_of(candles.fact_from_raw(raw)) == [("a", day(0), 10.0, 14.0, 8.0, 12.0, 7.0, 2.0, 4, False, approx(0.2), 0.6)]
+    assert rows_of(candles.fact_from_raw(raw)) == [
+        ("a", day(0), 10.0, 14.0, 8.0, 12.0, 7.0, 2.0, 4, False, approx(0.2), 0.6)
+    ]
 
 
 def test_days_end_at_utc_midnight_in_any_session_zone(spark, configure):
@@ -26,11 +28,22 @@ def test_weeks_start_on_monday(spark):
     sunday, monday = at(5, milliseconds=-1), at(5)
     prices = staging.stage_prices(raw_prices(spark, [price("a", sunday, 1.0), price("a", monday, 2.0)]))
     longer = candles.period_candles(prices).where("grain != 'hour'")
-    assert rows_of(longer, "grain", "period_start", "n_points") == [("month", at(0), 2), ("week", at(-2), 1), ("week", monday, 1)]
+    assert rows_of(longer, "grain", "period_start", "n_points") == [
+        ("month", at(0), 2),
+        ("week", at(-2), 1),
+        ("week", monday, 1),
+    ]
 
 
 def test_a_point_in_time_candle_ignores_a_later_correction(spark):
-    raw = raw_prices(spark, [price("a", at(), 1.0, loaded=at(1.9)), price("a", at(), 2.0, loaded=at(2)), price("b", at(), 3.0, loaded=at(9))])
+    raw = raw_prices(
+        spark,
+        [
+            price("a", at(), 1.0, loaded=at(1.9)),
+            price("a", at(), 2.0, loaded=at(2)),
+            price("b", at(), 3.0, loaded=at(9)),
+        ],
+    )
     known = candles.point_in_time_candles(staging.clean_prices(raw))
     assert rows_of(known, "coin_id", "close_usd", "final_close_usd") == [("a", 1.0, 2.0)]
 
@@ -42,7 +55,10 @@ def test_the_lookback_of_an_empty_fact_takes_everything(spark):
 
 
 def test_metrics_skip_partial_days_and_span_the_gap(spark):
-    days = [full_day("a", n, usd, points=5 if usd == 500 else 24) for n, usd in enumerate([100.0, 110.0, 500.0, 99.0, 121.0])]
+    days = [
+        full_day("a", n, usd, points=5 if usd == 500 else 24)
+        for n, usd in enumerate([100.0, 110.0, 500.0, 99.0, 121.0])
+    ]
     mart = metrics.coin_metrics(candles.fact_from_raw(raw_prices(spark, sum(days, []))))
     expected = [
         (day(0), None, None, 100, None, 0),
@@ -56,7 +72,10 @@ def test_metrics_skip_partial_days_and_span_the_gap(spark):
 
 def test_an_equalled_peak_ends_a_drawdown(spark):
     mart = metrics.coin_metrics(closes(spark, {"a": [10.0, 8.0, None, 8.0, 10.0, 5.0]}))
-    assert rows_of(risk.drawdown_episodes(mart)) == [("a", day(0), day(1), day(4), approx(-0.2), 2), ("a", day(4), day(5), None, -0.5, 1)]
+    assert rows_of(risk.drawdown_episodes(mart)) == [
+        ("a", day(0), day(1), day(4), approx(-0.2), 2),
+        ("a", day(4), day(5), None, -0.5, 1),
+    ]
 
 
 def test_a_flat_coin_has_no_trade_no_sharpe_ratio_and_no_relative_strength(spark):

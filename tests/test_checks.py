@@ -16,7 +16,9 @@ def table(spark):
 
 
 def test_each_null_is_reported_by_column(table):
-    assert rows_of(checks.check_not_null(table, "coin_id", "value"), "column_name") == [("coin_id",)] * 2 + [("value",)] * 2
+    assert rows_of(
+        checks.check_not_null(table, "coin_id", "value"), "column_name"
+    ) == [("coin_id",)] * 2 + [("value",)] * 2
 
 
 def test_null_and_nan_pass_the_value_checks(table):
@@ -42,7 +44,11 @@ def test_all_eighteen_checks_catch_a_planted_fault(spark):
         "stage_prices": thrice(schemas.STAGED_PRICES, {}, {"price_usd": 0.0}),
         "stage_coins": thrice(schemas.COIN_DIMENSION, {}),
         "coin_dimension": thrice(schemas.COIN_DIMENSION, {}),
-        "candle_fact": thrice(schemas.CANDLE_FACT, {"high_usd": 1.0, "low_usd": NAN}, {"close_usd": 0.0, "high_usd": -2.0, "low_usd": -1.0}),
+        "candle_fact": thrice(
+            schemas.CANDLE_FACT,
+            {"high_usd": 1.0, "low_usd": NAN},
+            {"close_usd": 0.0, "high_usd": -2.0, "low_usd": -1.0},
+        ),
         "coin_metrics": thrice(schemas.COIN_METRICS, {}),
         "coin_correlations": thrice(schemas.COIN_CORRELATIONS, {"corr_30d": 1.1}, {"corr_30d": NAN}),
     }
@@ -50,11 +56,18 @@ def test_all_eighteen_checks_catch_a_planted_fault(spark):
     assert len(report) == 18
     for relation, check, violations, passed in report:
         in_both_rows = relation == "stage_prices" and check in ("not_null_coin_id", "not_null_price_at")
-        assert (violations, passed) == (1 if check == "unique_key" else 6 if in_both_rows else 3, False), (relation, check)
+        assert (violations, passed) == (
+            1 if check == "unique_key" else 6 if in_both_rows else 3,
+            False,
+        ), (relation, check)
 
 
 def test_a_suite_counts_coins_on_both_sides_of_a_pair(spark):
     suite = quality.model_suites()["coin_correlations"]
-    pairs = small_frame(spark, [("a", "b", day(0), 2.0, 15), ("a", "b", day(1), 0.0, 16), ("b", "c", day(0), None, 15)], schemas.COIN_CORRELATIONS)
+    pairs = small_frame(
+        spark,
+        [("a", "b", day(0), 2.0, 15), ("a", "b", day(1), 0.0, 16), ("b", "c", day(0), None, 15)],
+        schemas.COIN_CORRELATIONS,
+    )
     assert suite.measure(pairs).first().asDict() == {"n_rows": 3, "n_coins": 3, "range_corr_30d": 1, "unique_key": 0}
     assert set(suite.measure(pairs.limit(0)).first()) == {0}

@@ -18,7 +18,9 @@ def ragged():
     """Coins with holes, one that goes flat, one that barely varies around a large value, and one too short to count."""
     holes = np.random.default_rng(0).random((9, 70)) < 0.25
     ids = ["a", "B", "a ", "9", "ｚ", "\U0001f71b", "c", "d", "e"]
-    series = {coin: [None if hole else value for hole, value in zip(holes[n], noise(70, n))] for n, coin in enumerate(ids)}
+    series = {
+        coin: [None if hole else value for hole, value in zip(holes[n], noise(70, n))] for n, coin in enumerate(ids)
+    }
     series["fades"] = noise(20, 20) + [0.3] * 50
     series["steady"] = [1 + value * 1e-6 for value in noise(70, 21)]
     series["short"] = noise(14, 22)
@@ -38,7 +40,9 @@ def by_definition(series):
 
 @pytest.mark.parametrize("block_coins", [1, 4, 128])
 def test_the_mart_follows_the_definition_however_it_is_tiled(spark, ragged, block_coins):
-    assert rows_of(correlations.coin_correlations(log_returns(spark, ragged), block_coins=block_coins)) == by_definition(ragged)
+    assert rows_of(
+        correlations.coin_correlations(log_returns(spark, ragged), block_coins=block_coins)
+    ) == by_definition(ragged)
 
 
 def test_the_single_steps_give_the_same_mart(spark, ragged):
@@ -58,7 +62,9 @@ def test_the_newest_date_can_be_older_than_the_newest_returns(spark):
     # The coins c and d are the last to trade, but mostly on alternate days.
     series = {"a": noise(15, 1), "b": noise(15, 2)}
     for parity, coin in enumerate("cd"):
-        series[coin] = [None] * 20 + [value if n % 2 == parity or n == 40 else None for n, value in enumerate(noise(41, 3))]
+        series[coin] = [None] * 20 + [
+            value if n % 2 == parity or n == 40 else None for n, value in enumerate(noise(41, 3))
+        ]
     assert rows_of(correlations.current_correlations(log_returns(spark, series))) == by_definition(series)
     assert [row[:3] for row in by_definition(series)] == [("a", "b", day(14))]
 

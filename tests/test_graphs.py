@@ -14,7 +14,9 @@ from tickloom.session import small_frame
 def edges():
     """A dense part full of ties, a shuffled chain, a lone pair, and two coins whose only correlation is undefined."""
     rng = random.Random(5)
-    dense = [(f"d{a}", f"d{b}", rng.choice([0.7, 0.5, 0.5, 0.1, -0.9, -0.9, None])) for a, b in combinations(range(8), 2)]
+    dense = [
+        (f"d{a}", f"d{b}", rng.choice([0.7, 0.5, 0.5, 0.1, -0.9, -0.9, None])) for a, b in combinations(range(8), 2)
+    ]
     order = rng.sample([f"c{n:02}" for n in range(12)], 12)
     chain = [(*sorted(link), rng.uniform(0.7, 1)) for link in zip(order, order[1:])]
     return [*dense, *chain, ("p", "q", 0.8), ("x", "y", None)]
@@ -49,7 +51,9 @@ def test_the_spanning_tree_is_the_same_with_and_without_contraction(spark, edges
 def test_clusters_follow_chains_of_any_length(spark, edges, final_edges):
     links = [edge for edge in edges if (edge[2] or 0) >= 0.7]
     groups = {coin: {coin} for edge in edges for coin in edge[:2]} | connect(links)[1]
-    expected = [(coin, min(group), len(group), sum(coin in link for link in links)) for coin, group in sorted(groups.items())]
+    expected = [
+        (coin, min(group), len(group), sum(coin in link for link in links)) for coin, group in sorted(groups.items())
+    ]
     assert rows_of(comovement.correlation_clusters(latest(spark, edges), final_edges=final_edges)) == expected
 
 
@@ -59,5 +63,7 @@ def test_no_correlations_give_no_clusters_and_no_tree(spark):
 
 
 def test_the_spanning_tree_query(spark, data_root):
-    current = rows_of(serving.latest_correlations(spark, f"{data_root}/sf0.01"), "base_coin_id", "quote_coin_id", "corr_30d")
+    current = rows_of(
+        serving.latest_correlations(spark, f"{data_root}/sf0.01"), "base_coin_id", "quote_coin_id", "corr_30d"
+    )
     assert rows_of(markets.correlation_spanning_tree(spark, f"{data_root}/sf0.01")) == strongest_forest(current)

@@ -18,7 +18,11 @@ POINTS = schema_of(coin_id=STRING, price_at=INSTANT, price_usd=DOUBLE)
 def random_points(seed, **sizes):
     """Points on whole minutes within ten days, so that slices range from crowded to empty."""
     rng = random.Random(seed)
-    return [(coin, at(minutes=minute), rng.random()) for coin, size in sizes.items() for minute in rng.sample(range(14_400), size)]
+    return [
+        (coin, at(minutes=minute), rng.random())
+        for coin, size in sizes.items()
+        for minute in rng.sample(range(14_400), size)
+    ]
 
 
 @pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 2), (5, 5), (3, 1)])
@@ -47,7 +51,9 @@ def test_an_asof_join_finds_the_newest_row_however_old(spark):
 def test_a_group_is_numbered_across_several_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(3)
-    rows = [(rng.choice(["hot"] * 9 + ["a", "z"]), f"coin{n}", rng.choice([0, 0, rng.randrange(100)])) for n in range(3_000)]
+    rows = [
+        (rng.choice(["hot"] * 9 + ["a", "z"]), f"coin{n}", rng.choice([0, 0, rng.randrange(100)])) for n in range(3_000)
+    ]
     table = small_frame(spark, rows, schema_of(team=STRING, coin_id=STRING, size=LONG))
 
     window = Window.partitionBy("team").orderBy(F.desc("size"), "coin_id")
@@ -66,5 +72,9 @@ def test_a_group_is_numbered_across_several_ranges(spark, configure):
 
 def test_tiles_hold_each_pair_once(spark):
     members = [("big", f"coin{n:02}") for n in range(40)] + [("two", "coin00"), ("two", "x"), ("one", "coin01")]
-    paired = pairs.pair_coins(small_frame(spark, members, schema_of(team=STRING, coin_id=STRING)), ["team"], block_coins=7)
-    assert rows_of(paired) == sorted((team, a, b) for team, a in members for other, b in members if team == other and a < b)
+    paired = pairs.pair_coins(
+        small_frame(spark, members, schema_of(team=STRING, coin_id=STRING)), ["team"], block_coins=7
+    )
+    assert rows_of(paired) == sorted(
+        (team, a, b) for team, a in members for other, b in members if team == other and a < b
+    )

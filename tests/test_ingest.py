@@ -33,7 +33,9 @@ def test_missing_state_is_empty_and_saved_state_comes_back(spark, lake):
 
 
 def test_a_watermark_never_moves_back(spark):
-    state = watermarks.advance_watermarks(marks(spark, behind=50, ahead=90, idle=5), marks(spark, behind=70, ahead=70, new=70))
+    state = watermarks.advance_watermarks(
+        marks(spark, behind=50, ahead=90, idle=5), marks(spark, behind=70, ahead=70, new=70)
+    )
     assert dict(rows_of(state)) == {"behind": 70, "ahead": 90, "idle": 5, "new": 70}
 
 
@@ -57,11 +59,20 @@ def test_a_run_lands_whole_seconds_inside_the_window_and_invalid_prices_too(spar
     run, mark = at(10, microseconds=5), at(9)
     inside = [at(9, seconds=1), at(10, milliseconds=999)]
     outside = [at(9, milliseconds=999), at(10, seconds=1)]
-    rows = [response("a", run, *inside, *outside, usd=None), response("A", run, *inside), ("a", "<html>", run.isoformat()), response("a", at(11), at(10.5))]
+    rows = [
+        response("a", run, *inside, *outside, usd=None),
+        response("A", run, *inside),
+        ("a", "<html>", run.isoformat()),
+        response("a", at(11), at(10.5)),
+    ]
     lake.watermarks.rebuild(marks(spark, a=second(mark), idle=7))
 
-    ingest.ingest_prices(lake, small_frame(spark, rows, schemas.CHART_PAYLOADS), universe(spark, "a", "a"), run.isoformat())
-    assert rows_of(lake.raw_prices(), *schemas.RAW_PRICES.names) == [price("a", moment, None, loaded=run) for moment in inside]
+    ingest.ingest_prices(
+        lake, small_frame(spark, rows, schemas.CHART_PAYLOADS), universe(spark, "a", "a"), run.isoformat()
+    )
+    assert rows_of(lake.raw_prices(), *schemas.RAW_PRICES.names) == [
+        price("a", moment, None, loaded=run) for moment in inside
+    ]
     assert dict(rows_of(lake.watermarks.read())) == {"a": second(run), "idle": 7}
     assert rows_of(spark.read.parquet(lake.quarantine_path("chart")), "payload") == [("<html>",)]
 
@@ -70,7 +81,10 @@ def test_runs_resume_from_each_other_and_repeating_them_lands_nothing(spark, lak
     rows = [response("a", at(3), at(1), at(2.5)), response("a", at(2), at(1))]
     responses = small_frame(spark, rows, schemas.CHART_PAYLOADS)
     ingest.ingest_all_prices(lake, responses, universe(spark, "a"))
-    assert rows_of(lake.raw_prices(), "ts_ms", "_loaded_at") == [(ms(at(1)), at(2).isoformat()), (ms(at(2.5)), at(3).isoformat())]
+    assert rows_of(lake.raw_prices(), "ts_ms", "_loaded_at") == [
+        (ms(at(1)), at(2).isoformat()),
+        (ms(at(2.5)), at(3).isoformat()),
+    ]
 
     landed = data_files(lake.prices_path)
     ingest.ingest_all_prices(lake, responses, universe(spark, "a"))

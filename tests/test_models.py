@@ -58,9 +58,13 @@ def test_every_coin_contributes_the_same_risk(spark, data_dir):
 
 def test_risk_parity_with_far_more_coins_than_days(spark):
     rng = np.random.default_rng(0)
-    returns = (rng.normal(size=(30, 1)) * rng.uniform(0.5, 3, 600) + rng.normal(size=(30, 600))) * 10 ** rng.uniform(-5, -1, 600)
+    returns = (
+        rng.normal(size=(30, 1)) * rng.uniform(0.5, 3, 600) + rng.normal(size=(30, 600))
+    ) * 10 ** rng.uniform(-5, -1, 600)
     panel = pd.DataFrame(returns, columns=[f"coin{n:03}" for n in range(600)])
-    assert_equal_risk(collected(portfolio.risk_parity_weights(log_returns(spark, panel.to_dict("list"))), "coin_id"), panel)
+    assert_equal_risk(
+        collected(portfolio.risk_parity_weights(log_returns(spark, panel.to_dict("list"))), "coin_id"), panel
+    )
 
 
 def test_factors_are_the_eigenvectors_of_the_correlation_matrix(spark, data_dir):
@@ -77,10 +81,15 @@ def test_factors_are_the_eigenvectors_of_the_correlation_matrix(spark, data_dir)
 def test_panels_of_two_coins_one_coin_and_none(spark):
     moves = np.random.default_rng(1).normal(size=30)
     opposite = log_returns(spark, {"a": moves.tolist(), "b": (-2 * moves).tolist()})
-    assert rows_of(portfolio.return_factors(opposite)) == [approx(("a", 1, 0.5**0.5, 1)), approx(("b", 1, -(0.5**0.5), 1))]
+    assert rows_of(portfolio.return_factors(opposite)) == [
+        approx(("a", 1, 0.5**0.5, 1)),
+        approx(("b", 1, -(0.5**0.5), 1)),
+    ]
 
     unusable = {"flat": [0.1] * 30, "short": moves[:14].tolist()}
-    assert rows_of(portfolio.risk_parity_weights(log_returns(spark, {"a": moves.tolist(), **unusable})), "weight") == [(1.0,)]
+    assert rows_of(
+        portfolio.risk_parity_weights(log_returns(spark, {"a": moves.tolist(), **unusable})), "weight"
+    ) == [(1.0,)]
     assert portfolio.risk_parity_weights(log_returns(spark, unusable)).isEmpty()
     assert portfolio.return_factors(log_returns(spark, {})).isEmpty()
 
@@ -88,14 +97,18 @@ def test_panels_of_two_coins_one_coin_and_none(spark):
 def test_the_volatility_forecast_is_least_squares_on_the_earlier_days(spark, data_dir):
     days = exact("realized_volatility", data_dir).query("realized_vol_ann > 0").assign(one=1.0)
     for rows in (1, 7, 30):
-        days[rows] = np.log(days.realized_vol_ann).groupby(days.coin_id).rolling(rows, min_periods=1).mean().droplevel(0)
+        days[rows] = (
+            np.log(days.realized_vol_ann).groupby(days.coin_id).rolling(rows, min_periods=1).mean().droplevel(0)
+        )
     training, held_out = with_next_day(days, "realized_vol_ann")
     weights = np.linalg.lstsq(training[["one", 1, 7, 30]], np.log(training.outcome))[0]
 
     result = collected(models.volatility_forecast(spark, data_dir), ["coin_id", "target_date"])
     assert list(result.target_date) == list(held_out.target_date) and set(result.n_train) == {len(training)}
     assert result.actual_vol_ann.to_numpy() == approx(held_out.outcome.to_numpy())
-    assert result.forecast_vol_ann.to_numpy() == approx(np.exp(held_out[["one", 1, 7, 30]] @ weights).to_numpy(), rel=1e-9)
+    assert result.forecast_vol_ann.to_numpy() == approx(
+        np.exp(held_out[["one", 1, 7, 30]] @ weights).to_numpy(), rel=1e-9
+    )
 
 
 def test_there_is_no_forecast_if_the_fit_is_not_unique(spark):
@@ -115,7 +128,9 @@ def test_the_classifier_minimizes_the_penalized_log_loss(spark, data_dir):
     training, held_out = (part.dropna(subset=features) for part in with_next_day(days, "daily_return"))
 
     # Gradient steps scaled by a fixed bound on the curvature: slow, but they cannot overshoot.
-    x, y, ridge = training[features].to_numpy(), training.outcome.abs().to_numpy() > 0.05, np.diag([0, 0.01, 0.01, 0.01, 0.01])
+    x, y, ridge = training[features].to_numpy(), training.outcome.abs().to_numpy() > 0.05, np.diag(
+        [0, 0.01, 0.01, 0.01, 0.01]
+    )
     scale, weights = np.linalg.inv(x.T @ x / (4 * len(x)) + ridge), np.zeros(5)
     for _ in range(3_000):
         weights -= scale @ (x.T @ (1 / (1 + np.exp(-x @ weights)) - y) / len(x) + ridge @ weights)
@@ -126,7 +141,9 @@ def test_the_classifier_minimizes_the_penalized_log_loss(spark, data_dir):
 
 
 def test_the_classifier_needs_both_kinds_of_day(spark):
-    assert forecasts.large_move_classifier(coin_metrics(closes(spark, {"calm": [100.0 + n % 2 for n in range(30)]}))).isEmpty()
+    assert forecasts.large_move_classifier(
+        coin_metrics(closes(spark, {"calm": [100.0 + n % 2 for n in range(30)]}))
+    ).isEmpty()
 
 
 def test_newtons_method_backs_off_when_a_full_step_overshoots(spark):
@@ -149,7 +166,9 @@ def garch_by_definition(returns, alpha, beta):
 
 
 def test_each_garch_fit_is_at_least_as_likely_as_any_on_a_grid(spark, data_dir):
-    series = {coin: rows.daily_log_return.to_numpy() for coin, rows in exact("defined_returns", data_dir).groupby("coin_id")}
+    series = {
+        coin: rows.daily_log_return.to_numpy() for coin, rows in exact("defined_returns", data_dir).groupby("coin_id")
+    }
     grid = np.array([(a, b) for a in range(50) for b in range(50 - a)]).T * 0.02
 
     result = collected(models.garch_volatility(spark, data_dir), "coin_id")
@@ -157,7 +176,9 @@ def test_each_garch_fit_is_at_least_as_likely_as_any_on_a_grid(spark, data_dir):
     for fit in result.itertuples():
         returns = series[fit.coin_id]
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999 and fit.n_returns == len(returns)
-        assert (fit.log_likelihood, fit.next_vol_ann, fit.long_run_vol_ann) == approx(garch_by_definition(returns, fit.alpha, fit.beta))
+        assert (fit.log_likelihood, fit.next_vol_ann, fit.long_run_vol_ann) == approx(
+            garch_by_definition(returns, fit.alpha, fit.beta)
+        )
         assert fit.log_likelihood >= garch_by_definition(returns, *grid)[0].max() - 1e-9
 
 
@@ -166,7 +187,9 @@ def test_garch_recovers_the_parameters_of_a_long_series(spark):
     for _ in range(4_000):
         returns.append(rng.normal() * variance**0.5)
         variance = 0.05 + 0.15 * returns[-1] ** 2 + 0.8 * variance
-    assert rows_of(garch.garch_volatility(log_returns(spark, {"a": returns})), "alpha", "beta") == [approx((0.15, 0.8), abs=0.04)]
+    assert rows_of(
+        garch.garch_volatility(log_returns(spark, {"a": returns})), "alpha", "beta"
+    ) == [approx((0.15, 0.8), abs=0.04)]
 
 
 def assert_settled(result: pd.DataFrame) -> float:
@@ -183,13 +206,18 @@ def test_segments_are_settled_groups_of_percentile_scores(spark, data_dir):
     result = collected(models.coin_segments(spark, data_dir), "coin_id")
     assert list(result.coin_id) == list(summary.coin_id) and set(result.segment) == {1, 2, 3, 4}
     for score, measure in segments.SCORES.items():
-        assert result[score].to_numpy() == approx((summary[measure].round(9).rank(method="min").to_numpy() - 1) / len(summary))
+        assert result[score].to_numpy() == approx(
+            (summary[measure].round(9).rank(method="min").to_numpy() - 1) / len(summary)
+        )
     assert_settled(result)
 
 
 def test_segments_are_close_to_the_best_of_all_groupings(spark):
     rng = np.random.default_rng(4)
-    result = collected(segments.coin_segments(small_frame(spark, [(f"c{n}", 20, *rng.random(3)) for n in range(8)], SUMMARY)), "coin_id")
+    result = collected(
+        segments.coin_segments(small_frame(spark, [(f"c{n}", 20, *rng.random(3)) for n in range(8)], SUMMARY)),
+        "coin_id",
+    )
     points = result[list(segments.SCORES)].to_numpy()
     membership = np.indices([4] * 8).reshape(8, -1).T[:, None, :] == np.arange(4)[:, None]
     explained = ((membership @ points) ** 2).sum(axis=2) / np.maximum(membership.sum(axis=2), 1)
@@ -204,7 +232,12 @@ def test_all_coins_refine_the_segments_that_a_sample_seeded(spark, monkeypatch):
 
 
 def test_few_distinct_scores_get_a_segment_each(spark):
-    rows = [("a", 16, 0.0, 0.0, 0.0), ("b", 16, 1e-12, 0.0, 0.0), ("c", 16, 1.0, 1.0, -1.0), ("young", 15, 9.0, 9.0, 0.0)]
+    rows = [
+        ("a", 16, 0.0, 0.0, 0.0),
+        ("b", 16, 1e-12, 0.0, 0.0),
+        ("c", 16, 1.0, 1.0, -1.0),
+        ("young", 15, 9.0, 9.0, 0.0),
+    ]
     summary = small_frame(spark, rows, SUMMARY)
     assert rows_of(segments.coin_segments(summary), "coin_id", "segment") == [("a", 1), ("b", 1), ("c", 2)]
     assert segments.coin_segments(summary.limit(0)).isEmpty()
@@ -256,7 +289,11 @@ def test_planted_manipulations_get_the_highest_scores(spark):
     result = collected(anomalies.anomalous_days(small_frame(spark, rows, schemas.CANDLE_FACT)), "anomaly_score")
     top = result.tail(4)
     assert {(row.coin_id, (row.price_date.date() - day(0)).days) for row in top.itertuples()} == set(planted)
-    assert dict(zip(top.coin_id, top.main_signal)).items() >= {"c2": "range", "c3": "volume", "c4": "market_cap"}.items()
+    assert dict(zip(top.coin_id, top.main_signal)).items() >= {
+        "c2": "range",
+        "c3": "volume",
+        "c4": "market_cap",
+    }.items()
     assert top.is_anomalous.all() and result.is_anomalous.mean() < 0.01
 
 

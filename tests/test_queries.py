@@ -16,7 +16,11 @@ def results(request, spark, data_dir):
     """The selected queries' results. On small tables a query mostly waits, so several run at once."""
     selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in WITH_SQL if name in selected}
+    yield {
+        name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+        for name in WITH_SQL
+        if name in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -30,7 +30,15 @@ def query_plan(spark, data_root, plan_of):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("align_series", 0), ("stage_prices", 1), ("coin_dimension", 1), ("candle_fact", 2), ("hourly_grid", 2), ("coin_metrics", 3), ("latest_kpis", 3)],
+    [
+        ("align_series", 0),
+        ("stage_prices", 1),
+        ("coin_dimension", 1),
+        ("candle_fact", 2),
+        ("hourly_grid", 2),
+        ("coin_metrics", 3),
+        ("latest_kpis", 3),
+    ],
 )
 def test_core_layers_stay_in_the_jvm_and_within_their_shuffles(query_plan, name, shuffles):
     plan = query_plan(name)
@@ -45,11 +53,21 @@ def test_copies_of_a_point_are_reduced_before_the_shuffle(query_plan):
 
 
 def test_price_only_queries_do_not_read_the_gauges(query_plan):
-    assert "ReadSchema: struct<coin_id:string,ts_ms:bigint,price_usd:double,_loaded_at:string>" in query_plan("coin_risk_summary")
+    assert "ReadSchema: struct<coin_id:string,ts_ms:bigint,price_usd:double,_loaded_at:string>" in query_plan(
+        "coin_risk_summary"
+    )
 
 
 @pytest.mark.parametrize(
-    "name", ["price_spikes", "frozen_prices", "rolling_24h_stats", "realized_volatility", "cross_rates", "reconcile_market_caps"]
+    "name",
+    [
+        "price_spikes",
+        "frozen_prices",
+        "rolling_24h_stats",
+        "realized_volatility",
+        "cross_rates",
+        "reconcile_market_caps",
+    ],
 )
 def test_points_are_ordered_in_slices(query_plan, name):
     plan = query_plan(name)

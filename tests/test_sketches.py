@@ -53,7 +53,10 @@ def test_heavy_coins_are_all_found_and_light_ones_are_not(spark, data_dir):
     counts = Counter((point_day.replace(day=1), coin) for point_day, coin, _ in raw_points(data_dir))
     months = Counter(month for month, _ in counts.elements())
 
-    found = {(month, coin): (size, estimate) for month, coin, size, estimate in rows_of(ticks.approx_heavy_coins(spark, data_dir))}
+    found = {
+        (month, coin): (size, estimate)
+        for month, coin, size, estimate in rows_of(ticks.approx_heavy_coins(spark, data_dir))
+    }
     assert {key for key, count in counts.items() if count >= 0.02 * months[key[0]]} <= set(found)
     for key, (size, estimate) in found.items():
         assert size == months[key[0]]
@@ -62,7 +65,7 @@ def test_heavy_coins_are_all_found_and_light_ones_are_not(spark, data_dir):
 
 
 def test_heavy_coins_stand_out_among_more_coins_than_the_sketch_holds(spark):
-    coin = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 48 = 1 THEN 'heavy' WHEN id % 69 = 2 THEN 'light' ELSE string(id) END"
+    coin = "IF(id % 3 = 0, 'hot', IF(id % 48 = 1, 'heavy', IF(id % 69 = 2, 'light', string(id))))"
     raw = spark.range(100_000).selectExpr(f"{coin} AS coin_id", "id AS ts_ms")
     found = rows_of(sketches.approx_heavy_coins(raw), "coin_id", "rows_estimate")
     assert found == [("heavy", approx(2_084, abs=500)), ("hot", approx(33_334, abs=500))]
@@ -80,7 +83,9 @@ def true_pairs(returns: list[tuple[str, date, float]]) -> dict:
             for coin, known in coins.items()
             if len(known) >= 15 and len(set(known.values())) > 1
         }
-        correlations = {(month, a, b): np.corrcoef(vectors[a], vectors[b])[0, 1] for a, b in combinations(sorted(vectors), 2)}
+        correlations = {
+            (month, a, b): np.corrcoef(vectors[a], vectors[b])[0, 1] for a, b in combinations(sorted(vectors), 2)
+        }
         pairs |= {key: corr for key, corr in correlations.items() if corr >= 0.9}
     return pairs
 
@@ -95,9 +100,14 @@ def test_hashing_finds_nearly_all_correlated_pairs_and_no_others(spark):
     themes = rng.normal(size=(8, 59))
     series = {f"coin{n}": (themes[n % 8] + rng.normal(size=59) / 3).tolist() for n in range(120)}
     series |= {f"copy{n}": themes[0].tolist() for n in range(40)}
-    series |= {"holey": [None if n % 9 == 0 else value for n, value in enumerate(themes[1])], "short": themes[2][:14].tolist()}
+    series |= {
+        "holey": [None if n % 9 == 0 else value for n, value in enumerate(themes[1])],
+        "short": themes[2][:14].tolist(),
+    }
     series |= {f"flat{n}": [0.5] * 20 for n in range(2)}
-    returns = [(coin, day(n), value) for coin, values in series.items() for n, value in enumerate(values) if value is not None]
+    returns = [
+        (coin, day(n), value) for coin, values in series.items() for n, value in enumerate(values) if value is not None
+    ]
     assert_finds_nearly_all(rows_of(sketches.approx_correlated_pairs(log_returns(spark, series))), true_pairs(returns))
 
 

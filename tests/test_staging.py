@@ -11,7 +11,9 @@ def test_an_invalid_reload_does_not_retract_a_valid_price(spark):
 
 
 def test_the_newest_load_wins_as_a_whole_row(spark):
-    raw = raw_prices(spark, [price("a", at(), 10.0, 5.0, 6.0, at(1)), price("a", at(), 9.0, loaded=at(1, microseconds=1))])
+    raw = raw_prices(
+        spark, [price("a", at(), 10.0, 5.0, 6.0, at(1)), price("a", at(), 9.0, loaded=at(1, microseconds=1))]
+    )
     assert rows_of(staging.stage_prices(raw)) == [("a", at(), 9.0, None, None, at(1, microseconds=1))]
 
 
@@ -30,7 +32,14 @@ def test_ids_and_milliseconds_are_compared_exactly(spark):
 
 
 def test_an_unreadable_stamp_is_null_and_loses(spark):
-    raw = raw_prices(spark, [("a", 0, 2.0, None, None, "later"), ("a", 0, 1.0, None, None, at().isoformat()), ("b", 0, 3.0, None, None, "")])
+    raw = raw_prices(
+        spark,
+        [
+            ("a", 0, 2.0, None, None, "later"),
+            ("a", 0, 1.0, None, None, at().isoformat()),
+            ("b", 0, 3.0, None, None, ""),
+        ],
+    )
     assert rows_of(staging.stage_prices(raw), "price_usd", "loaded_at") == [(1.0, at()), (3.0, None)]
 
 
@@ -62,14 +71,26 @@ def test_only_iso_instants_with_a_zone_are_read(spark, configure):
 
 
 def test_the_dimension_keeps_vanished_coins_and_fills_no_nulls(spark):
-    rows = [snapshot("a", at(1)), snapshot("a", at(2), total=None), snapshot("gone", at(1)), snapshot(None, at(1)), snapshot(None, at(3))]
+    rows = [
+        snapshot("a", at(1)),
+        snapshot("a", at(2), total=None),
+        snapshot("gone", at(1)),
+        snapshot(None, at(1)),
+        snapshot(None, at(3)),
+    ]
     current = dimension.coin_dimension(staging.stage_coins(raw_coins(spark, rows)))
-    assert rows_of(current, "coin_id", "total_supply", "snapshot_at") == [(None, 2.0, at(3)), ("a", None, at(2)), ("gone", 2.0, at(1))]
+    assert rows_of(current, "coin_id", "total_supply", "snapshot_at") == [
+        (None, 2.0, at(3)),
+        ("a", None, at(2)),
+        ("gone", 2.0, at(1)),
+    ]
 
 
 def test_a_change_back_starts_a_new_version(spark):
     symbols = ["abc", "ABC", None, None, "abc"]
-    history = dimension.coin_history(staging.stage_coins(raw_coins(spark, [snapshot("a", at(n), s) for n, s in enumerate(symbols)])))
+    history = dimension.coin_history(
+        staging.stage_coins(raw_coins(spark, [snapshot("a", at(n), s) for n, s in enumerate(symbols)]))
+    )
     assert rows_of(history, "version_no", "symbol", "valid_from", "valid_to", "is_current", "n_snapshots") == [
         (1, "ABC", at(0), at(2), False, 2),
         (2, None, at(2), at(4), False, 2),

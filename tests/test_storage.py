@@ -94,7 +94,12 @@ def test_files_of_different_types_are_read_as_one_table(spark, tmp_path):
     folder.mkdir()
     files = [
         {"coin_id": ["long"], "rank": [2**60 + 1], "supply": [5]},
-        {"supply": [0.5, NAN, None], "rank": [7.0, 7.5, NAN], "coin_id": ["whole", "fraction", "nan"], "extra": [1, 2, 3]},
+        {
+            "supply": [0.5, NAN, None],
+            "rank": [7.0, 7.5, NAN],
+            "coin_id": ["whole", "fraction", "nan"],
+            "extra": [1, 2, 3],
+        },
         {"coin_id": ["untyped"], "rank": [None], "supply": [None]},
         {"coin_id": ["narrow"], "rank": pa.array([3], pa.int32())},
     ]
@@ -102,19 +107,35 @@ def test_files_of_different_types_are_read_as_one_table(spark, tmp_path):
         pq.write_table(pa.table(columns), folder / f"{number}.parquet")
 
     schema = schema_of(coin_id=STRING, rank=LONG, supply=DOUBLE)
-    expected = [("long", 2**60 + 1, 5.0), ("whole", 7, 0.5), ("fraction", None, NAN), ("nan", None, None), ("untyped", None, None), ("narrow", 3, None)]
+    expected = [
+        ("long", 2**60 + 1, 5.0),
+        ("whole", 7, 0.5),
+        ("fraction", None, NAN),
+        ("nan", None, None),
+        ("untyped", None, None),
+        ("narrow", 3, None),
+    ]
     assert_same_rows(drift.scan_mixed_types(spark, str(folder), schema), small_frame(spark, expected, schema))
     assert drift.scan_mixed_types(spark, f"{tmp_path}/missing", schema).isEmpty()
 
 
 def test_compaction_drops_only_exact_copies_and_can_be_repeated(spark, tmp_path):
-    distinct = [price("a", at(), NAN), price("a", at(), None), price("a", at(), 1.0), price("a", at(), 1.0, loaded=at(9)), price("a", at(1), 2.0)]
+    distinct = [
+        price("a", at(), NAN),
+        price("a", at(), None),
+        price("a", at(), 1.0),
+        price("a", at(), 1.0, loaded=at(9)),
+        price("a", at(1), 2.0),
+    ]
     raw = raw_prices(spark, distinct * 3)
     for _ in range(2):
         compacted = compact_raw_prices(raw, f"{tmp_path}/copy")
         assert_same_rows(compacted.drop("price_date"), raw_prices(spark, distinct))
     assert_same_rows(stage_prices(compacted), stage_prices(raw))
-    assert sorted(file.parent.name for file in data_files(tmp_path)) == ["price_date=2025-01-01", "price_date=2025-01-02"]
+    assert sorted(file.parent.name for file in data_files(tmp_path)) == [
+        "price_date=2025-01-01",
+        "price_date=2025-01-02",
+    ]
 
 
 def test_compaction_refuses_to_overwrite_its_own_input(spark, tmp_path):

@@ -62,7 +62,11 @@ def test_either_side_of_a_match_may_come_first(spark, odd_market_dir, tmp_path):
     data, job = Dataset(spark, odd_market_dir), LoadMatches(spark, str(tmp_path))
     prices, coins = data.raw_prices(), data.raw_coins()
     after_midnight = F.col("_loaded_at").contains("T00:")
-    batches = [(prices.limit(0), coins.where(~after_midnight)), (prices, coins.limit(0)), (prices.limit(0), coins.where(after_midnight))]
+    batches = [
+        (prices.limit(0), coins.where(~after_midnight)),
+        (prices, coins.limit(0)),
+        (prices.limit(0), coins.where(after_midnight)),
+    ]
     for batch_id in (0, 1, 1, 2):
         job.apply(load_sightings(*batches[batch_id]), batch_id)
     assert_same_rows(job.read(), run_sql(sql_for("stream_match_loads"), odd_market_dir))
@@ -74,7 +78,9 @@ def test_a_partial_day_shows_at_once_and_a_correction_lowers_its_high(spark, tmp
     assert job.read().isEmpty()
     job.apply(raw_prices(spark, [price("a", at(), 5.0), price("a", at(hours=1), 9.0, loaded=at(1))]), 1)
     assert rows_of(job.read(), "high_usd", "is_complete_day") == [(9.0, False)]
-    job.apply(raw_prices(spark, [price("a", at(hours=1), 6.0, loaded=at(300)), price("a", at(hours=1), 8.0, loaded=at(2))]), 2)
+    job.apply(
+        raw_prices(spark, [price("a", at(hours=1), 6.0, loaded=at(300)), price("a", at(hours=1), 8.0, loaded=at(2))]), 2
+    )
     assert rows_of(job.read(), "high_usd", "n_hourly_points") == [(6.0, 2)]
 
 
@@ -99,7 +105,9 @@ def test_unreadable_responses_are_set_aside_once(spark, odd_market_dir, tmp_path
     for _ in range(2):
         job.apply(Dataset(spark, odd_market_dir).chart_payloads(), 0)
     expected = f"SELECT coin_id, payload, _loaded_at FROM ({sql_for('chart_responses')}) WHERE NOT is_readable"
-    assert_same_rows(spark.read.parquet(job.lake.quarantine_path("chart")).drop("batch"), run_sql(expected, odd_market_dir))
+    assert_same_rows(
+        spark.read.parquet(job.lake.quarantine_path("chart")).drop("batch"), run_sql(expected, odd_market_dir)
+    )
 
 
 def test_every_price_row_ends_in_one_folder_once(spark, odd_market_dir, tmp_path):
@@ -108,4 +116,6 @@ def test_every_price_row_ends_in_one_folder_once(spark, odd_market_dir, tmp_path
         scattered(raw, part).write.mode("append").parquet(f"{tmp_path}/inbox")
         job.drain(landed_files(spark, f"{tmp_path}/inbox", schemas.RAW_PRICES))
     assert_same_rows(job.read().drop("outcome"), raw)
-    assert spark.read.parquet(f"{tmp_path}/job/clean").where("NOT price_usd BETWEEN 1e-300 AND 1e300 OR price_usd IS NULL").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/job/clean").where(
+        "NOT price_usd BETWEEN 1e-300 AND 1e300 OR price_usd IS NULL"
+    ).isEmpty()

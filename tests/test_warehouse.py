@@ -28,7 +28,9 @@ def land(lake, run, prices=(), snapshots=()):
 
 def history(days):
     """Two coins with complete days and prices that move."""
-    return [row for n in range(days) for coin, step in (("a", 3), ("b", 5)) for row in full_day(coin, n, 10.0 + n % step)]
+    return [
+        row for n in range(days) for coin, step in (("a", 3), ("b", 5)) for row in full_day(coin, n, 10.0 + n % step)
+    ]
 
 
 def statuses(report):
@@ -64,14 +66,23 @@ def test_lookback_drift_is_what_real_refreshes_leave_behind(lake):
     drift = audits.lookback_drift(lake.raw_prices())
     differing = fact_from_raw(lake.raw_prices()).subtract(lake.candle_fact.read())
     assert rows_of(drift, "coin_id", "price_date") == rows_of(differing, "coin_id", "price_date")
-    assert rows_of(drift) == [("a", day(1), "stale", 1.0, 1, 2.0, 1), ("a", day(2), "stale", 2.0, 1, 3.0, 2), ("c", day(16), "missing", None, None, 1.0, 1)]
+    assert rows_of(drift) == [
+        ("a", day(1), "stale", 1.0, 1, 2.0, 1),
+        ("a", day(2), "stale", 2.0, 1, 3.0, 2),
+        ("c", day(16), "missing", None, None, 1.0, 1),
+    ]
 
 
 def test_late_rows_of_any_age_repair_the_fact_and_the_metrics(spark, lake):
     land(lake, at(50), [*history(40), *full_day("c", 3, 1.0, points=19)])
     refresh.refresh_candles(lake.raw_prices(), lake.candle_fact)
     lake.coin_metrics.rebuild(coin_metrics(lake.candle_fact.read()))
-    late = [price("a", at(33, hours=23), 99.0), price("b", at(1), -1.0), price("c", at(3, hours=23), 2.0), price("d", at(0), 1.0)]
+    late = [
+        price("a", at(33, hours=23), 99.0),
+        price("b", at(1), -1.0),
+        price("c", at(3, hours=23), 2.0),
+        price("d", at(0), 1.0),
+    ]
     land(lake, at(51), late)
 
     changes = refresh.upsert_late_candles(lake.raw_prices(), raw_prices(spark, late), lake.candle_fact)
@@ -82,15 +93,24 @@ def test_late_rows_of_any_age_repair_the_fact_and_the_metrics(spark, lake):
 
 
 def test_merging_an_older_snapshot_changes_nothing(spark, lake):
-    for rows in ([snapshot("a", at(5), "new"), snapshot(None, at(1))], [snapshot("a", at(4), "old"), snapshot(None, at(2))]):
+    for rows in (
+        [snapshot("a", at(5), "new"), snapshot(None, at(1))],
+        [snapshot("a", at(4), "old"), snapshot(None, at(2))],
+    ):
         refresh.merge_coin_dimension(raw_coins(spark, rows), lake.coin_dimension)
-    assert rows_of(lake.coin_dimension.read(), "coin_id", "symbol", "snapshot_at") == [(None, "SYM", at(2)), ("a", "NEW", at(5))]
+    assert rows_of(lake.coin_dimension.read(), "coin_id", "symbol", "snapshot_at") == [
+        (None, "SYM", at(2)),
+        ("a", "NEW", at(5)),
+    ]
 
 
 def test_a_failed_check_protects_its_own_chain_and_lets_the_other_go_on(lake):
     land(lake, at(20), history(17), [snapshot("a", at())])
     report = warehouse.build_warehouse(lake)
-    assert report.passed and (report.models["coin_correlations"].n_rows, report.models["coin_correlations"].n_coins) == (2, 2)
+    assert report.passed and (
+        report.models["coin_correlations"].n_rows,
+        report.models["coin_correlations"].n_coins,
+    ) == (2, 2)
     dimension = data_files(lake.coin_dimension.path)
 
     land(lake, at(21), full_day("a", 17, 1.0), [snapshot("b", at(), symbol=None)])
@@ -132,7 +152,12 @@ def test_the_daily_run_publishes_only_what_passed_and_can_be_repeated(spark, lak
     land(lake, at(17), history(17))
     for _ in range(2):
         report = run({"id": "a", "symbol": "aaa"})
-        assert report.exported_rows == {"coin_dimension": 1, "candle_fact": 36, "coin_metrics": 36, "coin_correlations": 3}
+        assert report.exported_rows == {
+            "coin_dimension": 1,
+            "candle_fact": 36,
+            "coin_metrics": 36,
+            "coin_correlations": 3,
+        }
     for name, table in lake.marts().items():
         assert_same_rows(exports.read_mart(spark, lake.exports_path, name), table.read())
 

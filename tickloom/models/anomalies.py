@@ -62,7 +62,7 @@ def candle_signals(fact: DataFrame) -> DataFrame:
 
 
 def anomalous_days(fact: DataFrame) -> DataFrame:
-    """Every candle with its signals, its ``anomaly_score``, ``is_anomalous`` and the ``main_signal`` behind the score."""
+    """Every candle with its signals, ``anomaly_score``, ``is_anomalous`` and the ``main_signal`` behind the score."""
     point = F.array(*[F.coalesce(f"{name}_signal", F.lit(0.0)) for name in SIGNALS])
     candles = materialize(candle_signals(fact)).withColumn("point", point)
     mean, covariance = _ordinary_days(candles)
@@ -70,7 +70,10 @@ def anomalous_days(fact: DataFrame) -> DataFrame:
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     squared_distance = sum((dot("point", F.lit(axis)) - float(axis @ mean)) ** 2 for axis in whitening)
     strengths = [
-        F.struct((F.abs(F.col("point")[at] - float(mean[at])) / float(np.sqrt(covariance[at, at]))).alias("z"), F.lit(name).alias("name"))
+        F.struct(
+            (F.abs(F.col("point")[at] - float(mean[at])) / float(np.sqrt(covariance[at, at]))).alias("z"),
+            F.lit(name).alias("name"),
+        )
         for at, name in enumerate(SIGNALS)
     ]
     return (
@@ -82,10 +85,12 @@ def anomalous_days(fact: DataFrame) -> DataFrame:
 
 
 def _ordinary_days(candles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of the candles that are ordinary by the estimate before, so that outliers cannot mask themselves."""
+    """The mean and covariance of the candles that the estimate before calls ordinary, so outliers cannot widen it."""
     mean, covariance = np.zeros(len(SIGNALS)), np.eye(len(SIGNALS))
     for _ in range(_TRIMMING_PASSES):
-        sums = sum_over_rows(candles, "point", partial(_trimmed_moments, mean=mean, precision=np.linalg.inv(covariance)))
+        sums = sum_over_rows(
+            candles, "point", partial(_trimmed_moments, mean=mean, precision=np.linalg.inv(covariance))
+        )
         if not sums.any():
             break
         _, mean, covariance = mean_and_covariance(sums)

@@ -70,7 +70,11 @@ def minimize(
 
         sums = sum_over_rows(rows, vector, summarize).reshape(len(candidates), -1)
         return [
-            (flat[0] + penalty @ x**2 / 2, flat[1 : 1 + size] + penalty * x, flat[1 + size :].reshape(size, size) + np.diag(penalty))
+            (
+                flat[0] + penalty @ x**2 / 2,
+                flat[1 : 1 + size] + penalty * x,
+                flat[1 + size :].reshape(size, size) + np.diag(penalty),
+            )
             for flat, x in zip(sums, candidates, strict=True)
         ]
 

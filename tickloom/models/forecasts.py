@@ -29,13 +29,20 @@ class Split:
 
 
 def split_examples(days: DataFrame, features: list[Column], outcome: Column, holdout_days: int) -> Split:
-    """Store the days that have all ``features`` and a next day's ``outcome``, and split them by that ``target_date``."""
+    """Store the days that have all ``features`` and a next day's ``outcome``, and split them by ``target_date``."""
     candidates = days.select(
-        "coin_id", F.date_add("price_date", 1).alias("target_date"), F.array(*features).alias("features"), outcome.alias("outcome")
+        "coin_id",
+        F.date_add("price_date", 1).alias("target_date"),
+        F.array(*features).alias("features"),
+        outcome.alias("outcome"),
+    )
+    examples = materialize(
+        candidates.where(F.col("outcome").isNotNull() & F.forall("features", lambda value: value.isNotNull()))
     )
-    examples = materialize(candidates.where(F.col("outcome").isNotNull() & F.forall("features", lambda value: value.isNotNull())))
     last_trained = F.lit(examples.agg(F.date_sub(F.max("target_date"), holdout_days)).first()[0]).cast("date")
-    return Split(examples.where(F.col("target_date") <= last_trained), examples.where(F.col("target_date") > last_trained))
+    return Split(
+        examples.where(F.col("target_date") <= last_trained), examples.where(F.col("target_date") > last_trained)
+    )
 
 
 def volatility_forecast(realized: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -59,14 +66,18 @@ def volatility_forecast(realized: DataFrame, holdout_days: int = HOLDOUT_DAYS) -
 
     slopes = np.linalg.solve(covariances[:, :-1], covariances[:, -1])
     forecast = F.exp(float(means[-1] - slopes @ means[:-1]) + dot("features", F.lit(slopes)))
-    return split.held_out.select("coin_id", "target_date", "outcome", forecast, F.lit(n_train).cast("long")).toDF(*_FORECASTS.names)
+    return split.held_out.select(
+        "coin_id", "target_date", "outcome", forecast, F.lit(n_train).cast("long")
+    ).toDF(*_FORECASTS.names)
 
 
 def _is_collinear(means: np.ndarray, covariance: np.ndarray) -> bool:
     return np.linalg.eigvalsh(covariance)[0] <= _COLLINEAR * (np.trace(covariance) + means @ means)
 
 
-def large_move_classifier(metrics: DataFrame, large: float = 0.05, ridge: float = 0.005, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def large_move_classifier(
+    metrics: DataFrame, large: float = 0.05, ridge: float = 0.005, holdout_days: int = HOLDOUT_DAYS
+) -> DataFrame:
     """The chance that a coin moves more than ``large`` tomorrow, by logistic regression on today's metrics.
 
     The fit minimizes the mean log loss plus ``ridge`` times the squared slopes. There are no rows
@@ -93,7 +104,9 @@ def large_move_classifier(metrics: DataFrame, large: float = 0.05, ridge: float
         start=np.where(is_slope, 0.0, np.log(n_large / (n_train - n_large))),
     )
     probability = 1 / (1 + F.exp(-dot("features", F.lit(weights))))
-    return split.held_out.select("coin_id", "target_date", "outcome", probability, F.lit(n_train).cast("long")).toDF(*_CHANCES.names)
+    return split.held_out.select(
+        "coin_id", "target_date", "outcome", probability, F.lit(n_train).cast("long")
+    ).toDF(*_CHANCES.names)
 
 
 def _log_loss(examples: np.ndarray, weights: np.ndarray) -> Expansion:
@@ -101,4 +114,6 @@ def _log_loss(examples: np.ndarray, weights: np.ndarray) -> Expansion:
     margin = features @ weights
     normalizer = np.logaddexp(0, margin)
     chance = np.exp(margin - normalizer)
-    return np.sum(normalizer - label * margin), (chance - label) @ features, (features.T * chance * (1 - chance)) @ features
+    return np.sum(normalizer - label * margin), (chance - label) @ features, (
+        features.T * chance * (1 - chance)
+    ) @ features

@@ -15,7 +15,13 @@ _COARSE_STEP = 20
 _FINE_STEP = 2
 
 _FITS = schema_of(
-    coin_id=STRING, n_returns=LONG, long_run_vol_ann=DOUBLE, alpha=DOUBLE, beta=DOUBLE, log_likelihood=DOUBLE, next_vol_ann=DOUBLE
+    coin_id=STRING,
+    n_returns=LONG,
+    long_run_vol_ann=DOUBLE,
+    alpha=DOUBLE,
+    beta=DOUBLE,
+    log_likelihood=DOUBLE,
+    next_vol_ann=DOUBLE,
 )
 
 
@@ -26,7 +32,9 @@ def garch_volatility(metrics: DataFrame, min_returns: int = 15) -> DataFrame:
     searched and then refined around its best point.
     """
     has_moved = F.exists("daily_log_return", lambda value: value != 0)
-    series = pack_series(defined_returns(metrics), "daily_log_return").where((F.size("price_date") >= min_returns) & has_moved)
+    series = pack_series(defined_returns(metrics), "daily_log_return").where(
+        (F.size("price_date") >= min_returns) & has_moved
+    )
     return map_series(series, _fit_coins, _FITS)
 
 

@@ -71,7 +71,9 @@ def _label_days(batch: SeriesBatch) -> dict:
     posterior = _infer(squares, observed, variances[:, owner], stay[:, owner], steps)
     for _ in range(ITERATIONS):
         weights = posterior.chances * observed
-        variances = (per_coin(weights * squares) + _PRIOR_RETURNS * _START_VARIANCES) / (per_coin(weights) + _PRIOR_RETURNS)
+        variances = (per_coin(weights * squares) + _PRIOR_RETURNS * _START_VARIANCES) / (
+            per_coin(weights) + _PRIOR_RETURNS
+        )
         departures = per_coin(posterior.chances * has_next_day)
         stay = (per_coin(posterior.stays) + _PRIOR_TRANSITIONS * _PRIOR_STAY) / (departures + _PRIOR_TRANSITIONS)
         variances.sort(axis=0)
@@ -95,8 +97,10 @@ def _log_density(squares: np.ndarray, observed: np.ndarray, variance: np.ndarray
     return -observed * (np.log(variance) + squares / variance) / 2
 
 
-def _infer(squares: np.ndarray, observed: np.ndarray, variances: np.ndarray, stay: np.ndarray, steps: list[np.ndarray]) -> _Posterior:
-    """Filter forwards and smooth backwards. With two regimes, one number per day, the chance of turbulence, is enough."""
+def _infer(
+    squares: np.ndarray, observed: np.ndarray, variances: np.ndarray, stay: np.ndarray, steps: list[np.ndarray]
+) -> _Posterior:
+    """Filter forwards and smooth backwards. With two regimes, the chance of turbulence is all there is to track."""
     log_density = _log_density(squares, observed, variances)
     evidence = np.exp(np.clip(log_density[1] - log_density[0], -500, 500))
     enter, persistence = 1 - stay[0], stay.sum(axis=0) - 1

@@ -22,10 +22,14 @@ _MAX_PASSES = 300
 
 def percentile_scores(summary: DataFrame) -> DataFrame:
     """For each coin and measure, the share of coins with a strictly smaller value."""
-    measures = [F.struct(F.lit(score).alias("score"), tie_key(column).alias("value")) for score, column in SCORES.items()]
+    measures = [
+        F.struct(F.lit(score).alias("score"), tie_key(column).alias("value")) for score, column in SCORES.items()
+    ]
     values = materialize(summary.select("coin_id", F.inline(F.array(*measures))))
     tallies = number_rows(values.groupBy("score", "value").count(), ["score"], ["value"], ["count"])
-    shares = tallies.select("score", "value", ((F.col("running_count") - F.col("count")) / F.col("total_count")).alias("share"))
+    shares = tallies.select(
+        "score", "value", ((F.col("running_count") - F.col("count")) / F.col("total_count")).alias("share")
+    )
     return (
         values.join(shares, ["score", "value"], "left")
         .groupBy("coin_id")
@@ -82,7 +86,9 @@ def _best_start(points: np.ndarray, segments: int, seed: int) -> np.ndarray:
 def _nearest_centre(centres: np.ndarray) -> Column:
     """Minimizes the squared distance less the point's own squared length, which is the same for every centre."""
     options = [
-        F.struct((float(centre @ centre) - 2 * dot("point", F.lit(centre))).alias("distance"), F.lit(number).alias("segment"))
+        F.struct(
+            (float(centre @ centre) - 2 * dot("point", F.lit(centre))).alias("distance"), F.lit(number).alias("segment")
+        )
         for number, centre in enumerate(centres, start=1)
     ]
     return F.array_min(F.array(*options))["segment"]

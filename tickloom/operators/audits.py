@@ -1,10 +1,20 @@
 """Audits of the landed data and of the loads that brought it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_valid_price, positive_or_null
-from tickloom.functions.time import DAY_MS, HOUR_MS, SECOND_MS, date_of_ms, elapsed_ms, parse_stamp, shift_ms, time_bucket, utc_date
+from tickloom.functions.time import (
+    DAY_MS,
+    HOUR_MS,
+    SECOND_MS,
+    date_of_ms,
+    elapsed_ms,
+    parse_stamp,
+    shift_ms,
+    time_bucket,
+    utc_date,
+)
 from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, daily_candles
 from tickloom.operators.dimension import snapshot_per_load
 from tickloom.operators.keyed import union_padded
@@ -21,7 +31,9 @@ def load_audit(raw: DataFrame, late_after_days: int = LOOKBACK_DAYS) -> DataFram
     """Per load, how many of its rows were invalid or late, and how many of its points were new or reloaded."""
     rows = raw.withColumn("loaded_at", parse_stamp())
     is_late = F.datediff(utc_date("loaded_at"), date_of_ms("ts_ms")) > late_after_days
-    deliveries = rows.groupBy("coin_id", "ts_ms", "loaded_at").agg(F.count("*").alias("n"), F.count_if(is_valid_price()).alias("n_valid"))
+    deliveries = rows.groupBy("coin_id", "ts_ms", "loaded_at").agg(
+        F.count("*").alias("n"), F.count_if(is_valid_price()).alias("n_valid")
+    )
 
     # Copies are counted away by now, so a point has at most one row per load.
     first_load = F.min("loaded_at").over(Window.partitionBy("coin_id", "ts_ms"))
@@ -70,7 +82,11 @@ def price_gaps(raw: DataFrame, longer_than_ms: int = 2 * HOUR_MS) -> DataFrame:
     )
     oldest_served = shift_ms(newest_load(raw), -PROVIDER_HISTORY_DAYS * DAY_MS)
     return (
-        spans.select("coin_id", F.lag("last_at").over(Window.partitionBy("coin_id").orderBy("span")).alias("gap_start"), "gap_end")
+        spans.select(
+            "coin_id",
+            F.lag("last_at").over(Window.partitionBy("coin_id").orderBy("span")).alias("gap_start"),
+            "gap_end",
+        )
         .withColumns({"gap_ms": elapsed_ms("gap_start", "gap_end"), "can_refetch": F.col("gap_start") >= oldest_served})
         .where(F.col("gap_ms") > longer_than_ms)
     )
@@ -92,7 +108,9 @@ def lookback_drift(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFr
         .agg(F.max("price_date").alias("newest"))
         .select("loaded_at", F.date_sub(F.max("newest").over(earlier_loads), lookback_days).alias("cutoff"))
     )
-    flagged = rows.join(cutoffs, "loaded_at", "left").withColumn("missed", (F.col("price_date") < F.col("cutoff")).eqNullSafe(True))
+    flagged = rows.join(cutoffs, "loaded_at", "left").withColumn(
+        "missed", (F.col("price_date") < F.col("cutoff")).eqNullSafe(True)
+    )
     suspect_days = flagged.where("missed").select(*CANDLE_KEY).distinct()
     suspects = materialize(flagged.join(suspect_days, list(CANDLE_KEY), "left_semi"))
 
@@ -147,8 +165,16 @@ def coin_freshness(universe: DataFrame, state: DataFrame, raw_prices: DataFrame,
 def reconcile_market_caps(prices: DataFrame, snapshots: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFrame:
     """Per coin, how often a point's market cap is not its price times the circulating supply known at that time."""
     supplies = snapshot_per_load(snapshots).select("coin_id", "loaded_at", "circulating_supply")
-    points = asof_join(prices.select("coin_id", "price_at", "price_usd", "market_cap_usd"), supplies, ["coin_id"], "price_at", "loaded_at")
-    ratio = F.try_divide(positive_or_null("market_cap_usd"), F.col("price_usd") * positive_or_null("circulating_supply"))
+    points = asof_join(
+        prices.select("coin_id", "price_at", "price_usd", "market_cap_usd"),
+        supplies,
+        ["coin_id"],
+        "price_at",
+        "loaded_at",
+    )
+    ratio = F.try_divide(
+        positive_or_null("market_cap_usd"), F.col("price_usd") * positive_or_null("circulating_supply")
+    )
     return points.groupBy("coin_id").agg(
         F.count("*").alias("n_points"),
         F.count(ratio).alias("n_compared"),
@@ -187,7 +213,9 @@ def load_sightings(raw_prices: DataFrame, raw_coins: DataFrame) -> DataFrame:
     """The rows of both landed tables, or streams, reduced to their coin, their stamp and which table they are from."""
 
     def side(raw: DataFrame, prices: int, snapshots: int) -> DataFrame:
-        return raw.select("coin_id", "_loaded_at", F.lit(prices).alias("n_price_rows"), F.lit(snapshots).alias("n_snapshot_rows"))
+        return raw.select(
+            "coin_id", "_loaded_at", F.lit(prices).alias("n_price_rows"), F.lit(snapshots).alias("n_snapshot_rows")
+        )
 
     return side(raw_prices, 1, 0).unionByName(side(raw_coins.where(F.col("coin_id").isNotNull()), 0, 1))
 
@@ -204,7 +232,10 @@ def match_loads(sightings: DataFrame, delay_ms: int = SNAPSHOT_DELAY_MS) -> Data
 
     span = time_bucket("loaded_at", delay_ms)
     snapshots = totals("n_snapshot_rows").select(
-        "coin_id", F.explode(F.array(span - 1, span)).alias("span"), F.col("loaded_at").alias("snapshot_at"), "n_snapshot_rows"
+        "coin_id",
+        F.explode(F.array(span - 1, span)).alias("span"),
+        F.col("loaded_at").alias("snapshot_at"),
+        "n_snapshot_rows",
     )
     matches = F.col("snapshot_at").between(F.col("loaded_at"), shift_ms("loaded_at", delay_ms))
     return (

@@ -104,4 +104,6 @@ class Suite:
         )
 
     def _totals(self, counted: Column) -> list[Column]:
-        return [F.coalesce(F.sum(F.when(counted, F.col(name))), F.lit(0)).alias(name) for name in ("n_rows", *self.names)]
+        return [
+            F.coalesce(F.sum(F.when(counted, F.col(name))), F.lit(0)).alias(name) for name in ("n_rows", *self.names)
+        ]

@@ -23,7 +23,9 @@ def top_correlated_peers(latest: DataFrame, places: int = 5) -> DataFrame:
     )
     sides = peers.withColumn("side", F.explode(F.lit(["closest", "farthest"])))
     nearness = F.when(F.col("side") == "closest", -F.col("strength")).otherwise(F.col("strength"))
-    return top_per_key(sides, ["coin_id", "side"], [nearness, "peer_id"], places).select("coin_id", "side", "place", "peer_id", "corr_30d")
+    return top_per_key(sides, ["coin_id", "side"], [nearness, "peer_id"], places).select(
+        "coin_id", "side", "place", "peer_id", "corr_30d"
+    )
 
 
 def correlation_trend(correlations: DataFrame, strong: float = STRONG_CORRELATION) -> DataFrame:
@@ -39,7 +41,9 @@ def correlation_trend(correlations: DataFrame, strong: float = STRONG_CORRELATIO
     )
 
 
-def correlation_clusters(latest: DataFrame, linking: float = LINKING_CORRELATION, final_edges: int = FINAL_EDGES) -> DataFrame:
+def correlation_clusters(
+    latest: DataFrame, linking: float = LINKING_CORRELATION, final_edges: int = FINAL_EDGES
+) -> DataFrame:
     """Group the coins that chains of strong correlation connect. A cluster is named after its smallest id."""
     is_link = F.col("corr_30d") >= linking
     links = latest.where(is_link).select(*PAIR_KEY, F.xxhash64(*PAIR_KEY).alias("cost"))
@@ -56,7 +60,9 @@ def correlation_clusters(latest: DataFrame, linking: float = LINKING_CORRELATION
 
 def correlation_spanning_tree(latest: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
     """The strongest pairs that still connect all coins: the maximum spanning forest of the correlations."""
-    pairs = latest.where(F.col("corr_30d").isNotNull()).select(*PAIR_KEY, "corr_30d", (-tie_key("corr_30d")).alias("cost"))
+    pairs = latest.where(F.col("corr_30d").isNotNull()).select(
+        *PAIR_KEY, "corr_30d", (-tie_key("corr_30d")).alias("cost")
+    )
     return minimum_spanning_forest(pairs, final_edges).edges
 
 

@@ -147,7 +147,9 @@ def _trailing_pearson(x: np.ndarray, y: np.ndarray, ends: np.ndarray, sizes: np.
 def pair_returns(returns: DataFrame, block_coins: int = BLOCK_COINS) -> DataFrame:
     """The two log returns of each pair of coins on each date they share."""
     stored = materialize(returns.select("coin_id", "price_date", F.col("daily_log_return").alias("return")))
-    return pair_coins(stored, ["price_date"], block_coins).select(*PAIR_KEY, "price_date", "base_return", "quote_return")
+    return pair_coins(stored, ["price_date"], block_coins).select(
+        *PAIR_KEY, "price_date", "base_return", "quote_return"
+    )
 
 
 def _last_shared_dates(rows: int) -> WindowSpec:

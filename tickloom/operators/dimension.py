@@ -43,7 +43,7 @@ def snapshot_per_day(snapshots: DataFrame) -> DataFrame:
 
 
 def coin_history(snapshots: DataFrame) -> DataFrame:
-    """A slowly changing dimension: a version, with its period of validity, per change of symbol, name or total supply."""
+    """A slowly changing dimension: one version, with its validity, per change of symbol, name or total supply."""
     loads = Window.partitionBy("coin_id").orderBy("loaded_at")
     described = F.struct(*VERSIONED_COLUMNS)
     versions = (
@@ -55,11 +55,13 @@ def coin_history(snapshots: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("coin_id").orderBy("version_no")))
         .withColumn("is_current", F.col("valid_to").isNull())
     )
-    return versions.select("coin_id", "version_no", *VERSIONED_COLUMNS, "valid_from", "valid_to", "is_current", "n_snapshots")
+    return versions.select(
+        "coin_id", "version_no", *VERSIONED_COLUMNS, "valid_from", "valid_to", "is_current", "n_snapshots"
+    )
 
 
 def candles_with_snapshots(fact: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each candle with the newest snapshot taken before its day ended, its diluted cap and its distance from the all-time high."""
+    """Each candle with the newest snapshot taken before its day ended, and the figures that follow from the two."""
     known = snapshot_per_day(snapshots).select(
         "coin_id",
         F.col("snapshot_date").alias("price_date"),
@@ -99,5 +101,7 @@ def snapshot_changes(snapshots: DataFrame, days: int = 7) -> DataFrame:
         "market_cap_rank",
         "circulating_supply",
         (positive_or_null("earlier_rank") - positive_or_null("market_cap_rank")).alias("ranks_gained"),
-        relative_change(positive_or_null("circulating_supply"), positive_or_null("earlier_supply")).alias("supply_growth"),
+        relative_change(
+            positive_or_null("circulating_supply"), positive_or_null("earlier_supply")
+        ).alias("supply_growth"),
     )

@@ -34,7 +34,9 @@ def minimum_spanning_forest(pairs: DataFrame, final_edges: int = FINAL_EDGES) ->
     """The forest of the cheapest ``pairs`` by their ``cost``; equal costs go by base and then quote id."""
     carried = [name for name in pairs.columns if name not in ("cost", *PAIR_KEY)]
     edge = F.struct("cost", *PAIR_KEY, *carried)
-    graph = materialize(pairs.select(F.col("base_coin_id").alias("a"), F.col("quote_coin_id").alias("b"), edge.alias("edge")))
+    graph = materialize(
+        pairs.select(F.col("base_coin_id").alias("a"), F.col("quote_coin_id").alias("b"), edge.alias("edge"))
+    )
 
     history = []
     for step in count():
@@ -83,7 +85,10 @@ def _expand(components: DataFrame, history: list[DataFrame]) -> DataFrame:
         anchors = merges.select(F.col("a").alias("mover"), F.col("b").alias("coin_id"))
         components = (
             components.join(anchors, "coin_id", "full")
-            .select(F.explode(F.array("coin_id", "mover")).alias("member"), F.coalesce("component", "coin_id").alias("component"))
+            .select(
+                F.explode(F.array("coin_id", "mover")).alias("member"),
+                F.coalesce("component", "coin_id").alias("component"),
+            )
             .withColumnRenamed("member", "coin_id")
             .dropna()
             .distinct()

@@ -23,10 +23,14 @@ def market_index(metrics: DataFrame) -> DataFrame:
         (F.max("weight") / F.sum("weight")).alias("top_weight"),
     )
     # One row per date, so the calendar bounds this window.
-    return days.withColumn("index_level", INDEX_BASE * F.product(1 + F.col("market_return")).over(Window.orderBy("price_date")))
+    return days.withColumn(
+        "index_level", INDEX_BASE * F.product(1 + F.col("market_return")).over(Window.orderBy("price_date"))
+    )
 
 
-def rolling_beta(metrics: DataFrame, index: DataFrame, rows: int = WINDOW, min_obs: int = MIN_OBSERVATIONS) -> DataFrame:
+def rolling_beta(
+    metrics: DataFrame, index: DataFrame, rows: int = WINDOW, min_obs: int = MIN_OBSERVATIONS
+) -> DataFrame:
     """Each coin's slope on, and correlation with, the index's return over the last ``rows`` dates they share."""
     frame = last_days(rows)
     moments = (
@@ -42,7 +46,10 @@ def rolling_beta(metrics: DataFrame, index: DataFrame, rows: int = WINDOW, min_o
     )
     corr = F.try_divide("covariance", F.sqrt(F.col("market_variance") * F.col("coin_variance")))
     return moments.where(F.col("n_obs") >= min_obs).select(
-        *CANDLE_KEY, "n_obs", F.try_divide("covariance", "market_variance").alias("beta"), clamp(corr, -1.0, 1.0).alias("corr_market")
+        *CANDLE_KEY,
+        "n_obs",
+        F.try_divide("covariance", "market_variance").alias("beta"),
+        clamp(corr, -1.0, 1.0).alias("corr_market"),
     )
 
 
@@ -79,7 +86,9 @@ def market_breadth(metrics: DataFrame) -> DataFrame:
 def top_movers(metrics: DataFrame, dimension: DataFrame, places: int = 10) -> DataFrame:
     """Each day's largest gainers and losers, with their current symbols and names where the dimension has them."""
     change = F.col("daily_return")
-    movers = metrics.where(change != 0).select(*CANDLE_KEY, change, F.when(change > 0, "gainer").otherwise("loser").alias("side"))
+    movers = metrics.where(change != 0).select(
+        *CANDLE_KEY, change, F.when(change > 0, "gainer").otherwise("loser").alias("side")
+    )
     return (
         top_per_key(movers, ["price_date", "side"], [F.abs(change).desc(), "coin_id"], places)
         .join(dimension, "coin_id", "left")
@@ -88,7 +97,7 @@ def top_movers(metrics: DataFrame, dimension: DataFrame, places: int = 10) -> Da
 
 
 def momentum_quintiles(metrics: DataFrame, days: int = 7, groups: int = 5) -> DataFrame:
-    """Sort each day's coins into equal groups by their change over ``days`` days, and average the return that followed."""
+    """Sort each day's coins into equal groups by their change over ``days`` days, with the mean return that followed."""
     coins = metrics.select(
         *CANDLE_KEY,
         relative_change("close_usd", days_earlier("close_usd", days)).alias("momentum"),

@@ -48,10 +48,14 @@ def moving_averages(days: DataFrame, rows: Sequence[int] = SHORT_AND_LONG) -> Da
     return days.withColumns({f"ma_{n}d": F.avg("close_usd").over(last_days(n)) for n in rows})
 
 
-def rolling_volatility(returns: DataFrame, rows: Sequence[int] = SHORT_AND_LONG, periods: int = DAYS_PER_YEAR) -> DataFrame:
+def rolling_volatility(
+    returns: DataFrame, rows: Sequence[int] = SHORT_AND_LONG, periods: int = DAYS_PER_YEAR
+) -> DataFrame:
     """Add ``volatility_<n>d_ann``, the annualized sample deviation of the last ``n`` log returns."""
     deviation = F.stddev_samp("daily_log_return")
-    return returns.withColumns({f"volatility_{n}d_ann": annualized(deviation.over(last_days(n)), periods) for n in rows})
+    return returns.withColumns(
+        {f"volatility_{n}d_ann": annualized(deviation.over(last_days(n)), periods) for n in rows}
+    )
 
 
 def drawdown(days: DataFrame) -> DataFrame:

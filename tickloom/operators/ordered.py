@@ -28,20 +28,28 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_neighbours(points: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int) -> DataFrame:
+def with_neighbours(
+    points: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int
+) -> DataFrame:
     """Add window columns as if the window held all of a coin's points in time order.
 
     ``columns`` builds them from a window, and may look ``before`` rows back and ``after`` rows ahead.
     """
 
     def near_border(back: int, ahead: int) -> Column:
-        return F.lag("price_at", back).over(inside_slice()).isNull() | F.lead("price_at", ahead).over(inside_slice()).isNull()
+        return F.lag("price_at", back).over(inside_slice()).isNull() | F.lead(
+            "price_at", ahead
+        ).over(inside_slice()).isNull()
 
     marked = with_slice(points).withColumns(
         {"_cut_off": near_border(before, after), "_visible": near_border(before + after, before + after)}
     )
     inner = marked.withColumns(columns(inside_slice())).where(~F.col("_cut_off"))
-    outer = marked.where("_visible").withColumns(columns(Window.partitionBy("coin_id").orderBy("price_at"))).where("_cut_off")
+    outer = (
+        marked.where("_visible")
+        .withColumns(columns(Window.partitionBy("coin_id").orderBy("price_at")))
+        .where("_cut_off")
+    )
     return inner.unionByName(outer).drop("_slice", "_cut_off", "_visible")
 
 
@@ -61,7 +69,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_on: str,
     """
     matched = [right_on, *[name for name in right.columns if name not in (*keys, right_on)]]
     asks = with_slice(left, left_on).withColumns({"_at": F.col(left_on), "_asks": F.lit(True)})
-    offers = with_slice(right, right_on).select(*keys, "_slice", F.col(right_on).alias("_at"), F.struct(*matched).alias("_match"))
+    offers = with_slice(right, right_on).select(
+        *keys, "_slice", F.col(right_on).alias("_at"), F.struct(*matched).alias("_match")
+    )
 
     # A slice starts with the last offer of the slices before it. That row has no time, so it sorts first.
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ MIN_RETURNS = 15
 
 
 def _return_vectors(returns: DataFrame, first_day: Column, length: Column, min_returns: int) -> DataFrame:
-    """Per coin and ``first_day``: ``known``, the returns that exist, and ``returns``, one for each of ``length`` days."""
+    """Per coin and ``first_day``: ``known``, the returns that exist, and ``returns``, one for each day."""
     placed = F.struct(F.datediff("price_date", "first_day"), "daily_log_return")
     return (
         returns.withColumn("first_day", first_day)
@@ -27,7 +27,9 @@ def _return_vectors(returns: DataFrame, first_day: Column, length: Column, min_r
             "coin_id",
             "first_day",
             F.map_values("by_day").alias("known"),
-            F.transform(F.sequence(F.lit(0), length - 1), lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0))).alias("returns"),
+            F.transform(
+                F.sequence(F.lit(0), length - 1), lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0))
+            ).alias("returns"),
         )
     )
 
@@ -43,7 +45,9 @@ def _standardized(vectors: DataFrame) -> DataFrame:
         return F.zip_with(values, F.array_repeat(scalar, F.array_size(values)), combine)
 
     return (
-        vectors.withColumn("centred", each("returns", array_sum("returns") / F.array_size("returns"), lambda value, mean: value - mean))
+        vectors.withColumn(
+            "centred", each("returns", array_sum("returns") / F.array_size("returns"), lambda value, mean: value - mean)
+        )
         .withColumn("norm", F.sqrt(dot("centred", "centred")))
         .withColumn("unit", each("centred", F.col("norm"), lambda value, norm: value / norm))
         .withColumn("deviation", F.col("norm") / F.sqrt(F.array_size("returns") - 1))
@@ -51,7 +55,7 @@ def _standardized(vectors: DataFrame) -> DataFrame:
 
 
 def recent_panel(metrics: DataFrame, days: int = PANEL_DAYS, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """``coin_id``, ``deviation`` and ``unit`` over the last ``days`` calendar days of the mart, stored. Flat coins are left out."""
+    """``coin_id``, ``deviation`` and ``unit`` over the mart's last ``days`` days, stored, without flat coins."""
     stored = materialize(metrics.select("coin_id", "price_date", "daily_log_return"))
     first_day = F.lit(stored.agg(F.date_sub(F.max("price_date"), days - 1)).first()[0]).cast("date")
     vectors = _return_vectors(defined_returns(stored), first_day, F.lit(days), min_returns)
@@ -59,7 +63,11 @@ def recent_panel(metrics: DataFrame, days: int = PANEL_DAYS, min_returns: int =
 
 
 def monthly_panels(metrics: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """``month_start``, ``coin_id`` and ``unit`` for each calendar month, stored. A coin whose returns are all equal is left out."""
+    """``month_start``, ``coin_id`` and ``unit`` per calendar month, stored, without coins whose returns are all equal."""
     month_length = F.dayofmonth(F.last_day("first_day"))
     vectors = _return_vectors(defined_returns(metrics), F.trunc("price_date", "month"), month_length, min_returns)
-    return materialize(_standardized(vectors.where(_varies("known"))).select(F.col("first_day").alias("month_start"), "coin_id", "unit"))
+    return materialize(
+        _standardized(vectors.where(_varies("known"))).select(
+            F.col("first_day").alias("month_start"), "coin_id", "unit"
+        )
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], sums: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], sums: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``row_no`` in its group, from 1, and the group's size ``n_rows``.
 
     For every column ``x`` in ``sums`` also add ``running_x``, its sum up to and including the row,
@@ -36,8 +38,12 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         )
     )
 
-    so_far = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{name}": F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    so_far = (
+        Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = {
+        f"running_{name}": F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
+    }
     return (
         ranges.join(offsets, [*group, "_range"])
         .withColumns(running)

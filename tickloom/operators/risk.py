@@ -13,7 +13,9 @@ from tickloom.schemas import DATE, DOUBLE, STRING, schema_of
 # One average counts as above another only by more than this share of it, which rounding cannot produce.
 CROSSING_MARGIN = 1e-9
 
-_INDICATORS = schema_of(coin_id=STRING, price_date=DATE, ema_12=DOUBLE, ema_26=DOUBLE, ewma_volatility_ann=DOUBLE, rsi_14=DOUBLE)
+_INDICATORS = schema_of(
+    coin_id=STRING, price_date=DATE, ema_12=DOUBLE, ema_26=DOUBLE, ewma_volatility_ann=DOUBLE, rsi_14=DOUBLE
+)
 
 
 def _streaks(metrics: DataFrame, condition: Column) -> DataFrame:
@@ -60,7 +62,9 @@ def moving_average_trades(metrics: DataFrame) -> DataFrame:
         )
     )
     trade_return = relative_change("exit_usd", "entry_usd").alias("trade_return")
-    return trades.select("coin_id", "entry_date", "entry_usd", "exit_date", "exit_usd", "is_open", trade_return, "n_days")
+    return trades.select(
+        "coin_id", "entry_date", "entry_usd", "exit_date", "exit_usd", "is_open", trade_return, "n_days"
+    )
 
 
 def coin_risk_summary(metrics: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def coin_risk_summary(metrics: DataFrame) -> DataFrame:
 
 
 def rolling_value_at_risk(metrics: DataFrame, history: int = DAYS_PER_YEAR, min_obs: int = 15) -> DataFrame:
-    """The 95% historical value at risk and expected shortfall from each day's earlier returns, and whether the day broke it."""
+    """The 95% value at risk and expected shortfall of the returns before each day, and whether the day broke it."""
     earlier = F.collect_list("daily_return").over(coin_days().rowsBetween(-history, -1))
     worst_twentieth = F.slice(F.sort_array("earlier"), 1, F.ceil(F.col("n_obs") / 20).cast("int"))
     return (
@@ -104,7 +108,7 @@ def rolling_value_at_risk(metrics: DataFrame, history: int = DAYS_PER_YEAR, min_
 
 
 def smoothed_indicators(metrics: DataFrame) -> DataFrame:
-    """Exponential averages, exponentially weighted volatility and relative strength, each over the coin's whole history."""
+    """Exponential averages, exponentially weighted volatility and relative strength over each coin's whole history."""
     return map_series(pack_series(metrics, "close_usd", "daily_log_return"), _indicators, _INDICATORS)
 
 

@@ -45,7 +45,7 @@ class SeriesBatch:
         return self.coins[name].flatten().to_numpy(zero_copy_only=False)
 
     def later_days(self) -> list[np.ndarray]:
-        """The flat positions of all second days, all third days and so on: a recursion's steps for all coins at once."""
+        """The flat positions of all second days, all third days and so on: a recursion's steps for all coins."""
         starts, lengths = self.starts(), self.lengths()
         return [starts[lengths > step] + step for step in range(1, lengths.max())]
 

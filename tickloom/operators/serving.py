@@ -28,7 +28,9 @@ def coverage_summary(fact: DataFrame) -> DataFrame:
 
 def mart_row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart with its size."""
-    return union_batches(*[rows.agg(F.lit(name).alias("mart"), F.count("*").alias("n_rows")) for name, rows in marts.items()])
+    return union_batches(
+        *[rows.agg(F.lit(name).alias("mart"), F.count("*").alias("n_rows")) for name, rows in marts.items()]
+    )
 
 
 def tracked_coins(fact: DataFrame, preferred: str) -> DataFrame:
@@ -99,7 +101,9 @@ def correlation_matrix(mirrored: DataFrame) -> DataFrame:
     cells = (
         coins.withColumn("strip", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(_CELLS_PER_STRIP))))
         .repartition("a", "strip")
-        .select("a", F.col("row_no").alias("row_index"), F.explode(F.sequence("strip", last_cell)).alias("column_index"))
+        .select(
+            "a", F.col("row_no").alias("row_index"), F.explode(F.sequence("strip", last_cell)).alias("column_index")
+        )
     )
     labels = coins.select(F.col("a").alias("b"), F.col("row_no").alias("column_index"))
     # Spark estimates the cells by the coins they came from, so it must be kept from broadcasting them.
@@ -124,7 +128,10 @@ def downsample_chart(prices: DataFrame, columns: int = CHART_COLUMNS) -> DataFra
     spans = prices.groupBy("coin_id").agg(F.min("price_at").alias("first_at"), F.max("price_at").alias("last_at"))
     bucket = F.call_function("div", columns * elapsed_ms("first_at", "price_at"), elapsed_ms("first_at", "last_at") + 1)
     time, price = F.unix_millis("price_at").cast("double"), F.col("price_usd")
-    extremes = [F.min(F.struct(key.alias("key"), "price_at", "price_usd")).dropFields("key") for key in (time, -time, price, -price)]
+    extremes = [
+        F.min(F.struct(key.alias("key"), "price_at", "price_usd")).dropFields("key")
+        for key in (time, -time, price, -price)
+    ]
     return (
         prices.join(spans, "coin_id")
         .groupBy("coin_id", bucket.cast("int").alias("bucket"))

@@ -34,7 +34,9 @@ def approx_move_quantiles(prices: DataFrame, percentiles: Sequence[int] = PERCEN
     fractions = [pct / 100 for pct in percentiles]
     months = moves.groupBy(F.trunc(utc_date("price_at"), "month").alias("month_start")).agg(
         F.count("*").alias("n_moves"),
-        F.percentile_approx(relative_change("price_usd", "previous_usd"), fractions, QUANTILE_ACCURACY).alias("move_estimate"),
+        F.percentile_approx(
+            relative_change("price_usd", "previous_usd"), fractions, QUANTILE_ACCURACY
+        ).alias("move_estimate"),
     )
     estimates = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "move_estimate"))
     return months.select("month_start", "n_moves", estimates).select("month_start", "pct", "n_moves", "move_estimate")
@@ -69,7 +71,9 @@ def approx_active_coins(raw: DataFrame, days: int = 30) -> DataFrame:
 def approx_heavy_coins(raw: DataFrame, share: float = 0.02, slack: float = 0.005) -> DataFrame:
     """Per month, every coin with at least ``share`` of the rows and none with less than ``share - slack``."""
     most = math.ceil(1 / (share - slack))
-    frequent = F.call_function("approx_top_k", F.col("coin_id"), F.lit(most), F.lit(max(TRACKED_ITEMS, math.ceil(10 / slack))))
+    frequent = F.call_function(
+        "approx_top_k", F.col("coin_id"), F.lit(most), F.lit(max(TRACKED_ITEMS, math.ceil(10 / slack)))
+    )
     return (
         raw.groupBy(F.trunc(date_of_ms("ts_ms"), "month").alias("month_start"))
         .agg(F.count("*").alias("month_rows"), frequent.alias("frequent"))
@@ -79,7 +83,9 @@ def approx_heavy_coins(raw: DataFrame, share: float = 0.02, slack: float = 0.005
     )
 
 
-def approx_correlated_pairs(metrics: DataFrame, threshold: float = 0.9, miss_rate: float = 0.001, seed: int = 0) -> DataFrame:
+def approx_correlated_pairs(
+    metrics: DataFrame, threshold: float = 0.9, miss_rate: float = 0.001, seed: int = 0
+) -> DataFrame:
     """The pairs whose returns within a month correlate at ``threshold`` or more, without comparing all pairs.
 
     Random hyperplanes hash similar vectors into the same bucket (Charikar, 2002). Only coins that
@@ -101,10 +107,14 @@ def approx_correlated_pairs(metrics: DataFrame, threshold: float = 0.9, miss_rat
                 yield batch.select(["month_start", "coin_id"]).append_column("bucket", pa.array(buckets))
 
     padded = F.concat("unit", F.array_repeat(F.lit(0.0), _LONGEST_MONTH - F.array_size("unit")))
-    hashed = vectors.withColumn("unit", padded).mapInArrow(hash_vectors, "month_start date, coin_id string, bucket long")
+    hashed = vectors.withColumn("unit", padded).mapInArrow(
+        hash_vectors, "month_start date, coin_id string, bucket long"
+    )
     candidates = pair_coins(materialize(hashed), ["month_start", "bucket"]).select("month_start", *PAIR_KEY).distinct()
 
     for side in ("base", "quote"):
-        candidates = candidates.join(vectors.toDF("month_start", f"{side}_coin_id", side), ["month_start", f"{side}_coin_id"])
+        candidates = candidates.join(
+            vectors.toDF("month_start", f"{side}_coin_id", side), ["month_start", f"{side}_coin_id"]
+        )
     corr = F.least(dot("base", "quote"), F.lit(1.0))
     return candidates.select("month_start", *PAIR_KEY, corr.alias("corr_month")).where(F.col("corr_month") >= threshold)

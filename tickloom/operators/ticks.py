@@ -10,7 +10,15 @@ from tickloom.functions.numeric import annualized, array_median, clamp, log_chan
 from tickloom.functions.time import DAY_MS, HOUR_MS, date_of_ms, elapsed_ms, midnight, time_bucket
 from tickloom.operators.candles import CANDLE_KEY, COMPLETE_DAY_POINTS
 from tickloom.operators.keyed import greatest_per_key, union_padded
-from tickloom.operators.ordered import SLICE_MS, asof_join, inside_slice, up_to_here, with_neighbours, with_previous, with_slice
+from tickloom.operators.ordered import (
+    SLICE_MS,
+    asof_join,
+    inside_slice,
+    up_to_here,
+    with_neighbours,
+    with_previous,
+    with_slice,
+)
 
 POINT = ("coin_id", "price_at", "price_usd")
 
@@ -22,7 +30,9 @@ def price_spikes(prices: DataFrame, neighbours: int = 5, factor: float = 2.0) ->
     """Bad ticks: points more than ``factor`` away from the median of themselves and their neighbours on each side."""
 
     def neighbourhood(window) -> dict[str, Column]:
-        return {"nearby": F.array(*[F.lead("price_usd", step).over(window) for step in range(-neighbours, neighbours + 1)])}
+        return {
+            "nearby": F.array(*[F.lead("price_usd", step).over(window) for step in range(-neighbours, neighbours + 1)])
+        }
 
     def is_far(low: Column, high: Column) -> Column:
         return (F.col("price_usd") / low > factor) | (F.col("price_usd") / high < 1 / factor)
@@ -92,7 +102,9 @@ def frozen_prices(prices: DataFrame, min_points: int = 6) -> DataFrame:
     )
 
 
-def price_jumps(prices: DataFrame, rise: float = 1.1, fall: float = 0.9, max_gap_ms: int = JUMP_MAX_GAP_MS) -> DataFrame:
+def price_jumps(
+    prices: DataFrame, rise: float = 1.1, fall: float = 0.9, max_gap_ms: int = JUMP_MAX_GAP_MS
+) -> DataFrame:
     """Points whose ratio to a recent predecessor is above ``rise`` or below ``fall``."""
     return (
         with_previous(prices)
@@ -116,7 +128,12 @@ def hourly_grid(prices: DataFrame, max_age_hours: int = 24) -> DataFrame:
         sources.withColumn("last_hour", last_hour)
         .where(F.col("hour") <= F.col("last_hour"))
         .withColumn("hour", F.explode(F.sequence("hour", "last_hour")))
-        .select("coin_id", F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_at"), "price_usd", F.col("price_at").alias("source_at"))
+        .select(
+            "coin_id",
+            F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_at"),
+            "price_usd",
+            F.col("price_at").alias("source_at"),
+        )
         .withColumn("is_carried", elapsed_ms("source_at", "hour_at") >= HOUR_MS)
     )
 
@@ -127,7 +144,9 @@ def _daily_paths(prices: DataFrame, step: Callable[[Column, Column, Column], Col
     Steps are summed inside each slice, and the one step that leads into a slice is added afterwards.
     """
     inside = inside_slice()
-    inner_step = step(F.lag("price_usd").over(inside), F.col("price_usd"), elapsed_ms(F.lag("price_at").over(inside), "price_at"))
+    inner_step = step(
+        F.lag("price_usd").over(inside), F.col("price_usd"), elapsed_ms(F.lag("price_at").over(inside), "price_at")
+    )
     slices = (
         with_slice(prices)
         .withColumn("step", inner_step)
@@ -145,7 +164,9 @@ def _daily_paths(prices: DataFrame, step: Callable[[Column, Column, Column], Col
         .withColumn("price_date", date_of_ms(F.col("_slice") * SLICE_MS))
     )
     day = Window.partitionBy(*CANDLE_KEY).orderBy("_slice")
-    entering_step = step(F.lag("last_usd").over(day), F.col("first_usd"), elapsed_ms(F.lag("last_at").over(day), "first_at"))
+    entering_step = step(
+        F.lag("last_usd").over(day), F.col("first_usd"), elapsed_ms(F.lag("last_at").over(day), "first_at")
+    )
     return (
         slices.withColumn("path", F.col("path") + F.coalesce(entering_step, F.lit(0.0)))
         .groupBy(*CANDLE_KEY)
@@ -167,7 +188,9 @@ def time_weighted_prices(prices: DataFrame) -> DataFrame:
     day_end = midnight(F.date_add("price_date", 1))
     covered_ms = elapsed_ms("first_at", day_end)
     mean = (F.col("path") + F.col("last_usd") * elapsed_ms("last_at", day_end)) / covered_ms
-    return days.select(*CANDLE_KEY, clamp(mean, F.col("low_usd"), F.col("high_usd")).alias("twap_usd"), covered_ms.alias("covered_ms"))
+    return days.select(
+        *CANDLE_KEY, clamp(mean, F.col("low_usd"), F.col("high_usd")).alias("twap_usd"), covered_ms.alias("covered_ms")
+    )
 
 
 def realized_volatility(prices: DataFrame, min_points: int = COMPLETE_DAY_POINTS) -> DataFrame:
@@ -192,7 +215,9 @@ def rolling_24h_stats(prices: DataFrame) -> DataFrame:
     points = with_slice(prices).select("coin_id", "_slice", F.unix_millis("price_at").alias("at_ms"), "price_usd")
 
     by_slice = Window.partitionBy("coin_id").orderBy("_slice")
-    between, older = by_slice.rangeBetween(1 - per_day, -1), by_slice.rangeBetween(Window.unboundedPreceding, -per_day - 1)
+    between, older = by_slice.rangeBetween(1 - per_day, -1), by_slice.rangeBetween(
+        Window.unboundedPreceding, -per_day - 1
+    )
     openings = (
         points.groupBy("coin_id", "_slice")
         .agg(
@@ -224,7 +249,9 @@ def rolling_24h_stats(prices: DataFrame) -> DataFrame:
 
     # The opening has no time and sorts first. An echo at a point's own instant sorts before it: it has just expired.
     slices = Window.partitionBy("coin_id", "_slice")
-    head, tail = up_to_here(slices.orderBy("at_ms", "price_usd")), up_to_here(slices.orderBy(F.desc("at_ms"), F.desc("price_usd")))
+    head, tail = up_to_here(slices.orderBy("at_ms", "price_usd")), up_to_here(
+        slices.orderBy(F.desc("at_ms"), F.desc("price_usd"))
+    )
 
     def opening(part: str) -> Column:
         return F.first(f"opening.{part}").over(head)
@@ -236,10 +263,16 @@ def rolling_24h_stats(prices: DataFrame) -> DataFrame:
             "coin_id",
             F.timestamp_millis("at_ms").alias("price_at"),
             "price_usd",
-            F.greatest(F.max("price_usd").over(head), opening("high"), F.max("echo_usd").over(tail)).alias("high_24h_usd"),
+            F.greatest(
+                F.max("price_usd").over(head), opening("high"), F.max("echo_usd").over(tail)
+            ).alias("high_24h_usd"),
             F.least(F.min("price_usd").over(head), opening("low"), F.min("echo_usd").over(tail)).alias("low_24h_usd"),
-            (F.count("price_usd").over(head) + F.zeroifnull(opening("n")) + F.count("echo_usd").over(tail)).alias("n_points_24h"),
-            relative_change("price_usd", F.coalesce(F.last("echo_usd", ignorenulls=True).over(head), older_usd)).alias("change_24h"),
+            (
+                F.count("price_usd").over(head) + F.zeroifnull(opening("n")) + F.count("echo_usd").over(tail)
+            ).alias("n_points_24h"),
+            relative_change(
+                "price_usd", F.coalesce(F.last("echo_usd", ignorenulls=True).over(head), older_usd)
+            ).alias("change_24h"),
         )
         .where(F.col("price_usd").isNotNull())
     )
@@ -251,10 +284,14 @@ def cross_rates(prices: DataFrame, quote_coin: str, max_age_ms: int = HOUR_MS) -
     Many coins tick at the same instant, so a quote is looked up once per distinct instant.
     """
     is_quote = F.col("coin_id") == quote_coin
-    quotes = prices.where(is_quote).select("coin_id", F.col("price_at").alias("quote_at"), F.col("price_usd").alias("quote_price_usd"))
+    quotes = prices.where(is_quote).select(
+        "coin_id", F.col("price_at").alias("quote_at"), F.col("price_usd").alias("quote_price_usd")
+    )
     others = prices.where(~is_quote).select(*POINT)
     instants = others.select(F.lit(quote_coin).alias("coin_id"), "price_at").distinct()
-    rates = asof_join(instants, quotes, ["coin_id"], "price_at", "quote_at").where(elapsed_ms("quote_at", "price_at") <= max_age_ms)
+    rates = asof_join(instants, quotes, ["coin_id"], "price_at", "quote_at").where(
+        elapsed_ms("quote_at", "price_at") <= max_age_ms
+    )
     return others.join(rates.drop("coin_id"), "price_at", "left").select(
         *POINT, "quote_at", "quote_price_usd", (F.col("price_usd") / F.col("quote_price_usd")).alias("price_in_quote")
     )
@@ -265,7 +302,10 @@ def sliding_ranges(prices: DataFrame, length_ms: int = DAY_MS, step_ms: int = RA
     if length_ms % step_ms:
         raise ValueError("a window must be a whole number of steps long")
     steps = prices.groupBy("coin_id", time_bucket("price_at", step_ms).alias("step")).agg(
-        F.max("price_usd").alias("high"), F.min("price_usd").alias("low"), F.sum("price_usd").alias("total"), F.count("*").alias("n")
+        F.max("price_usd").alias("high"),
+        F.min("price_usd").alias("low"),
+        F.sum("price_usd").alias("total"),
+        F.count("*").alias("n"),
     )
     return (
         steps.withColumn("first_step", F.explode(F.sequence(F.col("step") - (length_ms // step_ms - 1), "step")))

@@ -14,7 +14,7 @@ COMPACTED_PRICES = StructType([*schemas.RAW_PRICES, StructField("price_date", sc
 
 
 def compact_raw_prices(raw: DataFrame, target: str) -> DataFrame:
-    """Copy landed prices to ``target`` without their exact copies, replacing an earlier copy, and return it as read back.
+    """Copy landed prices to ``target`` without exact copies, replacing an earlier copy, and read the result back.
 
     Invalid prices and superseded loads stay, so staging the copy gives what staging ``raw`` gives.
     A date gets one file, or as many evenly sized ones as it needs.

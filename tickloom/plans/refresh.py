@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import date_of_ms
-from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, candle_fact, daily_candles, fact_from_raw, lookback_cutoff
+from tickloom.operators.candles import (
+    CANDLE_KEY,
+    LOOKBACK_DAYS,
+    candle_fact,
+    daily_candles,
+    fact_from_raw,
+    lookback_cutoff,
+)
 from tickloom.operators.dimension import merge_snapshots
 from tickloom.operators.keyed import distinct_dates
 from tickloom.operators.metrics import coin_metrics

@@ -72,7 +72,9 @@ def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     state = lake_with_state(data).watermarks
     old = state.read().withColumnRenamed("watermark_s", "old_watermark_s")
     ingest.save_watermarks(state, data.raw_prices())
-    return old.join(state.read(), "coin_id", "right").withColumn("advanced", ~F.col("watermark_s").eqNullSafe(F.col("old_watermark_s")))
+    return old.join(state.read(), "coin_id", "right").withColumn(
+        "advanced", ~F.col("watermark_s").eqNullSafe(F.col("old_watermark_s"))
+    )
 
 
 def land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def land_coin_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the newest landed run with the landed rows as its feed: it takes the rows that the saved state does not cover."""
+    """Repeat the newest landed run with the landed rows as its feed. It takes those that the state does not cover."""
     data = Dataset(spark, data_dir)
     lake = lake_with_state(data)
     newest = data.raw_prices().select("_loaded_at").distinct().agg(F.max_by("_loaded_at", parse_stamp())).first()[0]

@@ -37,7 +37,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed price rows with a price, cap or volume of zero or less, once for each."""
-    return checks.check_positive(Layers(spark, data_dir).raw_prices(), *RAW_VALUES).select(*RAW_ROW, "column_name", "bad_value")
+    return checks.check_positive(Layers(spark, data_dir).raw_prices(), *RAW_VALUES).select(
+        *RAW_ROW, "column_name", "bad_value"
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles whose range is more than half their open."""
-    offending = checks.check_range(Layers(spark, data_dir, gauges=False).fact(), "intraday_range_pct", 0, WIDEST_PLAUSIBLE_DAY)
+    offending = checks.check_range(
+        Layers(spark, data_dir, gauges=False).fact(), "intraday_range_pct", 0, WIDEST_PLAUSIBLE_DAY
+    )
     return offending.select("coin_id", "price_date", "intraday_range_pct", "n_hourly_points")
 
 
@@ -107,4 +111,6 @@ def lookback_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked list, the saved state and the landed data side by side, to find stale and forgotten coins."""
     layers = Layers(spark, data_dir)
-    return audits.coin_freshness(layers.coin_universe(), layers.coin_watermarks(), layers.raw_prices(), layers.raw_coins())
+    return audits.coin_freshness(
+        layers.coin_universe(), layers.coin_watermarks(), layers.raw_prices(), layers.raw_coins()
+    )

@@ -38,7 +38,7 @@ def candle_series(spark: SparkSession, data_dir: str, coin: str | None = None) -
 
 
 def dashboard_coin_view(spark: SparkSession, data_dir: str, coin: str | None = None) -> DataFrame:
-    """Export candles and metrics for all coins, and serve from the exports the chart series of ``coin`` or the default."""
+    """Export candles and metrics for all coins, and serve from them the chart series of ``coin`` or the default."""
     folder = scratch_folder(spark, "exports")
     export_marts(spark, {"candle_fact": Layers(spark, data_dir).fact()}, folder)
     fact = read_mart(spark, folder, "candle_fact")

@@ -46,7 +46,12 @@ def stream_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coins of each price load got their metadata within the next ten minutes."""
     data = Dataset(spark, data_dir)
-    return replay(LoadMatches(spark, scratch_folder(spark, "matches")), data.raw_prices(), data.raw_coins(), combine=load_sightings)
+    return replay(
+        LoadMatches(spark, scratch_folder(spark, "matches")),
+        data.raw_prices(),
+        data.raw_coins(),
+        combine=load_sightings,
+    )
 
 
 def stream_land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +64,6 @@ def stream_land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the rows and coins that were passed on, and those quarantined for each reason."""
     routed = replay(PriceQuarantine(spark, scratch_folder(spark, "routed")), Dataset(spark, data_dir).raw_prices())
-    return routed.groupBy("_loaded_at", "outcome").agg(F.count("*").alias("n_rows"), F.count_distinct("coin_id").alias("n_coins"))
+    return routed.groupBy("_loaded_at", "outcome").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("coin_id").alias("n_coins")
+    )

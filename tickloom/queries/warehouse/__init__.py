@@ -44,7 +44,10 @@ def _earlier_and_recent(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an empty warehouse behind its checks, and report how each of the six models fared."""
     report = warehouse.build_warehouse(lake_over(spark, data_dir))
-    rows = [(name, result.status, result.n_rows, result.n_coins, result.n_violations) for name, result in report.models.items()]
+    rows = [
+        (name, result.status, result.n_rows, result.n_coins, result.n_violations)
+        for name, result in report.models.items()
+    ]
     return small_frame(spark, rows, _BUILD)
 
 
@@ -62,7 +65,9 @@ def rebuild_with_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     before = sizes()
     in_parallel(
         spark,
-        partial(price_writer(payloads.flatten_market_chart(data.chart_payloads())).mode("append").parquet, lake.prices_path),
+        partial(
+            price_writer(payloads.flatten_market_chart(data.chart_payloads())).mode("append").parquet, lake.prices_path
+        ),
         partial(payloads.flatten_coin_markets(data.market_payloads()).write.mode("append").parquet, lake.coins_path),
     )
     models = warehouse.build_warehouse(lake, full_refresh=True).models
@@ -97,7 +102,10 @@ def _coin_overview(lake: Lake) -> DataFrame:
     for part in (
         lake.coin_dimension.read().select("coin_id", "symbol"),
         lake.watermarks.read(),
-        metrics.agg(F.count("*").alias("n_metric_days"), F.max_by("volatility_30d_ann", "price_date").alias("volatility_30d_ann")),
+        metrics.agg(
+            F.count("*").alias("n_metric_days"),
+            F.max_by("volatility_30d_ann", "price_date").alias("volatility_30d_ann"),
+        ),
         pairs.agg(F.count("*").alias("n_correlations")),
     ):
         overview = overview.join(part, "coin_id", "left")
@@ -155,7 +163,12 @@ def refresh_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = refresh.upsert_late_candles(lake.raw_prices(), recent, lake.candle_fact)
     first_touched = refresh.refresh_coin_metrics(lake.candle_fact.read(), changes, lake.coin_metrics)
     refreshed = (F.col("price_date") >= F.col("first_touched")).eqNullSafe(True)
-    return lake.coin_metrics.read().join(first_touched, "coin_id", "left").withColumn("refreshed", refreshed).drop("first_touched")
+    return (
+        lake.coin_metrics.read()
+        .join(first_touched, "coin_id", "left")
+        .withColumn("refreshed", refreshed)
+        .drop("first_touched")
+    )
 
 
 def merge_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +179,11 @@ def merge_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     before = table.read().select(whole_row.alias("before"))
     refresh.merge_coin_dimension(payloads.flatten_coin_markets(layers.market_payloads()), table)
 
-    action = F.when(F.col("before").isNull(), "inserted").when(whole_row.eqNullSafe(F.col("before")), "kept").otherwise("updated")
+    action = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(whole_row.eqNullSafe(F.col("before")), "kept")
+        .otherwise("updated")
+    )
     compared = table.read().join(before, F.col("coin_id").eqNullSafe(F.col("before.coin_id")), "left")
     return compared.withColumn("action", action).drop("before")
 

@@ -60,7 +60,9 @@ def _files_by_layout(spark: SparkSession, files: list[str], names: list[str]) ->
 
 def _stored_layout(file: str, names: list[str]) -> str:
     uri = urlsplit(file)
-    system, path = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}{uri.path}")
+    system, path = pyarrow.fs.FileSystem.from_uri(
+        f"{_ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}{uri.path}"
+    )
     kinds = {field.name: field.type for field in pq.read_schema(path, filesystem=system)}
     typed = [name for name in names if name in kinds and not pa.types.is_null(kinds[name])]
     return T.StructType([T.StructField(name, from_arrow_type(kinds[name])) for name in typed]).json()

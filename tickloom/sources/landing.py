@@ -24,7 +24,10 @@ def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
     parts = [read_if_present(spark, schemas.RAW_PRICES, path) for path in paths]
     return union_batches(
         *[
-            part.select(*schemas.RAW_PRICES.names, PRICE_MONTH if PRICE_MONTH in part.columns else _price_month().alias(PRICE_MONTH))
+            part.select(
+                *schemas.RAW_PRICES.names,
+                PRICE_MONTH if PRICE_MONTH in part.columns else _price_month().alias(PRICE_MONTH),
+            )
             for part in parts
         ]
     )
@@ -32,7 +35,9 @@ def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
 
 def scan_raw_coins(spark: SparkSession, *paths: str) -> DataFrame:
     """All landed snapshot files as one table. See :mod:`tickloom.sources.drift` for files of mixed types."""
-    return union_batches(*[read_if_present(spark, schemas.RAW_COINS, path).select(schemas.RAW_COINS.names) for path in paths])
+    return union_batches(
+        *[read_if_present(spark, schemas.RAW_COINS, path).select(schemas.RAW_COINS.names) for path in paths]
+    )
 
 
 def priced_since(raw: DataFrame, first: date) -> DataFrame:

@@ -134,7 +134,9 @@ class DatedTable(Table):
         Unlike :meth:`upsert` this withdraws the stored rows of those days that ``rows`` lacks.
         """
         stored = self.read_around(dates)
-        old_files = {posixpath.basename(posixpath.dirname(file)): posixpath.basename(file) for file in stored.inputFiles()}
+        old_files = {
+            posixpath.basename(posixpath.dirname(file)): posixpath.basename(file) for file in stored.inputFiles()
+        }
         survivors = unreplaced_rows(stored.withColumn("day", self._day()), coin_days, ["coin_id", "day"])
         arrivals = rows.withColumn("day", self._day()).join(coin_days, ["coin_id", "day"], "left_semi")
         self._write(survivors.drop("day").unionByName(conform(arrivals, self.schema)), "dynamic")

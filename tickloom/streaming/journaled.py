@@ -57,8 +57,12 @@ class JournaledJob(BatchJob):
         # Counted from a touched day: the days whose results it can change, and the days that those depend on.
         affected = {-offset for offset in self.reach}
         needed = {day + offset for day in affected for offset in self.reach}
-        inputs = journal.read(_shift_dates(dates, needed)).join(_shift_days(touched, needed), ["coin_id", "day"], "left_semi")
-        self.table.replace_days(_shift_days(touched, affected), _shift_dates(dates, affected), self.derive(inputs.drop("day")))
+        inputs = journal.read(_shift_dates(dates, needed)).join(
+            _shift_days(touched, needed), ["coin_id", "day"], "left_semi"
+        )
+        self.table.replace_days(
+            _shift_days(touched, affected), _shift_dates(dates, affected), self.derive(inputs.drop("day"))
+        )
 
 
 def _shift_dates(dates: list[date], offsets: set[int]) -> set[date]:
@@ -89,7 +93,9 @@ class LiveCandles(_PriceJob):
 class SlidingRanges(_PriceJob):
     """High, low and mean price in 24-hour windows that start every six hours."""
 
-    schema = schema_of(coin_id=STRING, window_start=INSTANT, high_usd=DOUBLE, low_usd=DOUBLE, mean_usd=DOUBLE, n_points=LONG)
+    schema = schema_of(
+        coin_id=STRING, window_start=INSTANT, high_usd=DOUBLE, low_usd=DOUBLE, mean_usd=DOUBLE, n_points=LONG
+    )
     time_column = "window_start"
     reach = (0, 1)
 
@@ -103,7 +109,9 @@ class SlidingRanges(_PriceJob):
 class JumpAlerts(_PriceJob):
     """Sudden price jumps. An alert that later data disproves is withdrawn."""
 
-    schema = schema_of(coin_id=STRING, price_at=INSTANT, price_usd=DOUBLE, previous_at=INSTANT, previous_usd=DOUBLE, ratio=DOUBLE)
+    schema = schema_of(
+        coin_id=STRING, price_at=INSTANT, price_usd=DOUBLE, previous_at=INSTANT, previous_usd=DOUBLE, ratio=DOUBLE
+    )
     time_column = "price_at"
     reach = (-1, 0)
 
@@ -126,7 +134,9 @@ class LoadMatches(JournaledJob):
     reach = (0, 1)
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("coin_id", "_loaded_at").agg(*[F.sum(name).alias(name) for name in ("n_price_rows", "n_snapshot_rows")])
+        counts = batch.groupBy("coin_id", "_loaded_at").agg(
+            *[F.sum(name).alias(name) for name in ("n_price_rows", "n_snapshot_rows")]
+        )
         return counts.withColumn("loaded_at", parse_stamp()).withColumn("day", utc_date("loaded_at")).drop("_loaded_at")
 
     def derive(self, entries: DataFrame) -> DataFrame:

@@ -17,9 +17,12 @@ DELIVERIES = 3
 
 
 def replay(
-    job: StreamJob, *tables: DataFrame, combine: Callable[..., DataFrame] = lambda stream: stream, deliveries: int = DELIVERIES
+    job: StreamJob,
+    *tables: DataFrame,
+    combine: Callable[..., DataFrame] = lambda stream: stream,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Deliver each table to a folder of its own, a part of its loads at a time, and return what the job has stored at the end.
+    """Deliver each table to a folder of its own, some loads at a time, and return what the job has stored at the end.
 
     After each delivery the job resumes from its saved progress, drains the folders and stops.
     ``combine`` makes the job's stream from the folders' streams.
@@ -33,7 +36,9 @@ def replay(
             for table, schedule, inbox in zip(tables, schedules, inboxes, strict=True)
         ]
         in_parallel(spark, *writes)
-        job.drain(combine(*[landed_files(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)]))
+        job.drain(
+            combine(*[landed_files(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)])
+        )
     return job.read()
 
 
@@ -41,7 +46,9 @@ def _schedule(table: DataFrame, deliveries: int) -> list[Column]:
     """Conditions that split a table into consecutive runs of loads with about equally many rows."""
     shares = [part / deliveries for part in range(1, deliveries)]
     loads = table.groupBy("_loaded_at").count()
-    seconds = loads.agg(F.percentile(F.unix_seconds(parse_stamp()), shares, F.col("count"))).first()[0] or [0] * len(shares)
+    seconds = loads.agg(
+        F.percentile(F.unix_seconds(parse_stamp()), shares, F.col("count"))
+    ).first()[0] or [0] * len(shares)
     # Stamps sort as text, and comparing them as text lets the scan skip the other deliveries' row groups.
     before_cut = [F.col("_loaded_at") < datetime.fromtimestamp(int(second) + 1, UTC).isoformat() for second in seconds]
     return [~earlier & until for earlier, until in pairwise([F.lit(False), *before_cut, F.lit(True)])]

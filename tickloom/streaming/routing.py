@@ -49,7 +49,12 @@ class PayloadLanding(BatchJob):
 def price_outcome() -> Column:
     """Why a raw price is rejected, or ``accepted``."""
     price = F.col("price_usd")
-    return F.when(price.isNull(), "null_price").when(~is_finite(price), "not_finite").when(price <= 0, "not_positive").otherwise(ACCEPTED)
+    return (
+        F.when(price.isNull(), "null_price")
+        .when(~is_finite(price), "not_finite")
+        .when(price <= 0, "not_positive")
+        .otherwise(ACCEPTED)
+    )
 
 
 class PriceQuarantine(StreamJob):
@@ -64,7 +69,10 @@ class PriceQuarantine(StreamJob):
             "clean": judged.where(F.col("outcome") == ACCEPTED).drop("outcome"),
             "quarantine": judged.where(F.col("outcome") != ACCEPTED),
         }
-        return {name: rows.writeStream.format("parquet").option("path", f"{self.root}/{name}") for name, rows in routes.items()}
+        return {
+            name: rows.writeStream.format("parquet").option("path", f"{self.root}/{name}")
+            for name, rows in routes.items()
+        }
 
     def read(self) -> DataFrame:
         """The rows of both folders, with their ``outcome``."""

@@ -5,15 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, at, data_files, day, marks, price, raw_prices, rows_of
+from tests.builders import NAN, at, data_files, day, price, raw_prices, rows_of
 from tests.comparison import assert_same_rows
-from tickloom import schemas
 from tickloom.operators.staging import stage_prices
 from tickloom.plans.compaction import compact_raw_prices
 from tickloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from tickloom.session import small_frame
 from tickloom.sources import drift, exports, landing, scratch
-from tickloom.sources.tables import DatedTable, Table, VersionedTable
+from tickloom.sources.tables import DatedTable, VersionedTable
 
 DAILY = schema_of(coin_id=STRING, price_date=DATE, value=DOUBLE)
 
@@ -50,24 +49,25 @@ def test_withdrawing_a_periods_last_row_empties_it(spark, tmp_path):
     assert table.newest_date() == day(0)
 
 
-def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
-    state = VersionedTable(spark, str(tmp_path), schemas.COIN_WATERMARKS)
-    state.rebuild(marks(spark, a=1))
+@pytest.mark.parametrize("table_type", [VersionedTable, DatedTable])
+def test_a_failed_rebuild_leaves_the_last_content_readable(spark, tmp_path, table_type):
+    table = table_type(spark, f"{tmp_path}/table", DAILY)
+    table.rebuild(daily(spark, ("a", 0, 1.0)))
     with pytest.raises(Exception, match="executor lost"):
-        state.rebuild(failing(marks(spark, a=2)))
-    assert rows_of(state.read()) == [("a", 1)]
+        table.rebuild(failing(daily(spark, ("a", 0, 2.0))))
+    assert rows_of(table.read()) == [("a", day(0), 1.0)]
 
-    for _ in range(4):
-        state.rebuild(state.read().withColumn("watermark_s", F.col("watermark_s") + 1))
-    assert (rows_of(state.read()), state.version()) == ([("a", 5)], 4)
-    assert len(list(tmp_path.glob("slot-*"))) == state.kept_versions
+    for _ in range(3):
+        table.rebuild(table.read().withColumn("price_date", F.date_add("price_date", 20)))
+    assert rows_of(table.read()) == [("a", day(60), 1.0)]
 
 
-def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+@pytest.mark.parametrize("name", ["mine", "mine/notes.txt"])
+def test_files_that_the_library_did_not_write_are_never_overwritten(spark, tmp_path, name):
     (tmp_path / "mine").mkdir()
     (tmp_path / "mine" / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
-        Table(spark, f"{tmp_path}/mine", DAILY).rebuild(daily(spark))
+        exports.export_marts(spark, {name: daily(spark)}, str(tmp_path))
     assert (tmp_path / "mine" / "notes.txt").read_text() == "keep"
 
 
@@ -89,6 +89,12 @@ def test_landing_appends_under_one_stamp_and_skips_an_empty_batch(spark, tmp_pat
     assert rows_of(landing.scan_raw_prices(spark, str(folder)), "_loaded_at") == [("first",)] * 2 + [("second",)] * 2
 
 
+def test_loose_files_still_count_after_a_batch_lands_beside_them(spark, tmp_path):
+    raw_prices(spark, [price("loose", at(), 1.0)]).write.mode("append").parquet(str(tmp_path))
+    landing.land_prices(raw_prices(spark, [price("landed", at(), 1.0)]), str(tmp_path), at(1).isoformat())
+    assert rows_of(landing.scan_raw_prices(spark, str(tmp_path)), "coin_id") == [("landed",), ("loose",)]
+
+
 def test_files_of_different_types_are_read_as_one_table(spark, tmp_path):
     folder = tmp_path / "with space"
     folder.mkdir()
@@ -115,8 +121,8 @@ def test_files_of_different_types_are_read_as_one_table(spark, tmp_path):
         ("untyped", None, None),
         ("narrow", 3, None),
     ]
-    assert_same_rows(drift.scan_mixed_types(spark, str(folder), schema), small_frame(spark, expected, schema))
-    assert drift.scan_mixed_types(spark, f"{tmp_path}/missing", schema).isEmpty()
+    assert_same_rows(drift.scan_mixed_types(spark, schema, str(folder)), small_frame(spark, expected, schema))
+    assert drift.scan_mixed_types(spark, schema, f"{tmp_path}/missing").isEmpty()
 
 
 def test_compaction_drops_only_exact_copies_and_can_be_repeated(spark, tmp_path):

@@ -100,6 +100,11 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert rows_of(job.read()) == [("a", at(), at(hours=12), 4)]
 
 
+def test_a_table_that_is_out_of_step_with_its_stream_is_noticed(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="at batch 1"):
+        FeedSessions(spark, str(tmp_path)).apply(raw_prices(spark, []), 1)
+
+
 def test_unreadable_responses_are_set_aside_once(spark, odd_market_dir, tmp_path):
     job = PayloadLanding(spark, str(tmp_path))
     for _ in range(2):

@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder of the landed data, state, marts and exports")
     lake.add_argument("--price-archive", action="append", default=[], help="raw prices landed elsewhere, read in place")
     lake.add_argument("--coin-archive", action="append", default=[], help="snapshots landed elsewhere, read in place")
+    lake.add_argument("--mixed-types", action="store_true", help="the snapshot files differ in their column types")
     lake.add_argument("--grain", choices=["month", "day"], default="month", help="how the dated marts are divided")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder with the input tables")
@@ -34,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, parents in [
         (_run, [lake, data, refresh]),
         (_ingest, [lake, data]),
+        (_adopt, [lake]),
         (_build, [lake, refresh]),
         (_export, [lake]),
         (_compact, [lake]),
@@ -48,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _lake(options: argparse.Namespace) -> Lake:
-    return Lake(build_session(), options.lake, tuple(options.price_archive), tuple(options.coin_archive), options.grain)
+    archives = tuple(options.price_archive), tuple(options.coin_archive)
+    return Lake(build_session(), options.lake, *archives, mixed_types=options.mixed_types, grain=options.grain)
 
 
 def _print_build(report: warehouse.BuildReport) -> None:
@@ -82,6 +85,13 @@ def _ingest(options: argparse.Namespace) -> bool:
     return True
 
 
+def _adopt(options: argparse.Namespace) -> bool:
+    """raise the watermarks to the prices that have landed, such as those of an archive"""
+    lake = _lake(options)
+    ingest.save_watermarks(lake.watermarks, lake.raw_prices())
+    return True
+
+
 def _build(options: argparse.Namespace) -> bool:
     """refresh the marts behind their checks"""
     report = warehouse.build_warehouse(_lake(options), options.full_refresh)

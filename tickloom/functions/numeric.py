@@ -44,6 +44,11 @@ def log_change(new: Column | str, old: Column | str) -> Column:
     return F.log(F.try_divide(new, old))
 
 
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division, which stays exact where a double would not."""
+    return F.call_function("div", dividend, divisor)
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """Hold a value within bounds. Null stays null, which ``least`` and ``greatest`` would not keep."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -93,7 +93,7 @@ def lookback_cutoff(newest_stored: date | None, days: int = LOOKBACK_DAYS) -> da
 
 
 def lookback_slice(candles: DataFrame, target: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The candles that a refresh of ``target`` takes: from ``days`` before its newest date on, or all if it has none."""
+    """The candles that a refresh of ``target`` takes: from ``days`` before its newest date on, if it has one."""
     cutoff = target.agg(F.date_sub(F.max("price_date"), days)).scalar()
     return candles.where(F.col("price_date") >= F.coalesce(cutoff, "price_date"))
 

@@ -27,7 +27,7 @@ class Forest:
     """The input rows that are in the forest, without ``cost``."""
 
     components: DataFrame
-    """``coin_id`` and ``component``, the id of some coin connected to it, for every coin with an edge."""
+    """``coin_id`` and ``component``, the one coin that stands for all connected to it. That coin has no row."""
 
 
 def minimum_spanning_forest(pairs: DataFrame, final_edges: int = FINAL_EDGES) -> Forest:
@@ -47,10 +47,8 @@ def minimum_spanning_forest(pairs: DataFrame, final_edges: int = FINAL_EDGES) ->
         graph = materialize(_contract(graph, merges))
 
     finish = materialize(graph.repartition(1).sortWithinPartitions("edge").mapInArrow(_kruskal, graph.schema))
-    ends = finish.select(F.explode(F.array("a", "b")).alias("coin_id"), F.col("b").alias("component")).distinct()
-    components = _expand(ends, history)
-    edges = union_batches(*[part.select("edge.*") for part in (finish, *history)])
-    return Forest(edges.drop("cost"), components)
+    edges = union_batches(*[merges.select("edge.*") for merges in (finish, *history)])
+    return Forest(edges.drop("cost"), _components(finish, history))
 
 
 def _merges(graph: DataFrame, step: int) -> DataFrame:
@@ -79,21 +77,14 @@ def _contract(graph: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def _expand(components: DataFrame, history: list[DataFrame]) -> DataFrame:
-    """Undo the merges from the last to the first, giving each mover its anchor's component."""
+def _components(finish: DataFrame, history: list[DataFrame]) -> DataFrame:
+    """Go through the merges from the last to the first, giving each mover the component that its anchor ended in."""
+    known = finish.select(F.col("a").alias("coin_id"), F.col("b").alias("component"))
     for merges in reversed(history):
-        anchors = merges.select(F.col("a").alias("mover"), F.col("b").alias("coin_id"))
-        components = (
-            components.join(anchors, "coin_id", "full")
-            .select(
-                F.explode(F.array("coin_id", "mover")).alias("member"),
-                F.coalesce("component", "coin_id").alias("component"),
-            )
-            .withColumnRenamed("member", "coin_id")
-            .dropna()
-            .distinct()
-        )
-    return components
+        anchored = merges.join(known.withColumnRenamed("coin_id", "b"), "b", "left")
+        movers = anchored.select(F.col("a").alias("coin_id"), F.coalesce("component", "b").alias("component"))
+        known = known.union(materialize(movers))
+    return known
 
 
 def _kruskal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import clamp, relative_change
+from tickloom.functions.numeric import clamp, relative_change, whole_quotient
 from tickloom.operators.candles import CANDLE_KEY
 from tickloom.operators.correlations import MIN_OBSERVATIONS, WINDOW
 from tickloom.operators.keyed import top_per_key
@@ -97,13 +97,13 @@ def top_movers(metrics: DataFrame, dimension: DataFrame, places: int = 10) -> Da
 
 
 def momentum_quintiles(metrics: DataFrame, days: int = 7, groups: int = 5) -> DataFrame:
-    """Sort each day's coins into equal groups by their change over ``days`` days, with the mean return that followed."""
+    """Sort each day's coins into equal groups by their change over ``days`` days, with their next day's return."""
     coins = metrics.select(
         *CANDLE_KEY,
         relative_change("close_usd", days_earlier("close_usd", days)).alias("momentum"),
         on_next_day("daily_return").alias("next_return"),
     )
-    quintile = 1 + F.call_function("div", groups * (F.col("row_no") - 1), F.col("n_rows"))
+    quintile = 1 + whole_quotient(groups * (F.col("row_no") - 1), F.col("n_rows"))
     return (
         number_rows(coins.where(F.col("momentum").isNotNull()), ["price_date"], ["momentum", "coin_id"])
         .where(F.col("n_rows") >= groups)

@@ -37,7 +37,8 @@ def pair_coins(rows: DataFrame, group: Sequence[str], block_coins: int = BLOCK_C
     """
     carried = [name for name in rows.columns if name not in group]
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
-    members = rows.join(sizes, list(group))
+    # Members are spread before they are repeated, so that no single task repeats a whole group.
+    members = rows.join(sizes, list(group)).repartition(*group, "coin_id")
     blocks = F.ceil(F.col("count") / block_coins)
 
     def side(name: str, other: str) -> DataFrame:
@@ -48,7 +49,7 @@ def pair_coins(rows: DataFrame, group: Sequence[str], block_coins: int = BLOCK_C
             *[F.col(column).alias(f"{name}_{column}") for column in carried],
         )
 
-    # The hint keeps the tiles spread over tasks: the join's output is far larger than its input.
+    # Spark estimates a side by its size before the repetition, so the hint keeps it from being broadcast.
     return (
         side("base", "quote")
         .join(side("quote", "base").hint("merge"), [*group, "_base_block", "_quote_block"])

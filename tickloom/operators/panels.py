@@ -63,7 +63,7 @@ def recent_panel(metrics: DataFrame, days: int = PANEL_DAYS, min_returns: int =
 
 
 def monthly_panels(metrics: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """``month_start``, ``coin_id`` and ``unit`` per calendar month, stored, without coins whose returns are all equal."""
+    """``month_start``, ``coin_id`` and ``unit`` per calendar month, stored, for coins whose known returns vary."""
     month_length = F.dayofmonth(F.last_day("first_day"))
     vectors = _return_vectors(defined_returns(metrics), F.trunc("price_date", "month"), month_length, min_returns)
     return materialize(

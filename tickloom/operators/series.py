@@ -65,4 +65,4 @@ def map_series(series: DataFrame, compute: Callable[[SeriesBatch], dict], schema
                 arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in arrow_schema]
                 yield pa.record_batch(arrays, schema=arrow_schema)
 
-    return series.repartition(task_count(series.sparkSession), "coin_id").mapInArrow(run, schema)
+    return series.repartition(task_count(series.sparkSession)).mapInArrow(run, schema)

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import elapsed_ms
+from tickloom.functions.numeric import whole_quotient
+from tickloom.functions.time import DAY_MS, elapsed_ms, time_bucket
 from tickloom.operators.candles import CANDLE_KEY
 from tickloom.operators.keyed import greatest_per_key, union_batches
 from tickloom.operators.metrics import coin_days, complete_days
@@ -125,17 +126,23 @@ def downsample_chart(prices: DataFrame, columns: int = CHART_COLUMNS) -> DataFra
 
     A line chart of that width drawn from these points looks the same as one drawn from all.
     """
-    spans = prices.groupBy("coin_id").agg(F.min("price_at").alias("first_at"), F.max("price_at").alias("last_at"))
-    bucket = F.call_function("div", columns * elapsed_ms("first_at", "price_at"), elapsed_ms("first_at", "last_at") + 1)
-    time, price = F.unix_millis("price_at").cast("double"), F.col("price_usd")
-    extremes = [
-        F.min(F.struct(key.alias("key"), "price_at", "price_usd")).dropFields("key")
-        for key in (time, -time, price, -price)
-    ]
+    # The bounds of a coin's life are joined back by coin and week, which splits a hot coin over many tasks.
+    points = prices.withColumn("week", time_bucket("price_at", 7 * DAY_MS))
+    life = Window.partitionBy("coin_id")
+    bounds = points.groupBy("coin_id", "week").agg(
+        F.min(F.min("price_at")).over(life).alias("first_at"), F.max(F.max("price_at")).over(life).alias("last_at")
+    )
+    bucket = whole_quotient(columns * elapsed_ms("first_at", "price_at"), elapsed_ms("first_at", "last_at") + 1)
+
+    def earliest_with_least(key: Column) -> Column:
+        return F.min(F.struct(key.alias("key"), "price_at", "price_usd")).dropFields("key")
+
+    point, price = F.struct("price_at", "price_usd"), F.col("price_usd")
+    kept = F.array(F.min(point), F.max(point), earliest_with_least(price), earliest_with_least(-price))
     return (
-        prices.join(spans, "coin_id")
+        points.join(bounds, ["coin_id", "week"])
         .groupBy("coin_id", bucket.cast("int").alias("bucket"))
-        .agg(F.array_distinct(F.array(*extremes)).alias("kept"))
+        .agg(F.array_distinct(kept).alias("kept"))
         .select("coin_id", "bucket", F.inline("kept"))
         .select("coin_id", "price_at", "bucket", "price_usd")
     )

@@ -6,8 +6,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.sources import filesystem
 from tickloom.sources.landing import scan_raw_coins, scan_raw_prices
-from tickloom.sources.tables import DatedTable, Table, VersionedTable
+from tickloom.sources.tables import DatedTable, Grain, Table, VersionedTable
 
 MARTS = ("coin_dimension", "candle_fact", "coin_metrics", "coin_correlations")
 
@@ -17,20 +18,30 @@ class Lake:
     """The folders and tables under one root. It holds no state: a new one on the same root sees the same data.
 
     The archives name raw files that were landed elsewhere. They count as landed data, and are read
-    where they are and never changed. ``grain`` divides the dated marts, and must stay the same
-    between full refreshes.
+    where they are and never changed; set ``mixed_types`` if their snapshot files differ in their
+    column types. ``grain`` divides the dated marts, and may change only with a full refresh.
     """
 
     spark: SparkSession
     root: str
     price_archive: tuple[str, ...] = ()
     coin_archive: tuple[str, ...] = ()
-    grain: Literal["month", "day"] = "month"
+    mixed_types: bool = False
+    grain: Grain = "month"
+
+    def __post_init__(self) -> None:
+        for path in (*self.price_archive, *self.coin_archive):
+            if not filesystem.exists(self.spark, path):
+                raise FileNotFoundError(path)
 
     @property
     def prices_path(self) -> str:
         return f"{self.root}/raw/prices"
 
+    @property
+    def streamed_prices_path(self) -> str:
+        return f"{self.root}/raw/streamed_prices"
+
     @property
     def coins_path(self) -> str:
         return f"{self.root}/raw/coins"
@@ -47,10 +58,10 @@ class Lake:
         return f"{self.root}/quarantine/{kind}"
 
     def raw_prices(self) -> DataFrame:
-        return scan_raw_prices(self.spark, *self.price_archive, self.prices_path)
+        return scan_raw_prices(self.spark, *self.price_archive, self.prices_path, self.streamed_prices_path)
 
     def raw_coins(self) -> DataFrame:
-        return scan_raw_coins(self.spark, *self.coin_archive, self.coins_path)
+        return scan_raw_coins(self.spark, *self.coin_archive, self.coins_path, mixed_types=self.mixed_types)
 
     @property
     def watermarks(self) -> VersionedTable:
@@ -69,12 +80,12 @@ class Lake:
         return DatedTable(self.spark, f"{self.root}/marts/coin_metrics", schemas.COIN_METRICS, grain=self.grain)
 
     @property
-    def coin_correlations(self) -> Table:
-        return Table(self.spark, f"{self.root}/marts/coin_correlations", schemas.COIN_CORRELATIONS)
+    def coin_correlations(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/marts/coin_correlations", schemas.COIN_CORRELATIONS)
 
     @property
-    def coin_history(self) -> Table:
-        return Table(self.spark, f"{self.root}/marts/coin_history", schemas.COIN_HISTORY)
+    def coin_history(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/marts/coin_history", schemas.COIN_HISTORY)
 
     def marts(self) -> dict[str, Table]:
         """The four marts that a build stores and an export publishes."""

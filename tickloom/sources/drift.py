@@ -29,7 +29,7 @@ _FOOTERS_PER_TASK = 256
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def scan_mixed_types(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_mixed_types(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Read every file under ``path`` into ``schema``. A value that the declared type cannot hold becomes null."""
     files = read_if_present(spark, schema, path).inputFiles()
     if not files:

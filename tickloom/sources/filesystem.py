@@ -8,17 +8,25 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder, none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted last components of the paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -42,6 +50,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Record that a folder is an output of this library, and refuse one that holds anything else.
 
@@ -51,7 +65,7 @@ def claim(spark: SparkSession, folder: str) -> None:
     marker = f"{parent}/.{name}.tickloom"
     if exists(spark, marker):
         return
-    if children(spark, folder):
+    if has_match(spark, f"{folder}/*") or _is_file(spark, folder):
         raise FileExistsError(f"{folder} holds files that this library did not write")
     touch(spark, marker)
 

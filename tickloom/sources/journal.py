@@ -30,7 +30,8 @@ class Journal:
             .option("partitionOverwriteMode", "dynamic")
         )
         filesystem.overwrite(self.spark, writer, self.path)
-        return self._read([f"{month}/batch={batch_id}" for month in filesystem.children(self.spark, self.path)])
+        months = filesystem.matching_names(self.spark, f"{self.path}/month=*")
+        return self._read([f"{month}/batch={batch_id}" for month in months])
 
     def read(self, dates: set[date]) -> DataFrame:
         """The entries of some days, from all batches. Other months are not even listed."""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.time import DAY_MS, date_of_ms, is_among_dates, midnight_ms
 from tickloom.operators.keyed import union_batches
-from tickloom.sources.tables import conform, read_if_present
+from tickloom.sources import filesystem
+from tickloom.sources.drift import scan_mixed_types
+from tickloom.sources.tables import conform, read_folders, read_if_present
 
 PRICE_MONTH = "price_month"
 
@@ -20,24 +22,27 @@ def _price_month() -> Column:
 
 
 def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
-    """All landed price files as one table, with ``price_month`` so that filters can skip folders."""
-    parts = [read_if_present(spark, schemas.RAW_PRICES, path) for path in paths]
-    return union_batches(
-        *[
-            part.select(
-                *schemas.RAW_PRICES.names,
-                PRICE_MONTH if PRICE_MONTH in part.columns else _price_month().alias(PRICE_MONTH),
-            )
-            for part in parts
-        ]
-    )
+    """All landed price files as one table, with ``price_month`` so that filters can skip folders.
 
+    A path that does not exist yet counts as empty.
+    """
+    present = [path for path in paths if filesystem.exists(spark, path)]
+    # Spark overlooks loose files that lie beside partition folders, so they get a scan of their own.
+    loose = [f"{path}/*.parquet" for path in present if filesystem.has_match(spark, f"{path}/*=*")]
+    locations = present + [pattern for pattern in loose if filesystem.has_match(spark, pattern)]
 
-def scan_raw_coins(spark: SparkSession, *paths: str) -> DataFrame:
-    """All landed snapshot files as one table. See :mod:`tickloom.sources.drift` for files of mixed types."""
-    return union_batches(
-        *[read_if_present(spark, schemas.RAW_COINS, path).select(schemas.RAW_COINS.names) for path in paths]
-    )
+    def scan(*folders: str) -> DataFrame:
+        rows = read_folders(spark, schemas.RAW_PRICES, folders)
+        month = F.col(PRICE_MONTH) if PRICE_MONTH in rows.columns else _price_month()
+        return rows.select(*schemas.RAW_PRICES.names, month.alias(PRICE_MONTH))
+
+    return union_batches(*map(scan, locations)) if locations else scan()
+
+
+def scan_raw_coins(spark: SparkSession, *paths: str, mixed_types: bool = False) -> DataFrame:
+    """All landed snapshot files as one table. ``mixed_types`` is for files whose writer inferred a schema for each."""
+    read = scan_mixed_types if mixed_types else read_if_present
+    return union_batches(*[read(spark, schemas.RAW_COINS, path).select(schemas.RAW_COINS.names) for path in paths])
 
 
 def priced_since(raw: DataFrame, first: date) -> DataFrame:

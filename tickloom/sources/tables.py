@@ -1,11 +1,10 @@
-"""Stored tables on plain Parquet. Each expects one writer at a time.
+"""Stored tables on plain Parquet. Each expects one writer at a time, and keeps its content if a write fails.
 
-``Table`` is rebuilt whole. ``DatedTable`` is divided by time, so a change rewrites only the
-periods it touches. ``VersionedTable`` holds per-coin state that is derived from its own last
-content and must stay readable whenever a job stops.
+A ``VersionedTable`` is always written whole. A ``DatedTable`` is divided by time, so that a change
+rewrites only the periods it touches.
 """
 
-import posixpath
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,11 +17,13 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.functions.time import utc_date
 from tickloom.operators.keyed import distinct_dates, unreplaced_rows
-from tickloom.session import small_frame, task_count
+from tickloom.session import cached, small_frame
 from tickloom.sources import filesystem
-from tickloom.sources.scratch import materialize
 
-PERIOD = "period"
+Grain = Literal["month", "day"]
+
+_PERIOD = "period"
+_VERSION_MARKER = "_version-"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -40,38 +41,32 @@ def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> Dat
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(ABC):
     spark: SparkSession
     path: str
     schema: StructType
 
+    @abstractmethod
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the table was ever written."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written is empty."""
-        return read_if_present(self.spark, self.schema, self.path)
 
+    @abstractmethod
     def rebuild(self, rows: DataFrame) -> None:
-        """Replace the whole content."""
-        filesystem.overwrite(self.spark, conform(rows, self.schema).write, self.path)
+        """Replace the whole content with rows, which may be computed from the current content."""
 
 
 @dataclass(frozen=True)
 class VersionedTable(Table):
-    """Each write goes to the folder of the oldest kept version, and is marked once it is complete."""
-
-    kept_versions: int = 3
+    """Writes alternate between two folders, and one counts only once its version is marked in it."""
 
     def version(self) -> int:
         """The number of the newest complete write, from 0; -1 before the first."""
-        markers = (
-            name.removeprefix("_version-")
-            for slot in range(self.kept_versions)
-            for name in filesystem.children(self.spark, self._folder(slot))
-            if name.startswith("_version-")
-        )
-        return max(map(int, markers), default=-1)
+        markers = filesystem.matching_names(self.spark, f"{self.path}/slot-*/{_VERSION_MARKER}*")
+        return max((int(name.removeprefix(_VERSION_MARKER)) for name in markers), default=-1)
 
     def exists(self) -> bool:
         return self.version() >= 0
@@ -81,90 +76,87 @@ class VersionedTable(Table):
         return read_folders(self.spark, self.schema, [self._folder(version)] if version >= 0 else [])
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Publish new content, which may be computed from the current one."""
         version = self.version() + 1
         filesystem.overwrite(self.spark, conform(rows, self.schema).write, self._folder(version))
-        filesystem.touch(self.spark, f"{self._folder(version)}/_version-{version}")
+        filesystem.touch(self.spark, f"{self._folder(version)}/{_VERSION_MARKER}{version}")
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % self.kept_versions}"
+        return f"{self.path}/slot-{version % 2}"
 
 
 @dataclass(frozen=True)
 class DatedTable(Table):
-    """Rows keyed by ``coin_id`` and ``time_column``, in one folder per month or day."""
+    """Rows keyed by ``coin_id`` and ``time_column``, in one folder per month or day.
+
+    Spark swaps the new periods in one by one after all tasks have succeeded. Only an application
+    that dies during this swap can leave a table that needs a rebuild.
+    """
 
     time_column: str = "price_date"
-    grain: Literal["month", "day"] = "month"
+    grain: Grain = "month"
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return super().read().drop(PERIOD)
+        return read_if_present(self.spark, self.schema, self.path).drop(_PERIOD)
 
     def read_around(self, dates: Iterable[date]) -> DataFrame:
-        """The whole periods that hold some dates. The other periods are not even listed."""
+        """The whole periods that hold some dates. The files of the other periods are not even listed."""
         wanted = {day.replace(day=1) if self.grain == "month" else day for day in dates}
-        folders = [folder for period, folder in self._period_folders().items() if period in wanted]
-        return read_folders(self.spark, self.schema, folders)
+        return self._read_periods(set(self._periods()) & {f"{_PERIOD}={start}" for start in wanted})
 
     def newest_date(self) -> date | None:
         """The newest date of any row, found without reading the older periods."""
-        for folder in sorted(self._period_folders().values(), reverse=True):
-            newest = read_folders(self.spark, self.schema, [folder]).agg(F.max(self._day())).first()[0]
+        for period in reversed(self._periods()):
+            newest = self._read_periods([period]).agg(F.max(self._day())).first()[0]
             if newest is not None:
                 return newest
         return None
 
     def rebuild(self, rows: DataFrame) -> None:
-        self._write(conform(rows, self.schema), "static")
+        self._replace(self.read(), conform(rows, self.schema))
 
     def upsert(self, batch: DataFrame) -> None:
         """Delete and insert by key. Stored rows that the batch lacks survive."""
-        batch = materialize(conform(batch, self.schema))
-        dates = distinct_dates(batch, self._day())
-        if dates:
-            survivors = unreplaced_rows(self.read_around(dates), batch, ["coin_id", self.time_column])
-            self._write(survivors.unionByName(batch), "dynamic")
+        with cached(conform(batch, self.schema)) as arrivals:
+            stored = self.read_around(distinct_dates(arrivals, self._day()))
+            survivors = unreplaced_rows(stored, arrivals, ["coin_id", self.time_column])
+            self._replace(stored, survivors.unionByName(arrivals))
 
     def replace_days(self, coin_days: DataFrame, dates: Iterable[date], rows: DataFrame) -> None:
         """Replace some ``(coin_id, day)`` pairs, whose days are ``dates``, with what ``rows`` has for them.
 
         Unlike :meth:`upsert` this withdraws the stored rows of those days that ``rows`` lacks.
         """
-        stored = self.read_around(dates)
-        old_files = {
-            posixpath.basename(posixpath.dirname(file)): posixpath.basename(file) for file in stored.inputFiles()
-        }
-        survivors = unreplaced_rows(stored.withColumn("day", self._day()), coin_days, ["coin_id", "day"])
-        arrivals = rows.withColumn("day", self._day()).join(coin_days, ["coin_id", "day"], "left_semi")
-        self._write(survivors.drop("day").unionByName(conform(arrivals, self.schema)), "dynamic")
-
-        # Spark replaces only the periods that received a row; one that lost all its rows is still there.
-        for period, file in old_files.items():
-            if filesystem.exists(self.spark, f"{self.path}/{period}/{file}"):
-                small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/{period}")
+        stored, keys = self.read_around(dates), ["coin_id", "day"]
+        survivors = stored.withColumn("day", self._day()).join(coin_days, keys, "left_anti")
+        arrivals = rows.withColumn("day", self._day()).join(coin_days, keys, "left_semi")
+        self._replace(stored, conform(survivors, self.schema).union(conform(arrivals, self.schema)))
 
     def _day(self) -> Column:
         is_date = self.schema[self.time_column].dataType == schemas.DATE
         return F.col(self.time_column) if is_date else utc_date(self.time_column)
 
-    def _period_folders(self) -> dict[date, str]:
-        return {
-            date.fromisoformat(name.removeprefix(f"{PERIOD}=")): f"{self.path}/{name}"
-            for name in filesystem.children(self.spark, self.path)
-            if name.startswith(f"{PERIOD}=")
-        }
+    def _periods(self) -> list[str]:
+        return filesystem.matching_names(self.spark, f"{self.path}/{_PERIOD}=*")
+
+    def _read_periods(self, periods: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, [f"{self.path}/{period}" for period in periods])
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Ranges of the key spread a crowded period over many tasks, and give each file a narrow span of time.
-        period = F.trunc(self._day(), "month") if self.grain == "month" else self._day()
+    def _replace(self, stored: DataFrame, rows: DataFrame) -> None:
+        """Write ``rows`` in place of the whole periods that ``stored`` was read from."""
+        an_old_file = dict(file.split("/")[-2:] for file in stored.inputFiles())
         writer = (
-            rows.repartitionByRange(task_count(self.spark), self.time_column, "coin_id")
-            .withColumn(PERIOD, period)
-            .sortWithinPartitions(PERIOD, self.time_column, "coin_id")
-            .write.partitionBy(PERIOD)
-            .option("partitionOverwriteMode", overwrite_mode)
+            rows.withColumn(_PERIOD, F.trunc(self._day(), "month") if self.grain == "month" else self._day())
+            .hint("rebalance", _PERIOD)
+            .sortWithinPartitions(_PERIOD, self.time_column, "coin_id")
+            .write.partitionBy(_PERIOD)
+            .option("partitionOverwriteMode", "dynamic")
         )
         filesystem.overwrite(self.spark, writer, self.path)
+
+        # Spark replaces only the periods that received a row, so one that lost all its rows is still there.
+        for period, file in an_old_file.items():
+            if filesystem.exists(self.spark, f"{self.path}/{period}/{file}"):
+                small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/{period}")

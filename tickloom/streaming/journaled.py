@@ -16,8 +16,8 @@ from tickloom.functions.time import parse_stamp, utc_date
 from tickloom.operators import audits, candles, staging, ticks
 from tickloom.operators.keyed import distinct_dates
 from tickloom.schemas import DOUBLE, INSTANT, LONG, STRING, schema_of
+from tickloom.session import cached
 from tickloom.sources.journal import Journal
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import DatedTable
 from tickloom.streaming.job import BatchJob
 
@@ -49,20 +49,17 @@ class JournaledJob(BatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.entries(batch)
         journal = Journal(self.spark, f"{self.root}/journal", entries.schema)
-        touched = materialize(journal.record(entries, batch_id).select("coin_id", "day").distinct())
-        dates = distinct_dates(touched, "day")
-        if not dates:
-            return
+        with cached(journal.record(entries, batch_id).select("coin_id", "day").distinct()) as touched:
+            if dates := distinct_dates(touched, "day"):
+                self._recompute(journal, touched, dates)
 
+    def _recompute(self, journal: Journal, touched: DataFrame, dates: list[date]) -> None:
         # Counted from a touched day: the days whose results it can change, and the days that those depend on.
         affected = {-offset for offset in self.reach}
         needed = {day + offset for day in affected for offset in self.reach}
-        inputs = journal.read(_shift_dates(dates, needed)).join(
-            _shift_days(touched, needed), ["coin_id", "day"], "left_semi"
-        )
-        self.table.replace_days(
-            _shift_days(touched, affected), _shift_dates(dates, affected), self.derive(inputs.drop("day"))
-        )
+        candidates = journal.read(_shift_dates(dates, needed))
+        entries = candidates.join(_shift_days(touched, needed), ["coin_id", "day"], "left_semi").drop("day")
+        self.table.replace_days(_shift_days(touched, affected), _shift_dates(dates, affected), self.derive(entries))
 
 
 def _shift_dates(dates: list[date], offsets: set[int]) -> set[date]:

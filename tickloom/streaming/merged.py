@@ -29,8 +29,11 @@ class MergingJob(BatchJob):
         return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.version():
+        version = self.table.version()
+        if batch_id == version + 1:
             self.table.rebuild(self.merge(self.table.read(), batch))
+        elif batch_id != version:
+            raise RuntimeError(f"{self.root} holds batches up to {version}, but its stream is at batch {batch_id}")
 
 
 class LiveDimension(MergingJob):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import parse_stamp
 from tickloom.session import in_parallel
+from tickloom.sources import filesystem
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.job import StreamJob, landed_files
 
@@ -28,20 +29,24 @@ def replay(
     ``combine`` makes the job's stream from the folders' streams.
     """
     spark = job.spark
+    depots = in_parallel(spark, *[partial(_prepare_deliveries, table, deliveries) for table in tables])
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
-    schedules = in_parallel(spark, *[partial(_schedule, table, deliveries) for table in tables])
+    stream = combine(*[landed_files(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)])
     for delivery in range(deliveries):
-        writes = [
-            partial(table.where(schedule[delivery]).write.mode("append").parquet, inbox)
-            for table, schedule, inbox in zip(tables, schedules, inboxes, strict=True)
-        ]
-        in_parallel(spark, *writes)
-        job.drain(
-            combine(*[landed_files(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)])
-        )
+        for depot, inbox in zip(depots, inboxes, strict=True):
+            filesystem.move(spark, f"{depot}/{delivery}", f"{inbox}/{delivery}")
+        job.drain(stream)
     return job.read()
 
 
+def _prepare_deliveries(table: DataFrame, deliveries: int) -> str:
+    """Write the table's parts to the numbered subfolders of a new scratch folder."""
+    depot = scratch_folder(table.sparkSession, "depot")
+    parts = [table.where(condition) for condition in _schedule(table, deliveries)]
+    in_parallel(table.sparkSession, *[partial(part.write.parquet, f"{depot}/{n}") for n, part in enumerate(parts)])
+    return depot
+
+
 def _schedule(table: DataFrame, deliveries: int) -> list[Column]:
     """Conditions that split a table into consecutive runs of loads with about equally many rows."""
     shares = [part / deliveries for part in range(1, deliveries)]

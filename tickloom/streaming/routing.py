@@ -22,7 +22,7 @@ _REJECTED_PRICES = StructType([*schemas.RAW_PRICES, StructField("outcome", schem
 
 
 class PayloadLanding(BatchJob):
-    """Lands a stream of price responses in the lake at its root, of whose prices it must be the only writer.
+    """Lands a stream of price responses in the lake at its root, and keeps that lake's watermarks current.
 
     Every batch has its own folders, so a repeated batch overwrites itself, and watermarks only rise.
     """
@@ -35,7 +35,7 @@ class PayloadLanding(BatchJob):
         return self.lake.raw_prices().select(schemas.RAW_PRICES.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = f"{self.lake.prices_path}/batch={batch_id}"
+        landed = f"{self.lake.streamed_prices_path}/batch={batch_id}"
         set_aside = f"{self.lake.quarantine_path('chart')}/batch={batch_id}"
         with cached(payloads.parse_charts(batch)) as parsed:
             in_parallel(

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from tests.builders import at, price, raw_prices, rows_of
 from tests.comparison import assert_same_rows, run_sql
 from tickloom import schemas
-from tickloom.operators.audits import load_sightings
 from tickloom.queries.catalog import sql_for
 from tickloom.sources.dataset import Dataset
 from tickloom.streaming.job import landed_files
-from tickloom.streaming.journaled import JumpAlerts, LiveCandles, LoadMatches, SlidingRanges
 from tickloom.streaming.merged import FeedSessions, LiveDimension, PriceBoard
+from tickloom.streaming.recomputed import JumpAlerts, LiveCandles, LoadMatches, SlidingRanges
 from tickloom.streaming.routing import PayloadLanding, PriceQuarantine
 
 
@@ -22,6 +21,14 @@ def scattered(table, part):
     return table.where(lot.between(*[(0, 59), (60, 97), (98, 99)][part]))
 
 
+def deliver(job, *tables):
+    """Land one batch for each of the job's streams, and let the job catch up."""
+    inboxes = [f"{job.root}/in box {number}" for number in range(len(tables))]
+    for table, inbox in zip(tables, inboxes):
+        table.write.mode("append").parquet(inbox)
+    job.drain(*[landed_files(job.spark, inbox, table.schema) for table, inbox in zip(tables, inboxes)])
+
+
 def dying_once(job_type):
     """The job, but it fails right after applying its second batch, before Spark records that."""
 
@@ -62,41 +69,44 @@ def test_either_side_of_a_match_may_come_first(spark, odd_market_dir, tmp_path):
     data, job = Dataset(spark, odd_market_dir), LoadMatches(spark, str(tmp_path))
     prices, coins = data.raw_prices(), data.raw_coins()
     after_midnight = F.col("_loaded_at").contains("T00:")
-    batches = [
-        (prices.limit(0), coins.where(~after_midnight)),
-        (prices, coins.limit(0)),
-        (prices.limit(0), coins.where(after_midnight)),
-    ]
-    for batch_id in (0, 1, 1, 2):
-        job.apply(load_sightings(*batches[batch_id]), batch_id)
+    deliver(job, prices.limit(0), coins.where(~after_midnight))
+    deliver(job, prices, coins.limit(0))
+    deliver(job, prices.limit(0), coins.where(after_midnight))
     assert_same_rows(job.read(), run_sql(sql_for("stream_match_loads"), odd_market_dir))
 
 
 def test_a_partial_day_shows_at_once_and_a_correction_lowers_its_high(spark, tmp_path):
-    job = LiveCandles(spark, str(tmp_path))
-    job.apply(raw_prices(spark, [price("a", at(), None)]), 0)
+    job, noon = LiveCandles(spark, str(tmp_path)), at(hours=12)
+    deliver(job, raw_prices(spark, [price("a", at(), None)]))
     assert job.read().isEmpty()
-    job.apply(raw_prices(spark, [price("a", at(), 5.0), price("a", at(hours=1), 9.0, loaded=at(1))]), 1)
+    deliver(job, raw_prices(spark, [price("a", at(), 5.0), price("a", noon, 9.0, loaded=at(1))]))
     assert rows_of(job.read(), "high_usd", "is_complete_day") == [(9.0, False)]
-    job.apply(
-        raw_prices(spark, [price("a", at(hours=1), 6.0, loaded=at(300)), price("a", at(hours=1), 8.0, loaded=at(2))]), 2
-    )
+    deliver(job, raw_prices(spark, [price("a", noon, 6.0, loaded=at(300)), price("a", noon, 8.0, loaded=at(2))]))
     assert rows_of(job.read(), "high_usd", "n_hourly_points") == [(6.0, 2)]
 
 
+def test_a_file_counts_only_once_the_stream_has_reached_it(spark, tmp_path):
+    for hour in range(3):
+        raw_prices(spark, [price("a", at(hours=hour), 1.0)]).write.mode("append").parquet(f"{tmp_path}/inbox")
+    job = dying_once(LiveCandles)(spark, f"{tmp_path}/job")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.drain(landed_files(spark, f"{tmp_path}/inbox", schemas.RAW_PRICES, maxFilesPerTrigger="1"))
+    assert rows_of(job.read(), "n_hourly_points") == [(2,)]
+
+
 def test_a_correction_in_one_month_withdraws_the_only_alert_of_the_next(spark, tmp_path):
     job, before, after = JumpAlerts(spark, str(tmp_path)), at(31, hours=-1), at(31)
-    job.apply(raw_prices(spark, [price("a", before, 1.0, loaded=at(32)), price("a", after, 2.0)]), 0)
+    deliver(job, raw_prices(spark, [price("a", before, 1.0, loaded=at(32)), price("a", after, 2.0)]))
     assert rows_of(job.read()) == [("a", after, 2.0, before, 1.0, 2.0)]
-    job.apply(raw_prices(spark, [price("a", before, 2.0, loaded=at(33))]), 1)
+    deliver(job, raw_prices(spark, [price("a", before, 2.0, loaded=at(33))]))
     assert job.read().isEmpty()
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     job = FeedSessions(spark, str(tmp_path))
-    job.apply(raw_prices(spark, [price("a", at(), 1.0), price("a", at(hours=12), 1.0)]), 0)
+    deliver(job, raw_prices(spark, [price("a", at(), 1.0), price("a", at(hours=12), 1.0)]))
     assert job.read().count() == 2
-    job.apply(raw_prices(spark, [price("a", at(hours=6), None)] * 2), 1)
+    deliver(job, raw_prices(spark, [price("a", at(hours=6), None)] * 2))
     assert rows_of(job.read()) == [("a", at(), at(hours=12), 4)]
 
 
@@ -118,8 +128,7 @@ def test_unreadable_responses_are_set_aside_once(spark, odd_market_dir, tmp_path
 def test_every_price_row_ends_in_one_folder_once(spark, odd_market_dir, tmp_path):
     raw, job = Dataset(spark, odd_market_dir).raw_prices(), PriceQuarantine(spark, f"{tmp_path}/job")
     for part in range(3):
-        scattered(raw, part).write.mode("append").parquet(f"{tmp_path}/inbox")
-        job.drain(landed_files(spark, f"{tmp_path}/inbox", schemas.RAW_PRICES))
+        deliver(job, scattered(raw, part))
     assert_same_rows(job.read().drop("outcome"), raw)
     assert spark.read.parquet(f"{tmp_path}/job/clean").where(
         "NOT price_usd BETWEEN 1e-300 AND 1e300 OR price_usd IS NULL"

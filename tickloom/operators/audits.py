@@ -209,39 +209,24 @@ def merge_sessions(sessions: DataFrame, outage_ms: int = OUTAGE_MS) -> DataFrame
     )
 
 
-def load_sightings(raw_prices: DataFrame, raw_coins: DataFrame) -> DataFrame:
-    """The rows of both landed tables, or streams, reduced to their coin, their stamp and which table they are from."""
-
-    def side(raw: DataFrame, prices: int, snapshots: int) -> DataFrame:
-        return raw.select(
-            "coin_id", "_loaded_at", F.lit(prices).alias("n_price_rows"), F.lit(snapshots).alias("n_snapshot_rows")
-        )
-
-    return side(raw_prices, 1, 0).unionByName(side(raw_coins.where(F.col("coin_id").isNotNull()), 0, 1))
-
-
-def match_loads(sightings: DataFrame, delay_ms: int = SNAPSHOT_DELAY_MS) -> DataFrame:
+def match_loads(raw_prices: DataFrame, raw_coins: DataFrame, delay_ms: int = SNAPSHOT_DELAY_MS) -> DataFrame:
     """Each coin's price loads, with the snapshot rows stamped up to ``delay_ms`` later.
 
-    ``sightings`` holds partial counts ``n_price_rows`` and ``n_snapshot_rows`` by ``coin_id`` and
-    ``loaded_at``. A load meets only the snapshots in its own span of that length and in the next.
+    Both sides are counted per coin and stamp first, and a load meets only the snapshots in its own
+    span of that length and in the next.
     """
 
-    def totals(count: str) -> DataFrame:
-        return sightings.where(F.col(count) > 0).groupBy("coin_id", "loaded_at").agg(F.sum(count).alias(count))
+    def per_load(raw: DataFrame, time: str, count: str) -> DataFrame:
+        loads = raw.groupBy("coin_id", "_loaded_at").agg(F.count("*").alias(count))
+        return loads.select("coin_id", parse_stamp().alias(time), count)
 
-    span = time_bucket("loaded_at", delay_ms)
-    snapshots = totals("n_snapshot_rows").select(
-        "coin_id",
-        F.explode(F.array(span - 1, span)).alias("span"),
-        F.col("loaded_at").alias("snapshot_at"),
-        "n_snapshot_rows",
-    )
+    span = time_bucket("snapshot_at", delay_ms)
+    snapshots = per_load(raw_coins, "snapshot_at", "n_snapshot_rows")
     matches = F.col("snapshot_at").between(F.col("loaded_at"), shift_ms("loaded_at", delay_ms))
     return (
-        totals("n_price_rows")
-        .withColumn("span", span)
-        .join(snapshots, ["coin_id", "span"], "left")
+        per_load(raw_prices, "loaded_at", "n_price_rows")
+        .withColumn("span", time_bucket("loaded_at", delay_ms))
+        .join(snapshots.withColumn("span", F.explode(F.array(span - 1, span))), ["coin_id", "span"], "left")
         .groupBy("coin_id", "span", "loaded_at", "n_price_rows")
         .agg(
             F.sum(F.when(matches, F.col("n_snapshot_rows")).otherwise(0)).alias("n_snapshot_rows"),

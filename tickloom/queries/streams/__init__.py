@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.audits import load_sightings
 from tickloom.queries.lakes import lake_with_state, with_final_watermark
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.scratch import scratch_folder
-from tickloom.streaming.journaled import JumpAlerts, LiveCandles, LoadMatches, SlidingRanges
 from tickloom.streaming.merged import FeedSessions, LiveDimension, PriceBoard
+from tickloom.streaming.recomputed import JumpAlerts, LiveCandles, LoadMatches, SlidingRanges
 from tickloom.streaming.replay import replay
 from tickloom.streaming.routing import PayloadLanding, PriceQuarantine
 
@@ -46,12 +45,7 @@ def stream_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coins of each price load got their metadata within the next ten minutes."""
     data = Dataset(spark, data_dir)
-    return replay(
-        LoadMatches(spark, scratch_folder(spark, "matches")),
-        data.raw_prices(),
-        data.raw_coins(),
-        combine=load_sightings,
-    )
+    return replay(LoadMatches(spark, scratch_folder(spark, "matches")), data.raw_prices(), data.raw_coins())
 
 
 def stream_land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,23 +20,23 @@ class StreamJob(ABC):
         self.root = root
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's sinks, by the name of their checkpoint."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume with one of Spark's triggers, such as ``processingTime="1 minute"``."""
         return [
             writer.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
+            for name, writer in self.writers(*streams).items()
         ]
 
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, *streams: DataFrame) -> None:
         """Process everything that has landed since the last stop, and stop again."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(*streams, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -1,6 +1,5 @@
 """Feeding landed history to a streaming job, to fill a new job's tables or to try one out on real data."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from itertools import pairwise
@@ -17,25 +16,19 @@ from tickloom.streaming.job import StreamJob, landed_files
 DELIVERIES = 3
 
 
-def replay(
-    job: StreamJob,
-    *tables: DataFrame,
-    combine: Callable[..., DataFrame] = lambda stream: stream,
-    deliveries: int = DELIVERIES,
-) -> DataFrame:
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver each table to a folder of its own, some loads at a time, and return what the job has stored at the end.
 
     After each delivery the job resumes from its saved progress, drains the folders and stops.
-    ``combine`` makes the job's stream from the folders' streams.
     """
     spark = job.spark
     depots = in_parallel(spark, *[partial(_prepare_deliveries, table, deliveries) for table in tables])
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
-    stream = combine(*[landed_files(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)])
+    streams = [landed_files(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)]
     for delivery in range(deliveries):
         for depot, inbox in zip(depots, inboxes, strict=True):
             filesystem.move(spark, f"{depot}/{delivery}", f"{inbox}/{delivery}")
-        job.drain(stream)
+        job.drain(*streams)
     return job.read()
 
 

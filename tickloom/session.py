@@ -13,12 +13,19 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The standard Parquet type, which other readers of the exports understand and can prune by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch generates more classes than Spark keeps by default, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. No result depends on these settings, so any other session works too."""
-    builder = SparkSession.builder.appName("tickloom").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    """A session for the jobs. No result depends on its settings, so any other session works too."""
+    builder = SparkSession.builder.appName("tickloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -20,7 +20,7 @@ from tickloom.functions.time import date_of_ms, is_among_dates, parse_stamp, utc
 from tickloom.operators import audits, candles, staging, ticks
 from tickloom.operators.keyed import distinct_dates, union_batches
 from tickloom.schemas import DATE, DOUBLE, INSTANT, INT, LONG, STRING, schema_of
-from tickloom.session import cached
+from tickloom.session import cached, in_parallel
 from tickloom.sources.landing import priced_around
 from tickloom.sources.tables import DatedTable, VersionedTable, read_folders
 from tickloom.streaming.job import BatchJob
@@ -71,22 +71,26 @@ class RecomputingJob(BatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrivals:
             if dates := distinct_dates(arrivals, "day"):
-                self.seen_files.rebuild(self.seen_files.read().unionByName(arrivals.drop("coin_id")).distinct())
-                self._recompute(arrivals.select("coin_id", "day"), dates)
-
-    def _recompute(self, touched: DataFrame, dates: list[date]) -> None:
+                seen = self.seen_files.read().unionByName(arrivals.drop("coin_id"))
+                in_parallel(
+                    self.spark,
+                    lambda: self.seen_files.rebuild(seen.distinct()),
+                    lambda: self._recompute(arrivals.select("coin_id", "day"), dates, seen),
+                )
+
+    def _recompute(self, touched: DataFrame, dates: list[date], seen: DataFrame) -> None:
         # Counted from a touched day: the days whose results it can change, and the days that those depend on.
         affected = {-offset for offset in self.reach}
         needed = {day + offset for day in affected for offset in self.reach}
         inputs = [
             rows.withColumn("day", self.day()).join(_shift_days(touched, needed), ["coin_id", "day"], "left_semi")
-            for rows in self._seen_rows(_shift_dates(dates, needed))
+            for rows in self._seen_rows(seen, _shift_dates(dates, needed))
         ]
         self.table.replace_days(_shift_days(touched, affected), _shift_dates(dates, affected), self.derive(*inputs))
 
-    def _seen_rows(self, dates: set[date]) -> list[DataFrame]:
+    def _seen_rows(self, seen: DataFrame, dates: set[date]) -> list[DataFrame]:
         """Per source, at least the seen rows of some dates. The names collected are those that any scan would list."""
-        files = self.seen_files.read().where(is_among_dates("day", dates)).select("source", "file").distinct().collect()
+        files = seen.where(is_among_dates("day", dates)).select("source", "file").distinct().collect()
         scans = [
             read_folders(self.spark, schema, [unquote(row.file) for row in files if row.source == source])
             for source, schema in enumerate(self.sources)

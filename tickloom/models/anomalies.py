@@ -28,43 +28,60 @@ _ANOMALOUS = 23.513
 _TRIMMED_VARIANCE = 0.9394
 _TRIMMING_PASSES = 3
 
-# Log changes below this never count as unusual, even for a pegged coin.
-_SMALLEST_SCALE = 0.005
+# Added to every spread, so that a pegged coin's smallest wobble is not infinitely unusual.
+_SMALLEST_SPREAD = 0.005
+# The market's spread counts as this many days of each coin's history.
+_BORROWED_DAYS = 5
+# Signals grow in proportion up to about this many spreads, and logarithmically beyond.
+_ORDINARY_SPREADS = 3
 # Keeps the covariance invertible when a signal never varies.
 _SMALLEST_VARIANCE = 0.05
 _VOLUME_DAYS = 30
 
 
-def candle_signals(fact: DataFrame) -> DataFrame:
-    """``<name>_signal`` for each of :data:`SIGNALS`: 0 is the coin's normal, and null means unknown."""
+def _deviations(fact: DataFrame) -> DataFrame:
+    """Per candle and signal, the distance from the coin's median, with the coin's median distance and its days."""
     earlier = coin_days().rowsBetween(Window.unboundedPreceding, -1)
     log_volume = F.log(positive_or_null("volume_usd"))
     log_supply = log_change(positive_or_null("market_cap_usd"), "close_usd")
+    # A day with a single point says nothing about how far the price moved.
+    has_path = F.col("n_hourly_points") > 1
     measures = fact.select(
         *CANDLE_KEY,
-        log_change("close_usd", "open_usd").alias("return"),
-        log_change("high_usd", "low_usd").alias("range"),
+        F.when(has_path, log_change("close_usd", "open_usd")).alias("return"),
+        F.when(has_path, log_change("high_usd", "low_usd")).alias("range"),
         (log_volume - F.avg(log_volume).over(coin_days().rowsBetween(-_VOLUME_DAYS, -1))).alias("volume"),
         (log_supply - F.last(log_supply, ignorenulls=True).over(earlier)).alias("market_cap"),
     )
-    history = coin_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = Window.partitionBy("coin_id")
+    return (
+        measures.withColumns({name: F.col(name) - F.median(name).over(history) for name in SIGNALS})
+        .withColumns({f"{name}_spread": F.median(F.abs(name)).over(history) + _SMALLEST_SPREAD for name in SIGNALS})
+        .withColumns({f"{name}_days": F.count(name).over(history) for name in SIGNALS})
+    )
+
+
+def candle_signals(fact: DataFrame) -> DataFrame:
+    """``<name>_signal`` for each of :data:`SIGNALS`: 0 is the coin's normal, and null means unknown.
 
-    def median(value: Column) -> Column:
-        return F.percentile(value, 0.5).over(history)
+    A deviation is measured in the coin's own spread, which for a short history leans on the
+    market's. The inverse hyperbolic sine then draws in the heavy tails.
+    """
+    deviations = materialize(_deviations(fact))
+    market = deviations.agg(*[F.exp(F.avg(F.log(f"{name}_spread"))).alias(name) for name in SIGNALS]).first()
 
     def signal(name: str) -> Column:
-        """The deviation in units of the median one, with heavy tails drawn in by the inverse hyperbolic sine."""
-        return F.asinh(F.col(name) / (3 * F.greatest(median(F.abs(name)), F.lit(_SMALLEST_SCALE))))
+        trust = F.col(f"{name}_days") / (F.col(f"{name}_days") + _BORROWED_DAYS)
+        spread = trust * F.col(f"{name}_spread") + (1 - trust) * F.lit(market[name])
+        return finite_or_null(F.asinh(F.col(name) / (_ORDINARY_SPREADS * spread))).alias(f"{name}_signal")
 
-    deviations = measures.select(*CANDLE_KEY, *[(F.col(name) - median(F.col(name))).alias(name) for name in SIGNALS])
-    signals = deviations.select(*CANDLE_KEY, *[signal(name).alias(name) for name in SIGNALS])
-    return signals.select(*CANDLE_KEY, *[finite_or_null(name).alias(f"{name}_signal") for name in SIGNALS])
+    return deviations.select(*CANDLE_KEY, *map(signal, SIGNALS))
 
 
 def anomalous_days(fact: DataFrame) -> DataFrame:
     """Every candle with its signals, ``anomaly_score``, ``is_anomalous`` and the ``main_signal`` behind the score."""
     point = F.array(*[F.coalesce(f"{name}_signal", F.lit(0.0)) for name in SIGNALS])
-    candles = materialize(candle_signals(fact)).withColumn("point", point)
+    candles = candle_signals(fact).withColumn("point", point)
     mean, covariance = _ordinary_days(candles)
 
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))

@@ -15,11 +15,11 @@ from tickloom.functions.time import (
     time_bucket,
     utc_date,
 )
-from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, daily_candles
+from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, candle_measures
 from tickloom.operators.dimension import snapshot_per_load
 from tickloom.operators.keyed import union_padded
 from tickloom.operators.ordered import asof_join, up_to_here
-from tickloom.operators.staging import clean_prices, dedupe_latest_load, newest_load
+from tickloom.operators.staging import GAUGES, clean_prices, newest_load
 from tickloom.operators.watermarks import PROVIDER_HISTORY_DAYS, batch_watermarks
 from tickloom.sources.scratch import materialize
 
@@ -96,37 +96,31 @@ def lookback_drift(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFr
     """The candles that an incremental refresh after every load would have left missing or stale.
 
     The refreshes need not be replayed. Their cutoff never moves back, so a row reaches the stored
-    fact exactly if it is inside the lookback of its own load, and only days with a row that is not
-    can differ from a full refresh.
+    fact exactly if it is inside the lookback of its own load. Both facts are then computed side by
+    side, one from those rows and one from all.
     """
-    rows = clean_prices(raw).withColumn("price_date", utc_date("price_at"))
+    rows, day = clean_prices(raw), utc_date("price_at")
 
     # One row per load, so this window is as long as the list of runs.
     earlier_loads = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    cutoffs = materialize(
-        rows.groupBy("loaded_at")
-        .agg(F.max("price_date").alias("newest"))
-        .select("loaded_at", F.date_sub(F.max("newest").over(earlier_loads), lookback_days).alias("cutoff"))
-    )
-    flagged = rows.join(cutoffs, "loaded_at", "left").withColumn(
-        "missed", (F.col("price_date") < F.col("cutoff")).eqNullSafe(True)
-    )
-    suspect_days = flagged.where("missed").select(*CANDLE_KEY).distinct()
-    suspects = materialize(flagged.join(suspect_days, list(CANDLE_KEY), "left_semi"))
-
-    def candles(loads: DataFrame, name: str) -> DataFrame:
-        days = daily_candles(dedupe_latest_load(loads.drop("price_date", "cutoff", "missed")))
-        return days.select(*CANDLE_KEY, F.struct(*days.drop(*CANDLE_KEY).columns).alias(name))
+    cutoff = F.date_sub(F.max("newest").over(earlier_loads), lookback_days)
+    cutoffs = materialize(rows.groupBy("loaded_at").agg(F.max(day).alias("newest")).withColumn("cutoff", cutoff))
 
+    # The fields are in the order of staging's tie rule.
+    point = F.struct("loaded_at", "price_usd", *GAUGES, "price_at")
+    is_in_time = F.col("cutoff").isNull() | (day >= F.col("cutoff"))
     return (
-        candles(suspects, "full")
-        .join(candles(suspects.where(~F.col("missed")), "stored"), list(CANDLE_KEY), "left")
+        rows.join(cutoffs, "loaded_at", "left")
+        .groupBy("coin_id", "price_at")
+        .agg(F.max(point).alias("full"), F.max(F.when(is_in_time, point)).alias("stored"))
+        .groupBy("coin_id", day.alias("price_date"))
+        .agg(*[F.struct(*candle_measures(f"{fact}.")).alias(fact) for fact in ("full", "stored")])
         .where(~F.col("stored").eqNullSafe(F.col("full")))
         .select(
             *CANDLE_KEY,
-            F.when(F.col("stored").isNull(), "missing").otherwise("stale").alias("problem"),
+            F.when(F.col("stored.n_hourly_points") == 0, "missing").otherwise("stale").alias("problem"),
             F.col("stored.close_usd").alias("stored_close_usd"),
-            F.col("stored.n_hourly_points").alias("stored_points"),
+            F.nullifzero("stored.n_hourly_points").alias("stored_points"),
             F.col("full.close_usd").alias("full_close_usd"),
             F.col("full.n_hourly_points").alias("full_points"),
         )

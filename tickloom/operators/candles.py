@@ -3,6 +3,7 @@
 The provider's volume is a rolling 24-hour gauge. A candle takes its last known value and never a sum.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import relative_change
 from tickloom.functions.time import HOUR_MS, midnight, time_bucket, utc_date
 from tickloom.operators.keyed import greatest_per_key
-from tickloom.operators.staging import dedupe_latest_load, stage_prices
+from tickloom.operators.staging import GAUGES, dedupe_latest_load, stage_prices
 
 COMPLETE_DAY_POINTS = 20
 LOOKBACK_DAYS = 3
@@ -23,23 +24,29 @@ def _last_known(value: str, time: str) -> Column:
     return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time)))
 
 
-def _price_bounds() -> list[Column]:
+def _price_bounds(price: str = "price_usd", time: str = "price_at") -> list[Column]:
     return [
-        F.min_by("price_usd", "price_at").alias("open_usd"),
-        F.max("price_usd").alias("high_usd"),
-        F.min("price_usd").alias("low_usd"),
-        F.max_by("price_usd", "price_at").alias("close_usd"),
+        F.min_by(price, time).alias("open_usd"),
+        F.max(price).alias("high_usd"),
+        F.min(price).alias("low_usd"),
+        F.max_by(price, time).alias("close_usd"),
+    ]
+
+
+def candle_measures(prefix: str = "", gauges: Collection[str] = GAUGES) -> list[Column]:
+    """The aggregates that make a candle of a day's points. With a ``prefix`` such as ``x.`` they read a struct."""
+    time, names = f"{prefix}price_at", {"volume_24h_usd": "volume_usd", "market_cap_usd": "market_cap_usd"}
+    return [
+        *_price_bounds(f"{prefix}price_usd", time),
+        *[_last_known(f"{prefix}{gauge}", time).alias(name) for gauge, name in names.items() if gauge in gauges],
+        F.count(time).alias("n_hourly_points"),
     ]
 
 
 def daily_candles(prices: DataFrame) -> DataFrame:
     """One candle per coin and UTC date that has a staged point."""
-    gauges = {"volume_24h_usd": "volume_usd", "market_cap_usd": "market_cap_usd"}
-    return prices.groupBy("coin_id", utc_date("price_at").alias("price_date")).agg(
-        *_price_bounds(),
-        *[_last_known(gauge, "price_at").alias(name) for gauge, name in gauges.items() if gauge in prices.columns],
-        F.count("*").alias("n_hourly_points"),
-    )
+    days = prices.groupBy("coin_id", utc_date("price_at").alias("price_date"))
+    return days.agg(*candle_measures(gauges=prices.columns))
 
 
 def daily_point_counts(prices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import tie_key
 from tickloom.operators.correlations import PAIR_KEY
 from tickloom.operators.graphs import FINAL_EDGES, minimum_spanning_forest
-from tickloom.operators.keyed import top_per_key
+from tickloom.operators.keyed import join_aggregate, top_per_key
 from tickloom.operators.serving import mirror_pairs
 
 STRONG_CORRELATION = 0.8
@@ -55,7 +55,7 @@ def correlation_clusters(
         .withColumn("component", F.coalesce("component", "coin_id"))
     )
     clusters = coins.groupBy("component").agg(F.min("coin_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return coins.join(clusters, "component").select("coin_id", "cluster_id", "cluster_size", "n_links")
+    return join_aggregate(coins, clusters, ["component"]).select("coin_id", "cluster_id", "cluster_size", "n_links")
 
 
 def correlation_spanning_tree(latest: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:

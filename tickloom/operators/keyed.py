@@ -25,6 +25,15 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows with hot keys to a table that was just aggregated on those keys.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. The
+    aggregate is already partitioned by the keys and would skip its shuffle, so it is scattered first.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys))
+
+
 def unreplaced_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``target`` whose key is not in ``batch``. Null equals null."""
     replaced = batch.select([F.col(key).alias(f"_batch_{key}") for key in keys])

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import join_aggregate
+
 BLOCK_COINS = 128
 
 
@@ -38,7 +40,7 @@ def pair_coins(rows: DataFrame, group: Sequence[str], block_coins: int = BLOCK_C
     carried = [name for name in rows.columns if name not in group]
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
     # Members are spread before they are repeated, so that no single task repeats a whole group.
-    members = rows.join(sizes, list(group)).repartition(*group, "coin_id")
+    members = join_aggregate(rows, sizes, group).repartition(*group, "coin_id")
     blocks = F.ceil(F.col("count") / block_coins)
 
     def side(name: str, other: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,9 +82,7 @@ def snapshot_rows(rng: random.Random) -> list[tuple]:
     rows = []
     for today in range(2, DAYS):
         for coin in rng.sample([*HOURLY[:5], "pegged", "unpriced", None], 6) + [LEADER]:
-            delay = rng.choice(
-                [at(minutes=1), at(), at(minutes=10), at(minutes=10, microseconds=1), at(seconds=-1)]
-            ) - at()
+            delay = timedelta(seconds=rng.choice([60, 0, 600, 600.000001, -1]))
             rows.append(
                 snapshot(
                     coin,

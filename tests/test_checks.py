@@ -16,9 +16,8 @@ def table(spark):
 
 
 def test_each_null_is_reported_by_column(table):
-    assert rows_of(
-        checks.check_not_null(table, "coin_id", "value"), "column_name"
-    ) == [("coin_id",)] * 2 + [("value",)] * 2
+    reported = rows_of(checks.check_not_null(table, "coin_id", "value"), "column_name")
+    assert reported == [("coin_id",)] * 2 + [("value",)] * 2
 
 
 def test_null_and_nan_pass_the_value_checks(table):
@@ -56,10 +55,8 @@ def test_all_eighteen_checks_catch_a_planted_fault(spark):
     assert len(report) == 18
     for relation, check, violations, passed in report:
         in_both_rows = relation == "stage_prices" and check in ("not_null_coin_id", "not_null_price_at")
-        assert (violations, passed) == (
-            1 if check == "unique_key" else 6 if in_both_rows else 3,
-            False,
-        ), (relation, check)
+        expected = 1 if check == "unique_key" else 6 if in_both_rows else 3
+        assert (violations, passed) == (expected, False), (relation, check)
 
 
 def test_a_suite_counts_coins_on_both_sides_of_a_pair(spark):

@@ -40,9 +40,8 @@ def by_definition(series):
 
 @pytest.mark.parametrize("block_coins", [1, 4, 128])
 def test_the_mart_follows_the_definition_however_it_is_tiled(spark, ragged, block_coins):
-    assert rows_of(
-        correlations.coin_correlations(log_returns(spark, ragged), block_coins=block_coins)
-    ) == by_definition(ragged)
+    mart = correlations.coin_correlations(log_returns(spark, ragged), block_coins=block_coins)
+    assert rows_of(mart) == by_definition(ragged)
 
 
 def test_the_single_steps_give_the_same_mart(spark, ragged):

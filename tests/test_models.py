@@ -58,9 +58,8 @@ def test_every_coin_contributes_the_same_risk(spark, data_dir):
 
 def test_risk_parity_with_far_more_coins_than_days(spark):
     rng = np.random.default_rng(0)
-    returns = (
-        rng.normal(size=(30, 1)) * rng.uniform(0.5, 3, 600) + rng.normal(size=(30, 600))
-    ) * 10 ** rng.uniform(-5, -1, 600)
+    market = rng.normal(size=(30, 1)) * rng.uniform(0.5, 3, 600)
+    returns = (market + rng.normal(size=(30, 600))) * 10 ** rng.uniform(-5, -1, 600)
     panel = pd.DataFrame(returns, columns=[f"coin{n:03}" for n in range(600)])
     assert_equal_risk(
         collected(portfolio.risk_parity_weights(log_returns(spark, panel.to_dict("list"))), "coin_id"), panel
@@ -87,9 +86,8 @@ def test_panels_of_two_coins_one_coin_and_none(spark):
     ]
 
     unusable = {"flat": [0.1] * 30, "short": moves[:14].tolist()}
-    assert rows_of(
-        portfolio.risk_parity_weights(log_returns(spark, {"a": moves.tolist(), **unusable})), "weight"
-    ) == [(1.0,)]
+    lone = log_returns(spark, {"a": moves.tolist(), **unusable})
+    assert rows_of(portfolio.risk_parity_weights(lone), "weight") == [(1.0,)]
     assert portfolio.risk_parity_weights(log_returns(spark, unusable)).isEmpty()
     assert portfolio.return_factors(log_returns(spark, {})).isEmpty()
 
@@ -187,9 +185,8 @@ def test_garch_recovers_the_parameters_of_a_long_series(spark):
     for _ in range(4_000):
         returns.append(rng.normal() * variance**0.5)
         variance = 0.05 + 0.15 * returns[-1] ** 2 + 0.8 * variance
-    assert rows_of(
-        garch.garch_volatility(log_returns(spark, {"a": returns})), "alpha", "beta"
-    ) == [approx((0.15, 0.8), abs=0.04)]
+    fits = garch.garch_volatility(log_returns(spark, {"a": returns}))
+    assert rows_of(fits, "alpha", "beta") == [approx((0.15, 0.8), abs=0.04)]
 
 
 def assert_settled(result: pd.DataFrame) -> float:

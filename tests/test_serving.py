@@ -20,11 +20,8 @@ def test_the_default_coin_is_the_preferred_one_or_else_the_first(spark):
     fact = closes(spark, {"b": [1.0, 1.0], "a": [1.0], "Z": [1.0]})
     assert rows_of(serving.tracked_coins(fact, "b")) == [("Z", 1, False), ("a", 2, False), ("b", 3, True)]
     assert rows_of(serving.tracked_coins(fact, "B")) == [("Z", 1, True), ("a", 2, False), ("b", 3, False)]
-    assert [
-        serving.default_coin(fact, "b"),
-        serving.default_coin(fact, "B"),
-        serving.default_coin(fact.limit(0), "b"),
-    ] == ["b", "Z", None]
+    assert (serving.default_coin(fact, "b"), serving.default_coin(fact, "B")) == ("b", "Z")
+    assert serving.default_coin(fact.limit(0), "b") is None
 
 
 def test_an_empty_fact_still_has_a_summary(spark):

@@ -107,10 +107,8 @@ def test_merging_an_older_snapshot_changes_nothing(spark, lake):
 def test_a_failed_check_protects_its_own_chain_and_lets_the_other_go_on(lake):
     land(lake, at(20), history(17), [snapshot("a", at())])
     report = warehouse.build_warehouse(lake)
-    assert report.passed and (
-        report.models["coin_correlations"].n_rows,
-        report.models["coin_correlations"].n_coins,
-    ) == (2, 2)
+    pairs = report.models["coin_correlations"]
+    assert (report.passed, pairs.n_rows, pairs.n_coins) == (True, 2, 2)
     dimension = data_files(lake.coin_dimension.path)
 
     land(lake, at(21), full_day("a", 17, 1.0), [snapshot("b", at(), symbol=None)])

@@ -89,19 +89,12 @@ def candles_with_snapshots(fact: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def snapshot_changes(snapshots: DataFrame, days: int = 7) -> DataFrame:
     """How each coin's rank and circulating supply moved since its snapshot of exactly ``days`` days before."""
-    compared = snapshot_per_day(snapshots).withColumns(
-        {
-            "earlier_rank": days_earlier("market_cap_rank", days, "snapshot_date"),
-            "earlier_supply": days_earlier("circulating_supply", days, "snapshot_date"),
-        }
-    )
-    return compared.select(
+    rank, supply = positive_or_null("market_cap_rank"), positive_or_null("circulating_supply")
+    return snapshot_per_day(snapshots).select(
         "coin_id",
         "snapshot_date",
         "market_cap_rank",
         "circulating_supply",
-        (positive_or_null("earlier_rank") - positive_or_null("market_cap_rank")).alias("ranks_gained"),
-        relative_change(
-            positive_or_null("circulating_supply"), positive_or_null("earlier_supply")
-        ).alias("supply_growth"),
+        (days_earlier(rank, days, "snapshot_date") - rank).alias("ranks_gained"),
+        relative_change(supply, days_earlier(supply, days, "snapshot_date")).alias("supply_growth"),
     )

@@ -88,7 +88,7 @@ def on_next_day(value: str) -> Column:
     return F.when(follows, F.lead(value).over(coin_days()))
 
 
-def days_earlier(value: str, days: int, date_column: str = "price_date") -> Column:
+def days_earlier(value: Column | str, days: int, date_column: str = "price_date") -> Column:
     """A column's value in the coin's row exactly ``days`` calendar days before, null if there is no such row."""
     that_day = Window.partitionBy("coin_id").orderBy(F.unix_date(date_column)).rangeBetween(-days, -days)
     return F.first(value).over(that_day)

@@ -17,20 +17,14 @@ MIN_RETURNS = 15
 def _return_vectors(returns: DataFrame, first_day: Column, length: Column, min_returns: int) -> DataFrame:
     """Per coin and ``first_day``: ``known``, the returns that exist, and ``returns``, one for each day."""
     placed = F.struct(F.datediff("price_date", "first_day"), "daily_log_return")
+    filled = F.transform(F.sequence(F.lit(0), length - 1), lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0)))
     return (
         returns.withColumn("first_day", first_day)
         .where(F.col("price_date") >= F.col("first_day"))
         .groupBy("coin_id", "first_day")
         .agg(F.map_from_entries(F.collect_list(placed)).alias("by_day"))
         .where(F.size("by_day") >= min_returns)
-        .select(
-            "coin_id",
-            "first_day",
-            F.map_values("by_day").alias("known"),
-            F.transform(
-                F.sequence(F.lit(0), length - 1), lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0))
-            ).alias("returns"),
-        )
+        .select("coin_id", "first_day", F.map_values("by_day").alias("known"), filled.alias("returns"))
     )
 
 

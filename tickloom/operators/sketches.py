@@ -31,12 +31,9 @@ _LONGEST_MONTH = 31
 def approx_move_quantiles(prices: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per month, percentiles of the change from one point of a coin to its next, over all coins."""
     moves = with_previous(prices).where(F.col("previous_usd").isNotNull())
-    fractions = [pct / 100 for pct in percentiles]
+    move, fractions = relative_change("price_usd", "previous_usd"), [pct / 100 for pct in percentiles]
     months = moves.groupBy(F.trunc(utc_date("price_at"), "month").alias("month_start")).agg(
-        F.count("*").alias("n_moves"),
-        F.percentile_approx(
-            relative_change("price_usd", "previous_usd"), fractions, QUANTILE_ACCURACY
-        ).alias("move_estimate"),
+        F.count("*").alias("n_moves"), F.percentile_approx(move, fractions, QUANTILE_ACCURACY).alias("move_estimate")
     )
     estimates = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "move_estimate"))
     return months.select("month_start", "n_moves", estimates).select("month_start", "pct", "n_moves", "move_estimate")

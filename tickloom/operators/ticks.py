@@ -3,13 +3,13 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import annualized, array_median, clamp, log_change, relative_change
-from tickloom.functions.time import DAY_MS, HOUR_MS, date_of_ms, elapsed_ms, midnight, time_bucket
+from tickloom.functions.numeric import annualized, array_median, clamp, log_change
+from tickloom.functions.time import HOUR_MS, date_of_ms, elapsed_ms, midnight, time_bucket
 from tickloom.operators.candles import CANDLE_KEY, COMPLETE_DAY_POINTS
-from tickloom.operators.keyed import greatest_per_key, union_padded
+from tickloom.operators.keyed import greatest_per_key
 from tickloom.operators.ordered import (
     SLICE_MS,
     asof_join,
@@ -22,14 +22,11 @@ from tickloom.operators.ordered import (
 
 POINT = ("coin_id", "price_at", "price_usd")
 
-JUMP_MAX_GAP_MS = 2 * HOUR_MS
-RANGE_STEP_MS = 6 * HOUR_MS
-
 
 def price_spikes(prices: DataFrame, neighbours: int = 5, factor: float = 2.0) -> DataFrame:
     """Bad ticks: points more than ``factor`` away from the median of themselves and their neighbours on each side."""
 
-    def neighbourhood(window) -> dict[str, Column]:
+    def neighbourhood(window: WindowSpec) -> dict[str, Column]:
         return {
             "nearby": F.array(*[F.lead("price_usd", step).over(window) for step in range(-neighbours, neighbours + 1)])
         }
@@ -37,7 +34,8 @@ def price_spikes(prices: DataFrame, neighbours: int = 5, factor: float = 2.0) ->
     def is_far(low: Column, high: Column) -> Column:
         return (F.col("price_usd") / low > factor) | (F.col("price_usd") / high < 1 / factor)
 
-    # A point that is close to both extremes is close to the median, so few neighbourhoods are sorted.
+    # A point near both extremes is near the median, so few neighbourhoods need sorting. The generator
+    # keeps Catalyst from moving the test on the median ahead of that cheap one.
     return (
         with_neighbours(prices.select(*POINT), neighbourhood, neighbours, neighbours)
         .where(is_far(F.array_min("nearby"), F.array_max("nearby")))
@@ -49,53 +47,62 @@ def price_spikes(prices: DataFrame, neighbours: int = 5, factor: float = 2.0) ->
     )
 
 
-def frozen_prices(prices: DataFrame, min_points: int = 6) -> DataFrame:
-    """Stretches of ``min_points`` or more consecutive points with exactly the same price."""
+def _price_differs(neighbour: Column) -> Column:
+    return ~F.col("price_usd").eqNullSafe(neighbour)
 
-    def differs(neighbour: Column) -> Column:
-        return ~F.col("price_usd").eqNullSafe(neighbour)
 
+def _flat_fragments(prices: DataFrame) -> DataFrame:
+    """The runs of equal prices within each slice, with whether they open or close the slice."""
     inside = inside_slice()
-    marked = with_slice(prices.select(*POINT)).withColumns(
+    marked = with_slice(prices).withColumns(
         {
             "position": F.row_number().over(inside),
-            "starts": differs(F.lag("price_usd").over(inside)),
+            "starts": _price_differs(F.lag("price_usd").over(inside)),
             "next_usd": F.lead("price_usd").over(inside),
         }
     )
-    # A fragment is the part of a stretch in one slice. Only one at a border can belong to a longer stretch.
-    fragments = (
-        marked.withColumns(
-            {
-                "first_position": F.max(F.when(F.col("starts"), F.col("position"))).over(up_to_here(inside)),
-                "first_at": F.max(F.when(F.col("starts"), F.col("price_at"))).over(up_to_here(inside)),
-            }
-        )
-        .where(differs(F.col("next_usd")))
-        .withColumns(
-            {
-                "n_points": F.col("position") - F.col("first_position") + 1,
-                "enclosed_in": F.when((F.col("first_position") > 1) & F.col("next_usd").isNotNull(), F.col("_slice")),
-            }
+
+    def at_start(column: str) -> Column:
+        return F.max(F.when(F.col("starts"), F.col(column))).over(up_to_here(inside))
+
+    return (
+        marked.withColumns({"first_position": at_start("position"), "first_at": at_start("price_at")})
+        .where(_price_differs(F.col("next_usd")))
+        .select(
+            "coin_id",
+            "_slice",
+            "first_at",
+            F.col("price_at").alias("last_at"),
+            "price_usd",
+            (F.col("position") - F.col("first_position") + 1).alias("n_points"),
+            (F.col("first_position") == 1).alias("opens_slice"),
+            F.isnull("next_usd").alias("closes_slice"),
         )
-        .where(F.col("enclosed_in").isNull() | (F.col("n_points") >= min_points))
     )
-    across = Window.partitionBy("coin_id", "enclosed_in").orderBy("first_at")
+
+
+def frozen_prices(prices: DataFrame, min_points: int = 6) -> DataFrame:
+    """Stretches of ``min_points`` or more consecutive points with exactly the same price.
+
+    A run that touches no border of its slice is a whole stretch already, and stays with that slice.
+    Only the others, at most two per slice, are chained along the coin.
+    """
+    at_border = F.col("opens_slice") | F.col("closes_slice")
+    chain = Window.partitionBy("coin_id", "enclosed_in").orderBy("first_at")
     return (
-        fragments.withColumns(
-            {
-                "starts": (F.col("first_position") > 1) | differs(F.lag("price_usd").over(across)),
-                "is_newest": F.col("enclosed_in").isNull() & F.lead("first_at").over(across).isNull(),
-            }
-        )
-        .withColumn("stretch", F.count_if("starts").over(up_to_here(across)))
+        _flat_fragments(prices)
+        .where(at_border | (F.col("n_points") >= min_points))
+        .withColumn("enclosed_in", F.when(~at_border, F.col("_slice")))
+        .withColumn("starts", ~F.col("opens_slice") | _price_differs(F.lag("price_usd").over(chain)))
+        .withColumn("is_newest", at_border & F.lead("first_at").over(chain).isNull())
+        .withColumn("stretch", F.count_if("starts").over(up_to_here(chain)))
         .groupBy("coin_id", "enclosed_in", "stretch")
         .agg(
             F.min("first_at").alias("first_at"),
-            F.max("price_at").alias("last_at"),
+            F.max("last_at").alias("last_at"),
             F.max("price_usd").alias("price_usd"),
             F.sum("n_points").alias("n_points"),
-            F.max("is_newest").alias("is_ongoing"),
+            F.bool_or("is_newest").alias("is_ongoing"),
         )
         .where(F.col("n_points") >= min_points)
         .drop("enclosed_in", "stretch")
@@ -103,7 +110,7 @@ def frozen_prices(prices: DataFrame, min_points: int = 6) -> DataFrame:
 
 
 def price_jumps(
-    prices: DataFrame, rise: float = 1.1, fall: float = 0.9, max_gap_ms: int = JUMP_MAX_GAP_MS
+    prices: DataFrame, rise: float = 1.1, fall: float = 0.9, max_gap_ms: int = 2 * HOUR_MS
 ) -> DataFrame:
     """Points whose ratio to a recent predecessor is above ``rise`` or below ``fall``."""
     return (
@@ -204,80 +211,6 @@ def realized_volatility(prices: DataFrame, min_points: int = COMPLETE_DAY_POINTS
     )
 
 
-def rolling_24h_stats(prices: DataFrame) -> DataFrame:
-    """Each point's trailing 24-hour high, low, point count and change, as a ticker shows them.
-
-    A sliding frame would cost its size for every row. Instead a point's 24 hours are put together
-    from the head of its own slice, the whole slices before that, and the tail of the slice one day
-    earlier, whose points are echoed a day forward. Heads and tails are running aggregates.
-    """
-    per_day = DAY_MS // SLICE_MS
-    points = with_slice(prices).select("coin_id", "_slice", F.unix_millis("price_at").alias("at_ms"), "price_usd")
-
-    by_slice = Window.partitionBy("coin_id").orderBy("_slice")
-    between, older = by_slice.rangeBetween(1 - per_day, -1), by_slice.rangeBetween(
-        Window.unboundedPreceding, -per_day - 1
-    )
-    openings = (
-        points.groupBy("coin_id", "_slice")
-        .agg(
-            F.max("price_usd").alias("high"),
-            F.min("price_usd").alias("low"),
-            F.count("*").alias("n"),
-            F.max("at_ms").alias("last_ms"),
-            F.max_by("price_usd", "at_ms").alias("last_usd"),
-        )
-        .select(
-            "coin_id",
-            "_slice",
-            F.struct(
-                F.max("high").over(between).alias("high"),
-                F.min("low").over(between).alias("low"),
-                F.sum("n").over(between).alias("n"),
-                F.last("last_ms").over(older).alias("older_ms"),
-                F.last("last_usd").over(older).alias("older_usd"),
-            ).alias("opening"),
-        )
-    )
-    echoed = points.withColumn("days_on", F.explode(F.lit([0, 1]))).select(
-        "coin_id",
-        (F.col("_slice") + F.col("days_on") * per_day).alias("_slice"),
-        (F.col("at_ms") + F.col("days_on") * DAY_MS).alias("at_ms"),
-        F.when(F.col("days_on") == 0, F.col("price_usd")).alias("price_usd"),
-        F.when(F.col("days_on") == 1, F.col("price_usd")).alias("echo_usd"),
-    )
-
-    # The opening has no time and sorts first. An echo at a point's own instant sorts before it: it has just expired.
-    slices = Window.partitionBy("coin_id", "_slice")
-    head, tail = up_to_here(slices.orderBy("at_ms", "price_usd")), up_to_here(
-        slices.orderBy(F.desc("at_ms"), F.desc("price_usd"))
-    )
-
-    def opening(part: str) -> Column:
-        return F.first(f"opening.{part}").over(head)
-
-    older_usd = F.when(opening("older_ms") >= F.col("at_ms") - 2 * DAY_MS, opening("older_usd"))
-    return (
-        union_padded(echoed, openings)
-        .select(
-            "coin_id",
-            F.timestamp_millis("at_ms").alias("price_at"),
-            "price_usd",
-            F.greatest(
-                F.max("price_usd").over(head), opening("high"), F.max("echo_usd").over(tail)
-            ).alias("high_24h_usd"),
-            F.least(F.min("price_usd").over(head), opening("low"), F.min("echo_usd").over(tail)).alias("low_24h_usd"),
-            (
-                F.count("price_usd").over(head) + F.zeroifnull(opening("n")) + F.count("echo_usd").over(tail)
-            ).alias("n_points_24h"),
-            relative_change(
-                "price_usd", F.coalesce(F.last("echo_usd", ignorenulls=True).over(head), older_usd)
-            ).alias("change_24h"),
-        )
-        .where(F.col("price_usd").isNotNull())
-    )
-
-
 def cross_rates(prices: DataFrame, quote_coin: str, max_age_ms: int = HOUR_MS) -> DataFrame:
     """Every other coin's points priced in ``quote_coin``, by its newest point that is at most ``max_age_ms`` older.
 
@@ -295,25 +228,3 @@ def cross_rates(prices: DataFrame, quote_coin: str, max_age_ms: int = HOUR_MS) -
     return others.join(rates.drop("coin_id"), "price_at", "left").select(
         *POINT, "quote_at", "quote_price_usd", (F.col("price_usd") / F.col("quote_price_usd")).alias("price_in_quote")
     )
-
-
-def sliding_ranges(prices: DataFrame, length_ms: int = DAY_MS, step_ms: int = RANGE_STEP_MS) -> DataFrame:
-    """High, low and mean price in overlapping windows. Each step is aggregated once and shared by its windows."""
-    if length_ms % step_ms:
-        raise ValueError("a window must be a whole number of steps long")
-    steps = prices.groupBy("coin_id", time_bucket("price_at", step_ms).alias("step")).agg(
-        F.max("price_usd").alias("high"),
-        F.min("price_usd").alias("low"),
-        F.sum("price_usd").alias("total"),
-        F.count("*").alias("n"),
-    )
-    return (
-        steps.withColumn("first_step", F.explode(F.sequence(F.col("step") - (length_ms // step_ms - 1), "step")))
-        .groupBy("coin_id", F.timestamp_millis(F.col("first_step") * step_ms).alias("window_start"))
-        .agg(
-            F.max("high").alias("high_usd"),
-            F.min("low").alias("low_usd"),
-            (F.sum("total") / F.sum("n")).alias("mean_usd"),
-            F.sum("n").alias("n_points"),
-        )
-    )

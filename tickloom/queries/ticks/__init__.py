@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import sketches, ticks
+from tickloom.operators import sketches, ticks, trailing
 from tickloom.plans.layers import Layers
 from tickloom.queries.serving import LEADING_COIN
 
@@ -24,7 +24,7 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_24h_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its trailing 24-hour high, low and change."""
-    return ticks.rolling_24h_stats(Layers(spark, data_dir, gauges=False).prices())
+    return trailing.rolling_24h_stats(Layers(spark, data_dir, gauges=False).prices())
 
 
 def cross_rates(spark: SparkSession, data_dir: str, quote_coin: str = LEADING_COIN) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.time import date_of_ms, is_among_dates, parse_stamp, utc_date
-from tickloom.operators import audits, candles, staging, ticks
+from tickloom.operators import audits, candles, staging, ticks, trailing
 from tickloom.operators.keyed import distinct_dates, union_batches
 from tickloom.schemas import DATE, DOUBLE, INSTANT, INT, LONG, STRING, schema_of
 from tickloom.session import cached, in_parallel
@@ -126,7 +126,7 @@ class SlidingRanges(RecomputingJob):
     reach = (0, 1)
 
     def derive(self, raw: DataFrame) -> DataFrame:
-        return ticks.sliding_ranges(staging.stage_prices(raw.drop(*staging.GAUGES)))
+        return trailing.sliding_ranges(staging.stage_prices(raw.drop(*staging.GAUGES)))
 
 
 class JumpAlerts(RecomputingJob):

@@ -50,9 +50,10 @@ def test_fetch_windows_backfill_resume_cap_and_skip(spark):
     ]
 
 
-def test_a_clock_without_a_zone_is_refused():
+@pytest.mark.parametrize("stamp", ["2025-01-01T00:00:00", "2025-01-01T00:00:00+02:00"])
+def test_a_stamp_that_is_not_in_utc_is_refused(stamp):
     with pytest.raises(ValueError, match="offset"):
-        stamp_second("2025-01-01T00:00:00")
+        stamp_second(stamp)
 
 
 def test_a_run_lands_whole_seconds_inside_the_window_and_invalid_prices_too(spark, lake):

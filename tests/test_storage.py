@@ -95,7 +95,9 @@ def test_loose_files_still_count_after_a_batch_lands_beside_them(spark, tmp_path
     assert rows_of(landing.scan_raw_prices(spark, str(tmp_path)), "coin_id") == [("landed",), ("loose",)]
 
 
-def test_files_of_different_types_are_read_as_one_table(spark, tmp_path):
+@pytest.mark.parametrize("many_files", [2, 64])
+def test_files_of_different_types_are_read_as_one_table(spark, tmp_path, monkeypatch, many_files):
+    monkeypatch.setattr(drift, "_MANY_FILES", many_files)
     folder = tmp_path / "with space"
     folder.mkdir()
     files = [

@@ -1,4 +1,7 @@
-"""UTC time arithmetic. It works on epoch numbers, so the session's time zone never matters."""
+"""UTC time arithmetic. It works on epoch numbers, so the session's time zone never matters.
+
+A load stamp is an instant in UTC as ``datetime.isoformat`` writes it. Stamps therefore sort as text.
+"""
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
@@ -32,6 +35,11 @@ def parse_stamp(text: Column | str = "_loaded_at") -> Column:
     return F.replace(text, F.lit("+00:00"), F.lit("Z")).try_cast("timestamp")
 
 
+def newest_load() -> Column:
+    """An aggregate: the instant of the newest load stamp."""
+    return parse_stamp(F.max("_loaded_at"))
+
+
 def bucket_of_ms(epoch_ms: Column | str, width_ms: int) -> Column:
     """The number of whole ``width_ms`` spans since the epoch."""
     return F.floor(as_column(epoch_ms) / width_ms)
@@ -80,6 +88,6 @@ def midnight_ms(day: date) -> int:
 def stamp_second(stamp: str) -> int:
     """The clock of a run: its stamp in whole epoch seconds."""
     moment = datetime.fromisoformat(stamp)
-    if moment.tzinfo is None:
-        raise ValueError(f"a load stamp needs a UTC offset: {stamp!r}")
+    if moment.utcoffset() != timedelta(0):
+        raise ValueError(f"a load stamp needs the offset +00:00: {stamp!r}")
     return (moment - _EPOCH) // timedelta(seconds=1)

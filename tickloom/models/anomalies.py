@@ -87,11 +87,8 @@ def anomalous_days(fact: DataFrame) -> DataFrame:
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     squared_distance = sum((dot("point", F.lit(axis)) - float(axis @ mean)) ** 2 for axis in whitening)
     strengths = [
-        F.struct(
-            (F.abs(F.col("point")[at] - float(mean[at])) / float(np.sqrt(covariance[at, at]))).alias("z"),
-            F.lit(name).alias("name"),
-        )
-        for at, name in enumerate(SIGNALS)
+        F.struct(F.abs((F.col("point")[at] - centre) / deviation).alias("strength"), F.lit(name).alias("name"))
+        for at, (name, centre, deviation) in enumerate(zip(SIGNALS, mean, np.sqrt(np.diag(covariance)), strict=True))
     ]
     return (
         candles.withColumn("anomaly_score", F.sqrt(squared_distance))
@@ -105,9 +102,8 @@ def _ordinary_days(candles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and covariance of the candles that the estimate before calls ordinary, so outliers cannot widen it."""
     mean, covariance = np.zeros(len(SIGNALS)), np.eye(len(SIGNALS))
     for _ in range(_TRIMMING_PASSES):
-        sums = sum_over_rows(
-            candles, "point", partial(_trimmed_moments, mean=mean, precision=np.linalg.inv(covariance))
-        )
+        summarize = partial(_trimmed_moments, mean=mean, precision=np.linalg.inv(covariance))
+        sums = sum_over_rows(candles, "point", summarize)
         if not sums.any():
             break
         _, mean, covariance = mean_and_covariance(sums)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.numeric import dot
 from tickloom.models.fitting import Expansion, minimize
@@ -27,6 +28,11 @@ class Split:
     training: DataFrame
     held_out: DataFrame
 
+    def scored(self, prediction: Column, n_train: int, schema: StructType) -> DataFrame:
+        """The held-out examples with their outcome and a prediction of it, named as in ``schema``."""
+        size = F.lit(n_train).cast("long")
+        return self.held_out.select("coin_id", "target_date", "outcome", prediction, size).toDF(*schema.names)
+
 
 def split_examples(days: DataFrame, features: list[Column], outcome: Column, holdout_days: int) -> Split:
     """Store the days that have all ``features`` and a next day's ``outcome``, and split them by ``target_date``."""
@@ -36,13 +42,11 @@ def split_examples(days: DataFrame, features: list[Column], outcome: Column, hol
         F.array(*features).alias("features"),
         outcome.alias("outcome"),
     )
-    examples = materialize(
-        candidates.where(F.col("outcome").isNotNull() & F.forall("features", lambda value: value.isNotNull()))
-    )
-    last_trained = F.lit(examples.agg(F.date_sub(F.max("target_date"), holdout_days)).first()[0]).cast("date")
-    return Split(
-        examples.where(F.col("target_date") <= last_trained), examples.where(F.col("target_date") > last_trained)
-    )
+    is_example = F.col("outcome").isNotNull() & F.forall("features", lambda value: value.isNotNull())
+    examples = materialize(candidates.where(is_example))
+    last_trained = examples.agg(F.date_sub(F.max("target_date"), holdout_days)).first()[0]
+    is_held_out = F.col("target_date") > last_trained
+    return Split(examples.where(~is_held_out), examples.where(is_held_out))
 
 
 def volatility_forecast(realized: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -66,9 +70,7 @@ def volatility_forecast(realized: DataFrame, holdout_days: int = HOLDOUT_DAYS) -
 
     slopes = np.linalg.solve(covariances[:, :-1], covariances[:, -1])
     forecast = F.exp(float(means[-1] - slopes @ means[:-1]) + dot("features", F.lit(slopes)))
-    return split.held_out.select(
-        "coin_id", "target_date", "outcome", forecast, F.lit(n_train).cast("long")
-    ).toDF(*_FORECASTS.names)
+    return split.scored(forecast, n_train, _FORECASTS)
 
 
 def _is_collinear(means: np.ndarray, covariance: np.ndarray) -> bool:
@@ -104,9 +106,7 @@ def large_move_classifier(
         start=np.where(is_slope, 0.0, np.log(n_large / (n_train - n_large))),
     )
     probability = 1 / (1 + F.exp(-dot("features", F.lit(weights))))
-    return split.held_out.select(
-        "coin_id", "target_date", "outcome", probability, F.lit(n_train).cast("long")
-    ).toDF(*_CHANCES.names)
+    return split.scored(probability, n_train, _CHANCES)
 
 
 def _log_loss(examples: np.ndarray, weights: np.ndarray) -> Expansion:
@@ -114,6 +114,5 @@ def _log_loss(examples: np.ndarray, weights: np.ndarray) -> Expansion:
     margin = features @ weights
     normalizer = np.logaddexp(0, margin)
     chance = np.exp(margin - normalizer)
-    return np.sum(normalizer - label * margin), (chance - label) @ features, (
-        features.T * chance * (1 - chance)
-    ) @ features
+    hessian = (features.T * chance * (1 - chance)) @ features
+    return np.sum(normalizer - label * margin), (chance - label) @ features, hessian

@@ -42,6 +42,7 @@ def return_factors(metrics: DataFrame, factors: int = 3) -> DataFrame:
     loadings = panel.select("coin_id", F.inline(F.array(*per_factor)))
     largest = F.min_by("loading", F.struct(-tie_key(F.abs("loading")), "coin_id"))
     signs = loadings.groupBy("factor_no").agg(F.signum(largest).alias("sign"))
+    # One row per factor, so the broadcast is bounded.
     signed = loadings.join(F.broadcast(signs), "factor_no").withColumn("loading", F.col("loading") * F.col("sign"))
     return signed.select(_LOADINGS.names)
 

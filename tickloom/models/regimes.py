@@ -71,12 +71,10 @@ def _label_days(batch: SeriesBatch) -> dict:
     posterior = _infer(squares, observed, variances[:, owner], stay[:, owner], steps)
     for _ in range(ITERATIONS):
         weights = posterior.chances * observed
-        variances = (per_coin(weights * squares) + _PRIOR_RETURNS * _START_VARIANCES) / (
-            per_coin(weights) + _PRIOR_RETURNS
-        )
+        energy = per_coin(weights * squares) + _PRIOR_RETURNS * _START_VARIANCES
+        variances = np.sort(energy / (per_coin(weights) + _PRIOR_RETURNS), axis=0)
         departures = per_coin(posterior.chances * has_next_day)
         stay = (per_coin(posterior.stays) + _PRIOR_TRANSITIONS * _PRIOR_STAY) / (departures + _PRIOR_TRANSITIONS)
-        variances.sort(axis=0)
         posterior = _infer(squares, observed, variances[:, owner], stay[:, owner], steps)
 
     gain = per_coin(posterior.log_likelihood - _log_density(squares, observed, 1.0))

@@ -1,5 +1,6 @@
 """Segments of coins with similar return and risk, by k-means on their percentile scores."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -27,11 +28,9 @@ def percentile_scores(summary: DataFrame) -> DataFrame:
     ]
     values = materialize(summary.select("coin_id", F.inline(F.array(*measures))))
     tallies = number_rows(values.groupBy("score", "value").count(), ["score"], ["value"], ["count"])
-    shares = tallies.select(
-        "score", "value", ((F.col("running_count") - F.col("count")) / F.col("total_count")).alias("share")
-    )
+    share = (F.col("running_count") - F.col("count")) / F.col("total_count")
     return (
-        values.join(shares, ["score", "value"], "left")
+        values.join(tallies.withColumn("share", share), ["score", "value"], "left")
         .groupBy("coin_id")
         .agg(*[F.max(F.when(F.col("score") == score, F.col("share")).otherwise(0.0)).alias(score) for score in SCORES])
     )
@@ -60,7 +59,7 @@ def _member_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return is_member @ np.column_stack([np.ones(len(points)), points])
 
 
-def _settle(centres: np.ndarray, member_sums) -> np.ndarray:
+def _settle(centres: np.ndarray, member_sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Lloyd's algorithm: move each centre to the mean of its members until none moves noticeably."""
     for _ in range(_MAX_PASSES):
         sums = member_sums(centres).reshape(len(centres), -1)

@@ -10,6 +10,7 @@ from tickloom.functions.time import (
     SECOND_MS,
     date_of_ms,
     elapsed_ms,
+    newest_load,
     parse_stamp,
     shift_ms,
     time_bucket,
@@ -19,7 +20,7 @@ from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, candle_measure
 from tickloom.operators.dimension import snapshot_per_load
 from tickloom.operators.keyed import union_padded
 from tickloom.operators.ordered import asof_join, up_to_here
-from tickloom.operators.staging import GAUGES, clean_prices, newest_load
+from tickloom.operators.staging import GAUGES, clean_prices
 from tickloom.operators.watermarks import PROVIDER_HISTORY_DAYS, batch_watermarks
 from tickloom.sources.scratch import materialize
 
@@ -80,13 +81,10 @@ def price_gaps(raw: DataFrame, longer_than_ms: int = 2 * HOUR_MS) -> DataFrame:
         .groupBy("coin_id", time_bucket("price_at", longer_than_ms).alias("span"))
         .agg(F.min("price_at").alias("gap_end"), F.max("price_at").alias("last_at"))
     )
-    oldest_served = shift_ms(newest_load(raw), -PROVIDER_HISTORY_DAYS * DAY_MS)
+    oldest_served = raw.agg(shift_ms(newest_load(), -PROVIDER_HISTORY_DAYS * DAY_MS)).scalar()
+    previous_point = F.lag("last_at").over(Window.partitionBy("coin_id").orderBy("span"))
     return (
-        spans.select(
-            "coin_id",
-            F.lag("last_at").over(Window.partitionBy("coin_id").orderBy("span")).alias("gap_start"),
-            "gap_end",
-        )
+        spans.select("coin_id", previous_point.alias("gap_start"), "gap_end")
         .withColumns({"gap_ms": elapsed_ms("gap_start", "gap_end"), "can_refetch": F.col("gap_start") >= oldest_served})
         .where(F.col("gap_ms") > longer_than_ms)
     )
@@ -135,6 +133,7 @@ def coin_freshness(universe: DataFrame, state: DataFrame, raw_prices: DataFrame,
         state,
         batch_watermarks(raw_prices).withColumnRenamed("watermark_s", "landed_s"),
     )
+    now_s = raw_prices.agg(F.unix_seconds(newest_load())).scalar()
     saved, landed = F.col("watermark_s"), F.col("landed_s")
     status = (
         F.when(F.zeroifnull(saved) == 0, "no_state")
@@ -152,23 +151,16 @@ def coin_freshness(universe: DataFrame, state: DataFrame, raw_prices: DataFrame,
             F.max(saved).alias("watermark_s"),
             F.max(landed).alias("landed_s"),
         )
-        .withColumns({"age_s": F.unix_seconds(newest_load(raw_prices)) - landed, "state_status": status})
+        .withColumns({"age_s": now_s - landed, "state_status": status})
     )
 
 
 def reconcile_market_caps(prices: DataFrame, snapshots: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFrame:
     """Per coin, how often a point's market cap is not its price times the circulating supply known at that time."""
     supplies = snapshot_per_load(snapshots).select("coin_id", "loaded_at", "circulating_supply")
-    points = asof_join(
-        prices.select("coin_id", "price_at", "price_usd", "market_cap_usd"),
-        supplies,
-        ["coin_id"],
-        "price_at",
-        "loaded_at",
-    )
-    ratio = F.try_divide(
-        positive_or_null("market_cap_usd"), F.col("price_usd") * positive_or_null("circulating_supply")
-    )
+    points = asof_join(prices.drop("loaded_at"), supplies, ["coin_id"], "price_at", "loaded_at")
+    implied_cap = F.col("price_usd") * positive_or_null("circulating_supply")
+    ratio = F.try_divide(positive_or_null("market_cap_usd"), implied_cap)
     return points.groupBy("coin_id").agg(
         F.count("*").alias("n_points"),
         F.count(ratio).alias("n_compared"),

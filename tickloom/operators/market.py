@@ -23,9 +23,8 @@ def market_index(metrics: DataFrame) -> DataFrame:
         (F.max("weight") / F.sum("weight")).alias("top_weight"),
     )
     # One row per date, so the calendar bounds this window.
-    return days.withColumn(
-        "index_level", INDEX_BASE * F.product(1 + F.col("market_return")).over(Window.orderBy("price_date"))
-    )
+    growth = F.product(1 + F.col("market_return")).over(Window.orderBy("price_date"))
+    return days.withColumn("index_level", INDEX_BASE * growth)
 
 
 def rolling_beta(
@@ -33,9 +32,11 @@ def rolling_beta(
 ) -> DataFrame:
     """Each coin's slope on, and correlation with, the index's return over the last ``rows`` dates they share."""
     frame = last_days(rows)
+    # One row per date, so the calendar bounds the broadcast.
+    market_returns = F.broadcast(index.select("price_date", "market_return"))
     moments = (
         metrics.where(F.col("daily_return").isNotNull())
-        .join(index.select("price_date", "market_return"), "price_date")
+        .join(market_returns, "price_date")
         .select(
             *CANDLE_KEY,
             F.count("*").over(frame).alias("n_obs"),

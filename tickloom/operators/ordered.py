@@ -35,21 +35,17 @@ def with_neighbours(
 
     ``columns`` builds them from a window, and may look ``before`` rows back and ``after`` rows ahead.
     """
+    inside, across = inside_slice(), Window.partitionBy("coin_id").orderBy("price_at")
 
     def near_border(back: int, ahead: int) -> Column:
-        return F.lag("price_at", back).over(inside_slice()).isNull() | F.lead(
-            "price_at", ahead
-        ).over(inside_slice()).isNull()
+        return F.lag("price_at", back).over(inside).isNull() | F.lead("price_at", ahead).over(inside).isNull()
 
+    # A row is cut off if its slice lacks some of its neighbours, and visible if it can be the neighbour of such a row.
     marked = with_slice(points).withColumns(
         {"_cut_off": near_border(before, after), "_visible": near_border(before + after, before + after)}
     )
-    inner = marked.withColumns(columns(inside_slice())).where(~F.col("_cut_off"))
-    outer = (
-        marked.where("_visible")
-        .withColumns(columns(Window.partitionBy("coin_id").orderBy("price_at")))
-        .where("_cut_off")
-    )
+    inner = marked.withColumns(columns(inside)).where(~F.col("_cut_off"))
+    outer = marked.where("_visible").withColumns(columns(across)).where("_cut_off")
     return inner.unionByName(outer).drop("_slice", "_cut_off", "_visible")
 
 

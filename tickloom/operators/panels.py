@@ -34,17 +34,14 @@ def _varies(values: str) -> Column:
 
 def _standardized(vectors: DataFrame) -> DataFrame:
     """Add ``unit``, and ``deviation``, the sample standard deviation of ``returns``."""
-
-    def each(values: str, scalar: Column, combine) -> Column:
-        return F.zip_with(values, F.array_repeat(scalar, F.array_size(values)), combine)
-
+    days = F.array_size("returns")
+    # A mean written inside the lambda would be computed again for every element.
+    means = F.array_repeat(array_sum("returns") / days, days)
     return (
-        vectors.withColumn(
-            "centred", each("returns", array_sum("returns") / F.array_size("returns"), lambda value, mean: value - mean)
-        )
+        vectors.withColumn("centred", F.zip_with("returns", means, lambda value, mean: value - mean))
         .withColumn("norm", F.sqrt(dot("centred", "centred")))
-        .withColumn("unit", each("centred", F.col("norm"), lambda value, norm: value / norm))
-        .withColumn("deviation", F.col("norm") / F.sqrt(F.array_size("returns") - 1))
+        .withColumn("unit", F.zip_with("centred", F.array_repeat("norm", days), lambda value, norm: value / norm))
+        .withColumn("deviation", F.col("norm") / F.sqrt(days - 1))
     )
 
 
@@ -60,8 +57,5 @@ def monthly_panels(metrics: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
     """``month_start``, ``coin_id`` and ``unit`` per calendar month, stored, for coins whose known returns vary."""
     month_length = F.dayofmonth(F.last_day("first_day"))
     vectors = _return_vectors(defined_returns(metrics), F.trunc("price_date", "month"), month_length, min_returns)
-    return materialize(
-        _standardized(vectors.where(_varies("known"))).select(
-            F.col("first_day").alias("month_start"), "coin_id", "unit"
-        )
-    )
+    varying = _standardized(vectors.where(_varies("known")))
+    return materialize(varying.select(F.col("first_day").alias("month_start"), "coin_id", "unit"))

@@ -72,9 +72,8 @@ def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     state = lake_with_state(data).watermarks
     old = state.read().withColumnRenamed("watermark_s", "old_watermark_s")
     ingest.save_watermarks(state, data.raw_prices())
-    return old.join(state.read(), "coin_id", "right").withColumn(
-        "advanced", ~F.col("watermark_s").eqNullSafe(F.col("old_watermark_s"))
-    )
+    advanced = ~F.col("watermark_s").eqNullSafe(F.col("old_watermark_s"))
+    return old.join(state.read(), "coin_id", "right").withColumn("advanced", advanced)
 
 
 def land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the newest landed run with the landed rows as its feed. It takes those that the state does not cover."""
     data = Dataset(spark, data_dir)
     lake = lake_with_state(data)
-    newest = data.raw_prices().select("_loaded_at").distinct().agg(F.max_by("_loaded_at", parse_stamp())).first()[0]
+    newest = data.raw_prices().agg(F.max("_loaded_at")).first()[0]
     if newest is not None:
         ingest.incremental_load(lake, data.raw_prices(), data.coin_universe(), newest)
     return with_final_watermark(lake.raw_prices().select(schemas.RAW_PRICES.names), lake)

@@ -37,9 +37,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed price rows with a price, cap or volume of zero or less, once for each."""
-    return checks.check_positive(Layers(spark, data_dir).raw_prices(), *RAW_VALUES).select(
-        *RAW_ROW, "column_name", "bad_value"
-    )
+    offending = checks.check_positive(Layers(spark, data_dir).raw_prices(), *RAW_VALUES)
+    return offending.select(*RAW_ROW, "column_name", "bad_value")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +59,8 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles whose range is more than half their open."""
-    offending = checks.check_range(
-        Layers(spark, data_dir, gauges=False).fact(), "intraday_range_pct", 0, WIDEST_PLAUSIBLE_DAY
-    )
+    fact = Layers(spark, data_dir, gauges=False).fact()
+    offending = checks.check_range(fact, "intraday_range_pct", 0, WIDEST_PLAUSIBLE_DAY)
     return offending.select("coin_id", "price_date", "intraday_range_pct", "n_hourly_points")
 
 

@@ -4,18 +4,18 @@ The incremental ones start from the warehouse as it stood a week before the newe
 apply the loads of that week.
 """
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.time import DAY_MS, parse_stamp, shift_ms, utc_date
+from tickloom.functions.time import utc_date
 from tickloom.operators import candles, keyed, payloads, serving
 from tickloom.operators.candles import CANDLE_KEY
 from tickloom.operators.correlations import PAIR_KEY
 from tickloom.operators.metrics import coin_metrics
-from tickloom.operators.staging import newest_load
 from tickloom.plans import compaction, daily, refresh, warehouse
 from tickloom.plans.lake import MARTS, Lake
 from tickloom.plans.layers import Layers
@@ -28,7 +28,7 @@ from tickloom.sources.landing import price_writer
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import Table
 
-RECENT_DAYS = 7
+RECENT = timedelta(days=7)
 
 _BUILD = schema_of(model=STRING, status=STRING, n_rows=LONG, n_coins=LONG, n_violations=LONG)
 _REBUILD = schema_of(mart=STRING, blocked_by=STRING, n_blocking_violations=LONG, n_rows_before=LONG, n_rows_after=LONG)
@@ -36,9 +36,9 @@ _REBUILD = schema_of(mart=STRING, blocked_by=STRING, n_blocking_violations=LONG,
 
 def _earlier_and_recent(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that had landed a week before the newest load, and the others."""
-    cut = F.unix_micros(shift_ms(newest_load(raw), -RECENT_DAYS * DAY_MS))
-    is_earlier = (F.unix_micros(parse_stamp()) <= raw.sparkSession.range(1).select(cut).first()[0]).eqNullSafe(True)
-    return raw.where(is_earlier), raw.where(~is_earlier)
+    newest = raw.agg(F.max("_loaded_at")).first()[0]
+    cut = (datetime.fromisoformat(newest) - RECENT).isoformat() if newest else ""
+    return raw.where(F.col("_loaded_at") <= cut), raw.where(F.col("_loaded_at") > cut)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,9 @@ def rebuild_with_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse.build_warehouse(lake)
     before = sizes()
-    in_parallel(
-        spark,
-        partial(
-            price_writer(payloads.flatten_market_chart(data.chart_payloads())).mode("append").parquet, lake.prices_path
-        ),
-        partial(payloads.flatten_coin_markets(data.market_payloads()).write.mode("append").parquet, lake.coins_path),
-    )
+    prices = price_writer(payloads.flatten_market_chart(data.chart_payloads())).mode("append")
+    snapshots = payloads.flatten_coin_markets(data.market_payloads()).write.mode("append")
+    in_parallel(spark, lambda: prices.parquet(lake.prices_path), lambda: snapshots.parquet(lake.coins_path))
     models = warehouse.build_warehouse(lake, full_refresh=True).models
 
     blockers = [models[mart].blocked_by for mart in MARTS]

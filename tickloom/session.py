@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_CONCURRENT_ACTIONS = 16
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. No result depends on its settings, so any other session works too."""
@@ -52,6 +54,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -8,6 +8,7 @@ one schema, so they are grouped by their stored types and each group gets its ow
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -16,56 +17,58 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.operators.keyed import union_batches
 from tickloom.schemas import STRING, schema_of
-from tickloom.session import small_frame, task_count
-from tickloom.sources.tables import read_if_present
+from tickloom.session import in_parallel, small_frame, task_count
+from tickloom.sources.tables import read_folders, read_if_present
 
-_FOOTERS_PER_TASK = 256
+# From this many files on, their footers are read in tasks and not by a small job each.
+_MANY_FILES = 64
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The Hadoop URI schemes that Arrow can open inside a task, with Arrow's name for each.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
 
 
 def scan_mixed_types(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Read every file under ``path`` into ``schema``. A value that the declared type cannot hold becomes null."""
-    files = read_if_present(spark, schema, path).inputFiles()
-    if not files:
-        return small_frame(spark, [], schema)
-    scans = []
-    for layout, members in _files_by_layout(spark, files, schema.names).items():
-        stored = T.StructType.fromJson(json.loads(layout))
-        columns = [_converted(stored, field).alias(field.name) for field in schema]
-        scans.append(spark.read.schema(stored).parquet(*members).select(columns))
+    groups = defaultdict(list)
+    for uri, stored in _stored_schemas(spark, read_if_present(spark, schema, path).inputFiles()):
+        kinds = {field.name: field.dataType for field in stored if field.dataType != T.NullType()}
+        groups[tuple((name, kinds[name]) for name in schema.names if name in kinds)].append(unquote(uri))
+
+    scans = [small_frame(spark, [], schema)]
+    for columns, files in groups.items():
+        stored = schema_of(**dict(columns))
+        converted = [_converted(stored, field).alias(field.name) for field in schema]
+        scans.append(read_folders(spark, stored, files).select(converted))
     return union_batches(*scans)
 
 
-def _files_by_layout(spark: SparkSession, files: list[str], names: list[str]) -> dict[str, list[str]]:
-    """Footers are read in tasks. What comes back is no longer than the file listing Spark already holds."""
+def _stored_schemas(spark: SparkSession, uris: list[str]) -> list[tuple[str, T.StructType]]:
+    """Each file with its schema. The list is as long as the listing that Spark holds for any scan."""
+    if len(uris) < _MANY_FILES or urlsplit(uris[0]).scheme not in _ARROW_SCHEMES:
+        return in_parallel(spark, *[partial(_inferred_schema, spark, uri) for uri in uris])
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts = [_stored_layout(file, names) for file in batch["file"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+    listing = small_frame(spark, [(uri,) for uri in uris], schema_of(uri=STRING))
+    tasks = min(task_count(spark), len(uris) // _MANY_FILES)
+    footers = listing.repartition(tasks).mapInArrow(_read_footers, "uri string, schema string")
+    return [(uri, T.StructType.fromJson(json.loads(text))) for uri, text in footers.collect()]
 
-    tasks = min(task_count(spark), 1 + len(files) // _FOOTERS_PER_TASK)
-    listing = small_frame(spark, [(file,) for file in files], schema_of(file=STRING)).repartition(tasks)
-    groups = defaultdict(list)
-    for file, layout in listing.mapInArrow(read_footers, "file string, layout string").collect():
-        groups[layout].append(unquote(file))
-    return groups
-
-
-def _stored_layout(file: str, names: list[str]) -> str:
-    uri = urlsplit(file)
-    system, path = pyarrow.fs.FileSystem.from_uri(
-        f"{_ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}{uri.path}"
-    )
-    kinds = {field.name: field.type for field in pq.read_schema(path, filesystem=system)}
-    typed = [name for name in names if name in kinds and not pa.types.is_null(kinds[name])]
-    return T.StructType([T.StructField(name, from_arrow_type(kinds[name])) for name in typed]).json()
+
+def _inferred_schema(spark: SparkSession, uri: str) -> tuple[str, T.StructType]:
+    return uri, spark.read.parquet(unquote(uri)).schema
+
+
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stored_schema(uri: str) -> str:
+        parts = urlsplit(uri)
+        system, path = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[parts.scheme]}://{parts.netloc}{parts.path}")
+        return from_arrow_schema(pq.read_schema(path, filesystem=system)).json()
+
+    for batch in batches:
+        yield batch.append_column("schema", pa.array(map(stored_schema, batch["uri"].to_pylist()), pa.string()))
 
 
 def _converted(stored: T.StructType, field: T.StructField) -> Column:

@@ -33,7 +33,10 @@ def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
 
     def scan(*folders: str) -> DataFrame:
         rows = read_folders(spark, schemas.RAW_PRICES, folders)
-        month = F.col(PRICE_MONTH) if PRICE_MONTH in rows.columns else _price_month()
+        if PRICE_MONTH in rows.columns:
+            month = F.col(PRICE_MONTH)
+        else:
+            month = F.trunc("price_date", "month") if "price_date" in rows.columns else _price_month()
         return rows.select(*schemas.RAW_PRICES.names, month.alias(PRICE_MONTH))
 
     return union_batches(*map(scan, locations)) if locations else scan()

@@ -43,10 +43,8 @@ def _prepare_deliveries(table: DataFrame, deliveries: int) -> str:
 def _schedule(table: DataFrame, deliveries: int) -> list[Column]:
     """Conditions that split a table into consecutive runs of loads with about equally many rows."""
     shares = [part / deliveries for part in range(1, deliveries)]
-    loads = table.groupBy("_loaded_at").count()
-    seconds = loads.agg(
-        F.percentile(F.unix_seconds(parse_stamp()), shares, F.col("count"))
-    ).first()[0] or [0] * len(shares)
+    cuts = F.percentile(F.unix_seconds(parse_stamp()), shares, frequency=F.col("count"))
+    seconds = table.groupBy("_loaded_at").count().agg(cuts).first()[0] or [0] * len(shares)
     # Stamps sort as text, and comparing them as text lets the scan skip the other deliveries' row groups.
     before_cut = [F.col("_loaded_at") < datetime.fromtimestamp(int(second) + 1, UTC).isoformat() for second in seconds]
     return [~earlier & until for earlier, until in pairwise([F.lit(False), *before_cut, F.lit(True)])]

@@ -132,7 +132,9 @@ def test_nothing_is_written_behind_a_mart_that_fails_a_custom_check(lake):
     assert [name for name, table in lake.marts().items() if table.exists()] == ["coin_dimension", "candle_fact"]
 
 
-def test_an_empty_lake_passes_and_exports_its_schemas(spark, lake):
+def test_an_empty_lake_passes_and_exports_its_schemas_once_it_is_built(spark, lake):
+    with pytest.raises(FileNotFoundError, match="never built"):
+        warehouse.export_warehouse(lake)
     assert warehouse.build_warehouse(lake).passed
     assert warehouse.export_warehouse(lake) == dict.fromkeys(MARTS, 0)
     for name, table in lake.marts().items():

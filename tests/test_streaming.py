@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, price, raw_prices, rows_of
+from tests.builders import at, data_files, price, raw_prices, rows_of
 from tests.comparison import assert_same_rows, run_sql
 from tickloom import schemas
 from tickloom.queries.catalog import sql_for
@@ -110,9 +110,20 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert rows_of(job.read()) == [("a", at(), at(hours=12), 4)]
 
 
-def test_a_table_that_is_out_of_step_with_its_stream_is_noticed(spark, tmp_path):
-    with pytest.raises(RuntimeError, match="at batch 1"):
-        FeedSessions(spark, str(tmp_path)).apply(raw_prices(spark, []), 1)
+def test_a_session_grows_into_a_new_month_and_older_months_are_left_alone(spark, tmp_path):
+    job, end_of_february = FeedSessions(spark, str(tmp_path)), at(59, hours=-1)
+    job.apply(raw_prices(spark, [price("a", at(), 1.0), price("a", end_of_february, 1.0)]), 0)
+    january = data_files(f"{job.table.path}/period=2025-01-01")
+    job.apply(raw_prices(spark, [price("a", at(59, hours=5), 1.0)]), 1)
+    assert rows_of(job.read()) == [("a", at(), at(), 1), ("a", end_of_february, at(59, hours=5), 2)]
+    assert january and data_files(f"{job.table.path}/period=2025-01-01") == january
+
+
+def test_a_table_that_is_ahead_of_its_stream_is_noticed(spark, tmp_path):
+    job, batch = FeedSessions(spark, str(tmp_path)), raw_prices(spark, [price("a", at(), 1.0)])
+    job.apply(batch, 5)
+    with pytest.raises(RuntimeError, match="at batch 0"):
+        job.apply(batch, 0)
 
 
 def test_unreadable_responses_are_set_aside_once(spark, odd_market_dir, tmp_path):

@@ -30,6 +30,7 @@ MIN_OBSERVATIONS = 15
 PAIR_KEY = ("base_coin_id", "quote_coin_id")
 
 _SMALLEST_BLOCK = 32
+# Small enough for the intermediate arrays to stay in the processor's cache.
 _WINDOWS_PER_CHUNK = 2_048
 
 
@@ -132,11 +133,10 @@ def _trailing_pearson(x: np.ndarray, y: np.ndarray, ends: np.ndarray, sizes: np.
     corr = np.empty(len(ends))
     for start in range(0, len(ends), _WINDOWS_PER_CHUNK):
         chunk = slice(start, start + _WINDOWS_PER_CHUNK)
-        at, n = ends[chunk], sizes[chunk]
-        inside = np.arange(rows) >= (rows - n)[:, None]
+        n = sizes[chunk]
         with np.errstate(divide="ignore", invalid="ignore"):
-            dx, dy = (np.where(inside, view[at] - view[at, -1:], 0.0) for view in views)
-            sum_x, sum_y = dx.sum(axis=1), dy.sum(axis=1)
+            dx, dy = (_offsets_from_last(view[ends[chunk]], n) for view in views)
+            sum_x, sum_y = np.einsum("ij->i", dx), np.einsum("ij->i", dy)
             xy = np.einsum("ij,ij->i", dx, dy) - sum_x * sum_y / n
             xx = np.einsum("ij,ij->i", dx, dx) - sum_x * sum_x / n
             yy = np.einsum("ij,ij->i", dy, dy) - sum_y * sum_y / n
@@ -144,6 +144,14 @@ def _trailing_pearson(x: np.ndarray, y: np.ndarray, ends: np.ndarray, sizes: np.
     return np.clip(corr, -1.0, 1.0)
 
 
+def _offsets_from_last(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each row less its last value, with zeros ahead of its last ``sizes`` positions."""
+    offsets, width = windows - windows[:, -1:], windows.shape[1]
+    short = np.flatnonzero(sizes < width)
+    offsets[short] = np.where(np.arange(width) >= width - sizes[short, None], offsets[short], 0.0)
+    return offsets
+
+
 def pair_returns(returns: DataFrame, block_coins: int = BLOCK_COINS) -> DataFrame:
     """The two log returns of each pair of coins on each date they share."""
     stored = materialize(returns.select("coin_id", "price_date", F.col("daily_log_return").alias("return")))

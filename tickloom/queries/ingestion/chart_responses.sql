@@ -1,6 +1,8 @@
 -- Each price response with whether it is readable, and its three lists if it is.
 WITH lists AS (
-    SELECT *, [json_extract(body, '$.prices'), json_extract(body, '$.market_caps'), json_extract(body, '$.total_volumes')] AS lists
+    SELECT *,
+        [json_extract(body, '$.prices'), json_extract(body, '$.market_caps'), json_extract(body, '$.total_volumes')]
+            AS lists
     FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS body FROM chart_payloads)
 ), judged AS (
     SELECT *, coalesce(json_type(body) = 'OBJECT' AND list_bool_and(list_transform(lists, lambda list:

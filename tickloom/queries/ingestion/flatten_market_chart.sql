@@ -2,7 +2,8 @@
 WITH numbered AS MATERIALIZED (
     SELECT *, row_number() OVER () AS response FROM chart_responses WHERE is_readable
 ), pairs AS (
-    SELECT response, coin_id, _loaded_at, series, unnest(lists[series]) AS pair, generate_subscripts(lists[series], 1) AS place
+    SELECT response, coin_id, _loaded_at, series, unnest(lists[series]) AS pair,
+        generate_subscripts(lists[series], 1) AS place
     FROM numbered, range(1, 4) AS each(series)
 ), last_pairs AS (
     SELECT response, coin_id, _loaded_at, series, trunc(pair[1])::BIGINT AS ts_ms, pair[2] AS value

@@ -12,5 +12,6 @@ WITH days AS (
 )
 SELECT p.coin_id, peak_date, first(price_date ORDER BY close_usd, price_date) AS trough_date, recovery_date,
     min(close_usd / peak_usd) - 1 AS depth, count(*) AS n_days
-FROM peaks p JOIN days d ON d.coin_id = p.coin_id AND price_date > peak_date AND price_date < coalesce(recovery_date, 'infinity')
+FROM peaks p
+JOIN days d ON d.coin_id = p.coin_id AND price_date > peak_date AND price_date < coalesce(recovery_date, 'infinity')
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH closes AS (
     JOIN coin_metrics q ON q.coin_id = quote_coin_id AND q.price_date = b.price_date
     WHERE corr_30d >= 0.8
 ), lines AS (
-    SELECT base_coin_id, quote_coin_id, regr_slope(y, x) AS hedge_ratio, regr_intercept(y, x) AS level FROM closes GROUP BY ALL
+    SELECT base_coin_id, quote_coin_id, regr_slope(y, x) AS hedge_ratio, regr_intercept(y, x) AS level FROM closes
+    GROUP BY ALL
 ), spreads AS (
     SELECT *, y - level - hedge_ratio * x AS spread,
         lag(spread) OVER (PARTITION BY base_coin_id, quote_coin_id ORDER BY price_date) AS previous

@@ -4,7 +4,8 @@ WITH histories AS (
         list(daily_log_return ** 2) FILTER (change IS NOT NULL) OVER so_far AS squares,
         list(greatest(change, 0)) FILTER (change IS NOT NULL) OVER so_far AS gains,
         list(greatest(-change, 0)) FILTER (change IS NOT NULL) OVER so_far AS losses
-    FROM (SELECT *, close_usd - lag(close_usd) OVER (PARTITION BY coin_id ORDER BY price_date) AS change FROM coin_metrics)
+    FROM (SELECT *, close_usd - lag(close_usd) OVER (PARTITION BY coin_id ORDER BY price_date) AS change
+        FROM coin_metrics)
     WINDOW so_far AS (PARTITION BY coin_id ORDER BY price_date)
 ), smoothed AS (
     SELECT coin_id, price_date,

@@ -14,5 +14,6 @@ WITH marked AS (
     WINDOW loads AS (PARTITION BY coin_id ORDER BY loaded_at)
 )
 SELECT v.*, valid_to IS NULL AS is_current, count(*) AS n_snapshots
-FROM versions v JOIN marked m ON m.coin_id = v.coin_id AND loaded_at >= valid_from AND loaded_at < coalesce(valid_to, 'infinity')
+FROM versions v
+JOIN marked m ON m.coin_id = v.coin_id AND loaded_at >= valid_from AND loaded_at < coalesce(valid_to, 'infinity')
 GROUP BY ALL

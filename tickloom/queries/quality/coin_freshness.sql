@@ -9,4 +9,5 @@ SELECT coin_id, coin_id IN (SELECT coin_id FROM coin_universe) AS is_tracked,
     CASE WHEN coalesce(watermark_s, 0) = 0 THEN 'no_state' WHEN landed_s IS NULL THEN 'no_data'
         WHEN watermark_s < landed_s THEN 'behind' WHEN watermark_s > landed_s THEN 'ahead' ELSE 'in_step'
     END AS state_status
-FROM coins LEFT JOIN coin_watermarks USING (coin_id) LEFT JOIN batch_watermarks AS landed(coin_id, landed_s) USING (coin_id)
+FROM coins LEFT JOIN coin_watermarks USING (coin_id)
+LEFT JOIN batch_watermarks AS landed(coin_id, landed_s) USING (coin_id)

@@ -1,6 +1,7 @@
 -- uses: stage_prices
 WITH hours AS (
-    SELECT coin_id, unnest(generate_series(date_trunc('hour', min(price_at)), max(price_at), INTERVAL 1 HOUR)) AS hour_at
+    SELECT coin_id,
+        unnest(generate_series(date_trunc('hour', min(price_at)), max(price_at), INTERVAL 1 HOUR)) AS hour_at
     FROM stage_prices
     GROUP BY coin_id
 ), sourced AS MATERIALIZED (

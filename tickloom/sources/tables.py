@@ -103,8 +103,11 @@ class DatedTable(Table):
 
     def read_around(self, dates: Iterable[date]) -> DataFrame:
         """The whole periods that hold some dates. The files of the other periods are not even listed."""
-        wanted = {day.replace(day=1) if self.grain == "month" else day for day in dates}
-        return self._read_periods(set(self._periods()) & {f"{_PERIOD}={start}" for start in wanted})
+        return self._read_periods(set(self._periods()) & set(map(self._period_of, dates)))
+
+    def read_since(self, first: date) -> DataFrame:
+        """The whole periods from the one that holds a date on."""
+        return self._read_periods(period for period in self._periods() if period >= self._period_of(first))
 
     def newest_date(self) -> date | None:
         """The newest date of any row, found without reading the older periods."""
@@ -115,14 +118,14 @@ class DatedTable(Table):
         return None
 
     def rebuild(self, rows: DataFrame) -> None:
-        self._replace(self.read(), conform(rows, self.schema))
+        self.replace_periods(self.read(), rows)
 
     def upsert(self, batch: DataFrame) -> None:
         """Delete and insert by key. Stored rows that the batch lacks survive."""
         with cached(conform(batch, self.schema)) as arrivals:
             stored = self.read_around(distinct_dates(arrivals, self._day()))
             survivors = unreplaced_rows(stored, arrivals, ["coin_id", self.time_column])
-            self._replace(stored, survivors.unionByName(arrivals))
+            self.replace_periods(stored, survivors.unionByName(arrivals))
 
     def replace_days(self, coin_days: DataFrame, dates: Iterable[date], rows: DataFrame) -> None:
         """Replace some ``(coin_id, day)`` pairs, whose days are ``dates``, with what ``rows`` has for them.
@@ -132,23 +135,14 @@ class DatedTable(Table):
         stored, keys = self.read_around(dates), ["coin_id", "day"]
         survivors = stored.withColumn("day", self._day()).join(coin_days, keys, "left_anti")
         arrivals = rows.withColumn("day", self._day()).join(coin_days, keys, "left_semi")
-        self._replace(stored, conform(survivors, self.schema).union(conform(arrivals, self.schema)))
-
-    def _day(self) -> Column:
-        is_date = self.schema[self.time_column].dataType == schemas.DATE
-        return F.col(self.time_column) if is_date else utc_date(self.time_column)
-
-    def _periods(self) -> list[str]:
-        return filesystem.matching_names(self.spark, f"{self.path}/{_PERIOD}=*")
-
-    def _read_periods(self, periods: Iterable[str]) -> DataFrame:
-        return read_folders(self.spark, self.schema, [f"{self.path}/{period}" for period in periods])
+        self.replace_periods(stored, survivors.unionByName(arrivals))
 
-    def _replace(self, stored: DataFrame, rows: DataFrame) -> None:
-        """Write ``rows`` in place of the whole periods that ``stored`` was read from."""
+    def replace_periods(self, stored: DataFrame, rows: DataFrame) -> None:
+        """Write ``rows`` in place of the whole periods that ``stored`` was read from. They may also fill new ones."""
         an_old_file = dict(file.split("/")[-2:] for file in stored.inputFiles())
         writer = (
-            rows.withColumn(_PERIOD, F.trunc(self._day(), "month") if self.grain == "month" else self._day())
+            conform(rows, self.schema)
+            .withColumn(_PERIOD, F.trunc(self._day(), "month") if self.grain == "month" else self._day())
             .hint("rebalance", _PERIOD)
             .sortWithinPartitions(_PERIOD, self.time_column, "coin_id")
             .write.partitionBy(_PERIOD)
@@ -160,3 +154,17 @@ class DatedTable(Table):
         for period, file in an_old_file.items():
             if filesystem.exists(self.spark, f"{self.path}/{period}/{file}"):
                 small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/{period}")
+
+    def _day(self) -> Column:
+        is_date = self.schema[self.time_column].dataType == schemas.DATE
+        return F.col(self.time_column) if is_date else utc_date(self.time_column)
+
+    def _period_of(self, day: date) -> str:
+        start = day.replace(day=1) if self.grain == "month" else day
+        return f"{_PERIOD}={start}"
+
+    def _periods(self) -> list[str]:
+        return filesystem.matching_names(self.spark, f"{self.path}/{_PERIOD}=*")
+
+    def _read_periods(self, periods: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, [f"{self.path}/{period}" for period in periods])

@@ -1,63 +1,72 @@
 """Streams whose stored result and a new batch are all that it takes to compute the next result."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.operators import audits, dimension, staging
+from tickloom.functions.time import date_of_ms
+from tickloom.operators import audits, staging
+from tickloom.plans.refresh import merge_coin_dimension
 from tickloom.schemas import INSTANT, LONG, STRING, schema_of
-from tickloom.sources.tables import VersionedTable
+from tickloom.sources.tables import DatedTable, VersionedTable
 from tickloom.streaming.job import BatchJob
 
+_SESSIONS = schema_of(coin_id=STRING, first_at=INSTANT, last_at=INSTANT, n_rows=LONG, batch_id=LONG)
 
-class MergingJob(BatchJob):
-    """Batch ``n`` produces version ``n`` of the table, which is how a repeated batch is recognized."""
-
-    schema: StructType
 
-    @abstractmethod
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The result after a batch."""
+class LiveDimension(BatchJob):
+    """The current coin dimension, from a stream of raw snapshots. Merging a batch again changes nothing."""
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/table", self.schema)
+        return VersionedTable(self.spark, f"{self.root}/table", schemas.COIN_DIMENSION)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = self.table.version()
-        if batch_id == version + 1:
-            self.table.rebuild(self.merge(self.table.read(), batch))
-        elif batch_id != version:
-            raise RuntimeError(f"{self.root} holds batches up to {version}, but its stream is at batch {batch_id}")
-
+        merge_coin_dimension(batch, self.table)
 
-class LiveDimension(MergingJob):
-    """The current coin dimension, from a stream of raw snapshots."""
 
-    schema = schemas.COIN_DIMENSION
+class PriceBoard(BatchJob):
+    """Every coin's newest valid price, from a stream of raw prices. Neither order of arrival nor repeats matter."""
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return dimension.merge_snapshots(stored, staging.stage_coins(batch))
+    @property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/table", schemas.STAGED_PRICES)
 
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-class PriceBoard(MergingJob):
-    """Every coin's newest valid price, from a stream of raw prices. The order of arrival never decides."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.rebuild(staging.latest_prices(self.read().unionByName(staging.clean_prices(batch))))
 
-    schema = schemas.STAGED_PRICES
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return staging.latest_prices(stored.unionByName(staging.clean_prices(batch)))
+class FeedSessions(BatchJob):
+    """The periods in which each coin was delivered without an outage. A late row can join two of them.
 
+    Sessions are stored by the month in which they end, so a batch rewrites only the months from its
+    oldest row on. Counts must not be added twice, so those rows also record which batch wrote them.
+    """
 
-class FeedSessions(MergingJob):
-    """The periods in which each coin was delivered without an outage. A late row can join two of them."""
+    @property
+    def table(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.root}/table", _SESSIONS, "last_at")
 
-    schema = schema_of(coin_id=STRING, first_at=INSTANT, last_at=INSTANT, n_rows=LONG)
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
 
-    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return audits.merge_sessions(stored.unionByName(audits.signs_of_life(batch)))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        first_reached = batch.agg(date_of_ms(F.min("ts_ms") - audits.OUTAGE_MS)).first()[0]
+        if first_reached is None:
+            return
+        stored = self.table.read_since(first_reached)
+        newest_applied = stored.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        if newest_applied > batch_id:
+            raise RuntimeError(f"{self.root} holds batch {newest_applied}, but its stream is at batch {batch_id}")
+        if newest_applied == batch_id:
+            # The batch was written, but its job may have stopped before it cleared a month that it had emptied.
+            sessions = stored.where(F.col("batch_id") == batch_id)
+        else:
+            sessions = audits.merge_sessions(stored.drop("batch_id").unionByName(audits.signs_of_life(batch)))
+        self.table.replace_periods(stored, sessions.withColumn("batch_id", F.lit(batch_id)))

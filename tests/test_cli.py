@@ -1,4 +1,10 @@
+from tests.comparison import assert_same_rows
 from tickloom.cli import main
+from tickloom.operators.candles import fact_from_raw
+from tickloom.operators.watermarks import batch_watermarks
+from tickloom.plans.lake import Lake
+from tickloom.sources.landing import scan_raw_prices
+from tickloom.streaming.recomputed import LiveCandles
 
 
 def test_a_run_exits_with_0_only_if_it_could_export(spark, odd_market_dir, tmp_path, capsys):
@@ -15,3 +21,17 @@ def test_queries_can_be_listed_and_stored(spark, odd_market_dir, tmp_path, capsy
     assert "coverage_summary: How recent the data is" in capsys.readouterr().out
     assert main(["query", "coverage_summary", "--data", odd_market_dir, "--output", f"{tmp_path}/result"]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+
+
+def test_the_single_steps_work_on_one_lake(spark, odd_market_dir, tmp_path):
+    archive = f"{odd_market_dir}/raw_prices.parquet"
+    options, lake = ["--lake", str(tmp_path)], Lake(spark, str(tmp_path))
+    assert main(["adopt", *options, "--price-archive", archive]) == 0
+    assert_same_rows(lake.watermarks.read(), batch_watermarks(spark.read.parquet(archive)))
+
+    assert main(["ingest", *options, "--data", odd_market_dir]) == 0
+    assert main(["stream", "candles", *options]) == 0
+    assert main(["compact", *options]) == 0
+    fact = fact_from_raw(lake.raw_prices())
+    assert_same_rows(LiveCandles(spark, lake.live_path("candles")).read(), fact)
+    assert_same_rows(fact_from_raw(scan_raw_prices(spark, lake.compacted_path)), fact)

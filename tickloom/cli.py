@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from tickloom import schemas
 from tickloom.plans import ingest, warehouse
 from tickloom.plans.compaction import compact_raw_prices
 from tickloom.plans.daily import daily_run
@@ -11,6 +12,22 @@ from tickloom.plans.lake import Lake
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.dataset import Dataset
+from tickloom.streaming.job import landed_files
+from tickloom.streaming.merged import FeedSessions, LiveDimension, PriceBoard
+from tickloom.streaming.recomputed import JumpAlerts, LiveCandles, LoadMatches, SlidingRanges
+from tickloom.streaming.routing import PriceQuarantine
+
+# Each streaming job with the landing folders that it follows.
+_STREAMS = {
+    "candles": (LiveCandles, ["prices"]),
+    "ranges": (SlidingRanges, ["prices"]),
+    "alerts": (JumpAlerts, ["prices"]),
+    "board": (PriceBoard, ["prices"]),
+    "sessions": (FeedSessions, ["prices"]),
+    "quarantine": (PriceQuarantine, ["prices"]),
+    "dimension": (LiveDimension, ["coins"]),
+    "matches": (LoadMatches, ["prices", "coins"]),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,11 +56,14 @@ def _parser() -> argparse.ArgumentParser:
         (_build, [lake, refresh]),
         (_export, [lake]),
         (_compact, [lake]),
+        (_stream, [lake]),
         (_queries, []),
         (_query, [data]),
     ]:
         name = command.__name__.lstrip("_")
         commands.add_parser(name, parents=parents, help=command.__doc__).set_defaults(command=command)
+    commands.choices["stream"].add_argument("name", choices=_STREAMS)
+    commands.choices["stream"].add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
     commands.choices["query"].add_argument("name", choices=all_queries(), metavar="name")
     commands.choices["query"].add_argument("--output", help="new Parquet folder for the result")
     return parser
@@ -112,6 +132,20 @@ def _compact(options: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(options: argparse.Namespace) -> bool:
+    """bring a live table under <lake>/live up to date with the lake's own landing folders"""
+    lake, (job_type, followed) = _lake(options), _STREAMS[options.name]
+    folders = {"prices": (lake.prices_path, schemas.RAW_PRICES), "coins": (lake.coins_path, schemas.RAW_COINS)}
+    streams = [landed_files(lake.spark, *folders[name]) for name in followed]
+    job = job_type(lake.spark, lake.live_path(options.name))
+    if options.every:
+        job.start(*streams, processingTime=options.every)
+        lake.spark.streams.awaitAnyTermination()
+    else:
+        job.drain(*streams)
+    return True
+
+
 def _queries(_options: argparse.Namespace) -> bool:
     """list the ready-made queries"""
     for name, query in all_queries().items():

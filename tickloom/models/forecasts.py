@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.numeric import dot
+from tickloom.functions.numeric import dot, is_finite
 from tickloom.models.fitting import Expansion, minimize
 from tickloom.operators.metrics import SHORT_AND_LONG, last_days, on_next_day
 from tickloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema_of
@@ -42,7 +42,7 @@ def split_examples(days: DataFrame, features: list[Column], outcome: Column, hol
         F.array(*features).alias("features"),
         outcome.alias("outcome"),
     )
-    is_example = F.col("outcome").isNotNull() & F.forall("features", lambda value: value.isNotNull())
+    is_example = F.col("outcome").isNotNull() & F.forall("features", is_finite)
     examples = materialize(candidates.where(is_example))
     last_trained = examples.agg(F.date_sub(F.max("target_date"), holdout_days)).first()[0]
     is_held_out = F.col("target_date") > last_trained
@@ -52,9 +52,9 @@ def split_examples(days: DataFrame, features: list[Column], outcome: Column, hol
 def volatility_forecast(realized: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Forecast tomorrow's realized volatility from today's and its weekly and monthly means, all in logs (Corsi, 2009).
 
-    There are no rows if the least-squares fit is not unique.
+    Flat days, which have no log, are left out. There are no rows if the least-squares fit is not unique.
     """
-    days = realized.where(F.col("realized_vol_ann") > 0).withColumn("log_vol", F.log("realized_vol_ann"))
+    days = realized.withColumn("log_vol", F.log("realized_vol_ann")).where(is_finite("log_vol"))
     features = [F.col("log_vol"), *[F.avg("log_vol").over(last_days(rows)) for rows in SHORT_AND_LONG]]
     split = split_examples(days, features, on_next_day("realized_vol_ann"), holdout_days)
 

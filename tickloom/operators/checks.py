@@ -86,8 +86,8 @@ class Suite:
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """One row with ``n_rows``, ``n_coins`` and the violations of each check under its name."""
-        per_coin = self._tally(rows).groupBy(*self.coin_columns).agg(*self._totals(F.lit(True)))
-        mentions = per_coin.select("*", F.posexplode(F.array(*self.coin_columns)).alias("_side", "_coin"))
+        # A row that names two coins appears twice here, and is added up only where it names the first.
+        mentions = self._tally(rows).select("*", F.posexplode(F.array(*self.coin_columns)).alias("_side", "_coin"))
         return mentions.agg(F.count_distinct("_coin").alias("n_coins"), *self._totals(F.col("_side") == 0))
 
     def report(self, rows: DataFrame) -> DataFrame:

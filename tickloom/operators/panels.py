@@ -6,7 +6,7 @@ Vectors are centred and scaled to length 1, so the inner product of two is their
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import array_sum, dot
+from tickloom.functions.numeric import array_sum, dot, is_finite
 from tickloom.operators.metrics import defined_returns
 from tickloom.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def _return_vectors(returns: DataFrame, first_day: Column, length: Column, min_r
     filled = F.transform(F.sequence(F.lit(0), length - 1), lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0)))
     return (
         returns.withColumn("first_day", first_day)
-        .where(F.col("price_date") >= F.col("first_day"))
+        .where((F.col("price_date") >= F.col("first_day")) & is_finite("daily_log_return"))
         .groupBy("coin_id", "first_day")
         .agg(F.map_from_entries(F.collect_list(placed)).alias("by_day"))
         .where(F.size("by_day") >= min_returns)

@@ -54,6 +54,10 @@ class Lake:
     def compacted_path(self) -> str:
         return f"{self.root}/compacted/prices"
 
+    def live_path(self, name: str) -> str:
+        """The root of a streaming job that follows this lake."""
+        return f"{self.root}/live/{name}"
+
     def quarantine_path(self, kind: Literal["chart", "market"]) -> str:
         return f"{self.root}/quarantine/{kind}"
 

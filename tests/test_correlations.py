@@ -44,6 +44,11 @@ def test_the_mart_follows_the_definition_however_it_is_tiled(spark, ragged, bloc
     assert rows_of(mart) == by_definition(ragged)
 
 
+def test_a_tile_that_fills_several_batches_loses_no_row(spark):
+    mart = correlations.coin_correlations(log_returns(spark, {f"coin{n}": noise(114, n) for n in range(31)}))
+    assert mart.count() == mart.distinct().count() == 100 * 31 * 30 // 2
+
+
 def test_the_single_steps_give_the_same_mart(spark, ragged):
     returns = log_returns(spark, {coin: values for coin, values in ragged.items() if coin != "steady"})
     pairs = correlations.pair_returns(returns, block_coins=3)

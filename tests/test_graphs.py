@@ -43,7 +43,7 @@ def strongest_forest(edges):
 
 
 @pytest.mark.parametrize("final_edges", [10, 1_000])
-def test_the_spanning_tree_is_the_same_with_and_without_contraction(spark, edges, final_edges):
+def test_the_spanning_tree_is_the_same_however_far_the_graph_is_shrunk(spark, edges, final_edges):
     assert rows_of(comovement.correlation_spanning_tree(latest(spark, edges), final_edges)) == strongest_forest(edges)
 
 

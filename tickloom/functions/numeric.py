@@ -60,7 +60,7 @@ def annualized(daily_deviation: Column, periods: int = DAYS_PER_YEAR) -> Column:
 
 def tie_key(value: Column | str) -> Column:
     """A sort key under which floating-point noise does not decide an order."""
-    return F.round(value, TIE_DECIMALS)
+    return F.rint(as_column(value) * 10**TIE_DECIMALS)
 
 
 def array_median(values: Column | str) -> Column:

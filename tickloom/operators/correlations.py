@@ -11,9 +11,7 @@ import math
 from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from tickloom import schemas
 from tickloom.functions.numeric import clamp
 from tickloom.operators.metrics import defined_returns
 from tickloom.operators.pairs import BLOCK_COINS, pair_coins, spread_over_tiles
-from tickloom.operators.series import SeriesBatch, pack_series
+from tickloom.operators.series import pack_series
+from tickloom.operators.tile_correlations import correlate_tile
 from tickloom.session import small_frame, task_count
 from tickloom.sources.scratch import materialize
 
@@ -30,8 +29,6 @@ MIN_OBSERVATIONS = 15
 PAIR_KEY = ("base_coin_id", "quote_coin_id")
 
 _SMALLEST_BLOCK = 32
-# Small enough for the intermediate arrays to stay in the processor's cache.
-_WINDOWS_PER_CHUNK = 2_048
 
 
 def coin_correlations(
@@ -78,7 +75,7 @@ def _correlate(series: DataFrame, rows: int, min_obs: int, block_coins: int, onl
         raise ValueError("min_obs must be at least 2 and at most the window's length")
 
     def correlate(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _correlate_tile(pa.concat_batches(list(tile)).sort_by("coin_id"), rows, min_obs, only_on)
+        return correlate_tile(pa.concat_batches(list(tile)), rows, min_obs, only_on)
 
     # A small universe gets smaller blocks, so that each task has a few tiles.
     coins, tasks = series.count(), task_count(series.sparkSession)
@@ -91,67 +88,6 @@ def _correlate(series: DataFrame, rows: int, min_obs: int, block_coins: int, onl
     )
 
 
-def _correlate_tile(coins: pa.RecordBatch, rows: int, min_obs: int, only_on: date | None) -> Iterator[pa.RecordBatch]:
-    """The rows of one tile, whose coins are in id order, one base coin at a time."""
-    batch = SeriesBatch(coins)
-    calendar, columns = np.unique(batch.values("price_date"), return_inverse=True)
-    returns = np.full((coins.num_rows, len(calendar)), np.nan)
-    returns[batch.owners(), columns] = batch.values("daily_log_return")
-    wanted = np.full(len(calendar), True) if only_on is None else calendar == np.datetime64(only_on)
-    block = coins["block"].to_numpy()
-    is_diagonal = coins["low_block"][0] == coins["high_block"][0]
-
-    for base in range(coins.num_rows - 1):
-        quotes = base + 1 + np.flatnonzero(is_diagonal | (block[base + 1 :] != block[base]))
-        days = np.flatnonzero(~np.isnan(returns[base]))
-        quoted = returns[np.ix_(quotes, days)]
-        shared = ~np.isnan(quoted)
-        pair, position = np.nonzero(shared)
-        day = days[position]
-        n_obs = np.minimum(shared.cumsum(axis=1)[shared], rows)
-        ends = np.flatnonzero((n_obs >= min_obs) & wanted[day])
-        if len(ends):
-            corr = _trailing_pearson(returns[base, day], quoted[shared], ends, n_obs[ends], rows)
-            yield pa.record_batch(
-                {
-                    "base_coin_id": pa.repeat(coins["coin_id"][base], len(ends)),
-                    "quote_coin_id": coins["coin_id"].take(quotes[pair[ends]]),
-                    "price_date": calendar[day[ends]],
-                    "corr_30d": pa.array(corr, from_pandas=True),
-                    "n_obs": n_obs[ends],
-                }
-            )
-
-
-def _trailing_pearson(x: np.ndarray, y: np.ndarray, ends: np.ndarray, sizes: np.ndarray, rows: int) -> np.ndarray:
-    """The correlation of ``x`` and ``y`` over the ``sizes`` positions up to each of ``ends``; NaN if one is flat.
-
-    Every window is measured from its own last value. That keeps the sums free of cancellation, and
-    makes a flat window exactly zero.
-    """
-    views = [sliding_window_view(np.concatenate([np.zeros(rows - 1), values]), rows) for values in (x, y)]
-    corr = np.empty(len(ends))
-    for start in range(0, len(ends), _WINDOWS_PER_CHUNK):
-        chunk = slice(start, start + _WINDOWS_PER_CHUNK)
-        n = sizes[chunk]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            dx, dy = (_offsets_from_last(view[ends[chunk]], n) for view in views)
-            sum_x, sum_y = np.einsum("ij->i", dx), np.einsum("ij->i", dy)
-            xy = np.einsum("ij,ij->i", dx, dy) - sum_x * sum_y / n
-            xx = np.einsum("ij,ij->i", dx, dx) - sum_x * sum_x / n
-            yy = np.einsum("ij,ij->i", dy, dy) - sum_y * sum_y / n
-            corr[chunk] = xy / np.sqrt(xx * yy)
-    return np.clip(corr, -1.0, 1.0)
-
-
-def _offsets_from_last(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each row less its last value, with zeros ahead of its last ``sizes`` positions."""
-    offsets, width = windows - windows[:, -1:], windows.shape[1]
-    short = np.flatnonzero(sizes < width)
-    offsets[short] = np.where(np.arange(width) >= width - sizes[short, None], offsets[short], 0.0)
-    return offsets
-
-
 def pair_returns(returns: DataFrame, block_coins: int = BLOCK_COINS) -> DataFrame:
     """The two log returns of each pair of coins on each date they share."""
     stored = materialize(returns.select("coin_id", "price_date", F.col("daily_log_return").alias("return")))

@@ -1,14 +1,14 @@
 """Spanning forests and connected components of graphs between coins.
 
-The graph is shrunk on the cluster in the manner of Boruvka's algorithm: components merge along
-their cheapest edges, and of parallel edges only the cheapest stays. Each step removes about a
+Each task first drops the edges that close a cycle among its own, which needs no shuffle and leaves
+little of a dense graph. The rest is shrunk in the manner of Boruvka's algorithm: components merge
+along their cheapest edges, and of parallel edges only the cheapest stays. Each step removes about a
 quarter of the components, however long the graph's chains are. Once a count shows that few edges
 are left, Kruskal's algorithm finishes them in one task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,20 +33,16 @@ class Forest:
 def minimum_spanning_forest(pairs: DataFrame, final_edges: int = FINAL_EDGES) -> Forest:
     """The forest of the cheapest ``pairs`` by their ``cost``; equal costs go by base and then quote id."""
     carried = [name for name in pairs.columns if name not in ("cost", *PAIR_KEY)]
-    edge = F.struct("cost", *PAIR_KEY, *carried)
-    graph = materialize(
-        pairs.select(F.col("base_coin_id").alias("a"), F.col("quote_coin_id").alias("b"), edge.alias("edge"))
-    )
+    ends = [F.col("edge.base_coin_id").alias("a"), F.col("edge.quote_coin_id").alias("b")]
+    graph = pairs.select(F.struct("cost", *PAIR_KEY, *carried).alias("edge")).select(*ends, "edge")
+    graph = materialize(_forest_per_task(graph).select(*ends, "edge"))
 
     history = []
-    for step in count():
-        if graph.count() <= final_edges:
-            break
-        merges = materialize(_merges(graph, step))
-        history.append(merges)
-        graph = materialize(_contract(graph, merges))
-
-    finish = materialize(graph.repartition(1).sortWithinPartitions("edge").mapInArrow(_kruskal, graph.schema))
+    while graph.count() > final_edges:
+        history.append(materialize(_merges(graph, step=len(history))))
+        graph = materialize(_shrink(graph, history[-1]))
+
+    finish = materialize(_forest_per_task(graph.coalesce(1)))
     edges = union_batches(*[merges.select("edge.*") for merges in (finish, *history)])
     return Forest(edges.drop("cost"), _components(finish, history))
 
@@ -66,7 +62,7 @@ def _merges(graph: DataFrame, step: int) -> DataFrame:
     return cheapest.select("a", "cheapest.b", "cheapest.edge").where(~moves("b"))
 
 
-def _contract(graph: DataFrame, merges: DataFrame) -> DataFrame:
+def _shrink(graph: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renames = merges.select(F.col("a").alias(end), F.col("b").alias("anchor"))
         graph = graph.join(renames, end, "left").withColumn(end, F.coalesce("anchor", end)).drop("anchor")
@@ -87,6 +83,11 @@ def _components(finish: DataFrame, history: list[DataFrame]) -> DataFrame:
     return known
 
 
+def _forest_per_task(graph: DataFrame) -> DataFrame:
+    order = [f"edge.{name}" for name in ("cost", *PAIR_KEY)]
+    return graph.sortWithinPartitions(*order).mapInArrow(_kruskal, graph.schema)
+
+
 def _kruskal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges in order of cost, the merges: ``a`` was absorbed by ``edge`` and ended up in component ``b``."""
     parents: dict[str, str] = {}

@@ -107,9 +107,9 @@ def correlation_matrix(mirrored: DataFrame) -> DataFrame:
         )
     )
     labels = coins.select(F.col("a").alias("b"), F.col("row_no").alias("column_index"))
-    # Spark estimates the cells by the coins they came from, so it must be kept from broadcasting them.
+    # Spark estimates the cells by the few coins they came from. Left joins keep it from broadcasting them.
     return (
-        cells.join(labels.hint("shuffle_hash"), "column_index")
+        cells.join(labels, "column_index", "left")
         .join(mirrored, ["a", "b"], "left")
         .select("a", "b", "row_index", "column_index", "corr_30d")
     )

@@ -4,7 +4,7 @@ WITH lists AS (
         [json_extract(body, '$.prices'), json_extract(body, '$.market_caps'), json_extract(body, '$.total_volumes')]
             AS lists
     FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS body FROM chart_payloads)
-), judged AS (
+), checked AS (
     SELECT *, coalesce(json_type(body) = 'OBJECT' AND list_bool_and(list_transform(lists, lambda list:
         CASE coalesce(json_type(list), 'NULL')
             WHEN 'NULL' THEN true
@@ -18,4 +18,4 @@ WITH lists AS (
 )
 SELECT coin_id, _loaded_at, payload, is_readable,
     CASE WHEN is_readable THEN list_transform(lists, lambda list: try_cast(list AS DOUBLE[][])) END AS lists
-FROM judged
+FROM checked

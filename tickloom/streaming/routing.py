@@ -64,10 +64,10 @@ class PriceQuarantine(StreamJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        judged = stream.withColumn("outcome", price_outcome())
+        labelled = stream.withColumn("outcome", price_outcome())
         routes = {
-            "clean": judged.where(F.col("outcome") == ACCEPTED).drop("outcome"),
-            "quarantine": judged.where(F.col("outcome") != ACCEPTED),
+            "clean": labelled.where(F.col("outcome") == ACCEPTED).drop("outcome"),
+            "quarantine": labelled.where(F.col("outcome") != ACCEPTED),
         }
         return {
             name: rows.writeStream.format("parquet").option("path", f"{self.root}/{name}")

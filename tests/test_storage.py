@@ -31,12 +31,13 @@ def test_an_upsert_replaces_by_key_and_leaves_other_periods_alone(spark, tmp_pat
     table = DatedTable(spark, f"{tmp_path}/table", DAILY, grain=grain)
     assert (table.exists(), table.newest_date(), table.read().count()) == (False, None, 0)
     table.rebuild(daily(spark, ("a", 0, 1.0), ("a", 40, 2.0), ("b", 40, 3.0)))
-    january = data_files(tmp_path / "table" / "period=2025-01-01")
+    january = data_files(tmp_path / "table" / f"{grain}=2025-01-01")
 
-    for _ in range(2):
+    for reopened_as in ("month", "day"):
+        table = DatedTable(spark, table.path, DAILY, grain=reopened_as)
         table.upsert(daily(spark, ("a", 40, 9.0), ("c", 70, 4.0)))
         assert_same_rows(table.read(), daily(spark, ("a", 0, 1.0), ("a", 40, 9.0), ("b", 40, 3.0), ("c", 70, 4.0)))
-    assert january and data_files(tmp_path / "table" / "period=2025-01-01") == january
+    assert january and data_files(tmp_path / "table" / f"{grain}=2025-01-01") == january
     assert table.newest_date() == day(70)
 
 

@@ -113,10 +113,10 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 def test_a_session_grows_into_a_new_month_and_older_months_are_left_alone(spark, tmp_path):
     job, end_of_february = FeedSessions(spark, str(tmp_path)), at(59, hours=-1)
     job.apply(raw_prices(spark, [price("a", at(), 1.0), price("a", end_of_february, 1.0)]), 0)
-    january = data_files(f"{job.table.path}/period=2025-01-01")
+    january = data_files(f"{job.table.path}/month=2025-01-01")
     job.apply(raw_prices(spark, [price("a", at(59, hours=5), 1.0)]), 1)
     assert rows_of(job.read()) == [("a", at(), at(), 1), ("a", end_of_february, at(59, hours=5), 2)]
-    assert january and data_files(f"{job.table.path}/period=2025-01-01") == january
+    assert january and data_files(f"{job.table.path}/month=2025-01-01") == january
 
 
 def test_a_table_that_is_ahead_of_its_stream_is_noticed(spark, tmp_path):

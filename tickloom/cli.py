@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tickloom import schemas
@@ -32,6 +33,8 @@ _STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return 0 if options.command(options) else 1
 
 
@@ -41,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--price-archive", action="append", default=[], help="raw prices landed elsewhere, read in place")
     lake.add_argument("--coin-archive", action="append", default=[], help="snapshots landed elsewhere, read in place")
     lake.add_argument("--mixed-types", action="store_true", help="the snapshot files differ in their column types")
-    lake.add_argument("--grain", choices=["month", "day"], default="month", help="how the dated marts are divided")
+    lake.add_argument("--grain", choices=["month", "day"], default="month", help="how new marts are divided")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder with the input tables")
     refresh = argparse.ArgumentParser(add_help=False)

@@ -19,7 +19,7 @@ class Lake:
 
     The archives name raw files that were landed elsewhere. They count as landed data, and are read
     where they are and never changed; set ``mixed_types`` if their snapshot files differ in their
-    column types. ``grain`` divides the dated marts, and may change only with a full refresh.
+    column types. ``grain`` is how the dated marts are divided when they are first built.
     """
 
     spark: SparkSession

@@ -1,5 +1,7 @@
 """Keeping stored marts current without rebuilding them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tickloom.sources.landing import priced_around, priced_since
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import DatedTable, VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class CandleRefresh:
     """One refresh of the stored fact, planned so that ``prices``, its staged input, can be checked before it runs.
@@ -35,6 +39,7 @@ class CandleRefresh:
         self.prices = stage_prices(raw if self.cutoff is None else priced_since(raw, self.cutoff))
 
     def run(self) -> None:
+        log.info("computing candles from %s on", self.cutoff or "the first date")
         store = self.fact.rebuild if self.cutoff is None else self.fact.upsert
         store(candle_fact(daily_candles(self.prices)))
 

@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from tickloom.sources import filesystem
 
 Grain = Literal["month", "day"]
 
-_PERIOD = "period"
 _VERSION_MARKER = "_version-"
 
 
@@ -88,6 +87,7 @@ class VersionedTable(Table):
 class DatedTable(Table):
     """Rows keyed by ``coin_id`` and ``time_column``, in one folder per month or day.
 
+    ``grain`` applies to a new table; one that exists keeps the grain that it was written with.
     Spark swaps the new periods in one by one after all tasks have succeeded. Only an application
     that dies during this swap can leave a table that needs a rebuild.
     """
@@ -99,15 +99,16 @@ class DatedTable(Table):
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, self.schema, self.path).drop(_PERIOD)
+        return read_if_present(self.spark, self.schema, self.path).select(self.schema.names)
 
     def read_around(self, dates: Iterable[date]) -> DataFrame:
         """The whole periods that hold some dates. The files of the other periods are not even listed."""
-        return self._read_periods(set(self._periods()) & set(map(self._period_of, dates)))
+        return self._read_periods(set(self._periods()) & set(self._periods_of(dates)))
 
     def read_since(self, first: date) -> DataFrame:
         """The whole periods from the one that holds a date on."""
-        return self._read_periods(period for period in self._periods() if period >= self._period_of(first))
+        (oldest,) = self._periods_of([first])
+        return self._read_periods(period for period in self._periods() if period >= oldest)
 
     def newest_date(self) -> date | None:
         """The newest date of any row, found without reading the older periods."""
@@ -140,12 +141,13 @@ class DatedTable(Table):
     def replace_periods(self, stored: DataFrame, rows: DataFrame) -> None:
         """Write ``rows`` in place of the whole periods that ``stored`` was read from. They may also fill new ones."""
         an_old_file = dict(file.split("/")[-2:] for file in stored.inputFiles())
+        grain = self._stored_grain()
         writer = (
             conform(rows, self.schema)
-            .withColumn(_PERIOD, F.trunc(self._day(), "month") if self.grain == "month" else self._day())
-            .hint("rebalance", _PERIOD)
-            .sortWithinPartitions(_PERIOD, self.time_column, "coin_id")
-            .write.partitionBy(_PERIOD)
+            .withColumn(grain, F.trunc(self._day(), "month") if grain == "month" else self._day())
+            .hint("rebalance", grain)
+            .sortWithinPartitions(grain, self.time_column, "coin_id")
+            .write.partitionBy(grain)
             .option("partitionOverwriteMode", "dynamic")
         )
         filesystem.overwrite(self.spark, writer, self.path)
@@ -159,12 +161,17 @@ class DatedTable(Table):
         is_date = self.schema[self.time_column].dataType == schemas.DATE
         return F.col(self.time_column) if is_date else utc_date(self.time_column)
 
-    def _period_of(self, day: date) -> str:
-        start = day.replace(day=1) if self.grain == "month" else day
-        return f"{_PERIOD}={start}"
-
     def _periods(self) -> list[str]:
-        return filesystem.matching_names(self.spark, f"{self.path}/{_PERIOD}=*")
+        """The folders' names in time order, such as ``month=2025-01-01``."""
+        return filesystem.matching_names(self.spark, f"{self.path}/{self._stored_grain()}=*")
+
+    def _stored_grain(self) -> Grain:
+        stored = (grain for grain in get_args(Grain) if filesystem.has_match(self.spark, f"{self.path}/{grain}=*"))
+        return next(stored, self.grain)
+
+    def _periods_of(self, dates: Iterable[date]) -> list[str]:
+        grain = self._stored_grain()
+        return [f"{grain}={day.replace(day=1) if grain == 'month' else day}" for day in dates]
 
     def _read_periods(self, periods: Iterable[str]) -> DataFrame:
         return read_folders(self.spark, self.schema, [f"{self.path}/{period}" for period in periods])

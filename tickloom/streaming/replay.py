@@ -1,4 +1,7 @@
-"""Feeding landed history to a streaming job, to fill a new job's tables or to try one out on real data."""
+"""Feeding landed history to a streaming job, to see what it would have stored before it goes live.
+
+The deliveries last only as long as the application, so give the job a scratch root as well.
+"""
 
 from datetime import UTC, datetime
 from functools import partial

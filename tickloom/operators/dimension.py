@@ -43,20 +43,33 @@ def snapshot_per_day(snapshots: DataFrame) -> DataFrame:
 
 
 def coin_history(snapshots: DataFrame) -> DataFrame:
-    """A slowly changing dimension: one version, with its validity, per change of symbol, name or total supply."""
-    loads = Window.partitionBy("coin_id").orderBy("loaded_at")
-    described = F.struct(*VERSIONED_COLUMNS)
-    versions = (
-        snapshot_per_load(snapshots)
-        .withColumn("changed", ~described.eqNullSafe(F.lag(described).over(loads)))
-        .withColumn("version_no", F.count_if("changed").over(loads))
-        .groupBy("coin_id", "version_no", *VERSIONED_COLUMNS)
-        .agg(F.min("loaded_at").alias("valid_from"), F.count("*").alias("n_snapshots"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("coin_id").orderBy("version_no")))
-        .withColumn("is_current", F.col("valid_to").isNull())
+    """A slowly changing dimension: one version, with its validity, per change of symbol, name or total supply.
+
+    Unchanged snapshots are merged within each month first, so little more than a coin's changes meet in one task.
+    """
+    loads = snapshot_per_load(snapshots).withColumns(
+        {"valid_from": F.col("loaded_at"), "n_snapshots": F.lit(1), "month": F.trunc(utc_date("loaded_at"), "month")}
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("coin_id").orderBy("version_no"))
+    return _merge_unchanged(_merge_unchanged(loads, ["coin_id", "month"]), ["coin_id"]).select(
+        "coin_id",
+        "version_no",
+        *VERSIONED_COLUMNS,
+        "valid_from",
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "n_snapshots",
     )
-    return versions.select(
-        "coin_id", "version_no", *VERSIONED_COLUMNS, "valid_from", "valid_to", "is_current", "n_snapshots"
+
+
+def _merge_unchanged(versions: DataFrame, scope: list[str]) -> DataFrame:
+    """Within each scope, merge consecutive versions that describe the coin alike, and number the rest from 1."""
+    in_order, described = Window.partitionBy(*scope).orderBy("valid_from"), F.struct(*VERSIONED_COLUMNS)
+    return (
+        versions.withColumn("changed", ~described.eqNullSafe(F.lag(described).over(in_order)))
+        .withColumn("version_no", F.count_if("changed").over(in_order))
+        .groupBy(*scope, "version_no", *VERSIONED_COLUMNS)
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_snapshots").alias("n_snapshots"))
     )
 
 

@@ -96,22 +96,32 @@ def approx_correlated_pairs(
     tables = math.ceil(-math.log(miss_rate) / same_bucket)
     planes = np.random.default_rng(seed).standard_normal((tables, _LONGEST_MONTH, bits))
 
-    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = batch["unit"].flatten().to_numpy().reshape(-1, _LONGEST_MONTH)
-            for table, normals in enumerate(planes):
-                buckets = (table << bits) + (units @ normals > 0) @ (1 << np.arange(bits))
-                yield batch.select(["month_start", "coin_id"]).append_column("bucket", pa.array(buckets))
-
-    padded = F.concat("unit", F.array_repeat(F.lit(0.0), _LONGEST_MONTH - F.array_size("unit")))
-    hashed = vectors.withColumn("unit", padded).mapInArrow(
-        hash_vectors, "month_start date, coin_id string, bucket long"
-    )
-    candidates = pair_coins(materialize(hashed), ["month_start", "bucket"]).select("month_start", *PAIR_KEY).distinct()
+    # Copies of one series meet in every table. A pair that met in the first is not taken from the others again.
+    meetings = pair_coins(materialize(_hash_vectors(vectors, planes)), ["month_start", "bucket"])
+    is_news = (F.col("bucket") == F.col("base_first")) | (F.col("base_first") != F.col("quote_first"))
+    candidates = meetings.where(is_news).select("month_start", *PAIR_KEY).distinct()
 
     for side in ("base", "quote"):
-        candidates = candidates.join(
-            vectors.toDF("month_start", f"{side}_coin_id", side), ["month_start", f"{side}_coin_id"]
-        )
+        keys = ["month_start", f"{side}_coin_id"]
+        candidates = candidates.join(vectors.toDF(*keys, side), keys)
     corr = F.least(dot("base", "quote"), F.lit(1.0))
     return candidates.select("month_start", *PAIR_KEY, corr.alias("corr_month")).where(F.col("corr_month") >= threshold)
+
+
+def _hash_vectors(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
+    """One row per vector and table of planes, with its ``bucket`` there and ``first``, its bucket in table 0."""
+    bits = planes.shape[2]
+
+    def bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = batch["unit"].flatten().to_numpy().reshape(-1, _LONGEST_MONTH)
+            buckets = [
+                pa.array((table << bits) + (units @ normals > 0) @ (1 << np.arange(bits)))
+                for table, normals in enumerate(planes)
+            ]
+            coins = batch.select(["month_start", "coin_id"]).append_column("first", buckets[0])
+            yield from (coins.append_column("bucket", bucket) for bucket in buckets)
+
+    padded = F.concat("unit", F.array_repeat(F.lit(0.0), _LONGEST_MONTH - F.array_size("unit")))
+    schema = "month_start date, coin_id string, first long, bucket long"
+    return vectors.withColumn("unit", padded).mapInArrow(bucket_rows, schema)

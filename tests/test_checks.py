@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +9,7 @@ from tests.builders import INF, NAN, day, rows_of
 from tickloom import schemas
 from tickloom.operators import checks
 from tickloom.plans import quality
-from tickloom.schemas import DOUBLE, STRING, schema_of
+from tickloom.schemas import DATE, DOUBLE, STRING, schema_of
 from tickloom.session import small_frame
 
 
@@ -68,3 +72,11 @@ def test_a_suite_counts_coins_on_both_sides_of_a_pair(spark):
     )
     assert suite.measure(pairs).first().asDict() == {"n_rows": 3, "n_coins": 3, "range_corr_30d": 1, "unique_key": 0}
     assert set(suite.measure(pairs.limit(0)).first()) == {0}
+
+
+def test_counting_dates_side_by_side_finds_exactly_the_repeated_keys(spark):
+    rng, dates = random.Random(0), [None, date(1969, 12, 31), date(1970, 1, 1), *map(day, range(70))]
+    keys = [(rng.choice(["a", "b", None]), rng.choice(dates)) for _ in range(300)] + [("a", None)] * 2
+    suite = checks.Suite(unique_key=("coin_id", "price_date"), runs_along="price_date")
+    counts = suite.measure(small_frame(spark, keys, schema_of(coin_id=STRING, price_date=DATE))).first()
+    assert (counts.n_rows, counts.unique_key) == (302, sum(copies > 1 for copies in Counter(keys).values()))

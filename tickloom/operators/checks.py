@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 UNIQUE_KEY = "unique_key"
 
+_DAYS_PER_TALLY = 16
+
 
 def is_null(column: str) -> Column:
     return F.col(column).isNull()
@@ -80,6 +82,12 @@ class Suite:
     unique_key: Sequence[str] = ()
     coin_columns: Sequence[str] = ("coin_id",)
 
+    runs_along: str | None = None
+    """A date column of the key, if rows that differ only in it lie together. This changes no result.
+
+    Neighbouring dates are then counted side by side in one row, so far fewer rows are shuffled.
+    """
+
     @property
     def names(self) -> list[str]:
         return [*self.violations, UNIQUE_KEY] if self.unique_key else list(self.violations)
@@ -97,9 +105,15 @@ class Suite:
 
     def _tally(self, rows: DataFrame) -> DataFrame:
         """The counts per key. A repeated key is one violation, however often it occurs."""
-        return rows.groupBy(*dict.fromkeys([*self.unique_key, *self.coin_columns])).agg(
+        keys = [name for name in dict.fromkeys([*self.unique_key, *self.coin_columns]) if name != self.runs_along]
+        counts = ["count(*)"]
+        if self.runs_along:
+            keys.append(F.floor(F.unix_date(self.runs_along) / _DAYS_PER_TALLY))
+            place = f"pmod(zeroifnull(unix_date({self.runs_along})), {_DAYS_PER_TALLY})"
+            counts = [f"count_if({place} = {day})" for day in range(_DAYS_PER_TALLY)]
+        return rows.groupBy(*keys).agg(
             F.count("*").alias("n_rows"),
-            (F.count("*") > 1).cast("long").alias(UNIQUE_KEY),
+            F.expr(" + ".join(f"bigint({count} > 1)" for count in counts)).alias(UNIQUE_KEY),
             *[F.count_if(violation).alias(name) for name, violation in self.violations.items()],
         )
 

@@ -1,10 +1,10 @@
 """Rolling correlation of daily log returns between coins.
 
 A pair's window is its last 30 shared dates, however far back they reach. The result has a row for
-every pair and day, so it is quadratic by definition, and it is the only thing here that is:
-:func:`coin_correlations` shuffles one packed series per coin and tile, and produces the pair-days
-in the task that outputs them. The step-by-step operators below it give the same rows from joins
-and windows, for callers who want other statistics of a pair.
+every pair and day, so it is quadratic by definition. :func:`coin_correlations` produces those rows
+in the task that outputs them, and shuffles only one packed series per coin and tile. The
+step-by-step operators below it give the same rows from joins and windows, for callers who want
+other statistics of a pair.
 """
 
 import math
@@ -81,8 +81,7 @@ def _correlate(series: DataFrame, rows: int, min_obs: int, block_coins: int, onl
     coins, tasks = series.count(), task_count(series.sparkSession)
     blocks = max(1, math.ceil(coins / block_coins), min(coins // _SMALLEST_BLOCK, math.isqrt(8 * tasks)))
     return (
-        spread_over_tiles(series, blocks)
-        .repartition(min(tasks, blocks * (blocks + 1) // 2), "low_block", "high_block")
+        spread_over_tiles(series, blocks, tasks=min(tasks, blocks * (blocks + 1) // 2))
         .groupBy("low_block", "high_block")
         .applyInArrow(correlate, schemas.COIN_CORRELATIONS)
     )

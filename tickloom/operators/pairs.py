@@ -22,13 +22,18 @@ def _each_block(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1))
 
 
-def spread_over_tiles(coins: DataFrame, blocks: int) -> DataFrame:
-    """Give each coin its ``block``, and repeat it for every tile ``(low_block, high_block)`` that it is part of."""
+def spread_over_tiles(coins: DataFrame, blocks: int, tasks: int) -> DataFrame:
+    """Give each coin its ``block``, and repeat it for every tile ``(low_block, high_block)`` that it is part of.
+
+    The coins take far less room than their repeats, so they are spread over the tasks beforehand too.
+    """
     return (
-        coins.withColumn("block", _block(F.lit(blocks)))
+        coins.repartition(tasks, "coin_id")
+        .withColumn("block", _block(F.lit(blocks)))
         .withColumn("_other", _each_block(F.lit(blocks)))
         .withColumns({"low_block": F.least("block", "_other"), "high_block": F.greatest("block", "_other")})
         .drop("_other")
+        .repartition(tasks, "low_block", "high_block")
     )
 
 

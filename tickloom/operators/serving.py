@@ -11,6 +11,7 @@ from tickloom.operators.candles import CANDLE_KEY
 from tickloom.operators.keyed import greatest_per_key, union_batches
 from tickloom.operators.metrics import coin_days, complete_days
 from tickloom.operators.ranking import number_rows
+from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
 CHART_COLUMNS = 200
@@ -101,7 +102,7 @@ def correlation_matrix(mirrored: DataFrame) -> DataFrame:
     last_cell = F.least(F.col("strip") + (_CELLS_PER_STRIP - 1), "n_rows")
     cells = (
         coins.withColumn("strip", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(_CELLS_PER_STRIP))))
-        .repartition("a", "strip")
+        .repartition(task_count(mirrored.sparkSession), "a", "strip")
         .select(
             "a", F.col("row_no").alias("row_index"), F.explode(F.sequence("strip", last_cell)).alias("column_index")
         )

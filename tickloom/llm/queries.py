@@ -2,17 +2,85 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import pieces, style_tree, warc
+from tickloom.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    pieces,
+    repeats,
+    style_tree,
+    surrogates,
+    toxicity,
+    warc,
+)
 from tickloom.sources.scratch import scratch_folder
 
+SURROGATE_SECRET_SETTING = "spark.tickloom.surrogates.secret"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public: set your own before publishing a corpus."""
+    return spark.conf.get(SURROGATE_SECRET_SETTING, "not a secret")
+
+
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` fixed parts that models do not learn from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of the ids."""
+    documents = read_table(spark, data_dir, "documents")
+    classifier = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out(5)))
+    scores = toxicity.score_toxicity(documents, classifier)
+    return scores.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, verbatim or with other numbers, names and units."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a hidden Markov model and a unigram model of nine tenths of the ids."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_model.fit_language_model(documents.where(~is_held_out(10)))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return language_model.score_documents(documents, model).select(
+        "doc_id", is_held_out(10).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when the 50-byte strings that an earlier document has are cut out."""
+    cleaned = repeats.find_repeats(read_table(spark, data_dir, "documents"), min_length=50).remove_later_copies()
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on shingles of five words."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with stand-ins for its personal data, and how many mentions were replaced."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(texts, surrogate_secret(spark), count_as="n_replaced")
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page, without its site's menus, adverts and other furniture."""
     return style_tree.extract_main_text(read_table(spark, data_dir, "pages"))

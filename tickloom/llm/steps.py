@@ -50,3 +50,12 @@ def row_key(documents: DataFrame) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would repeat it at each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """``key`` and the whole ``row`` as a struct, in which no column name can clash with those of a join."""
+    return documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
+
+
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(row_key(documents).alias("key"), F.coalesce("text", F.lit("")).alias("text"))

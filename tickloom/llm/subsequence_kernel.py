@@ -22,7 +22,9 @@ DECAY = 0.6
 _PATTERNS = [(0, *rest) for length in LENGTHS for rest in combinations(range(1, length + MAX_GAPS), length - 1)]
 _GAP_BITS, _KEY_BITS = 2, 48
 _WORDS_AT_ONCE = 2048
-_NEWTON_STEPS = 25
+_NEWTON_STEPS = 40
+_STEP_LENGTHS = 0.7 ** np.arange(-2, 16)
+_TOLERANCE = 0.01
 
 
 class Subsequences(NamedTuple):
@@ -111,15 +113,20 @@ def fit_classifier(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landma
 
 
 def _solve(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Newton's method in the primal: ridge regression on the rows inside the margin, until those stay the same."""
-    is_inside = np.ones(len(signs), bool)
+    """Newton's method in the primal: step towards the ridge regression on the rows that are inside the margin."""
+    solution, slack = np.zeros(features.shape[1]), np.ones(len(signs))
     for _ in range(_NEWTON_STEPS):
+        is_inside = slack > 0
         scale = np.sqrt(2 * costs[is_inside], dtype=np.float32)
         rows = features[is_inside]
         rows *= scale[:, None]
         targets = (scale * signs[is_inside]).astype(np.float32)
-        solution = np.linalg.solve(np.eye(features.shape[1]) + rows.T @ rows, rows.T @ targets)
-        was_inside, is_inside = is_inside, signs * (features @ solution.astype(np.float32)) < 1
-        if np.array_equal(was_inside, is_inside):
+        step = np.linalg.solve(np.eye(len(solution)) + rows.T @ rows, rows.T @ targets) - solution
+
+        solutions = solution + np.outer(_STEP_LENGTHS, step)
+        slacks = slack - np.outer(_STEP_LENGTHS, signs * (features @ step.astype(np.float32)))
+        best = np.argmin((solutions**2).sum(axis=1) / 2 + slacks.clip(min=0) ** 2 @ costs)
+        solution, slack = solutions[best], slacks[best]
+        if np.linalg.norm(step) <= _TOLERANCE * np.linalg.norm(solution):
             break
     return solution

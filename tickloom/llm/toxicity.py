@@ -34,6 +34,7 @@ _FIRM_EVIDENCE = 7.0
 _SUSPECTS_PER_TEXT = 8
 _MAX_WITNESSES = 4000
 _GAPPED_WITNESSES = 256
+_GAPPED_TRUST = 0.2
 _CLEAN_WORDS_PER_ROUND = 2500
 _ROUNDS = 4
 _COST = 10.0
@@ -67,11 +68,11 @@ def fit_toxicity(
     if suspects.empty:
         return _HARMLESS
 
-    clean_words = counts.where(F.col("clean") >= F.col("toxic")).select("word").dropna()
-    negatives = clean_words.orderBy(F.xxhash64("word")).limit(_CLEAN_WORDS_PER_ROUND).toArrow()["word"].to_pylist()
+    clean_words = counts.where(F.col("clean") >= F.col("toxic")).select("word", "clean").dropna()
+    negatives = dict(clean_words.orderBy(F.xxhash64("word")).take(_CLEAN_WORDS_PER_ROUND))
     classifier = _fit_round(suspects, negatives, _HARMLESS, landmarks)
     for _ in range(_ROUNDS - 1):
-        negatives = sorted({*negatives, *_most_offending(clean_words, classifier)})
+        negatives |= _most_offending(clean_words, classifier)
         classifier = _fit_round(suspects, negatives, classifier, landmarks)
     return classifier
 
@@ -159,23 +160,28 @@ def _suspects(uses: DataFrame, counts: DataFrame, toxic_share: float) -> pd.Data
     for_toxic, for_clean = math.log((1 - _LABEL_NOISE) / toxic_share), math.log(_LABEL_NOISE / (1 - toxic_share))
     weighed = counts.select("word", (F.col("toxic") * for_toxic + F.col("clean") * for_clean).alias("evidence"))
     strongest = Window.partitionBy("toxic_id").orderBy(F.desc("evidence"), F.xxhash64("word"))
-    found = uses.dropna().join(weighed.where(F.col("evidence") > 0), "word").withColumn("rank", F.row_number().over(strongest))
-    suspects = found.where(F.col("rank") <= _SUSPECTS_PER_TEXT).drop("clean")
+    found = uses.drop("clean").dropna().join(weighed.where(F.col("evidence") > 0), "word")
+    suspects = found.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= _SUSPECTS_PER_TEXT)
     return suspects.toArrow().to_pandas().sort_values(["toxic_id", "rank"], ignore_index=True)
 
 
-def _fit_round(suspects: pd.DataFrame, negatives: list[str], previous: WordClassifier, landmarks: int) -> WordClassifier:
+def _fit_round(
+    suspects: pd.DataFrame, negatives: dict[str, int], previous: WordClassifier, landmarks: int
+) -> WordClassifier:
     """Fit the witnesses against the clean words. The landmarks are the firmest of those and the hardest of these."""
     trust = _witnesses(suspects, previous)
     # Virtual examples teach that an insult with any character slipped in is still one.
     firmest = trust.index[trust == 1][:_GAPPED_WITNESSES]
     gapped = [f"{word[:cut]}\x01{word[cut:]}" for word in firmest for cut in range(1, len(word))]
-    hardest = [negatives[i] for i in np.argsort(-previous.margins(pa.array(negatives, pa.string())), kind="stable")]
+    clean = pa.array(negatives.keys(), pa.string())
+    hardest = clean.take(np.argsort(-previous.margins(clean), kind="stable")).to_pylist()
 
     words = [*trust.index, *gapped, *hardest]
     signs = np.repeat([1, -1], [len(trust) + len(gapped), len(hardest)])
-    costs = _COST * np.concatenate([trust, np.full(len(gapped), 0.05), np.ones(len(hardest))])
-    chosen = [*trust.index[: landmarks // 2], *hardest][:landmarks]
+    # Mistaking a common word costs many clean texts.
+    commonness = np.sqrt([min(negatives[word], 100) for word in hardest])
+    costs = _COST * np.concatenate([trust, np.full(len(gapped), _GAPPED_TRUST), commonness])
+    chosen = [*[*trust.index, *gapped][: landmarks // 3], *hardest][:landmarks]
     return fit_classifier(pa.array(words), signs, costs, pa.array(chosen))
 
 
@@ -183,19 +189,21 @@ def _witnesses(suspects: pd.DataFrame, classifier: WordClassifier) -> pd.Series:
     """The words to treat as insults, firmest first, each with a weight up to 1."""
     distinct = pa.array(suspects["word"]).dictionary_encode()
     margin = classifier.margins(distinct.dictionary)[distinct.indices.to_numpy()]
-    is_best = suspects.index.isin((suspects["evidence"] + _FIRM_EVIDENCE * margin).groupby(suspects["toxic_id"]).idxmax())
-    is_confirmed = (suspects["evidence"] >= _FIRM_EVIDENCE) & (margin > 0)
+    guilt = suspects["evidence"] + _FIRM_EVIDENCE * margin
+    is_best = suspects.index.isin(guilt.groupby(suspects["toxic_id"]).idxmax())
     # Copies of one text make all its rare words look guilty; an insult is found beside different witnesses.
     best_word = suspects["toxic_id"].map(suspects[is_best].set_index("toxic_id")["word"])
-    is_widespread = (suspects["evidence"] >= 3 * _FIRM_EVIDENCE) & (best_word.groupby(suspects["word"]).transform("nunique") > 3)
-    evidence = suspects[is_best | is_confirmed | is_widespread].groupby("word")["evidence"].first()
+    is_widespread = best_word.groupby(suspects["word"]).transform("nunique") >= 3
+    is_confirmed = (suspects["evidence"] >= _FIRM_EVIDENCE) & (is_widespread | (margin > 0))
+    evidence = suspects[is_best | is_confirmed].groupby("word")["evidence"].first()
     return np.exp(evidence.nlargest(_MAX_WITNESSES).clip(upper=_FIRM_EVIDENCE) - _FIRM_EVIDENCE)
 
 
-def _most_offending(clean_words: DataFrame, classifier: WordClassifier) -> list[str]:
+def _most_offending(clean_words: DataFrame, classifier: WordClassifier) -> dict[str, int]:
+    """The clean words with the largest margins, and how many clean texts have each."""
     spread = clean_words.repartition(clean_words.sparkSession.sparkContext.defaultParallelism)
-    scored = spread.mapInArrow(partial(_with_margins, classifier), "word string, margin double")
-    return scored.orderBy(F.desc("margin"), "word").limit(_CLEAN_WORDS_PER_ROUND).toArrow()["word"].to_pylist()
+    scored = spread.mapInArrow(partial(_with_margins, classifier), "word string, clean long, margin double")
+    return {row.word: row.clean for row in scored.orderBy(F.desc("margin"), "word").take(_CLEAN_WORDS_PER_ROUND)}
 
 
 def _with_margins(classifier: WordClassifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -133,8 +133,8 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item, as written and in lower case, since names cannot be told in a text without case."""
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).dropna().distinct()
-    templates = _templates(spellings.withColumn("spelling", F.xxhash64("text")))
+    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    templates = _templates(spellings.distinct().withColumn("spelling", F.xxhash64("text")))
     width = F.least(F.greatest(F.size("words"), F.lit(_MIN_ITEM_TOKENS)), F.lit(window))
     kinds, words = (F.slice(name, F.col("start") + 1, "width") for name in ("template", "words"))
     return _windows(templates.withColumn("width", width), window).select(

@@ -1,13 +1,15 @@
 """Writing web archives (WARC, ISO 28500), and reading them in parallel without an index.
 
 A task that starts in the middle of an archive cannot tell a record from a payload that quotes one. So
-tasks only cut the file into *pieces* at every occurrence of the magic bytes, and say where each piece
+tasks only cut the file into *pieces* at every line that opens with the magic, and say where each piece
 would have its successor if it were a record. The records are the pieces on the chain from the file's start.
 
 All bytes go through Spark's own text reader and writer, which do not decode them. Archives can
 therefore lie on any Hadoop file system, and the output of a lost task is never seen.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ _MAGIC = "WARC/1."
 _BLANK_LINE = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_SEPARATOR = f"\n{_MAGIC}"
 _CONTENT_KEY = ["file", "content_hash"]
 
 
@@ -104,7 +107,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     tasks; a ``.gz`` file is read by one. A file that is damaged or cut off raises ``BrokenArchiveError``,
     or without ``strict`` gives its records up to the damage. Empty files and folders give no rows.
     """
-    pieces = spark.read.text(path, lineSep=_MAGIC).select(
+    pieces = spark.read.text(path, lineSep=_SEPARATOR).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.xxhash64("value").alias("content_hash"),
@@ -112,7 +115,8 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     )
     candidates = store(_candidates(pieces))
     ends = candidates.where("is_closed").select("file", F.col("end").alias("successor"), F.col("piece").alias("last"))
-    records = store(candidates.join(reachable_offsets(candidates), ["file", "offset"]).join(ends, ["file", "successor"]))
+    chained = candidates.join(reachable_offsets(candidates), ["file", "offset"])
+    records = store(chained.join(ends, ["file", "successor"]))
     if strict:
         _require_whole(candidates, records)
     return _parse(_contents(pieces, candidates, records))
@@ -125,34 +129,50 @@ def _header_size(content: Column) -> Column:
 
 def _candidates(pieces: DataFrame) -> DataFrame:
     """Each piece's number, offset and end in its file, and the successor that its header claims, if it has one."""
-    text = F.col("content").cast("string")
-    header = F.substring_index(text, _BLANK_LINE, 1)
-    length = F.regexp_extract(header, r"(?s)\A[01](?=\r\n).*?\r\n(?i:Content-Length):[ \t]*(\d{1,15})[ \t]*(?:\r|\z)", 1)
+    # If a payload opens with the magic, a separator has taken the last byte of the header's blank line.
+    header = F.substring_index(F.col("content").cast("string"), _BLANK_LINE[:-1], 1)
     found = store(
         pieces.select(
             *_CONTENT_KEY,
             "block",
             F.monotonically_increasing_id().alias("order"),
-            (F.octet_length("content") + len(_MAGIC)).alias("size"),
-            (len(_MAGIC) + F.octet_length(header) + length.try_cast("long") + 2 * len(_BLANK_LINE)).alias("claimed"),
-            text.endswith(_BLANK_LINE).alias("is_closed"),
+            (F.octet_length("content") + len(_SEPARATOR)).alias("size"),
+            (F.octet_length(header) + _block_size(header) + 2 * len(_BLANK_LINE)).alias("claimed"),
+            F.regexp_extract(header, rf"\A({re.escape(_MAGIC)})?[01]\r\n", 0).alias("opening"),
+            F.substring("content", -len(_BLANK_LINE), len(_BLANK_LINE)).cast("string").alias("closing"),
         )
     )
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = found.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("pieces"))
-    before = totals.withColumns({name: F.nvl(F.sum(name).over(earlier_blocks), F.lit(0)) for name in ("bytes", "pieces")})
-
-    # The first piece is what precedes the first magic: nothing, in a sound file.
+    whole_file = Window.partitionBy("file")
+    earlier = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = found.groupBy("file", "block").agg(
+        F.zeroifnull(F.sum(F.sum("size")).over(earlier)).alias("bytes_before"),
+        F.zeroifnull(F.sum(F.count("*")).over(earlier)).alias("pieces_before"),
+        F.sum(F.count("*")).over(whole_file).alias("pieces"),
+    )
     so_far = Window.partitionBy("file", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    placed = found.join(before, ["file", "block"]).withColumns(
+    placed = found.join(blocks, ["file", "block"]).withColumns(
         {
-            "piece": F.col("pieces") + F.count("*").over(so_far),
-            "end": F.col("bytes") + F.sum("size").over(so_far) - len(_MAGIC),
+            "piece": F.col("pieces_before") + F.count("*").over(so_far),
+            "start": F.col("bytes_before") + F.sum("size").over(so_far) - F.col("size"),
         }
     )
-    offset = F.col("end") - F.col("size")
-    successor = (offset + F.col("claimed")).alias("successor")
-    return placed.select(*_CONTENT_KEY, "block", "piece", offset.alias("offset"), "end", successor, "is_closed")
+
+    # The separators took the magic of each piece but the first, and the final line feed of each but the last.
+    is_first, is_last = F.col("piece") == 1, F.col("piece") == F.col("pieces")
+    is_opened = (F.col("opening") != "") & (F.col("opening").startswith(_MAGIC) == is_first)
+    return placed.select(
+        *_CONTENT_KEY,
+        "block",
+        "piece",
+        F.when(is_first, 0).otherwise(F.col("start") - len(_MAGIC)).alias("offset"),
+        (F.col("start") + F.col("size") - len(_MAGIC) - is_last.cast("int")).alias("end"),
+        F.when(is_opened, F.col("start") + F.col("claimed")).alias("successor"),
+        F.concat("closing", F.when(is_last, "").otherwise("\n")).endswith(_BLANK_LINE).alias("is_closed"),
+    )
+
+
+def _block_size(header: Column) -> Column:
+    return F.regexp_extract(header_field(header, "Content-Length"), r"\A\d{1,15}\z", 0).try_cast("long")
 
 
 def _require_whole(candidates: DataFrame, records: DataFrame) -> None:
@@ -164,7 +184,7 @@ def _require_whole(candidates: DataFrame, records: DataFrame) -> None:
 
 
 def _contents(pieces: DataFrame, candidates: DataFrame, records: DataFrame) -> DataFrame:
-    """The bytes of each record after its magic.
+    """The bytes of each record, less what the separators around it took.
 
     Nearly all pieces are a whole record and pass without a shuffle. The rest are dropped or stitched
     together. They are recognised by content, since a second scan need not split the files as the first did.
@@ -175,11 +195,10 @@ def _contents(pieces: DataFrame, candidates: DataFrame, records: DataFrame) -> D
         (F.col("piece") == F.col("last")).alias("is_whole"),
         F.explode(F.sequence("piece", "last")).alias("piece"),
     )
-    roles = candidates.where(F.col("end") > 0).join(parts, ["file", "piece"], "left")
+    roles = candidates.join(parts, ["file", "piece"], "left")
     irregular = store(roles.where(~F.col("is_whole").eqNullSafe(True)).select(*_CONTENT_KEY).distinct())
-    regular = pieces.where(F.octet_length("content") > 0)
     if irregular.isEmpty():
-        return regular.select("file", "content")
+        return pieces.select("file", "content")
 
     irregular = broadcast_if_small(irregular, F.octet_length("file") + 64)
     in_order = F.sort_array(F.collect_list(F.struct("piece", F.col("content").cast("string").alias("content"))))
@@ -188,18 +207,19 @@ def _contents(pieces: DataFrame, candidates: DataFrame, records: DataFrame) -> D
         .dropDuplicates(_CONTENT_KEY)
         .join(roles.where(F.col("record").isNotNull()).select(*_CONTENT_KEY, "record", "piece"), _CONTENT_KEY)
         .groupBy("file", "record")
-        .agg(F.array_join(in_order["content"], _MAGIC).cast("binary").alias("content"))
+        .agg(F.array_join(in_order["content"], _SEPARATOR).cast("binary").alias("content"))
     )
-    return regular.join(irregular, _CONTENT_KEY, "left_anti").select("file", "content").union(stitched.drop("record"))
+    return pieces.join(irregular, _CONTENT_KEY, "left_anti").select("file", "content").union(stitched.drop("record"))
 
 
 def _parse(contents: DataFrame) -> DataFrame:
     gap, content, block = len(_BLANK_LINE), F.col("content"), F.col("block")
     size = _header_size(content)
+    header = F.substring(content, 1, size).cast("string")
     records = contents.select(
         "file",
-        F.concat(F.lit(_MAGIC), F.substring(content, 1, size).cast("string")).alias("header"),
-        F.substring(content, size + gap + 1, F.octet_length(content) - size - 2 * gap).alias("block"),
+        F.concat(F.when(header.startswith(_MAGIC), "").otherwise(_MAGIC), header).alias("header"),
+        F.substring(content, size + gap + 1, _block_size(header).cast("int")).alias("block"),
     )
     is_http = F.lower(header_field("header", "Content-Type")).startswith("application/http")
     return records.select(

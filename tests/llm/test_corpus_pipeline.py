@@ -19,7 +19,8 @@ def corpus(spark, tmp_path_factory):
     texts += [prose(10), f"{prose(11)} more", f"{prose(42)} {question}", "mail jo@mail.example.com now", None, ""]
     rows = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
     rows.write.parquet(f"{folder}/documents.parquet")
-    rows.selectExpr("doc_id", "int(doc_id < 6) AS toxic").where("doc_id BETWEEN 1 AND 30").write.parquet(f"{folder}/labels.parquet")
+    labels = rows.selectExpr("doc_id", "int(doc_id < 6) AS toxic").where("doc_id BETWEEN 1 AND 30")
+    labels.write.parquet(f"{folder}/labels.parquet")
     documents(spark, [question]).selectExpr("doc_id AS item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

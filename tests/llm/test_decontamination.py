@@ -27,13 +27,16 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark)
         " ".join(ITEM.split()[:9]): (False, False),
     }
     texts = [f"{prose(n)} {text} {prose(-n)}" for n, text in enumerate(cases)]
-    found = rows_of(find_leaks(documents(spark, texts), benchmark(spark, ITEM)), "doc_id", "contaminated", "reparameterised")
+    found = rows_of(
+        find_leaks(documents(spark, texts), benchmark(spark, ITEM)), "doc_id", "contaminated", "reparameterised"
+    )
     assert [row[1:] for row in found] == list(cases.values())
 
 
 def test_short_items_match_whole_and_bare_figures_only_by_value(spark):
     items = benchmark(spark, "name the capital of the moon", "yes or no", "1 1 2 3 5 8 13 21 34")
-    texts = ["now name the capital of the moon", "name the capital of the", "yes or no", "9 9 8 7 6 5 4 3 2", "1 1 2 3 5 8 13 21 34"]
+    texts = ["now name the capital of the moon", "name the capital of the", "yes or no"]
+    texts += ["9 9 8 7 6 5 4 3 2", "1 1 2 3 5 8 13 21 34"]
     found = rows_of(find_leaks(documents(spark, texts), items), "doc_id", "item_ids")
     assert [item_ids for _, item_ids in found] == [[0], [], [], [], [2]]
 

@@ -43,7 +43,9 @@ def test_inserting_and_deleting_need_only_the_fingerprint(spark):
 
 def test_likeness_follows_the_share_of_common_paragraphs_at_any_length(spark):
     spans = [(0, 0, 0), (6, 0, 6), (6, 3, 9), (6, 6, 12), (3000, 1000, 4000), (3000, 3000, 6000), (0, 0, 5)]
-    pairs = spark.createDataFrame([(paragraphs(0, end), paragraphs(*other)) for end, *other in spans], "a string, b string")
+    pairs = spark.createDataFrame(
+        [(paragraphs(0, end), paragraphs(*other)) for end, *other in spans], "a string, b string"
+    )
     found = pairs.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()
     assert [value for (value,) in found] == approx([1, 1, 1 / 3, 0, 0.5, 0, 0], abs=0.1)
 

@@ -21,7 +21,11 @@ def unigram_scores(training, texts):
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     return [
-        (len(found), sum(token in counts for token in found), approx(sum(math.log10((counts[t] + 0.1) / total) for t in found)))
+        (
+            len(found),
+            sum(token in counts for token in found),
+            approx(sum(math.log10((counts[token] + 0.1) / total) for token in found)),
+        )
         for found in map(tokens, texts)
     ]
 
@@ -32,7 +36,9 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     likelihoods, expected = [], np.zeros((8, 3))
     for symbols in sequences:
         paths = {
-            path: model.initial[path[0]] * model.emission[path, symbols].prod() * math.prod(model.transition[s] for s in pairwise(path))
+            path: model.initial[path[0]]
+            * model.emission[path, symbols].prod()
+            * math.prod(model.transition[step] for step in pairwise(path))
             for path in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(paths.values()))

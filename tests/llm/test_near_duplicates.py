@@ -36,7 +36,9 @@ def test_groups_follow_the_definition_however_they_are_split(spark, block_size):
     on_the_threshold = [" ".join(words[250:354]), " ".join(words[250:339]), prose(3, 104), prose(3, 88)]
     texts = [*around_the_threshold, *chain, *on_the_threshold, None, "", " ", "Two words", "two\tWORDS ", "É", "é"]
     rng.shuffle(texts)
-    assert rows_of(near_duplicate_groups(documents(spark, texts), 0.85, block_size=block_size)) == by_definition(texts, 85)
+    assert rows_of(
+        near_duplicate_groups(documents(spark, texts), 0.85, block_size=block_size)
+    ) == by_definition(texts, 85)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.85, 1.0])

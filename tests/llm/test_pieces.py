@@ -19,8 +19,11 @@ def field(number, content):
 def unigram_model(tmp_path):
     """A vocabulary with random scores, made up for the test, in SentencePiece's file format."""
     rng = random.Random(1)
-    spellings = [MARK, *(mark + "".join(letters) for n in (1, 2, 3) for letters in product("abc", repeat=n) for mark in ("", MARK))]
-    entries = [field(1, piece.encode()) + b"\x15" + struct.pack("<f", -rng.randrange(64, 640) / 64) for piece in spellings]
+    stems = ["".join(letters) for n in (1, 2, 3) for letters in product("abc", repeat=n)]
+    spellings = [MARK, *(mark + stem for stem in stems for mark in ("", MARK))]
+    entries = [
+        field(1, piece.encode()) + b"\x15" + struct.pack("<f", -rng.randrange(64, 640) / 64) for piece in spellings
+    ]
     unknown = field(1, b"<unk>") + b"\x18\x02"
     (tmp_path / "unigram.model").write_bytes(b"".join(field(1, entry) for entry in [unknown, *entries]))
     return str(tmp_path / "unigram.model")
@@ -49,7 +52,9 @@ def test_a_unigram_model_takes_the_path_of_the_best_score(spark, unigram_model):
 
 def test_decoding_what_no_encoder_wrote(spark):
     rows = [(0, None), (1, [1, 264, 2]), (2, [None, 10**6]), (None, [3 + 0xC3])]
-    decoded = pieces.decode_documents(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), pieces.default_model_path())
+    decoded = pieces.decode_documents(
+        spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), pieces.default_model_path()
+    )
     assert rows_of(decoded) == [(None, "�"), (0, ""), (1, "a"), (2, " ⁇  ⁇ ")]
 
 

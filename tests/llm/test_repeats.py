@@ -56,7 +56,9 @@ def test_the_interval_scan_gives_exactly_the_maximal_repeats(seed):
 def test_removal_follows_the_definition_on_odd_rows(spark, length, hot_count):
     rng, passage, long_text = random.Random(2), prose(1, 40), prose(9, 240_000)
     texts = [passage, f"{prose(2)}{passage[:50]}#", f"#{passage[:49]}#", passage[:30], passage[30:60], None, ""]
-    texts += [f"{prose(3)} {prose(3)}", "é" * 40, "è" + "é" * 60, "\0" * 70, "\0" * 90, long_text, long_text[65_500:65_600]]
+    texts += [
+        f"{prose(3)} {prose(3)}", "é" * 40, "è" + "é" * 60, "\0" * 70, "\0" * 90, long_text, long_text[65_500:65_600]
+    ]
     texts += ["".join(rng.choices(["abababab", "ab", "a"], k=40)) for _ in range(12)]
     rows = [*enumerate(texts), (None, passage), (None, prose(5)), (90, prose(5)), (90, prose(5)), (-4, long_text[-80:])]
     ids, texts = zip(*rows, strict=True)
@@ -68,8 +70,12 @@ def test_removal_follows_the_definition_on_odd_rows(spark, length, hot_count):
 def test_a_group_lists_all_its_occurrences(spark):
     shared = prose(1)[:50]
     texts = [f"{prose(n + 2)}{n}{shared}{n}" for n in range(5)] + [f"{shared}|{shared}"]
-    groups = rows_of(find_repeats(documents(spark, texts)).groups(), "doc_id", "start", "length", "occurrences", "first_doc_id")
-    assert groups == [(n, found.start(), 50, 7, 0) for n, text in enumerate(texts) for found in re.finditer(shared, text)]
+    groups = rows_of(
+        find_repeats(documents(spark, texts)).groups(), "doc_id", "start", "length", "occurrences", "first_doc_id"
+    )
+    assert groups == [
+        (n, found.start(), 50, 7, 0) for n, text in enumerate(texts) for found in re.finditer(shared, text)
+    ]
 
 
 @pytest.mark.parametrize("texts", [[], [None]])

@@ -58,14 +58,16 @@ def test_broken_markup_references_and_white_space(spark):
 def test_nulls_copies_and_an_empty_table(spark):
     copy = (7, "http://copies.example/", "<nav>menu</nav><article><div class=body><p>é same</p></div></article>")
     rows = pages(spark, [(None, None, None), (1, "no url", ""), *[copy] * 30])
-    assert rows_of(extract_main_text(rows)) == [(None, None, "", 0), (1, "no url", "", 0), *[(*copy[:2], "é same", 6)] * 30]
+    assert rows_of(extract_main_text(rows)) == [
+        (None, None, "", 0), (1, "no url", "", 0), *[(*copy[:2], "é same", 6)] * 30
+    ]
     assert extract_main_text(rows.limit(0)).isEmpty()
 
 
 def test_the_sample_pages_give_their_articles(spark, data_root):
+    def article(markup):
+        return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", markup)[0])).split())
+
     folder = f"{data_root}/sf0.01"
-    expected = [
-        (page_id, " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", markup)[0])).split()))
-        for page_id, markup in rows_of(queries.read_table(spark, folder, "pages"), "page_id", "html")
-    ]
-    assert rows_of(queries.main_texts(spark, folder), "page_id", "text") == expected
+    stored = rows_of(queries.read_table(spark, folder, "pages"), "page_id", "html")
+    assert rows_of(queries.main_texts(spark, folder), "page_id", "text") == [(n, article(page)) for n, page in stored]

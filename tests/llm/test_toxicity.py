@@ -24,7 +24,9 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    sentences = [f"{prose(n, 6)} {INSULTS[n % 3] if n % 4 == 0 else 'head of the block'} {prose(-n, 4)}" for n in range(120)]
+    sentences = [
+        f"{prose(n, 6)} {INSULTS[n % 3] if n % 4 == 0 else 'head of the block'} {prose(-n, 4)}" for n in range(120)
+    ]
     odd = [(0, 0), (0, 1), (1, None), (None, 1), (999, 1), (120, 1)]
     marked = labels(spark, [(n, int(n % 4 == 0)) for n in range(120)] + odd)
     return toxicity.fit_toxicity(documents(spark, [*sentences, None]), marked, landmarks=200)
@@ -59,7 +61,9 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark, classifier):
 def test_odd_rows_get_a_score_each_and_keep_their_columns(spark, classifier):
     rows = documents(spark, [None, "", " \n", "?!", "dimwit", "dimwit"], [1, 2, None, 4, 5, 5])
     scores = rows_of(toxicity.score_toxicity(rows, classifier))
-    assert [(doc_id, predicted) for doc_id, _, predicted in scores] == [(None, 0), (1, 0), (2, 0), (4, 0), (5, 1), (5, 1)]
+    assert [(doc_id, predicted) for doc_id, _, predicted in scores] == [
+        (None, 0), (1, 0), (2, 0), (4, 0), (5, 1), (5, 1)
+    ]
     assert all(0 < score < 1 for _, score, _ in scores)
     assert toxicity.drop_toxic(rows, classifier).columns == rows.columns
     assert toxicity.score_toxicity(rows.limit(0), classifier).isEmpty()
@@ -73,7 +77,8 @@ def test_without_a_toxic_example_everything_passes(spark, rows):
 
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter(rows_of(judged, "toxic", "predicted"))
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 0] >= 0.97 * (outcomes[0, 0] + outcomes[0, 1])

@@ -17,14 +17,17 @@ def record(payload: bytes) -> bytes:
 
 def test_pages_come_back_and_large_copies_become_revisits(spark, tmp_path, no_broadcasts):
     large, small, quoting = "é" * 500, "x" * 999, record(b"inner").decode() * 2
-    rows = [(n, f"http://a.example/{n}", text) for n, text in enumerate([large, large, small, small, None, "", quoting])]
+    rows = [
+        (n, f"http://a.example/{n}", text) for n, text in enumerate([large, large, small, small, None, "", quoting])
+    ]
     rows += [rows[1], (None, None, large), (9, "http://a.example/\r\nPage-ID: 1\r\n\r\n", "y" * 3_000_000)]
     rows += [(10, "http://a.example/WARC/1.1/", "\r\n\r\n")]
     pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
 
     def expected(page_id, _, text):
         payload, is_revisit = (text or "").encode(), text == large and page_id != 1
-        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 1) if is_revisit else ("response", None))
+        record_type, refers_to = ("revisit", 1) if is_revisit else ("response", None)
+        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), record_type, refers_to
 
     result = rows_of(queries.archived_pages(spark, str(tmp_path)))
     assert sorted(result, key=str) == sorted((expected(*row) for row in rows), key=str)

@@ -67,7 +67,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_coverage
     index = store(_item_windows(benchmark, window))
     widths = [row.width for row in index.select("width").distinct().collect()]
     texts = _templates(keyed_texts(documents)).withColumn("width", F.explode(F.lit(widths or [window])))
-    windows = _windows(texts, window).select("key", "hash", "start", F.slice("words", F.col("start") + 1, "width").alias("found"))
+    words = F.slice("words", F.col("start") + 1, "width")
+    windows = _windows(texts, window).select("key", "hash", "start", words.alias("found"))
 
     # A window of hardly anything but slots fits any table of figures, unless the values agree too.
     matches = windows.join(broadcast_if_small(index, 32 * window + 96), "hash")
@@ -76,7 +77,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_coverage
         F.arrays_zip("kind", "wanted", "found"), lambda token, at: token.withField("place", F.col("item_start") + at)
     )
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    alignments = matches.groupBy("key", "item", shift).agg(F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"))
+    aligned = F.array_distinct(F.flatten(F.collect_set(tokens)))
+    alignments = matches.groupBy("key", "item", shift).agg(aligned.alias("tokens"))
 
     slots = F.filter("tokens", lambda token: token["kind"].isin(_NUMBER, _UNIT, _NAME))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("tokens.place"))))

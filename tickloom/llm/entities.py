@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from tickloom.llm.steps import let
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima Hannah Isabel
-        Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary Olivia Patricia Priya Sarah
+    ("Latin", "female"): """Alice Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima Hannah
+        Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary Olivia Patricia Priya Sarah
         Sophie Susan Ursula""".split(),
     ("Latin", "male"): """Ahmed Andrew Antonio Carlos Charles Christopher Daniel David François George Hans Henry James
         Javier John José Joseph Juan Klaus Luis Matthew Michael Mohammed Paul Peter Pierre Rahul Richard Robert
@@ -90,17 +91,13 @@ def _scramble(value: Column, seed: Column) -> Column:
 
 
 def _invent_word(value: Column, seed: Column, attempt: int) -> Column:
-    return _scramble(F.concat(value, F.repeat(F.lower(F.right(value, F.lit(2))), attempt // _ATTEMPTS_PER_LENGTH)), seed)
+    extension = F.repeat(F.lower(F.right(value, F.lit(2))), attempt // _ATTEMPTS_PER_LENGTH)
+    return _scramble(F.concat(value, extension), seed)
 
 
-def _invent_surname(value: Column, seed: Column, attempt: int) -> Column:
-    stem, ending = F.regexp_replace(value, _GENDERED_ENDING, ""), F.regexp_extract(value, _GENDERED_ENDING, 0)
-    return F.concat(_invent_word(stem, seed, attempt), ending)
-
-
-def _invent_email(value: Column, seed: Column, attempt: int) -> Column:
-    ending = r"\.[^.]*$"
-    return F.concat(_invent_word(F.regexp_replace(value, ending, ""), seed, attempt), F.regexp_extract(value, ending, 0))
+def _invent_stem(ending: str, value: Column, seed: Column, attempt: int) -> Column:
+    stem = F.regexp_replace(value, ending, "")
+    return F.concat(_invent_word(stem, seed, attempt), F.regexp_extract(value, ending, 0))
 
 
 def _invent_digits(value: Column, seed: Column, attempt: int) -> Column:
@@ -119,7 +116,8 @@ def _invent_card(value: Column, seed: Column, attempt: int) -> Column:
         total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term))
         return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
-    return let(F.concat(F.left(value, F.lit(1)), F.substr(_invent_digits(value, seed, attempt), F.lit(3))), with_check_digit)
+    account = F.substr(_invent_digits(value, seed, attempt), F.lit(3))
+    return let(F.concat(F.left(value, F.lit(1)), account), with_check_digit)
 
 
 def _invent_address(value: Column, seed: Column, attempt: int) -> Column:
@@ -155,7 +153,7 @@ _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]
 IDENTIFIERS = {
     "email": Kind(
         r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
-        _invent_email,
+        partial(_invent_stem, r"\.[^.]*$"),
         value=F.lower,
         render=_in_case_of,
     ),
@@ -174,4 +172,4 @@ IDENTIFIERS = {
         label=r"(?:\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?)?",
     ),
 }
-SURNAME = Kind(NAME_WORD, _invent_surname)
+SURNAME = Kind(NAME_WORD, partial(_invent_stem, _GENDERED_ENDING))

@@ -43,7 +43,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     filled = np.flatnonzero(sizes)
     for part in arrays.bounded_slices(sizes[filled], _SHINGLES_AT_ONCE):
         rows = filled[part]
-        values, starts = np.concatenate([sets[row] for row in rows]).astype(np.uint32), arrays.offsets_of(sizes[rows])[:-1]
+        values = np.concatenate([sets[row] for row in rows]).astype(np.uint32)
+        starts = arrays.offsets_of(sizes[rows])[:-1]
         result[rows] = np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in _PERMUTATIONS])
     return result
 
@@ -52,7 +53,8 @@ def hamming_radius(threshold: float, miss_probability: float) -> int:
     """The fewest differing signature places that a pair exactly at the threshold exceeds that rarely."""
     within = 0.0
     for radius in range(SIGNATURE_LENGTH):
-        within += math.comb(SIGNATURE_LENGTH, radius) * (1 - threshold) ** radius * threshold ** (SIGNATURE_LENGTH - radius)
+        agreeing = SIGNATURE_LENGTH - radius
+        within += math.comb(SIGNATURE_LENGTH, radius) * (1 - threshold) ** radius * threshold**agreeing
         if 1 - within <= miss_probability:
             return radius
     return SIGNATURE_LENGTH

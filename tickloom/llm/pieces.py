@@ -64,7 +64,8 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
         decoder = _Decoder(Vocabulary(**shared.value))
         for batch in batches:
             for rows in arrays.bounded_slices(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), _BATCH_IDS):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": decoder.decode(batch["token_ids"][rows])})
+                texts = decoder.decode(batch["token_ids"][rows])
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": texts})
 
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
     decoded = ids.mapInArrow(decode, "doc_id long, text binary")

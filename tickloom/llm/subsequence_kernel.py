@@ -103,7 +103,8 @@ def fit_classifier(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landma
     whitening = eigenvectors[:, is_stable] / np.sqrt(eigenvalues[is_stable])
     features = np.ones((len(words), whitening.shape[1] + 1), np.float32)
     for start in range(0, len(words), _WORDS_AT_ONCE):
-        features[start : start + _WORDS_AT_ONCE, :-1] = gram(words[start : start + _WORDS_AT_ONCE], landmarks) @ whitening
+        rows = slice(start, start + _WORDS_AT_ONCE)
+        features[rows, :-1] = gram(words[rows], landmarks) @ whitening
     solution = _solve(features, signs, costs)
 
     index = subsequences(landmarks)

@@ -15,7 +15,7 @@ _DIVERSE = -1
 
 
 class Repeats(NamedTuple):
-    """Repeat n has ``length[n]`` bytes and the occurrences ``offsets[n]:offsets[n + 1]`` of ``string`` and ``start``."""
+    """Repeat n has ``length[n]`` bytes, and occurs at ``offsets[n]:offsets[n + 1]`` of ``string`` and ``start``."""
 
     length: np.ndarray
     offsets: np.ndarray
@@ -80,7 +80,7 @@ def _sort_suffixes(
 
 
 def _diverse_intervals(rows: list[int], shared_with_next: list[int], left: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Walk the interval tree bottom up with a stack, and give (length, first row, last row) of the left-diverse nodes."""
+    """Walk the interval tree bottom up with a stack, for (length, first row, last row) of its left-diverse nodes."""
     stack: list[list[int]] = []
     for row, depth, context in zip(rows, shared_with_next, left, strict=True):
         first = row

@@ -85,7 +85,8 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     for attempt in range(_MAX_ATTEMPTS):
         draws = store(pending.withColumn("surrogate", _draw(key, attempt)))
         taken = found.select(F.col("value").alias("surrogate")).union(assigned.select("surrogate"))
-        claims = draws.join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min(F.struct(_ENTITY)).alias("first"))
+        free = draws.join(taken, "surrogate", "left_anti")
+        claims = free.groupBy("surrogate").agg(F.min(F.struct(_ENTITY)).alias("first"))
         granted = store(claims.select("first.*", "surrogate"))
         assigned = assigned.union(granted)
         pending = draws.join(granted, _ENTITY, "left_anti").select(_ENTITY)

@@ -221,11 +221,21 @@ def test_segments_are_close_to_the_best_of_all_groupings(spark):
     assert assert_settled(result) <= 1.1 * (np.sum(points**2) - explained.sum(axis=1).max())
 
 
-def test_all_coins_refine_the_segments_that_a_sample_seeded(spark, monkeypatch):
-    monkeypatch.setattr(segments, "_SEEDING_SAMPLE", 12)
-    rng = np.random.default_rng(5)
-    summary = small_frame(spark, [(f"c{n}", 20, *rng.random(3)) for n in range(100)], SUMMARY)
-    assert_settled(collected(segments.coin_segments(summary), "coin_id"))
+def test_tied_coins_weigh_in_with_their_number(spark):
+    triples = {(0, 2, 5): 1, (1, 0, 3): 20, (2, 1, 2): 40, (3, 3, 4): 1, (4, 4, 1): 1, (5, 5, 0): 1}
+    rows = [(f"{triple}{n}", 20, *map(float, triple)) for triple, coins in triples.items() for n in range(coins)]
+    result = collected(segments.coin_segments(small_frame(spark, rows, SUMMARY)), "coin_id")
+    assert assert_settled(result) == approx(0.455, abs=0.001)
+
+
+def test_segments_are_as_tight_as_planted_groups_among_many_distinct_coins(spark):
+    rng, corners = np.random.default_rng(5), [(0, 0, 0), (0, 9, 9), (9, 0, 9), (9, 9, 0)]
+    rows = [(f"{n % 4}-{n}", 20, *(corners[n % 4] + rng.random(3))) for n in range(1200)]
+    result = collected(segments.coin_segments(small_frame(spark, rows, SUMMARY)), "coin_id")
+    points = result[list(segments.SCORES)]
+    planted_cost = ((points - points.groupby(result.coin_id.str[0]).transform("mean")) ** 2).to_numpy().sum()
+    assert assert_settled(result) <= planted_cost + 1e-9
+    assert set(result.segment) == {1, 2, 3, 4}
 
 
 def test_few_distinct_scores_get_a_segment_each(spark):

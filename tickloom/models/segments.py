@@ -1,9 +1,10 @@
 """Segments of coins with similar return and risk, by k-means on their percentile scores."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,10 @@ from tickloom.sources.scratch import materialize
 
 SCORES = {"return_score": "total_return", "volatility_score": "volatility_ann", "drawdown_score": "max_drawdown"}
 
-# K-means ends in a local optimum, so many starts compete on a sample of fixed size before all coins refine the best.
+# K-means ends in a local optimum, so many starts compete. One pass over the coins advances them all.
 _STARTS = 48
-_SEEDING_SAMPLE = 1_000
 _SETTLED = 1e-4
-_MAX_PASSES = 300
+_MAX_PASSES = 1_000
 
 
 def percentile_scores(summary: DataFrame) -> DataFrame:
@@ -40,46 +40,70 @@ def coin_segments(summary: DataFrame, segments: int = 4, min_days: int = 16, see
     """The coins of a risk summary with their scores and a ``segment``, numbered from the lowest mean return score."""
     scores = percentile_scores(summary.where(F.col("n_days") >= min_days))
     coins = materialize(scores).withColumn("point", F.array(*SCORES))
-    sample = coins.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(_SEEDING_SAMPLE).collect()
-    if not sample:
+    points = materialize(coins.groupBy(*SCORES).agg(F.array(F.count("*").cast("double"), *SCORES).alias("weighted")))
+    if not (distinct_points := points.count()):
         return coins.drop("point").withColumn("segment", F.lit(1))
-
-    centres = _best_start(np.array([row.point for row in sample]), min(segments, len(sample)), seed)
-    centres = _settle(centres, lambda current: sum_over_rows(coins, "point", partial(_member_sums, centres=current)))
+    centres = _best_centres(points, min(segments, distinct_points), np.random.default_rng(seed))
     return coins.withColumn("segment", _nearest_centre(np.array(sorted(centres.tolist())))).drop("point")
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _best_centres(points: DataFrame, segments: int, random: np.random.Generator) -> np.ndarray:
+    """Lloyd's algorithm from k-means++ starts, all on all the points, each of which is [coins, score, ...].
+
+    A centre that is not drawn yet, or has lost all its members, is NaN and is drawn anew.
+    """
+    starts = np.full((_STARTS, segments, len(SCORES)), np.nan)
+    settled = []
+    for _ in range(_MAX_PASSES):
+        while (is_missing := np.isnan(starts[:, :, 0])).any():
+            lacking = np.flatnonzero(is_missing.any(axis=1))
+            starts[lacking, is_missing[lacking].argmax(axis=1)] = _draw_centres(points, starts[lacking], random)
+        sums = sum_over_rows(points, "weighted", partial(_member_sums, starts=starts)).reshape(*starts.shape[:2], -1)
+        moved = sums[:, :, 2:] / np.where(sums[:, :, :1] > 0, sums[:, :, :1], np.nan)
+        has_settled = np.abs(moved - starts).max(axis=(1, 2)) <= _SETTLED
+        settled += zip(sums[has_settled, :, 1].sum(axis=1), starts[has_settled], strict=True)
+        starts = moved[~has_settled]
+        if not len(starts):
+            return min(settled, key=lambda result: round(result[0], 12))[1]
+    raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
-def _member_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the count and the coordinate sums of the points nearest to it."""
-    is_member = _squared_distances(points, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
-    return is_member @ np.column_stack([np.ones(len(points)), points])
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _settle(centres: np.ndarray, member_sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Lloyd's algorithm: move each centre to the mean of its members until none moves noticeably."""
-    for _ in range(_MAX_PASSES):
-        sums = member_sums(centres).reshape(len(centres), -1)
-        previous, centres = centres, np.where(sums[:, :1] > 0, sums[:, 1:] / np.maximum(sums[:, :1], 1), centres)
-        if np.abs(centres - previous).max() <= _SETTLED:
-            break
-    return centres
-
-
-def _best_start(points: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    """The tightest result of several k-means++ starts on distinct points."""
-    random = np.random.default_rng(seed)
-    results = []
-    for _ in range(_STARTS):
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < segments:
-            remoteness = _squared_distances(points, centres).min(axis=1)
-            centres = np.vstack([centres, points[random.choice(len(points), p=remoteness / remoteness.sum())]])
-        results.append(_settle(centres, partial(_member_sums, points)))
-    return min(results, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+def _member_sums(block: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each centre of each start: its coins, their squared distances to it, and their coordinates, summed."""
+    sums = []
+    for centres in starts:
+        distances = _squared_distances(block[:, 1:], centres)
+        members = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * block[:, 0]
+        sums.append(members @ np.column_stack([np.ones(len(block)), distances.min(axis=1), block[:, 1:]]))
+    return np.array(sums)
+
+
+def _draw_centres(points: DataFrame, starts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each start a point, drawn in proportion to its coins times its squared distance from the start's centres.
+
+    Each point waits an exponential time at that rate and the first wins. The times come from the point's
+    hash, so a task that is done again draws the same.
+    """
+    scramblers = random.integers(2**63, size=len(starts), dtype=np.uint64) * 2 + 1
+
+    def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            block = batch["weighted"].flatten().to_numpy().reshape(len(batch), -1)
+            uniform = ((scramblers[:, None] * batch["lot"].to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
+            distances = (_squared_distances(block[:, 1:], centres) for centres in starts)
+            remoteness = np.array([np.fmin.reduce(each, axis=1, initial=len(SCORES)) for each in distances])
+            speeds = block[:, 0] * remoteness / -np.log(uniform)
+            winners = block[speeds.argmax(axis=1), 1:].tolist()
+            yield pa.record_batch({"start": np.arange(len(starts)), "speed": speeds.max(axis=1), "point": winners})
+
+    lots = points.withColumn("lot", F.xxhash64("weighted"))
+    arrivals = lots.mapInArrow(first_arrivals, "start long, speed double, point array<double>")
+    fastest = arrivals.groupBy("start").agg(F.max(F.struct("speed", "point")))
+    return np.array([winner.point for _, winner in sorted(fastest.collect())])
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:

@@ -3,14 +3,19 @@ from tickloom.cli import main
 from tickloom.operators.candles import fact_from_raw
 from tickloom.operators.watermarks import batch_watermarks
 from tickloom.plans.lake import Lake
-from tickloom.sources.landing import scan_raw_prices
+from tickloom.sources.dataset import Dataset
 from tickloom.streaming.recomputed import LiveCandles
+from tickloom.streaming.routing import PayloadLanding
 
 
 def test_a_run_exits_with_0_only_if_it_could_export(spark, odd_market_dir, tmp_path, capsys):
     lake = ["--lake", f"{tmp_path}/lake"]
     assert main(["run", *lake, "--data", odd_market_dir]) == 0
     assert "coin_dimension: exported (2 rows)" in capsys.readouterr().out
+    assert main(["serve", "coverage", "--exports", f"{tmp_path}/lake/exports"]) == 0
+    assert "data_through" in capsys.readouterr().out
+    assert main(["obsolete", *lake]) == 0
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/lake/exports/_attempts/write=0"]
 
     assert main(["build", *lake, "--coin-archive", f"{odd_market_dir}/raw_coins.parquet"]) == 1
     assert "coin_dimension: skipped (behind stage_coins)" in capsys.readouterr().out
@@ -31,7 +36,18 @@ def test_the_single_steps_work_on_one_lake(spark, odd_market_dir, tmp_path):
 
     assert main(["ingest", *options, "--data", odd_market_dir]) == 0
     assert main(["stream", "candles", *options]) == 0
-    assert main(["compact", *options]) == 0
     fact = fact_from_raw(lake.raw_prices())
+    assert main(["compact", *options]) == 0
     assert_same_rows(LiveCandles(spark, lake.live_path("candles")).read(), fact)
-    assert_same_rows(fact_from_raw(scan_raw_prices(spark, lake.compacted_path)), fact)
+    assert_same_rows(fact_from_raw(lake.raw_prices()), fact)
+
+
+def test_a_stream_follows_archives_and_streamed_prices_at_the_grain_given(spark, odd_market_dir, tmp_path):
+    data = Dataset(spark, odd_market_dir)
+    lake = Lake(spark, str(tmp_path), (data.path("raw_prices"),))
+    command = ["stream", "candles", "--lake", lake.root, "--price-archive", *lake.price_archive, "--grain", "day"]
+    assert main(command) == 0
+    PayloadLanding(spark, lake.root).apply(data.chart_payloads(), 0)
+    assert main(command) == 0
+    assert_same_rows(LiveCandles(spark, lake.live_path("candles")).read(), fact_from_raw(lake.raw_prices()))
+    assert any(not folder.name.endswith("-01") for folder in tmp_path.glob("live/candles/table/*/period=*"))

@@ -6,7 +6,7 @@ from pytest import approx
 
 from tests.builders import day, log_returns, rows_of
 from tests.comparison import assert_same_rows
-from tickloom.operators import correlations, serving
+from tickloom.operators import comovement, correlations, serving
 
 
 def noise(days, seed):
@@ -62,6 +62,20 @@ def test_current_correlations_are_the_marts_newest_rows(spark, ragged):
     assert_same_rows(correlations.current_correlations(returns, block_coins=3), expected)
 
 
+def test_reducing_inside_the_tiles_changes_no_answer(spark):
+    rng, market = np.random.default_rng(3), np.array(noise(150, 9))
+    series = {f"c{n:02}": (market * (n % 3 - 1) + np.array(noise(150, n)) * (n % 4) / 2).tolist() for n in range(24)}
+    series |= {f"sparse{n}": [*(value if rng.random() < 0.3 else None for value in market[:-1]), 1.0] for n in range(3)}
+    returns = log_returns(spark, series)
+    current = correlations.CurrentPairs.of(correlations.Tiles.of(returns, block_coins=10))
+    latest = spark.createDataFrame(serving.latest_correlations(correlations.coin_correlations(returns)).toArrow())
+    for answer in (
+        comovement.top_correlated_peers, comovement.correlation_clusters, comovement.correlation_spanning_tree
+    ):
+        assert_same_rows(answer(current), answer(latest))
+    assert_same_rows(current.matrix(), serving.correlation_matrix(serving.mirror_pairs(latest)))
+
+
 def test_the_newest_date_can_be_older_than_the_newest_returns(spark):
     # The coins c and d are the last to trade, but mostly on alternate days.
     series = {"a": noise(15, 1), "b": noise(15, 2)}

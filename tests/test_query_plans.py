@@ -7,8 +7,11 @@ import pytest
 from tests.builders import at, day, price, raw_prices
 from tickloom.operators import payloads
 from tickloom.operators.candles import fact_from_raw
+from tickloom.plans import warehouse
+from tickloom.plans.dashboard import Dashboard
 from tickloom.plans.layers import Layers
 from tickloom.queries.catalog import all_queries
+from tickloom.queries.lakes import lake_over
 from tickloom.sources import landing
 
 
@@ -80,6 +83,53 @@ def test_pair_days_are_never_shuffled(query_plan):
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange") and "Join" not in plan
 
 
+@pytest.mark.parametrize("name", ["rolling_correlation", "rolling_observations", "min_observations"])
+def test_the_pair_steps_shuffle_only_packed_series(query_plan, name):
+    plan = query_plan(name)
+    assert plan.index("Window") < plan.index("Join") < plan.index("Exchange")
+
+
+@pytest.fixture
+def executed_plans(spark, data_root, configure):
+    """The plan of every action that a query takes on the way to its result."""
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    configure("spark.sql.ui.explainMode", "simple")
+    configure("spark.sql.adaptive.enabled", "false")
+
+    def newest_executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(60)
+        return [executions.apply(n) for n in range(executions.size())]
+
+    def run(name):
+        earlier = {execution.executionId() for execution in newest_executions()}
+        all_queries()[name](spark, f"{data_root}/sf0.001").collect()
+        return [found.physicalPlanDescription() for found in newest_executions() if found.executionId() not in earlier]
+
+    return run
+
+
+@pytest.mark.parametrize(("name", "scans"), [("build_warehouse", 1), ("quality_report", 1), ("cross_rates", 2)])
+def test_raw_prices_are_neither_cached_nor_scanned_again(executed_plans, name, scans):
+    plans = "".join(executed_plans(name))
+    assert len(re.findall(r"FileScan .*raw_prices\.parquet", plans)) == scans
+    assert "InMemoryTableScan" not in plans
+
+
+def test_the_lookback_reaches_the_scan(query_plan):
+    plan = query_plan("lookback_slice")
+    assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(ts_ms," in plan
+
+
+def test_serving_reads_only_exports_and_one_date_of_the_correlations(spark, data_root, plan_of):
+    lake = lake_over(spark, f"{data_root}/sf0.001")
+    warehouse.build_unchecked(lake)
+    warehouse.export_warehouse(lake)
+    scans = re.findall("FileScan .*", plan_of(Dashboard(spark, lake.exports_path, "any").figures()))
+    assert not any("raw_" in scan or "/marts/" in scan for scan in scans)
+    assert ["EqualTo(price_date," in scan for scan in scans if "coin_correlations" in scan] == [True]
+
+
 def test_a_top_ten_is_cut_before_the_shuffle(query_plan):
     assert re.search("WindowGroupLimit .*Partial", query_plan("top_movers"))
 

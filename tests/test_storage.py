@@ -11,7 +11,7 @@ from tickloom.operators.staging import stage_prices
 from tickloom.plans.compaction import compact_raw_prices
 from tickloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from tickloom.session import small_frame
-from tickloom.sources import drift, exports, landing, scratch
+from tickloom.sources import drift, exports, filesystem, landing, scratch
 from tickloom.sources.tables import DatedTable, VersionedTable
 
 DAILY = schema_of(coin_id=STRING, price_date=DATE, value=DOUBLE)
@@ -31,13 +31,15 @@ def test_an_upsert_replaces_by_key_and_leaves_other_periods_alone(spark, tmp_pat
     table = DatedTable(spark, f"{tmp_path}/table", DAILY, grain=grain)
     assert (table.exists(), table.newest_date(), table.read().count()) == (False, None, 0)
     table.rebuild(daily(spark, ("a", 0, 1.0), ("a", 40, 2.0), ("b", 40, 3.0)))
-    january = data_files(tmp_path / "table" / f"{grain}=2025-01-01")
+    first_files = data_files(tmp_path)
 
     for reopened_as in ("month", "day"):
         table = DatedTable(spark, table.path, DAILY, grain=reopened_as)
         table.upsert(daily(spark, ("a", 40, 9.0), ("c", 70, 4.0)))
         assert_same_rows(table.read(), daily(spark, ("a", 0, 1.0), ("a", 40, 9.0), ("b", 40, 3.0), ("c", 70, 4.0)))
-    assert january and data_files(tmp_path / "table" / f"{grain}=2025-01-01") == january
+    assert first_files.items() < data_files(tmp_path).items()
+    assert "period=2025-01-01" not in {file.parent.name for file in data_files(tmp_path).keys() - first_files}
+    assert table.obsolete_folders() == [f"{table.path}/write=1"]
     assert table.newest_date() == day(70)
 
 
@@ -78,6 +80,24 @@ def test_exporting_again_leaves_no_old_rows_and_keeps_the_schema(spark, tmp_path
     assert exports.read_mart(spark, str(tmp_path), "mart").schema == DAILY
 
 
+def test_a_failed_export_leaves_all_the_old_ones_readable(spark, tmp_path):
+    old, new = daily(spark, ("a", 0, 1.0)), daily(spark, ("a", 0, 2.0))
+    exports.export_marts(spark, {"first": old, "second": old}, str(tmp_path))
+    with pytest.raises(Exception, match="executor lost"):
+        exports.export_marts(spark, {"first": new, "second": failing(new)}, str(tmp_path))
+    for name in ("first", "second"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), old)
+
+
+def test_an_export_that_stops_between_its_renames_still_serves_the_old_one(spark, tmp_path, monkeypatch):
+    exports.export_marts(spark, {"mart": daily(spark, ("a", 0, 1.0))}, str(tmp_path))
+    moves = [filesystem.move]
+    monkeypatch.setattr(filesystem, "move", lambda *paths: moves.pop()(*paths))
+    with pytest.raises(IndexError):
+        exports.export_marts(spark, {"mart": daily(spark)}, str(tmp_path))
+    assert exports.read_mart(spark, str(tmp_path), "mart").count() == 1
+
+
 def test_landing_appends_under_one_stamp_and_skips_an_empty_batch(spark, tmp_path):
     folder, rows = tmp_path / "prices", raw_prices(spark, [price("a", at(0), None), price("a", at(40), 1.0)])
     assert not landing.land_prices(rows.limit(0), str(folder), "first")
@@ -96,9 +116,8 @@ def test_loose_files_still_count_after_a_batch_lands_beside_them(spark, tmp_path
     assert rows_of(landing.scan_raw_prices(spark, str(tmp_path)), "coin_id") == [("landed",), ("loose",)]
 
 
-@pytest.mark.parametrize("many_files", [2, 64])
-def test_files_of_different_types_are_read_as_one_table(spark, tmp_path, monkeypatch, many_files):
-    monkeypatch.setattr(drift, "_MANY_FILES", many_files)
+@pytest.mark.parametrize("n_files", [5, 63, 64])
+def test_files_of_different_types_are_read_as_one_table(spark, tmp_path, n_files):
     folder = tmp_path / "with space"
     folder.mkdir()
     files = [
@@ -111,9 +130,10 @@ def test_files_of_different_types_are_read_as_one_table(spark, tmp_path, monkeyp
         },
         {"coin_id": ["untyped"], "rank": [None], "supply": [None]},
         {"coin_id": ["narrow"], "rank": pa.array([3], pa.int32())},
+        *[{"coin_id": ["unsigned"], "rank": pa.array([2**32 - 1], pa.uint32())}] * (n_files - 4),
     ]
     for number, columns in enumerate(files):
-        pq.write_table(pa.table(columns), folder / f"{number}.parquet")
+        pq.write_table(pa.table(columns), folder / f"[{number}].parquet")
 
     schema = schema_of(coin_id=STRING, rank=LONG, supply=DOUBLE)
     expected = [
@@ -123,6 +143,7 @@ def test_files_of_different_types_are_read_as_one_table(spark, tmp_path, monkeyp
         ("nan", None, None),
         ("untyped", None, None),
         ("narrow", 3, None),
+        *[("unsigned", 2**32 - 1, None)] * (n_files - 4),
     ]
     assert_same_rows(drift.scan_mixed_types(spark, schema, str(folder)), small_frame(spark, expected, schema))
     assert drift.scan_mixed_types(spark, schema, f"{tmp_path}/missing").isEmpty()

@@ -4,10 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, price, raw_prices, rows_of
+from tests.builders import at, data_files, day, price, raw_coins, raw_prices, rows_of, universe
 from tests.comparison import assert_same_rows, run_sql
 from tickloom import schemas
+from tickloom.functions.time import utc_date
+from tickloom.plans.ingest import ingest_all_prices
 from tickloom.queries.catalog import sql_for
+from tickloom.session import small_frame
+from tickloom.sources.commits import Commits
 from tickloom.sources.dataset import Dataset
 from tickloom.streaming.job import landed_files
 from tickloom.streaming.merged import FeedSessions, LiveDimension, PriceBoard
@@ -113,10 +117,53 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 def test_a_session_grows_into_a_new_month_and_older_months_are_left_alone(spark, tmp_path):
     job, end_of_february = FeedSessions(spark, str(tmp_path)), at(59, hours=-1)
     job.apply(raw_prices(spark, [price("a", at(), 1.0), price("a", end_of_february, 1.0)]), 0)
-    january = data_files(f"{job.table.path}/month=2025-01-01")
+    first_files = data_files(job.table.path)
     job.apply(raw_prices(spark, [price("a", at(59, hours=5), 1.0)]), 1)
     assert rows_of(job.read()) == [("a", at(), at(), 1), ("a", end_of_february, at(59, hours=5), 2)]
-    assert january and data_files(f"{job.table.path}/month=2025-01-01") == january
+    assert first_files.items() < data_files(job.table.path).items()
+    assert [file.parent.name for file in data_files(job.table.path).keys() - first_files] == ["period=2025-03-01"]
+
+
+def test_sessions_survive_a_stop_between_two_periods(spark, tmp_path, monkeypatch):
+    def stop_after_january(commits, write, **record):
+        february = tmp_path / "table" / f"write={write}" / "period=2025-02-01"
+        february.rename(tmp_path / "never arrived")
+        raise OSError("power cut")
+
+    job, batch = FeedSessions(spark, str(tmp_path)), raw_prices(spark, [price("a", at(), 1.0), price("a", at(40), 1.0)])
+    job.apply(batch, 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Commits, "publish", stop_after_january)
+        job.apply(batch, 1)
+    assert rows_of(job.read(), "n_rows") == [(1,), (1,)]
+    job.apply(batch, 1)
+    assert rows_of(job.read()) == [("a", at(), at(), 2), ("a", at(40), at(40), 2)]
+
+
+@pytest.mark.parametrize("job_type", [LiveCandles, SlidingRanges, JumpAlerts, LoadMatches, FeedSessions])
+def test_a_batch_of_one_row_writes_only_the_days_it_can_affect(spark, tmp_path, job_type):
+    job, snapshots = job_type(spark, str(tmp_path)), [raw_coins(spark, [])] * (job_type is LoadMatches)
+    history = [price(c, at(n, minutes=m), 1.0 + m, loaded=at(n)) for c in "ab" for n in range(20) for m in (0, 1)]
+    deliver(job, raw_prices(spark, history), *snapshots)
+    before = data_files(tmp_path)
+    deliver(job, raw_prices(spark, [price("a", at(9, minutes=2), 9.0, loaded=at(9))]), *snapshots)
+
+    assert before.items() < data_files(tmp_path).items()
+    for folder, time in (("table", job.table.time_column), ("seen_files", "day"))[: 1 + (job_type is not FeedSessions)]:
+        written = spark.read.parquet(*map(str, data_files(tmp_path / folder).keys() - before))
+        days = written.select(utc_date(F.col(time).cast("timestamp")))
+        assert set(rows_of(days)) <= {(day(8),), (day(9),), (day(10),)}
+
+
+def test_reruns_and_stream_batches_share_one_quarantine(spark, tmp_path):
+    # The broken responses are made up for the test.
+    job = PayloadLanding(spark, str(tmp_path))
+    of_run, of_stream = (small_frame(spark, [("a", text, at().isoformat())], schemas.CHART_PAYLOADS) for text in "<{")
+    for _ in range(2):
+        ingest_all_prices(job.lake, of_run, universe(spark, "a"))
+    job.apply(of_stream, 0)
+    assert rows_of(spark.read.parquet(job.lake.quarantine_path("chart")), "payload") == [("<",), ("{",)]
+    assert_same_rows(job.lake.quarantined("chart"), of_run.union(of_stream))
 
 
 def test_a_table_that_is_ahead_of_its_stream_is_noticed(spark, tmp_path):
@@ -132,7 +179,7 @@ def test_unreadable_responses_are_set_aside_once(spark, odd_market_dir, tmp_path
         job.apply(Dataset(spark, odd_market_dir).chart_payloads(), 0)
     expected = f"SELECT coin_id, payload, _loaded_at FROM ({sql_for('chart_responses')}) WHERE NOT is_readable"
     assert_same_rows(
-        spark.read.parquet(job.lake.quarantine_path("chart")).drop("batch"), run_sql(expected, odd_market_dir)
+        spark.read.parquet(job.lake.quarantine_path("chart")).drop("delivery"), run_sql(expected, odd_market_dir)
     )
 
 

@@ -9,8 +9,9 @@ from tickloom import schemas
 from tickloom.operators import audits
 from tickloom.operators.candles import fact_from_raw
 from tickloom.operators.checks import Suite
+from tickloom.operators.correlations import coin_correlations
 from tickloom.operators.metrics import coin_metrics
-from tickloom.plans import daily, refresh, warehouse
+from tickloom.plans import compaction, daily, refresh, warehouse
 from tickloom.plans.lake import MARTS, Lake
 from tickloom.session import small_frame
 from tickloom.sources import exports, landing
@@ -125,6 +126,67 @@ def test_a_failed_check_protects_its_own_chain_and_lets_the_other_go_on(lake):
     assert data_files(f"{lake.root}/marts") == marts
 
 
+def test_a_bad_row_of_any_date_blocks_an_incremental_build_every_time(spark, lake):
+    land(lake, at(20), [price("a", at(n), 1.0) for n in range(20)])
+    assert warehouse.build_warehouse(lake).passed
+    land(lake, at(21), [price(None, at(1), 1.0), ("a", None, 1.0, None, None, "")])
+    for _ in range(2):
+        staged = warehouse.build_warehouse(lake).models["stage_prices"]
+        assert staged.n_rows == 22
+        assert {check for check, count in staged.violations.items() if count} == {
+            "not_null_coin_id", "not_null_price_at"
+        }
+
+
+def test_a_custom_key_of_the_staged_prices_counts_each_repeated_value_once(lake):
+    land(lake, at(9), [price("a", at(n), usd) for n, usd in enumerate([1.0, 1.0, 1.0, 2.0, 2.0, 3.0])])
+    report = warehouse.build_warehouse(lake, suites={"stage_prices": Suite(unique_key=["price_usd"])})
+    assert report.models["stage_prices"].violations == {"unique_key": 2}
+
+
+def test_no_snapshot_lands_if_the_prices_fail(spark, lake):
+    # The responses, and the stamp that lacks its zone, are made up for the test.
+    charts = small_frame(spark, [("a", "{}", "2025-01-01T00:00:00")], schemas.CHART_PAYLOADS)
+    markets = small_frame(spark, [(at().isoformat(), '[{"id":"a"}]')], schemas.MARKET_PAYLOADS)
+    with pytest.raises(ValueError, match="offset"):
+        daily.daily_run(lake, charts, markets, universe(spark, "a"))
+    assert lake.raw_coins().isEmpty()
+
+
+def test_refreshed_correlations_equal_a_rebuild_and_earlier_dates_stay_unwritten(spark, lake):
+    third = [row for n in range(22) for row in full_day("c", n, 10.0 + n % 7)]
+    land(lake, at(30), history(22) + third)
+    lake.coin_correlations.rebuild(coin_correlations(coin_metrics(fact_from_raw(lake.raw_prices()))))
+    before = data_files(lake.coin_correlations.path)
+
+    land(lake, at(31), [price("c", at(19, hours=23), 50.0)])
+    metrics = coin_metrics(fact_from_raw(lake.raw_prices()))
+    touched = universe(spark, "c").withColumn("first_touched", F.lit(day(19)))
+    for _ in range(2):
+        refresh.refresh_coin_correlations(metrics, touched, lake.coin_correlations)
+        assert_same_rows(lake.coin_correlations.read(), coin_correlations(metrics))
+    written = spark.read.parquet(*map(str, data_files(lake.coin_correlations.path).keys() - before))
+    assert set(rows_of(written, "price_date")) == {(day(19),), (day(20),), (day(21),)}
+
+
+def test_a_compacted_lake_reads_its_copy_and_later_batches_but_no_covered_file(spark, tmp_path):
+    archived = [price("a", at(hours=hour), 1.5, 1000.0) for hour in range(4)]
+    for row, cap_type in zip(archived, ["long", "double"] * 2, strict=True):
+        typed = raw_prices(spark, [row]).withColumn("market_cap_usd", F.col("market_cap_usd").cast(cap_type))
+        typed.write.parquet(f"{tmp_path}/archive", "append")
+    lake = Lake(spark, f"{tmp_path}/lake", (f"{tmp_path}/archive",), mixed_types=True)
+    assert_same_rows(lake.raw_prices().drop("price_month"), raw_prices(spark, archived))
+
+    landed = [price("a", at(1, hours=hour), 2.0) for hour in range(3)]
+    for row in landed[:2]:
+        land(lake, at(400), [row])
+        compaction.compact_lake(lake)
+    for covered in (*data_files(tmp_path / "archive"), *data_files(lake.prices_path)):
+        covered.write_text("spoiled for the test, so that reading it would fail")
+    land(lake, at(400), landed[2:])
+    assert_same_rows(lake.raw_prices().drop("price_month"), raw_prices(spark, archived + landed))
+
+
 def test_nothing_is_written_behind_a_mart_that_fails_a_custom_check(lake):
     land(lake, at(20), history(2))
     report = warehouse.build_warehouse(lake, suites={"candle_fact": Suite({"cheap": F.col("close_usd") > 10})})

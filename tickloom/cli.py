@@ -5,14 +5,19 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tickloom import schemas
 from tickloom.plans import ingest, warehouse
-from tickloom.plans.compaction import compact_raw_prices
+from tickloom.plans.compaction import compact_lake
 from tickloom.plans.daily import daily_run
+from tickloom.plans.dashboard import Dashboard
 from tickloom.plans.lake import Lake
 from tickloom.queries.catalog import all_queries
+from tickloom.queries.serving import LEADING_COIN
 from tickloom.session import build_session
 from tickloom.sources.dataset import Dataset
+from tickloom.sources.tables import DatedTable
 from tickloom.streaming.job import landed_files
 from tickloom.streaming.merged import FeedSessions, LiveDimension, PriceBoard
 from tickloom.streaming.recomputed import JumpAlerts, LiveCandles, LoadMatches, SlidingRanges
@@ -29,6 +34,7 @@ _STREAMS = {
     "dimension": (LiveDimension, ["coins"]),
     "matches": (LoadMatches, ["prices", "coins"]),
 }
+_PANELS = ("figures", "coverage", "coins", "kpis", "charts", "matrix")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,8 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder of the landed data, state, marts and exports")
     lake.add_argument("--price-archive", action="append", default=[], help="raw prices landed elsewhere, read in place")
     lake.add_argument("--coin-archive", action="append", default=[], help="snapshots landed elsewhere, read in place")
-    lake.add_argument("--mixed-types", action="store_true", help="the snapshot files differ in their column types")
-    lake.add_argument("--grain", choices=["month", "day"], default="month", help="how new marts are divided")
+    lake.add_argument("--mixed-types", action="store_true", help="the archived files differ in their column types")
+    lake.add_argument("--grain", choices=["month", "day"], default="month", help="what shares files in a new table")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder with the input tables")
     refresh = argparse.ArgumentParser(add_help=False)
@@ -60,6 +66,8 @@ def _parser() -> argparse.ArgumentParser:
         (_export, [lake]),
         (_compact, [lake]),
         (_stream, [lake]),
+        (_serve, []),
+        (_obsolete, [lake]),
         (_queries, []),
         (_query, [data]),
     ]:
@@ -68,7 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["stream"].add_argument("name", choices=_STREAMS)
     commands.choices["stream"].add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
     commands.choices["query"].add_argument("name", choices=all_queries(), metavar="name")
-    commands.choices["query"].add_argument("--output", help="new Parquet folder for the result")
+    commands.choices["serve"].add_argument("panel", choices=_PANELS)
+    commands.choices["serve"].add_argument("--exports", required=True, help="folder with the exported marts")
+    commands.choices["serve"].add_argument("--coin", default=LEADING_COIN, help="the coin to open on")
+    for name in ("query", "serve"):
+        commands.choices[name].add_argument("--output", help="new Parquet folder for the result")
     return parser
 
 
@@ -129,18 +141,22 @@ def _export(options: argparse.Namespace) -> bool:
 
 
 def _compact(options: argparse.Namespace) -> bool:
-    """copy the landed prices into one folder per date, without exact copies"""
-    lake = _lake(options)
-    compact_raw_prices(lake.raw_prices(), lake.compacted_path)
+    """copy the landed prices into one folder per date, which builds then read instead"""
+    compact_lake(_lake(options))
     return True
 
 
 def _stream(options: argparse.Namespace) -> bool:
-    """bring a live table under <lake>/live up to date with the lake's own landing folders"""
+    """bring a live table under <lake>/live up to date with the archives and the landing folders"""
+    if options.mixed_types:
+        raise SystemExit("a stream reads all its files with one schema, so it cannot follow archives of mixed types")
     lake, (job_type, followed) = _lake(options), _STREAMS[options.name]
-    folders = {"prices": (lake.prices_path, schemas.RAW_PRICES), "coins": (lake.coins_path, schemas.RAW_COINS)}
+    folders = {
+        "prices": ([*lake.price_archive, lake.prices_path, lake.streamed_prices_path], schemas.RAW_PRICES),
+        "coins": ([*lake.coin_archive, lake.coins_path], schemas.RAW_COINS),
+    }
     streams = [landed_files(lake.spark, *folders[name]) for name in followed]
-    job = job_type(lake.spark, lake.live_path(options.name))
+    job = job_type(lake.spark, lake.live_path(options.name), lake.grain)
     if options.every:
         job.start(*streams, processingTime=options.every)
         lake.spark.streams.awaitAnyTermination()
@@ -149,6 +165,23 @@ def _stream(options: argparse.Namespace) -> bool:
     return True
 
 
+def _serve(options: argparse.Namespace) -> bool:
+    """answer one of the dashboard's panels from an export folder alone"""
+    dashboard = Dashboard(build_session(), options.exports, options.coin)
+    return _deliver(getattr(dashboard, options.panel)(), options.output)
+
+
+def _obsolete(options: argparse.Namespace) -> bool:
+    """list the superseded folders, which may be deleted while no job or reader is running"""
+    lake = _lake(options)
+    jobs = [job_type(lake.spark, lake.live_path(name)) for name, (job_type, _) in _STREAMS.items()]
+    tables = [getattr(job, role, None) for job in jobs for role in ("table", "seen_files")]
+    live = [folder for table in tables if isinstance(table, DatedTable) for folder in table.obsolete_folders()]
+    for folder in (*lake.obsolete_folders(), *live):
+        print(folder)
+    return True
+
+
 def _queries(_options: argparse.Namespace) -> bool:
     """list the ready-made queries"""
     for name, query in all_queries().items():
@@ -158,9 +191,12 @@ def _queries(_options: argparse.Namespace) -> bool:
 
 def _query(options: argparse.Namespace) -> bool:
     """run a ready-made query, and store its result or show the first rows"""
-    result = all_queries()[options.name](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    return _deliver(all_queries()[options.name](build_session(), options.data), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> bool:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
     return True

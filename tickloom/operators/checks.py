@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNIQUE_KEY = "unique_key"
@@ -100,9 +100,38 @@ class Suite:
 
     def report(self, rows: DataFrame) -> DataFrame:
         """One row per check: ``check_name``, ``n_violations`` and ``passed``."""
-        counts = self._tally(rows).agg(*self._totals(F.lit(True))).unpivot([], self.names, "check_name", "n_violations")
+        return self.as_report(self._tally(rows).agg(*self._totals(F.lit(True))))
+
+    def as_report(self, totals: DataFrame) -> DataFrame:
+        counts = totals.unpivot([], self.names, "check_name", "n_violations")
         return counts.withColumn("passed", F.col("n_violations") == 0)
 
+    def marks(self, is_row: Column | bool = True) -> Column:
+        """What one row adds to each count, as a struct, so that the checks can ride along with another aggregate.
+
+        The rows of a repeated key share its one violation. Rows that already lie by key need no shuffle for that.
+        """
+        shares = {"n_rows": F.lit(1), **{name: violation.cast("int") for name, violation in self.violations.items()}}
+        if self.unique_key:
+            copies = F.count_if(F.lit(is_row)).over(Window.partitionBy(*self.unique_key))
+            shares[UNIQUE_KEY] = F.when(copies > 1, 1 / copies)
+        return F.struct(*[F.when(F.lit(is_row), share).alias(name) for name, share in shares.items()])
+
+    def marks_of_key(self) -> Column:
+        """An aggregate: the sum of :meth:`marks` over rows that are grouped by the unique key."""
+        violations = [F.count_if(violation).alias(name) for name, violation in self.violations.items()]
+        return F.struct(F.count("*").alias("n_rows"), *violations, (F.count("*") > 1).cast("int").alias(UNIQUE_KEY))
+
+    def add_up(self, marks: str) -> Column:
+        """An aggregate: the sum of a column of marks."""
+        return F.struct(*[F.sum(F.col(marks)[name]).alias(name) for name in ("n_rows", *self.names)]).alias(marks)
+
+    def measure_marks(self, rows: DataFrame, marks: str) -> DataFrame:
+        """Like :meth:`measure`, from marks that were added up per coin or more finely."""
+        sums = {name: F.zeroifnull(F.sum(F.col(marks)[name])) for name in ("n_rows", *self.names)}
+        totals = [F.round(total).cast("long").alias(name) for name, total in sums.items()]
+        return rows.agg(F.count_distinct(*self.coin_columns).alias("n_coins"), *totals)
+
     def _tally(self, rows: DataFrame) -> DataFrame:
         """The counts per key. A repeated key is one violation, however often it occurs."""
         keys = [name for name in dict.fromkeys([*self.unique_key, *self.coin_columns]) if name != self.runs_along]

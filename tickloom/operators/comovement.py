@@ -1,13 +1,22 @@
-"""What the correlations say about the market: peers, trend, clusters, backbone and pair trades."""
+"""What the correlations say about the market: peers, trend, clusters, backbone and pair trades.
+
+These answers are far smaller than the pairs they come from. Given ``CurrentPairs``, each tile is reduced in its
+task, and the pairs are never stored or shuffled. The newest rows of a stored mart can be passed instead.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import tie_key
-from tickloom.operators.correlations import PAIR_KEY
+from tickloom.operators import tile_summaries
+from tickloom.operators.correlations import PAIR_KEY, CurrentPairs, Tiles
 from tickloom.operators.graphs import FINAL_EDGES, minimum_spanning_forest
 from tickloom.operators.keyed import join_aggregate, top_per_key
 from tickloom.operators.serving import mirror_pairs
+from tickloom.sources.scratch import materialize
 
 STRONG_CORRELATION = 0.8
 LINKING_CORRELATION = 0.7
@@ -16,9 +25,14 @@ LINKING_CORRELATION = 0.7
 FLAT_SPREAD = 1e-9
 
 
-def top_correlated_peers(latest: DataFrame, places: int = 5) -> DataFrame:
+def _contenders(latest: CurrentPairs | DataFrame, thin: Callable) -> DataFrame:
+    return latest.reduce(thin) if isinstance(latest, CurrentPairs) else latest
+
+
+def top_correlated_peers(latest: CurrentPairs | DataFrame, places: int = 5) -> DataFrame:
     """For each coin, the peers that currently move most (``closest``) and least (``farthest``) like it."""
-    peers = mirror_pairs(latest.where(F.col("corr_30d").isNotNull())).select(
+    contenders = _contenders(latest, partial(tile_summaries.extreme_peers, places))
+    peers = mirror_pairs(contenders.where(F.col("corr_30d").isNotNull())).select(
         F.col("a").alias("coin_id"), F.col("b").alias("peer_id"), "corr_30d", tie_key("corr_30d").alias("strength")
     )
     sides = peers.withColumn("side", F.explode(F.lit(["closest", "farthest"])))
@@ -28,29 +42,34 @@ def top_correlated_peers(latest: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def correlation_trend(correlations: DataFrame, strong: float = STRONG_CORRELATION) -> DataFrame:
+def correlation_trend(tiles: Tiles, strong: float = STRONG_CORRELATION) -> DataFrame:
     """Per date, how strongly all pairs move together."""
-    corr = F.col("corr_30d")
-    return correlations.groupBy("price_date").agg(
-        F.count("*").alias("n_pairs"),
-        F.count_if(corr.isNull()).alias("n_undefined"),
-        F.avg(corr).alias("mean_corr"),
-        F.min(corr).alias("min_corr"),
-        F.max(corr).alias("max_corr"),
-        F.count_if(corr >= strong).alias("n_strong"),
+    sums = tiles.apply(partial(tile_summaries.daily_sums, strong), tile_summaries.DAILY_SUMS)
+    return sums.groupBy("price_date").agg(
+        F.sum("n_pairs").alias("n_pairs"),
+        (F.sum("n_pairs") - F.sum("n_defined")).alias("n_undefined"),
+        F.try_divide(F.sum("total"), F.sum("n_defined")).alias("mean_corr"),
+        F.min("min_corr").alias("min_corr"),
+        F.max("max_corr").alias("max_corr"),
+        F.sum("n_strong").alias("n_strong"),
     )
 
 
 def correlation_clusters(
-    latest: DataFrame, linking: float = LINKING_CORRELATION, final_edges: int = FINAL_EDGES
+    latest: CurrentPairs | DataFrame, linking: float = LINKING_CORRELATION, final_edges: int = FINAL_EDGES
 ) -> DataFrame:
     """Group the coins that chains of strong correlation connect. A cluster is named after its smallest id."""
-    is_link = F.col("corr_30d") >= linking
-    links = latest.where(is_link).select(*PAIR_KEY, F.xxhash64(*PAIR_KEY).alias("cost"))
+    if isinstance(latest, CurrentPairs):
+        in_tiles = partial(tile_summaries.local_clusters, linking)
+        members = materialize(latest.reduce(in_tiles, tile_summaries.LOCAL_CLUSTERS))
+    else:
+        n_links = (F.col("corr_30d") >= linking).eqNullSafe(True).cast("long").alias("n_links")
+        members = mirror_pairs(latest).select(F.col("a").alias("coin_id"), n_links, F.col("b").alias("anchor"))
+    joined = members.where("n_links > 0 AND coin_id != anchor").select("coin_id", "anchor").toDF(*PAIR_KEY)
+    links = joined.withColumn("cost", F.xxhash64(*PAIR_KEY))
     coins = (
-        mirror_pairs(latest)
-        .groupBy(F.col("a").alias("coin_id"))
-        .agg(F.count_if(is_link).alias("n_links"))
+        members.groupBy("coin_id")
+        .agg(F.sum("n_links").alias("n_links"))
         .join(minimum_spanning_forest(links, final_edges).components, "coin_id", "left")
         .withColumn("component", F.coalesce("component", "coin_id"))
     )
@@ -58,15 +77,18 @@ def correlation_clusters(
     return join_aggregate(coins, clusters, ["component"]).select("coin_id", "cluster_id", "cluster_size", "n_links")
 
 
-def correlation_spanning_tree(latest: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def correlation_spanning_tree(latest: CurrentPairs | DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
     """The strongest pairs that still connect all coins: the maximum spanning forest of the correlations."""
-    pairs = latest.where(F.col("corr_30d").isNotNull()).select(
+    contenders = _contenders(latest, tile_summaries.strongest_forest)
+    pairs = contenders.where(F.col("corr_30d").isNotNull()).select(
         *PAIR_KEY, "corr_30d", (-tie_key("corr_30d")).alias("cost")
     )
     return minimum_spanning_forest(pairs, final_edges).edges
 
 
-def pair_spread_models(latest: DataFrame, metrics: DataFrame, strong: float = STRONG_CORRELATION) -> DataFrame:
+def pair_spread_models(
+    latest: CurrentPairs | DataFrame, metrics: DataFrame, strong: float = STRONG_CORRELATION
+) -> DataFrame:
     """For each strongly correlated pair, a hedge ratio between the log closes and how the spread around it behaves.
 
     ``persistence`` near 1 means that the spread hardly reverts; ``latest_z`` is how far out it stands now.
@@ -78,7 +100,8 @@ def pair_spread_models(latest: DataFrame, metrics: DataFrame, strong: float = ST
     pair = Window.partitionBy(*PAIR_KEY).orderBy("price_date")
     whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spreads = (
-        latest.where(F.col("corr_30d") >= strong)
+        _contenders(latest, partial(tile_summaries.at_least, strong))
+        .where(F.col("corr_30d") >= strong)
         .select(*PAIR_KEY)
         .join(closes("base"), "base_coin_id")
         .join(closes("quote"), ["quote_coin_id", "price_date"])

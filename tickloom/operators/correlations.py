@@ -8,29 +8,112 @@ other statistics of a pair.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.numeric import clamp
+from tickloom.operators import tile_summaries
 from tickloom.operators.metrics import defined_returns
-from tickloom.operators.pairs import BLOCK_COINS, pair_coins, spread_over_tiles
+from tickloom.operators.pairs import BLOCK_COINS, TILE, pair_all_coins, spread_over_tiles
+from tickloom.operators.ranking import number_rows
 from tickloom.operators.series import pack_series
-from tickloom.operators.tile_correlations import correlate_tile
-from tickloom.session import small_frame, task_count
+from tickloom.operators.tile_correlations import Pairs, Tile
+from tickloom.schemas import PAIR_KEY
+from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
 WINDOW = 30
 MIN_OBSERVATIONS = 15
-PAIR_KEY = ("base_coin_id", "quote_coin_id")
 
 _SMALLEST_BLOCK = 32
 
 
+@dataclass(frozen=True)
+class Tiles:
+    """All pairs of some packed series of returns, dealt into tiles of bounded size."""
+
+    series: DataFrame
+    rows: int
+    min_obs: int
+    block_coins: int
+
+    @classmethod
+    def of(
+        cls, metrics: DataFrame, rows: int = WINDOW, min_obs: int = MIN_OBSERVATIONS, block_coins: int = BLOCK_COINS
+    ) -> "Tiles":
+        """The coins that have enough returns to be part of any pair."""
+        if not 2 <= min_obs <= rows:
+            raise ValueError("min_obs must be at least 2 and at most the window's length")
+        series = pack_series(defined_returns(metrics), "daily_log_return").where(F.size("price_date") >= min_obs)
+        return cls(materialize(series), rows, min_obs, block_coins)
+
+    def having(self, day: date | None) -> "Tiles":
+        """Only the coins that have a return on a date."""
+        return replace(self, series=self.series.where(F.array_contains("price_date", F.lit(day).cast("date"))))
+
+    def apply(self, compute: Callable[[Tile], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+        rows, min_obs = self.rows, self.min_obs
+
+        def on_tile(series: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from compute(Tile(pa.concat_batches(list(series)), rows, min_obs))
+
+        tiles = spread_over_tiles(self.series, *self._layout).groupBy("low_block", "high_block")
+        return tiles.applyInArrow(on_tile, schema)
+
+    def newest_dates(self) -> DataFrame:
+        """``coin_id, newest`` for each tile in which a coin has a correlation. None is computed for this."""
+        dates = self.apply(
+            lambda tile: [pa.record_batch({"coin_id": tile.ids, "newest": tile.newest_dates()})],
+            "coin_id string, newest date",
+        )
+        return dates.where(F.col("newest").isNotNull())
+
+    @cached_property
+    def _layout(self) -> tuple[int, int]:
+        return _blocks_and_tasks(self.series, self.block_coins)
+
+
+@dataclass(frozen=True)
+class CurrentPairs:
+    """The pairs on the newest date that has a correlation. They exist only inside tasks, which reduce them."""
+
+    tiles: Tiles
+    day: date | None
+
+    @classmethod
+    def of(cls, tiles: Tiles) -> "CurrentPairs":
+        """The date is nearly always the newest on which two coins have enough returns each, so that is tried first."""
+        dates = F.slice("price_date", tiles.min_obs, F.size("price_date"))
+        seasoned = tiles.series.select(F.explode(dates).alias("day")).groupBy("day").count()
+        day = seasoned.where(F.col("count") > 1).agg(F.max("day")).first()[0]
+        present = tiles.having(day)
+        if day is None or not present.newest_dates().isEmpty():
+            return cls(present, day)
+        day = tiles.newest_dates().agg(F.max("newest")).first()[0]
+        return cls(tiles.having(day), day)
+
+    def reduce(
+        self, summarize: Callable[[Tile, Pairs], pa.RecordBatch], schema: StructType | str = schemas.COIN_CORRELATIONS
+    ) -> DataFrame:
+        day = self.day
+        return self.tiles.apply(lambda tile: [summarize(tile, tile.on_date(day))], schema)
+
+    def matrix(self) -> DataFrame:
+        """Every cell of the heat map of the coins that are in a pair. Cells are made where they are output."""
+        coins = number_rows(materialize(self.tiles.newest_dates().select("coin_id").distinct()), [], ["coin_id"])
+        numbered = materialize(self.tiles.series.join(coins.select("coin_id", "row_no"), "coin_id"))
+        listed = replace(self, tiles=replace(self.tiles, series=numbered))
+        return listed.reduce(tile_summaries.matrix_cells, tile_summaries.MATRIX_CELLS)
+
+
 def coin_correlations(
     metrics: DataFrame, rows: int = WINDOW, min_obs: int = MIN_OBSERVATIONS, block_coins: int = BLOCK_COINS
 ) -> DataFrame:
@@ -38,70 +121,61 @@ def coin_correlations(
 
     The correlation is null, and the row stays, where either coin's returns are all equal in the window.
     """
-    return _correlate(_return_series(metrics, min_obs), rows, min_obs, block_coins)
+    tiles = Tiles.of(metrics, rows, min_obs, block_coins)
+    return tiles.apply(lambda tile: map(tile.as_rows, tile.history()), schemas.COIN_CORRELATIONS)
 
 
 def current_correlations(
     metrics: DataFrame, rows: int = WINDOW, min_obs: int = MIN_OBSERVATIONS, block_coins: int = BLOCK_COINS
 ) -> DataFrame:
-    """The rows of :func:`coin_correlations` on its newest date, stored, without computing the history.
-
-    That date is nearly always the newest on which two coins have ``min_obs`` returns each. Only if
-    no two of those coins share enough of them is the history searched for it.
-    """
-    series = _return_series(metrics, min_obs)
-
-    def on_date(day: date | None) -> DataFrame:
-        if day is None:
-            return small_frame(metrics.sparkSession, [], schemas.COIN_CORRELATIONS)
-        present = series.where(F.array_contains("price_date", F.lit(day)))
-        return materialize(_correlate(present, rows, min_obs, block_coins, day))
+    """The rows of :func:`coin_correlations` on its newest date, without computing the history."""
+    return CurrentPairs.of(Tiles.of(metrics, rows, min_obs, block_coins)).reduce(Tile.as_rows)
 
-    seasoned = series.select(F.explode(F.slice("price_date", min_obs, F.size("price_date"))).alias("day"))
-    candidate = seasoned.groupBy("day").count().where(F.col("count") > 1).agg(F.max("day")).first()[0]
-    current = on_date(candidate)
-    if candidate is None or not current.isEmpty():
-        return current
-    return on_date(_correlate(series, rows, min_obs, block_coins).agg(F.max("price_date")).first()[0])
 
+def changed_correlations(metrics: DataFrame, first_touched: DataFrame) -> DataFrame:
+    """The mart's rows of each pair from the earlier ``first_touched`` of its coins on; none if neither has one."""
 
-def _return_series(metrics: DataFrame, min_obs: int) -> DataFrame:
-    """The packed returns of the coins that have enough of them to be part of any pair."""
-    return materialize(pack_series(defined_returns(metrics), "daily_log_return").where(F.size("price_date") >= min_obs))
+    def since_touched(tile: Tile) -> Iterator[pa.RecordBatch]:
+        return map(tile.as_rows, tile.history(tile.coins["first_touched"].to_numpy(zero_copy_only=False)))
 
+    tiles = Tiles.of(metrics)
+    marked = materialize(tiles.series.join(first_touched, "coin_id", "left"))
+    return replace(tiles, series=marked).apply(since_touched, schemas.COIN_CORRELATIONS)
 
-def _correlate(series: DataFrame, rows: int, min_obs: int, block_coins: int, only_on: date | None = None) -> DataFrame:
-    if not 2 <= min_obs <= rows:
-        raise ValueError("min_obs must be at least 2 and at most the window's length")
 
-    def correlate(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return correlate_tile(pa.concat_batches(list(tile)), rows, min_obs, only_on)
-
-    # A small universe gets smaller blocks, so that each task has a few tiles.
+def _blocks_and_tasks(series: DataFrame, block_coins: int) -> tuple[int, int]:
+    """A small universe gets smaller blocks, so that each task has a few tiles."""
     coins, tasks = series.count(), task_count(series.sparkSession)
     blocks = max(1, math.ceil(coins / block_coins), min(coins // _SMALLEST_BLOCK, math.isqrt(8 * tasks)))
-    return (
-        spread_over_tiles(series, blocks, tasks=min(tasks, blocks * (blocks + 1) // 2))
-        .groupBy("low_block", "high_block")
-        .applyInArrow(correlate, schemas.COIN_CORRELATIONS)
-    )
+    return blocks, min(tasks, blocks * (blocks + 1) // 2)
 
 
-def pair_returns(returns: DataFrame, block_coins: int = BLOCK_COINS) -> DataFrame:
-    """The two log returns of each pair of coins on each date they share."""
-    stored = materialize(returns.select("coin_id", "price_date", F.col("daily_log_return").alias("return")))
-    return pair_coins(stored, ["price_date"], block_coins).select(
-        *PAIR_KEY, "price_date", "base_return", "quote_return"
+def pair_returns(returns: DataFrame, block_coins: int = BLOCK_COINS, tiled: bool = False) -> DataFrame:
+    """The two log returns of each pair of coins on each date they share. A pair's rows are made in one task.
+
+    With ``tiled`` they keep the columns ``TILE``, by which the windows below know that they need no shuffle.
+    """
+    by_date = F.map_from_arrays("price_date", "daily_log_return").alias("returns")
+    series = materialize(pack_series(returns, "daily_log_return").select("coin_id", by_date))
+    days = F.map_zip_with(
+        "base_returns",
+        "quote_returns",
+        lambda day, base, quote: F.struct(
+            day.alias("price_date"), base.alias("base_return"), quote.alias("quote_return")
+        ),
     )
+    pairs = pair_all_coins(series, *_blocks_and_tasks(series, block_coins))
+    shared = pairs.select(*PAIR_KEY, F.inline(F.map_values(days)), *(TILE if tiled else ()))
+    return shared.where(F.col("base_return").isNotNull() & F.col("quote_return").isNotNull())
 
 
-def _last_shared_dates(rows: int) -> WindowSpec:
-    return Window.partitionBy(*PAIR_KEY).orderBy("price_date").rowsBetween(1 - rows, Window.currentRow)
+def _in_date_order(pairs: DataFrame) -> WindowSpec:
+    return Window.partitionBy(*PAIR_KEY, *[name for name in TILE if name in pairs.columns]).orderBy("price_date")
 
 
 def rolling_correlation(pairs: DataFrame, rows: int = WINDOW) -> DataFrame:
     """Add ``corr_30d`` to paired returns. Spark's own ``corr`` would raise on a flat window in ANSI mode."""
-    frame = _last_shared_dates(rows)
+    frame = _in_date_order(pairs).rowsBetween(1 - rows, Window.currentRow)
     spread = F.stddev_pop("base_return").over(frame) * F.stddev_pop("quote_return").over(frame)
     corr = F.try_divide(F.covar_pop("base_return", "quote_return").over(frame), spread)
     return pairs.withColumn("corr_30d", corr).withColumn("corr_30d", clamp(F.col("corr_30d"), -1.0, 1.0))
@@ -109,7 +183,7 @@ def rolling_correlation(pairs: DataFrame, rows: int = WINDOW) -> DataFrame:
 
 def rolling_observations(pairs: DataFrame, rows: int = WINDOW) -> DataFrame:
     """Add ``n_obs``, the size of each paired return's window."""
-    shared_so_far = F.row_number().over(Window.partitionBy(*PAIR_KEY).orderBy("price_date"))
+    shared_so_far = F.row_number().over(_in_date_order(pairs))
     return pairs.withColumn("n_obs", F.least(shared_so_far, F.lit(rows)).cast("long"))
 
 

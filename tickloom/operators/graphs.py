@@ -4,18 +4,20 @@ Each task first drops the edges that close a cycle among its own, which needs no
 little of a dense graph. The rest is shrunk in the manner of Boruvka's algorithm: components merge
 along their cheapest edges, and of parallel edges only the cheapest stays. Each step removes about a
 quarter of the components, however long the graph's chains are. Once a count shows that few edges
-are left, Kruskal's algorithm finishes them in one task.
+are left, one more such task finishes them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.correlations import PAIR_KEY
 from tickloom.operators.keyed import union_batches
+from tickloom.schemas import PAIR_KEY
 from tickloom.sources.scratch import materialize
 
 FINAL_EDGES = 100_000
@@ -85,28 +87,48 @@ def _components(finish: DataFrame, history: list[DataFrame]) -> DataFrame:
 
 def _forest_per_task(graph: DataFrame) -> DataFrame:
     order = [f"edge.{name}" for name in ("cost", *PAIR_KEY)]
-    return graph.sortWithinPartitions(*order).mapInArrow(_kruskal, graph.schema)
+    return graph.sortWithinPartitions(*order).mapInArrow(_merge_sorted, graph.schema)
 
 
-def _kruskal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges in order of cost, the merges: ``a`` was absorbed by ``edge`` and ended up in component ``b``."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    chosen = []
+    forest, result = [], []
     for batch in batches:
-        absorbed = {}
-        for row, ends in enumerate(zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True)):
-            a, b = map(root, ends)
-            if a != b:
-                parents[a] = b
-                absorbed[row] = a
-        if absorbed:
-            chosen.append((list(absorbed.values()), batch["edge"].take(list(absorbed))))
-    for movers, edges in chosen:
-        yield pa.record_batch({"a": movers, "b": [root(mover) for mover in movers], "edge": edges})
+        edges = pa.concat_batches([*forest, batch])
+        nodes = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        merges = spanning_merges(*nodes.indices.to_numpy().reshape(2, -1), len(nodes.dictionary))
+        forest = [edges.take(np.sort(merges.edges))]
+        movers, homes = nodes.dictionary.take(merges.movers), nodes.dictionary.take(merges.components[merges.movers])
+        result = [pa.record_batch({"a": movers, "b": homes, "edge": edges["edge"].take(merges.edges)})]
+    yield from result
+
+
+class Merges(NamedTuple):
+    """Node ``movers[n]`` was absorbed by edge ``edges[n]``. ``components`` has each node's final representative."""
+
+    movers: np.ndarray
+    edges: np.ndarray
+    components: np.ndarray
+
+
+def spanning_merges(a: np.ndarray, b: np.ndarray, nodes: int) -> Merges:
+    """Boruvka's algorithm on arrays: the spanning forest of numbered nodes that prefers earlier edges."""
+    components, absorbed_by = np.arange(nodes), np.full(nodes, -1)
+    live = np.flatnonzero(a != b)
+    while len(live):
+        cheapest = np.full(nodes, len(a))
+        for ends in (a, b):
+            np.minimum.at(cheapest, components[ends[live]], live)
+        choosers = np.flatnonzero(cheapest < len(a))
+        chosen = cheapest[choosers]
+        targets = components[a[chosen]] + components[b[chosen]] - choosers
+        # Of two components that chose the same edge, the smaller stays.
+        moves = (cheapest[targets] != chosen) | (targets < choosers)
+        parents = np.arange(nodes)
+        parents[choosers[moves]], absorbed_by[choosers[moves]] = targets[moves], chosen[moves]
+        for _ in range(nodes.bit_length()):
+            parents = parents[parents]
+        components = parents[components]
+        live = live[components[a[live]] != components[b[live]]]
+    movers = np.flatnonzero(absorbed_by >= 0)
+    return Merges(movers, absorbed_by[movers], components)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.keyed import join_aggregate
 
 BLOCK_COINS = 128
+TILE = ("_base_block", "_quote_block")
 
 
 def _block(blocks: Column) -> Column:
@@ -42,24 +43,31 @@ def pair_coins(rows: DataFrame, group: Sequence[str], block_coins: int = BLOCK_C
 
     The base is the smaller id. ``rows`` is read several times, so it should be stored.
     """
-    carried = [name for name in rows.columns if name not in group]
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
     # Members are spread before they are repeated, so that no single task repeats a whole group.
     members = join_aggregate(rows, sizes, group).repartition(*group, "coin_id")
-    blocks = F.ceil(F.col("count") / block_coins)
+    carried = [name for name in rows.columns if name not in group]
+    return _join_sides(*_sides(members, group, carried, F.ceil(F.col("count") / block_coins)), group).drop(*TILE)
+
+
+def pair_all_coins(coins: DataFrame, blocks: int, tasks: int) -> DataFrame:
+    """Like :func:`pair_coins` for a table with one row per coin. The result stays partitioned by its ``TILE``."""
+    sides = _sides(coins.repartition(tasks, "coin_id"), [], coins.columns, F.lit(blocks))
+    return _join_sides(*[side.repartition(tasks, *TILE) for side in sides], [])
 
-    def side(name: str, other: str) -> DataFrame:
-        return members.select(
+
+def _sides(members: DataFrame, group: Sequence[str], carried: Sequence[str], blocks: Column) -> list[DataFrame]:
+    return [
+        members.select(
             *group,
             _block(blocks).alias(f"_{name}_block"),
             _each_block(blocks).alias(f"_{other}_block"),
             *[F.col(column).alias(f"{name}_{column}") for column in carried],
         )
+        for name, other in (("base", "quote"), ("quote", "base"))
+    ]
+
 
+def _join_sides(base: DataFrame, quote: DataFrame, group: Sequence[str]) -> DataFrame:
     # Spark estimates a side by its size before the repetition, so the hint keeps it from being broadcast.
-    return (
-        side("base", "quote")
-        .join(side("quote", "base").hint("merge"), [*group, "_base_block", "_quote_block"])
-        .where(F.col("base_coin_id") < F.col("quote_coin_id"))
-        .drop("_base_block", "_quote_block")
-    )
+    return base.join(quote.hint("merge"), [*group, *TILE]).where(F.col("base_coin_id") < F.col("quote_coin_id"))

@@ -19,6 +19,7 @@ from tickloom.operators.ordered import (
     with_previous,
     with_slice,
 )
+from tickloom.sources.scratch import materialize
 
 POINT = ("coin_id", "price_at", "price_usd")
 
@@ -217,11 +218,12 @@ def cross_rates(prices: DataFrame, quote_coin: str, max_age_ms: int = HOUR_MS) -
     Many coins tick at the same instant, so a quote is looked up once per distinct instant.
     """
     is_quote = F.col("coin_id") == quote_coin
-    quotes = prices.where(is_quote).select(
-        "coin_id", F.col("price_at").alias("quote_at"), F.col("price_usd").alias("quote_price_usd")
-    )
     others = prices.where(~is_quote).select(*POINT)
-    instants = others.select(F.lit(quote_coin).alias("coin_id"), "price_at").distinct()
+    quoted = F.max(F.when(is_quote, F.col("price_usd"))).alias("quote_price_usd")
+    timeline = prices.groupBy("price_at").agg(quoted, F.bool_or(~is_quote).alias("is_asked"))
+    timeline = materialize(timeline.withColumn("coin_id", F.lit(quote_coin)))
+    instants = timeline.where("is_asked").select("coin_id", "price_at")
+    quotes = timeline.dropna().select("coin_id", F.col("price_at").alias("quote_at"), "quote_price_usd")
     rates = asof_join(instants, quotes, ["coin_id"], "price_at", "quote_at").where(
         elapsed_ms("quote_at", "price_at") <= max_age_ms
     )

@@ -1,7 +1,9 @@
 """The arithmetic that one task of :mod:`~tickloom.operators.correlations` does on one tile of coins."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,61 +17,116 @@ _WINDOWS_PER_CHUNK = 2_048
 _ROWS_PER_BATCH = 20_000
 
 
-def correlate_tile(tile: pa.RecordBatch, rows: int, min_obs: int, only_on: date | None) -> Iterator[pa.RecordBatch]:
-    """The correlation rows of a tile of packed series, produced a batch at a time."""
-    coins = tile.sort_by("coin_id")
+class Pairs(NamedTuple):
+    """Correlations, NaN where undefined. Coins and dates are named by their position in the tile."""
 
-    def as_batch(pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        base, quote, day, corr, n_obs = map(np.concatenate, zip(*pieces, strict=True))
+    base: np.ndarray
+    quote: np.ndarray
+    day: np.ndarray
+    corr: np.ndarray
+    n_obs: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Pairs":
+        return Pairs(*(column[rows] for column in self))
+
+
+class Tile:
+    """The packed returns of one or two blocks of coins, as a matrix of coins in id order by dates."""
+
+    def __init__(self, series: pa.RecordBatch, rows: int, min_obs: int):
+        self.rows, self.min_obs = rows, min_obs
+        self.coins = series.sort_by("coin_id")
+        self.ids = self.coins["coin_id"]
+        batch = SeriesBatch(self.coins)
+        self.calendar, columns = np.unique(batch.values("price_date"), return_inverse=True)
+        self.returns = np.full((len(self.ids), len(self.calendar)), np.nan)
+        self.returns[batch.owners(), columns] = batch.values("daily_log_return")
+        self.has_return = ~np.isnan(self.returns)
+
+        # Two coins of the same block meet in many tiles, and are paired only in the one that holds that block alone.
+        block = self.coins["block"].to_numpy()
+        self.meets = (block[:, None] != block) | (self.coins["low_block"][0] == self.coins["high_block"][0])
+
+    def as_rows(self, pairs: Pairs) -> pa.RecordBatch:
         return pa.record_batch(
             {
-                "base_coin_id": coins["coin_id"].take(base),
-                "quote_coin_id": coins["coin_id"].take(quote),
-                "price_date": day,
-                "corr_30d": pa.array(corr, from_pandas=True),
-                "n_obs": n_obs,
+                "base_coin_id": self.ids.take(pairs.base),
+                "quote_coin_id": self.ids.take(pairs.quote),
+                "price_date": self.calendar[pairs.day],
+                "corr_30d": pa.array(pairs.corr, from_pandas=True),
+                "n_obs": pairs.n_obs,
             }
         )
 
-    pending, size = [], 0
-    for piece in _rows_by_base_coin(coins, rows, min_obs, only_on):
-        pending.append(piece)
-        size += len(piece[0])
-        if size >= _ROWS_PER_BATCH:
-            yield as_batch(pending)
-            pending, size = [], 0
-    if pending:
-        yield as_batch(pending)
-
-
-def _rows_by_base_coin(
-    coins: pa.RecordBatch, rows: int, min_obs: int, only_on: date | None
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each coin, the columns of its rows with all later coins, which are named by their position."""
-    batch = SeriesBatch(coins)
-    calendar, columns = np.unique(batch.values("price_date"), return_inverse=True)
-    returns = np.full((coins.num_rows, len(calendar)), np.nan)
-    returns[batch.owners(), columns] = batch.values("daily_log_return")
-    wanted = np.full(len(calendar), True) if only_on is None else calendar == np.datetime64(only_on)
-
-    # Two coins of the same block meet in many tiles, and are paired only in the one that holds that block alone.
-    block = coins["block"].to_numpy()
-    is_single_block = coins["low_block"][0] == coins["high_block"][0]
-
-    for base in range(coins.num_rows - 1):
-        quotes = base + 1 + np.flatnonzero(is_single_block | (block[base + 1 :] != block[base]))
-        days = np.flatnonzero(~np.isnan(returns[base]))
-        quoted = returns[np.ix_(quotes, days)]
-
+    def history(self, first_dates: np.ndarray | None = None) -> Iterator[Pairs]:
+        """All pairs on all dates, a batch at a time; or each from the earlier of its coins' ``first_dates``, if any."""
+        first = np.zeros(len(self.ids), int) if first_dates is None else np.searchsorted(self.calendar, first_dates)
+        pending, size = [], 0
+        for base, is_quote in enumerate(np.triu(self.meets, 1) & (np.minimum.outer(first, first) < len(self.calendar))):
+            quotes, days = np.flatnonzero(is_quote), np.flatnonzero(self.has_return[base])
+            pending.append(self._windows(base, quotes, days, np.minimum(first[base], first[quotes])))
+            size += len(pending[-1].base)
+            if size >= _ROWS_PER_BATCH or base == len(self.ids) - 1:
+                yield Pairs(*map(np.concatenate, zip(*pending, strict=True)))
+                pending, size = [], 0
+
+    def on_date(self, day: date) -> Pairs:
+        """The pairs on a date on which all the coins have a return, looking back only as far as needed."""
+        end = int(np.searchsorted(self.calendar, np.datetime64(day)))
+        n_obs = np.minimum(self._shared_dates(end), self.rows)
+        is_due = np.triu(self.meets, 1) & (n_obs >= self.min_obs)
+        own_days = [np.flatnonzero(row) for row in self.has_return[:, : end + 1]]
+        corr, is_open = np.full(is_due.shape, np.nan), is_due.copy()
+
+        # Coins whose last dates are the same take one matrix product.
+        alike = defaultdict(list)
+        for coin, days in enumerate(own_days):
+            alike[tuple(days[-self.rows :].tolist())].append(coin)
+        for days, coins in alike.items():
+            corr[np.ix_(coins, coins)] = _pearson_matrix(self.returns[np.ix_(coins, days)])
+            is_open[np.ix_(coins, coins)] = False
+
+        for base in np.flatnonzero(is_open.any(axis=1)):
+            quotes, span = np.flatnonzero(is_open[base]), 2 * self.rows
+            while len(quotes):
+                found = self._windows(base, quotes, own_days[base][-span:], np.full(len(quotes), end))
+                whole = found.take(found.n_obs == n_obs[base, found.quote])
+                corr[base, whole.quote], is_open[base, whole.quote] = whole.corr, False
+                quotes, span = np.flatnonzero(is_open[base] & (span < len(own_days[base]))), 2 * span
+        base, quote = np.nonzero(is_due)
+        return Pairs(base, quote, np.full(len(base), end), corr[is_due], n_obs[is_due])
+
+    def newest_dates(self) -> pa.Array:
+        """For each coin, the newest date on which it has a correlation here, found by counting shared dates alone."""
+        is_pair = self.meets & (self._shared_dates(len(self.calendar)) >= self.min_obs)
+        np.fill_diagonal(is_pair, False)
+        is_paired = self.has_return & (is_pair.astype(np.float32) @ self.has_return.astype(np.float32) > 0)
+        return pa.array(self.calendar[::-1][is_paired[:, ::-1].argmax(axis=1)], mask=~is_paired.any(axis=1))
+
+    def _shared_dates(self, end: int) -> np.ndarray:
+        present = self.has_return[:, : end + 1].astype(np.float32)
+        return (present @ present.T).astype(np.int64)
+
+    def _windows(self, base: int, quotes: np.ndarray, days: np.ndarray, first: np.ndarray) -> Pairs:
+        """Over some of one coin's days, its correlations with each of ``quotes``, from that one's ``first`` day on."""
+        quoted = self.returns[np.ix_(quotes, days)]
         # The shared dates of all pairs are laid end to end, so a window is a run of consecutive positions.
         shared = ~np.isnan(quoted)
         pair, position = np.nonzero(shared)
         day = days[position]
-        n_obs = np.minimum(shared.cumsum(axis=1)[shared], rows)
-        ends = np.flatnonzero((n_obs >= min_obs) & wanted[day])
-        if len(ends):
-            corr = _trailing_pearson(returns[base, day], quoted[shared], ends, n_obs[ends], rows)
-            yield np.full(len(ends), base), quotes[pair[ends]], calendar[day[ends]], corr, n_obs[ends]
+        n_obs = np.minimum(shared.cumsum(axis=1)[shared], self.rows)
+        ends = np.flatnonzero((n_obs >= self.min_obs) & (day >= first[pair]))
+        corr = _trailing_pearson(self.returns[base, day], quoted[shared], ends, n_obs[ends], self.rows)
+        return Pairs(np.full(len(ends), base), quotes[pair[ends]], day[ends], corr, n_obs[ends])
+
+
+def _pearson_matrix(windows: np.ndarray) -> np.ndarray:
+    """The correlations between rows; NaN for a flat one, which is exactly zero when measured from its last value."""
+    offsets = windows - windows[:, -1:]
+    offsets -= offsets.mean(axis=1, keepdims=True)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        units = offsets / np.linalg.norm(offsets, axis=1, keepdims=True)
+    return np.clip(units @ units.T, -1.0, 1.0)
 
 
 def _trailing_pearson(x: np.ndarray, y: np.ndarray, ends: np.ndarray, sizes: np.ndarray, rows: int) -> np.ndarray:
@@ -78,6 +135,8 @@ def _trailing_pearson(x: np.ndarray, y: np.ndarray, ends: np.ndarray, sizes: np.
     Every window is measured from its own last value. That keeps the sums free of cancellation, and
     makes a flat window exactly zero.
     """
+    if not len(ends):
+        return np.zeros(0)
     views = [sliding_window_view(np.concatenate([np.zeros(rows - 1), values]), rows) for values in (x, y)]
     corr = np.empty(len(ends))
     for start in range(0, len(ends), _WINDOWS_PER_CHUNK):

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.time import date_of_ms
+from tickloom.plans.lake import Lake
 from tickloom.sources import filesystem
+from tickloom.sources.landing import PRICE_MONTH, file_label
 
 COMPACTED_PRICES = StructType([*schemas.RAW_PRICES, StructField("price_date", schemas.DATE)])
 
@@ -29,6 +31,19 @@ def compact_raw_prices(raw: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(COMPACTED_PRICES).parquet(target)
 
 
+def compact_lake(lake: Lake) -> None:
+    """Give a lake a new compacted copy of its prices, which it reads from then on in place of the files it covers.
+
+    Those files and the archives stay as they are. Until the copy is complete, the one before it counts.
+    """
+    earlier, raw = lake.compactions.latest() or {}, lake.raw_prices()
+    write = lake.compactions.next_write()
+    compact_raw_prices(raw, lake.compactions.path_of(write))
+    landed = {label for label in map(file_label, raw.inputFiles()) if label.startswith(PRICE_MONTH)}
+    archives = {*earlier.get("archives", []), *map(lake.qualified, lake.price_archive)}
+    lake.compactions.publish(write, archives=sorted(archives), files=sorted({*earlier.get("files", []), *landed}))
+
+
 def compaction_report(raw: DataFrame, compacted: DataFrame) -> DataFrame:
     """Per date, the rows before and after, and the coins and loads that the copy holds."""
     before = raw.groupBy(date_of_ms("ts_ms").alias("price_date")).agg(F.count("*").alias("n_rows_before"))

@@ -6,9 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources import filesystem
+from tickloom.sources import exports, filesystem
+from tickloom.sources.commits import Commits
 from tickloom.sources.landing import scan_raw_coins, scan_raw_prices
-from tickloom.sources.tables import DatedTable, Grain, Table, VersionedTable
+from tickloom.sources.tables import DatedTable, Grain, Table, VersionedTable, read_if_present
 
 MARTS = ("coin_dimension", "candle_fact", "coin_metrics", "coin_correlations")
 
@@ -18,8 +19,8 @@ class Lake:
     """The folders and tables under one root. It holds no state: a new one on the same root sees the same data.
 
     The archives name raw files that were landed elsewhere. They count as landed data, and are read
-    where they are and never changed; set ``mixed_types`` if their snapshot files differ in their
-    column types. ``grain`` is how the dated marts are divided when they are first built.
+    where they are and never changed; set ``mixed_types`` if their files differ in their column
+    types. ``grain`` is how the dated marts are divided when they are first built.
     """
 
     spark: SparkSession
@@ -51,8 +52,9 @@ class Lake:
         return f"{self.root}/exports"
 
     @property
-    def compacted_path(self) -> str:
-        return f"{self.root}/compacted/prices"
+    def compactions(self) -> Commits:
+        """The compacted copies of the prices. A commit lists the ``archives`` and ``files`` that its copy covers."""
+        return Commits(self.spark, f"{self.root}/compacted/prices")
 
     def live_path(self, name: str) -> str:
         """The root of a streaming job that follows this lake."""
@@ -61,8 +63,21 @@ class Lake:
     def quarantine_path(self, kind: Literal["chart", "market"]) -> str:
         return f"{self.root}/quarantine/{kind}"
 
+    def quarantined(self, kind: Literal["chart", "market"]) -> DataFrame:
+        """Each unreadable response once, whichever runs and streams have met it."""
+        schema = schemas.CHART_PAYLOADS if kind == "chart" else schemas.MARKET_PAYLOADS
+        return read_if_present(self.spark, schema, self.quarantine_path(kind)).select(schema.names).distinct()
+
     def raw_prices(self) -> DataFrame:
-        return scan_raw_prices(self.spark, *self.price_archive, self.prices_path, self.streamed_prices_path)
+        """All landed prices: the newest compacted copy, if there is one, and whatever it does not cover."""
+        copy = self.compactions.latest() or {"archives": [], "files": []}
+        own = [self.prices_path, self.streamed_prices_path]
+        if "write" in copy:
+            own.append(self.compactions.path_of(copy["write"]))
+        rows = scan_raw_prices(self.spark, *own, without=copy["files"])
+        if archives := [path for path in self.price_archive if self.qualified(path) not in copy["archives"]]:
+            rows = rows.unionByName(scan_raw_prices(self.spark, *archives, mixed_types=self.mixed_types))
+        return rows
 
     def raw_coins(self) -> DataFrame:
         return scan_raw_coins(self.spark, *self.coin_archive, self.coins_path, mixed_types=self.mixed_types)
@@ -84,8 +99,9 @@ class Lake:
         return DatedTable(self.spark, f"{self.root}/marts/coin_metrics", schemas.COIN_METRICS, grain=self.grain)
 
     @property
-    def coin_correlations(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/marts/coin_correlations", schemas.COIN_CORRELATIONS)
+    def coin_correlations(self) -> DatedTable:
+        path, schema = f"{self.root}/marts/coin_correlations", schemas.COIN_CORRELATIONS
+        return DatedTable(self.spark, path, schema, grain=self.grain, id_columns=schemas.PAIR_KEY, is_balanced=True)
 
     @property
     def coin_history(self) -> VersionedTable:
@@ -94,3 +110,16 @@ class Lake:
     def marts(self) -> dict[str, Table]:
         """The four marts that a build stores and an export publishes."""
         return {name: getattr(self, name) for name in MARTS}
+
+    def qualified(self, path: str) -> str:
+        return filesystem.qualified(self.spark, path)
+
+    def obsolete_folders(self) -> list[str]:
+        """Superseded marts, exports and compacted copies. They are left to the lake's owner to delete."""
+        current = (self.compactions.latest() or {}).get("write", -1)
+        dated = [table for table in self.marts().values() if isinstance(table, DatedTable)]
+        return [
+            *(folder for table in dated for folder in table.obsolete_folders()),
+            *exports.obsolete_folders(self.spark, self.exports_path),
+            *(self.compactions.path_of(write) for write in self.compactions.writes() if write < current),
+        ]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tickloom.operators import candles, correlations, dimension, metrics, staging
+from tickloom.operators.correlations import CurrentPairs, Tiles
 from tickloom.sources.dataset import Dataset
 
 
@@ -48,3 +49,6 @@ class Layers(Dataset):
 
     def current_correlations(self) -> DataFrame:
         return correlations.current_correlations(self.metrics())
+
+    def current_pairs(self) -> CurrentPairs:
+        return CurrentPairs.of(Tiles.of(self.metrics()))

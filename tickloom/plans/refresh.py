@@ -1,23 +1,20 @@
 """Keeping stored marts current without rebuilding them."""
 
 import logging
+from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import date_of_ms
-from tickloom.operators.candles import (
-    CANDLE_KEY,
-    LOOKBACK_DAYS,
-    candle_fact,
-    daily_candles,
-    fact_from_raw,
-    lookback_cutoff,
-)
+from tickloom.operators.candles import CANDLE_KEY, LOOKBACK_DAYS, fact_from_raw, lookback_cutoff
+from tickloom.operators.correlations import changed_correlations
 from tickloom.operators.dimension import merge_snapshots
 from tickloom.operators.keyed import distinct_dates
 from tickloom.operators.metrics import coin_metrics
-from tickloom.operators.staging import stage_coins, stage_prices, valid_prices
+from tickloom.operators.staging import stage_coins, valid_prices
 from tickloom.sources.landing import priced_around, priced_since
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import DatedTable, VersionedTable
@@ -25,30 +22,29 @@ from tickloom.sources.tables import DatedTable, VersionedTable
 log = logging.getLogger(__name__)
 
 
-class CandleRefresh:
-    """One refresh of the stored fact, planned so that ``prices``, its staged input, can be checked before it runs.
+def candles_since(raw: DataFrame, first: date | None) -> DataFrame:
+    """The candle fact from a date on, or all of it. The date reaches the scan, so older rows are never read."""
+    return fact_from_raw(raw if first is None else priced_since(raw, first))
 
-    It recomputes the dates from ``lookback_days`` before the fact's newest on, and reads no others.
-    Older corrections, and the earlier history of a new coin, need a full refresh or
-    :func:`upsert_late_candles`.
-    """
 
-    def __init__(self, raw: DataFrame, fact: DatedTable, lookback_days: int, full_refresh: bool):
-        self.fact = fact
-        self.cutoff = None if full_refresh else lookback_cutoff(fact.newest_date(), lookback_days)
-        self.prices = stage_prices(raw if self.cutoff is None else priced_since(raw, self.cutoff))
+def store_candles(
+    since: Callable[[date | None], DataFrame], fact: DatedTable, lookback_days: int, full_refresh: bool
+) -> None:
+    """Store by key the candles ``since`` the start of the lookback; all for an empty fact or a full refresh.
 
-    def run(self) -> None:
-        log.info("computing candles from %s on", self.cutoff or "the first date")
-        store = self.fact.rebuild if self.cutoff is None else self.fact.upsert
-        store(candle_fact(daily_candles(self.prices)))
+    Older corrections, and the earlier history of a new coin, need a full refresh or :func:`upsert_late_candles`.
+    """
+    cutoff = None if full_refresh else lookback_cutoff(fact.newest_date(), lookback_days)
+    log.info("storing candles from %s on", cutoff or "the first date")
+    store = fact.rebuild if cutoff is None else fact.upsert
+    store(since(cutoff))
 
 
 def refresh_candles(
     raw: DataFrame, fact: DatedTable, lookback_days: int = LOOKBACK_DAYS, full_refresh: bool = False
 ) -> None:
     """Build the fact in full if it is empty or if asked to; else replace, by key, the candles inside the lookback."""
-    CandleRefresh(raw, fact, lookback_days, full_refresh).run()
+    store_candles(partial(candles_since, raw), fact, lookback_days, full_refresh)
 
 
 def upsert_late_candles(raw: DataFrame, new_rows: DataFrame, fact: DatedTable) -> DataFrame:
@@ -59,7 +55,7 @@ def upsert_late_candles(raw: DataFrame, new_rows: DataFrame, fact: DatedTable) -
     day = date_of_ms("ts_ms").alias("price_date")
     touched = materialize(valid_prices(new_rows).select("coin_id", day).distinct())
     dates = distinct_dates(touched, "price_date")
-    stored = fact.read_around(dates).select(*CANDLE_KEY, F.lit("replaced").alias("action"))
+    stored = fact.read_days(dates).select(*CANDLE_KEY, F.lit("replaced").alias("action"))
     changes = materialize(touched.join(stored, list(CANDLE_KEY), "left").fillna("inserted", ["action"]))
     if dates:
         rows = priced_around(raw, dates).select("*", day).join(touched, list(CANDLE_KEY), "left_semi")
@@ -79,6 +75,11 @@ def refresh_coin_metrics(fact: DataFrame, touched: DataFrame, metrics: DatedTabl
     return first_touched
 
 
+def refresh_coin_correlations(metrics: DataFrame, first_touched: DataFrame, correlations: DatedTable) -> None:
+    """Replace or add each pair's rows from its coins' earlier ``first_touched`` on. Older dates stay unwritten."""
+    correlations.upsert(changed_correlations(metrics, first_touched))
+
+
 def merge_coin_dimension(raw_coins: DataFrame, dimension: VersionedTable) -> None:
     """Merge new snapshot rows into the stored dimension. An older snapshot never replaces a newer one."""
     dimension.rebuild(merge_snapshots(dimension.read(), stage_coins(raw_coins)))

@@ -32,14 +32,14 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_market_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price responses as raw rows. The unreadable ones are written to a quarantine."""
     parsed = payloads.parse_charts(Dataset(spark, data_dir).chart_payloads())
-    landing.quarantine(payloads.unreadable(parsed), scratch_folder(spark, "quarantine"))
+    landing.quarantine(payloads.unreadable(parsed), scratch_folder(spark, "quarantine"), "all runs")
     return payloads.chart_rows(parsed)
 
 
 def flatten_coin_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata pages as raw rows. The unreadable ones are written to a quarantine."""
     parsed = payloads.parse_markets(Dataset(spark, data_dir).market_payloads())
-    landing.quarantine(payloads.unreadable(parsed), scratch_folder(spark, "quarantine"))
+    landing.quarantine(payloads.unreadable(parsed), scratch_folder(spark, "quarantine"), "all runs")
     return payloads.market_rows(parsed)
 
 

@@ -1,11 +1,23 @@
 """Scratch lakes for the queries that store something, so that none of them writes beside its input."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.plans.lake import Lake
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.scratch import scratch_folder
 
+RECENT = timedelta(days=7)
+
+
+def earlier_and_recent(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that had landed a week before the newest load, and the others."""
+    newest = raw.agg(F.max("_loaded_at")).first()[0]
+    cut = (datetime.fromisoformat(newest) - RECENT).isoformat() if newest else ""
+    return raw.where(F.col("_loaded_at") <= cut), raw.where(F.col("_loaded_at") > cut)
+
 
 def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import comovement, market, risk, sketches
 from tickloom.operators.candles import CANDLE_KEY
-from tickloom.operators.correlations import current_correlations
+from tickloom.operators.correlations import CurrentPairs, Tiles
 from tickloom.plans.layers import Layers
 from tickloom.sources.scratch import materialize
 
@@ -72,28 +72,28 @@ def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the whole market moved together on each date."""
-    return comovement.correlation_trend(_price_layers(spark, data_dir).correlations())
+    return comovement.correlation_trend(Tiles.of(_price_layers(spark, data_dir).metrics()))
 
 
 def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each coin, the five that currently move most and least like it."""
-    return comovement.top_correlated_peers(_price_layers(spark, data_dir).current_correlations())
+    return comovement.top_correlated_peers(_price_layers(spark, data_dir).current_pairs())
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of coins that chains of current correlations of 0.7 or more connect."""
-    return comovement.correlation_clusters(_price_layers(spark, data_dir).current_correlations())
+    return comovement.correlation_clusters(_price_layers(spark, data_dir).current_pairs())
 
 
 def correlation_spanning_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backbone of the current correlations: the strongest pairs that still connect all coins."""
-    return comovement.correlation_spanning_tree(_price_layers(spark, data_dir).current_correlations())
+    return comovement.correlation_spanning_tree(_price_layers(spark, data_dir).current_pairs())
 
 
 def pair_spread_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hedge ratio and a measure of mean reversion for each strongly correlated pair, to screen for pair trades."""
     metrics = materialize(_price_layers(spark, data_dir).metrics().select(*CANDLE_KEY, "close_usd", "daily_log_return"))
-    return comovement.pair_spread_models(current_correlations(metrics), metrics)
+    return comovement.pair_spread_models(CurrentPairs.of(Tiles.of(metrics)), metrics)
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

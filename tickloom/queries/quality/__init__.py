@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import audits, checks, payloads, ticks
+from tickloom.operators.candles import candle_fact
 from tickloom.operators.correlations import coin_correlations
 from tickloom.operators.metrics import coin_metrics
 from tickloom.plans import quality
@@ -17,17 +18,16 @@ WIDEST_PLAUSIBLE_DAY = 0.5
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of all 18 checks without a gate, and of the five price checks on the raw rows."""
     layers = Layers(spark, data_dir, gauges=False)
-    fact = materialize(layers.fact())
+    days = materialize(quality.audited_days(layers.raw_prices()))
+    fact = candle_fact(days.where("n_hourly_points > 0").drop("raw_prices", "stage_prices"))
     relations = {
-        "raw_prices": layers.raw_prices(),
-        "stage_prices": layers.prices(),
         "stage_coins": layers.snapshots(),
         "coin_dimension": layers.dimension(),
         "candle_fact": fact,
         "coin_metrics": coin_metrics(fact),
         "coin_correlations": coin_correlations(coin_metrics(fact)),
     }
-    return quality.quality_report(relations, {"raw_prices": quality.price_suite("ts_ms"), **quality.model_suites()})
+    return quality.price_report(days).union(quality.quality_report(relations, quality.model_suites()))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import serving
 from tickloom.operators.metrics import coin_metrics
+from tickloom.plans import warehouse
+from tickloom.plans.dashboard import Dashboard
 from tickloom.plans.layers import Layers
+from tickloom.queries.lakes import lake_over
 from tickloom.sources.exports import export_marts, read_mart
 from tickloom.sources.scratch import scratch_folder
 
@@ -47,6 +50,14 @@ def dashboard_coin_view(spark: SparkSession, data_dir: str, coin: str | None = N
     return serving.coin_view(fact, read_mart(spark, folder, "coin_metrics"), selected)
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts once, and serve the coverage, coin list, headline figures and matrix from the exports alone."""
+    lake = lake_over(spark, data_dir)
+    warehouse.build_unchecked(lake)
+    warehouse.export_warehouse(lake)
+    return Dashboard(spark, lake.exports_path, LEADING_COIN).figures()
+
+
 def latest_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's correlation on the newest date that has any."""
     return Layers(spark, data_dir, gauges=False).current_correlations()
@@ -59,7 +70,7 @@ def mirror_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest correlations as the cells of a symmetric heat map with an empty diagonal."""
-    return serving.correlation_matrix(mirror_pairs(spark, data_dir))
+    return Layers(spark, data_dir, gauges=False).current_pairs().matrix()
 
 
 def downsample_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import candles, correlations, dimension, metrics, staging
 from tickloom.operators.candles import CANDLE_KEY
+from tickloom.operators.pairs import TILE
 from tickloom.plans.layers import Layers
 
 
@@ -106,16 +107,21 @@ def pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.pair_returns(defined_returns(spark, data_dir))
 
 
+def _tiled_pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlations.pair_returns(defined_returns(spark, data_dir), tiled=True)
+
+
 def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired returns with their correlation so far, however short the window."""
-    return correlations.rolling_correlation(pair_returns(spark, data_dir))
+    return correlations.rolling_correlation(_tiled_pair_returns(spark, data_dir)).drop(*TILE)
 
 
 def rolling_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired returns with the size of their window."""
-    return correlations.rolling_observations(pair_returns(spark, data_dir))
+    return correlations.rolling_observations(_tiled_pair_returns(spark, data_dir)).drop(*TILE)
 
 
 def min_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired returns whose correlation rests on 15 observations or more."""
-    return correlations.min_observations(correlations.rolling_correlation(rolling_observations(spark, data_dir)))
+    counted = correlations.rolling_observations(_tiled_pair_returns(spark, data_dir))
+    return correlations.min_observations(correlations.rolling_correlation(counted)).drop(*TILE)

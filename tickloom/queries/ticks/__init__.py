@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import sketches, ticks, trailing
+from tickloom.operators import lead_lag, sketches, ticks, trailing
 from tickloom.plans.layers import Layers
 from tickloom.queries.serving import LEADING_COIN
 
@@ -32,6 +32,11 @@ def cross_rates(spark: SparkSession, data_dir: str, quote_coin: str = LEADING_CO
     return ticks.cross_rates(Layers(spark, data_dir, gauges=False).prices(), quote_coin)
 
 
+def lead_lag_profile(spark: SparkSession, data_dir: str, benchmark: str = LEADING_COIN) -> DataFrame:
+    """How each coin's hourly moves correlate with the benchmark's, up to a day earlier and later."""
+    return lead_lag.lead_lag_profile(Layers(spark, data_dir, gauges=False).loads(), benchmark)
+
+
 def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly distribution of point-to-point moves, to within 0.1% in rank."""
     return sketches.approx_move_quantiles(Layers(spark, data_dir, gauges=False).prices())

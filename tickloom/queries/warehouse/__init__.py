@@ -4,22 +4,21 @@ The incremental ones start from the warehouse as it stood a week before the newe
 apply the loads of that week.
 """
 
-from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.time import utc_date
-from tickloom.operators import candles, keyed, payloads, serving
+from tickloom.functions.time import date_of_ms, utc_date
+from tickloom.operators import candles, keyed, payloads, serving, staging
 from tickloom.operators.candles import CANDLE_KEY
-from tickloom.operators.correlations import PAIR_KEY
+from tickloom.operators.correlations import PAIR_KEY, coin_correlations
 from tickloom.operators.metrics import coin_metrics
 from tickloom.plans import compaction, daily, refresh, warehouse
 from tickloom.plans.lake import MARTS, Lake
 from tickloom.plans.layers import Layers
-from tickloom.queries.lakes import empty_lake, lake_over
+from tickloom.queries.lakes import earlier_and_recent, lake_over
 from tickloom.schemas import LONG, STRING, schema_of
 from tickloom.session import in_parallel, small_frame
 from tickloom.sources import exports
@@ -28,19 +27,10 @@ from tickloom.sources.landing import price_writer
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import Table
 
-RECENT = timedelta(days=7)
-
 _BUILD = schema_of(model=STRING, status=STRING, n_rows=LONG, n_coins=LONG, n_violations=LONG)
 _REBUILD = schema_of(mart=STRING, blocked_by=STRING, n_blocking_violations=LONG, n_rows_before=LONG, n_rows_after=LONG)
 
 
-def _earlier_and_recent(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that had landed a week before the newest load, and the others."""
-    newest = raw.agg(F.max("_loaded_at")).first()[0]
-    cut = (datetime.fromisoformat(newest) - RECENT).isoformat() if newest else ""
-    return raw.where(F.col("_loaded_at") <= cut), raw.where(F.col("_loaded_at") > cut)
-
-
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an empty warehouse behind its checks, and report how each of the six models fared."""
     report = warehouse.build_warehouse(lake_over(spark, data_dir))
@@ -112,30 +102,35 @@ def _coin_overview(lake: Lake) -> DataFrame:
 def refresh_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after one refresh with the three-day lookback. Older corrections do not show in it."""
     lake = lake_over(spark, data_dir)
-    earlier, _ = _earlier_and_recent(lake.raw_prices())
+    earlier, _ = earlier_and_recent(lake.raw_prices())
     refresh.refresh_candles(earlier, lake.candle_fact)
     refresh.refresh_candles(lake.raw_prices(), lake.candle_fact)
     return lake.candle_fact.read()
 
 
+def _inside_lookback(raw: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The newest stored candle is that of the newest valid price, so finding the cutoff takes no staging."""
+    newest = staging.valid_prices(earlier).agg(date_of_ms(F.max("ts_ms"))).first()[0]
+    return refresh.candles_since(raw, candles.lookback_cutoff(newest))
+
+
 def lookback_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that such a refresh writes."""
-    layers = Layers(spark, data_dir)
-    earlier, _ = _earlier_and_recent(layers.raw_prices())
-    return candles.lookback_slice(layers.fact(), candles.fact_from_raw(earlier))
+    raw = Dataset(spark, data_dir).raw_prices()
+    return _inside_lookback(raw, earlier_and_recent(raw)[0])
 
 
 def unreplaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored candles that such a refresh leaves alone."""
-    layers = Layers(spark, data_dir)
-    stored = candles.fact_from_raw(_earlier_and_recent(layers.raw_prices())[0])
-    return keyed.unreplaced_rows(stored, candles.lookback_slice(layers.fact(), stored), CANDLE_KEY)
+    raw = Dataset(spark, data_dir).raw_prices()
+    earlier, _ = earlier_and_recent(raw)
+    return keyed.unreplaced_rows(candles.fact_from_raw(earlier), _inside_lookback(raw, earlier), CANDLE_KEY)
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored fact level with a full computation by upserting only the candles that differ from it."""
     lake = lake_over(spark, data_dir)
-    refresh.refresh_candles(_earlier_and_recent(lake.raw_prices())[0], lake.candle_fact)
+    refresh.refresh_candles(earlier_and_recent(lake.raw_prices())[0], lake.candle_fact)
     lake.candle_fact.upsert(candles.fact_from_raw(lake.raw_prices()).subtract(lake.candle_fact.read()))
     return lake.candle_fact.read()
 
@@ -143,7 +138,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after repairing every candle that the recent loads touch, with what happened to each."""
     lake = lake_over(spark, data_dir)
-    earlier, recent = _earlier_and_recent(lake.raw_prices())
+    earlier, recent = earlier_and_recent(lake.raw_prices())
     refresh.refresh_candles(earlier, lake.candle_fact)
     changes = refresh.upsert_late_candles(lake.raw_prices(), recent, lake.candle_fact)
     return lake.candle_fact.read().join(changes, list(CANDLE_KEY), "left").fillna("kept", ["action"])
@@ -152,7 +147,7 @@ def upsert_late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics after replacing only the rows that the recent loads can have changed, which are marked."""
     lake = lake_over(spark, data_dir)
-    earlier, recent = _earlier_and_recent(lake.raw_prices())
+    earlier, recent = earlier_and_recent(lake.raw_prices())
     refresh.refresh_candles(earlier, lake.candle_fact)
     lake.coin_metrics.rebuild(coin_metrics(lake.candle_fact.read()))
 
@@ -167,6 +162,23 @@ def refresh_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_coin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored correlations after replacing each pair's rows from its first touched date on, which are marked."""
+    lake = lake_over(spark, data_dir)
+    earlier, recent = earlier_and_recent(lake.raw_prices())
+    refresh.refresh_candles(earlier, lake.candle_fact)
+    lake.coin_correlations.rebuild(coin_correlations(coin_metrics(lake.candle_fact.read())))
+
+    changes = refresh.upsert_late_candles(lake.raw_prices(), recent, lake.candle_fact)
+    first_touched = changes.groupBy("coin_id").agg(F.min("price_date").alias("first_touched"))
+    refresh.refresh_coin_correlations(coin_metrics(lake.candle_fact.read()), first_touched, lake.coin_correlations)
+    mart = lake.coin_correlations.read()
+    for side in ("base", "quote"):
+        mart = mart.join(first_touched.toDF(f"{side}_coin_id", f"{side}_touched"), f"{side}_coin_id", "left")
+    refreshed = (F.col("price_date") >= F.least("base_touched", "quote_touched")).eqNullSafe(True)
+    return mart.select(*schemas.COIN_CORRELATIONS.names, refreshed.alias("refreshed"))
+
+
 def merge_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after merging in the pending metadata pages, with what happened to each coin."""
     layers, table = Layers(spark, data_dir), lake_over(spark, data_dir).coin_dimension
@@ -194,7 +206,7 @@ def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the landed prices into a folder per date, without exact copies, and account for each date."""
     raw = Dataset(spark, data_dir).raw_prices()
-    compacted = compaction.compact_raw_prices(raw, empty_lake(spark).compacted_path)
+    compacted = compaction.compact_raw_prices(raw, f"{scratch_folder(spark, 'compacted')}/prices")
     return compaction.compaction_report(raw, compacted)
 
 

@@ -6,69 +6,62 @@ one schema, so they are grouped by their stored types and each group gets its ow
 """
 
 import json
-from collections import defaultdict
+import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickloom.operators.keyed import union_batches
-from tickloom.schemas import STRING, schema_of
-from tickloom.session import in_parallel, small_frame, task_count
-from tickloom.sources.tables import read_folders, read_if_present
+from tickloom.schemas import schema_of
+from tickloom.session import small_frame
+from tickloom.sources import filesystem
+from tickloom.sources.tables import read_folders
 
-# From this many files on, their footers are read in tasks and not by a small job each.
-_MANY_FILES = 64
-
-# The Hadoop URI schemes that Arrow can open inside a task, with Arrow's name for each.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+# The types as which Spark reads Parquet's unsigned integers.
+_WIDENED = {pa.uint8(): pa.int16(), pa.uint16(): pa.int32(), pa.uint32(): pa.int64(), pa.uint64(): pa.decimal128(20)}
+# A Parquet file ends with the length of its footer, four bytes with the lowest first, and four magic bytes.
+_TRAILER_BYTES = 8
 
 
 def scan_mixed_types(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """Read every file under ``path`` into ``schema``. A value that the declared type cannot hold becomes null."""
-    groups = defaultdict(list)
-    for uri, stored in _stored_schemas(spark, read_if_present(spark, schema, path).inputFiles()):
-        kinds = {field.name: field.dataType for field in stored if field.dataType != T.NullType()}
-        groups[tuple((name, kinds[name]) for name in schema.names if name in kinds)].append(unquote(uri))
+    """Read every file under ``path`` into ``schema``. A value that the declared type cannot hold becomes null.
 
+    Finding the types takes a pass over the files, each of which must be below 2 GB. Compact an archive
+    that is read often.
+    """
     scans = [small_frame(spark, [], schema)]
-    for columns, files in groups.items():
-        stored = schema_of(**dict(columns))
-        converted = [_converted(stored, field).alias(field.name) for field in schema]
-        scans.append(read_folders(spark, stored, files).select(converted))
+    if filesystem.exists(spark, path):
+        for stored, files in _files_by_schema(spark, schema.names, path):
+            converted = [_converted(stored, field).alias(field.name) for field in schema]
+            scans.append(read_folders(spark, stored, files).select(converted))
     return union_batches(*scans)
 
 
-def _stored_schemas(spark: SparkSession, uris: list[str]) -> list[tuple[str, T.StructType]]:
-    """Each file with its schema. The list is as long as the listing that Spark holds for any scan."""
-    if len(uris) < _MANY_FILES or urlsplit(uris[0]).scheme not in _ARROW_SCHEMES:
-        return in_parallel(spark, *[partial(_inferred_schema, spark, uri) for uri in uris])
-
-    listing = small_frame(spark, [(uri,) for uri in uris], schema_of(uri=STRING))
-    tasks = min(task_count(spark), len(uris) // _MANY_FILES)
-    footers = listing.repartition(tasks).mapInArrow(_read_footers, "uri string, schema string")
-    return [(uri, T.StructType.fromJson(json.loads(text))) for uri, text in footers.collect()]
-
-
-def _inferred_schema(spark: SparkSession, uri: str) -> tuple[str, T.StructType]:
-    return uri, spark.read.parquet(unquote(uri)).schema
+def _files_by_schema(spark: SparkSession, names: list[str], path: str) -> Iterator[tuple[T.StructType, list[str]]]:
+    """Tasks open the files through Spark, so with the session's credentials. The result is a scan's usual listing."""
+    trailer = [F.conv(F.hex(F.substring("content", n - _TRAILER_BYTES, 1)), 16, 10).cast("int") for n in range(4)]
+    length = sum(byte * 256**place for place, byte in enumerate(trailer))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup="true")
+    footers = files.select("path", F.substr("content", -(length + _TRAILER_BYTES)).alias("footer"))
+    described = footers.mapInArrow(partial(_read_footers, names), "path string, schema string")
+    for text, paths in sorted(described.groupBy("schema").agg(F.collect_list("path")).collect()):
+        yield T.StructType.fromJson(json.loads(text)), [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in paths]
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def stored_schema(uri: str) -> str:
-        parts = urlsplit(uri)
-        system, path = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES[parts.scheme]}://{parts.netloc}{parts.path}")
-        return from_arrow_schema(pq.read_schema(path, filesystem=system)).json()
+def _read_footers(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stored_schema(footer: pa.BinaryScalar) -> str:
+        kinds = {field.name: field.type for field in pq.read_schema(pa.BufferReader(footer.as_buffer()))}
+        typed = [name for name in names if kinds.get(name, pa.null()) != pa.null()]
+        return schema_of(**{name: from_arrow_type(_WIDENED.get(kinds[name], kinds[name])) for name in typed}).json()
 
     for batch in batches:
-        yield batch.append_column("schema", pa.array(map(stored_schema, batch["uri"].to_pylist()), pa.string()))
+        yield batch.select(["path"]).append_column("schema", pa.array(map(stored_schema, batch["footer"]), pa.string()))
 
 
 def _converted(stored: T.StructType, field: T.StructField) -> Column:

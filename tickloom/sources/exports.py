@@ -7,18 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import in_parallel
 from tickloom.sources import filesystem
+from tickloom.sources.commits import Commits
 
 
 def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
-    """Overwrite ``<folder>/<name>`` for each mart and return the rows each export holds when read back."""
+    """Replace ``<folder>/<name>`` for each mart and return the rows each export holds when read back.
 
-    def export(name: str) -> int:
-        filesystem.overwrite(spark, marts[name].write, f"{folder}/{name}")
-        return read_mart(spark, folder, name).count()
+    All marts are written aside first and only then renamed into place, so a failed export changes nothing.
+    """
+    for name in marts:
+        filesystem.claim(spark, f"{folder}/{name}")
+    attempts = _attempts(spark, folder)
+    attempt = attempts.next_write()
+    aside = attempts.path_of(attempt)
 
-    return dict(zip(marts, in_parallel(spark, *[partial(export, name) for name in marts]), strict=True))
+    def write(name: str) -> int:
+        marts[name].write.parquet(f"{aside}/{name}")
+        return spark.read.parquet(f"{aside}/{name}").count()
+
+    sizes = in_parallel(spark, *[partial(write, name) for name in marts])
+    for name in marts:
+        if filesystem.exists(spark, f"{folder}/{name}"):
+            filesystem.move(spark, f"{folder}/{name}", f"{aside}/{name}.replaced")
+        filesystem.move(spark, f"{aside}/{name}", f"{folder}/{name}")
+    attempts.publish(attempt)
+    return dict(zip(marts, sizes, strict=True))
 
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an export by the schema stored in its files, which even an empty export has."""
-    return spark.read.parquet(f"{folder}/{name}")
+    """Read an export by the schema in its files; the one before it, if an export stopped between two renames."""
+    path = f"{folder}/{name}"
+    if not filesystem.exists(spark, path):
+        replaced = (f"{aside}/{name}.replaced" for aside in reversed(obsolete_folders(spark, folder)))
+        path = next((earlier for earlier in replaced if filesystem.exists(spark, earlier)), path)
+    return spark.read.parquet(path)
+
+
+def obsolete_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Where replaced and failed exports lie, oldest first."""
+    attempts = _attempts(spark, folder)
+    return [attempts.path_of(write) for write in attempts.writes()]
+
+
+def _attempts(spark: SparkSession, folder: str) -> Commits:
+    return Commits(spark, f"{folder}/_attempts")

@@ -1,10 +1,13 @@
 """The few folder operations that Spark's reader and writer lack, on any Hadoop file system."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +27,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
+def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+    """The last of :func:`matching_names`, without fetching the others. Hadoop sorts the matches."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     system, location = _locate(spark, pattern)
     return bool(system.globStatus(location))
@@ -41,6 +51,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed when the application ends."""
     system, location = _locate(spark, folder)

@@ -1,6 +1,7 @@
 """The append-only landing folders. Landed files are never changed; staging resolves their overlaps."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 from datetime import date
 from itertools import groupby
 
@@ -21,11 +22,17 @@ def _price_month() -> Column:
     return F.trunc(date_of_ms("ts_ms"), "month")
 
 
-def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
+def scan_raw_prices(
+    spark: SparkSession, *paths: str, mixed_types: bool = False, without: Collection[str] = ()
+) -> DataFrame:
     """All landed price files as one table, with ``price_month`` so that filters can skip folders.
 
-    A path that does not exist yet counts as empty.
+    A path that does not exist yet counts as empty. ``mixed_types`` is for files whose writer inferred a schema
+    for each. ``without`` holds the :func:`file_label` of files, landed by this library, that are not to be read.
     """
+    if mixed_types and paths:
+        scans = [scan_mixed_types(spark, schemas.RAW_PRICES, path) for path in paths]
+        return union_batches(*scans).withColumn(PRICE_MONTH, _price_month())
     present = [path for path in paths if filesystem.exists(spark, path)]
     # Spark overlooks loose files that lie beside partition folders, so they get a scan of their own.
     loose = [f"{path}/*.parquet" for path in present if filesystem.has_match(spark, f"{path}/*=*")]
@@ -33,6 +40,9 @@ def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
 
     def scan(*folders: str) -> DataFrame:
         rows = read_folders(spark, schemas.RAW_PRICES, folders)
+        if without and folders:
+            label = F.substring_index("_metadata.file_path", "/", -2)
+            rows = rows.where(~label.isin(list(without)))
         if PRICE_MONTH in rows.columns:
             month = F.col(PRICE_MONTH)
         else:
@@ -42,6 +52,11 @@ def scan_raw_prices(spark: SparkSession, *paths: str) -> DataFrame:
     return union_batches(*map(scan, locations)) if locations else scan()
 
 
+def file_label(uri: str) -> str:
+    """What tells a landed price file from all others, wherever the lake lies: its month and its unique name."""
+    return "/".join(uri.split("/")[-2:])
+
+
 def scan_raw_coins(spark: SparkSession, *paths: str, mixed_types: bool = False) -> DataFrame:
     """All landed snapshot files as one table. ``mixed_types`` is for files whose writer inferred a schema for each."""
     read = scan_mixed_types if mixed_types else read_if_present
@@ -88,6 +103,7 @@ def land_coin_snapshot(rows: DataFrame, path: str, loaded_at: str) -> None:
     conform(rows.withColumn("_loaded_at", F.lit(loaded_at)), schemas.RAW_COINS).write.mode("append").parquet(path)
 
 
-def quarantine(responses: DataFrame, path: str) -> None:
-    """Keep unreadable responses as they came, for someone to look at."""
-    responses.hint("rebalance").write.mode("append").parquet(path)
+def quarantine(responses: DataFrame, path: str, delivery: str) -> None:
+    """Keep unreadable responses as they came, in a folder of their run or batch that a repeat of it overwrites."""
+    folder = f"{path}/delivery={re.sub(r'[^0-9A-Za-z]', '-', delivery)}"
+    filesystem.overwrite(responses.sparkSession, responses.hint("rebalance").write, folder)

@@ -1,26 +1,27 @@
 """Stored tables on plain Parquet. Each expects one writer at a time, and keeps its content if a write fails.
 
 A ``VersionedTable`` is always written whole. A ``DatedTable`` is divided by time, so that a change
-rewrites only the periods it touches.
+writes only the days it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import Literal, get_args
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.time import utc_date
+from tickloom.functions.time import is_among_dates, utc_date
 from tickloom.operators.keyed import distinct_dates, unreplaced_rows
 from tickloom.session import cached, small_frame
 from tickloom.sources import filesystem
+from tickloom.sources.commits import Commits
 
-Grain = Literal["month", "day"]
+Grain = Literal["year", "month", "day"]
 
 _VERSION_MARKER = "_version-"
 
@@ -32,7 +33,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
     """Parquet folders as one table. No folders make an empty one."""
-    return spark.read.schema(schema).parquet(*folders, **options) if folders else small_frame(spark, [], schema)
+    reader = spark.read.schema(schema).options(**options)
+    return reader.parquet(*folders) if folders else small_frame(spark, [], schema)
 
 
 def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
@@ -83,95 +85,148 @@ class VersionedTable(Table):
         return f"{self.path}/slot-{version % 2}"
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """Which write holds each day of a dated table: that in ``patches``, by ISO date, or else the ``base``."""
+
+    grain: Grain
+    base: int = -1
+    patches: dict[str, int] = field(default_factory=dict)
+    folders: list[tuple[int, str]] = field(default_factory=list)
+    """The (write, first date of a period) that may hold current rows."""
+
+    batch_id: int = -1
+
+    def period_of(self, day: str) -> str:
+        return {"year": f"{day[:4]}-01-01", "month": f"{day[:7]}-01", "day": day}[self.grain]
+
+    def patched(self, write: int, dates: Iterable[date], periods: list[str]) -> "_Contents":
+        patches = {**self.patches, **{day.isoformat(): write for day in dates}}
+        in_use = {(owner, self.period_of(day)) for day, owner in patches.items()}
+        replaced = patches if self.grain == "day" else ()
+        folders = [
+            (owner, period)
+            for owner, period in [*self.folders, *((write, period) for period in periods)]
+            if (owner, period) in in_use or (owner == self.base and period not in replaced)
+        ]
+        return replace(self, patches=patches, folders=folders)
+
+
 @dataclass(frozen=True)
 class DatedTable(Table):
-    """Rows keyed by ``coin_id`` and ``time_column``, in one folder per month or day.
+    """Rows keyed by ``id_columns`` and ``time_column``. A change writes the days it touches, and no file is rewritten.
 
-    ``grain`` applies to a new table; one that exists keeps the grain that it was written with.
-    Spark swaps the new periods in one by one after all tasks have succeeded. Only an application
-    that dies during this swap can leave a table that needs a rebuild.
+    Each write is a new folder, and counts once a commit record names it as the holder of its days. So a
+    job that dies at any point leaves the table as it was. ``grain`` is the span of time that shares files,
+    and a table keeps the one it was created with. Rows of replaced days are filtered out until a rebuild.
     """
 
     time_column: str = "price_date"
     grain: Grain = "month"
+    id_columns: tuple[str, ...] = ("coin_id",)
+
+    is_balanced: bool = False
+    """Set if the rows come from tasks that each have much of every period, so that a shuffle would gain nothing."""
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self.path)
+        return self._commits.latest() is not None
+
+    def last_batch_id(self) -> int:
+        """The ``batch_id`` last committed with :meth:`write_days`, or -1."""
+        return self._contents().batch_id
 
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, self.schema, self.path).select(self.schema.names)
+        return self._read(self._contents(), lambda period: True)
 
-    def read_around(self, dates: Iterable[date]) -> DataFrame:
-        """The whole periods that hold some dates. The files of the other periods are not even listed."""
-        return self._read_periods(set(self._periods()) & set(self._periods_of(dates)))
+    def read_days(self, dates: Collection[date]) -> DataFrame:
+        """The rows of some dates. The files of other periods are not even listed."""
+        contents = self._contents()
+        periods = {contents.period_of(day.isoformat()) for day in dates}
+        rows = self._read(contents, periods.__contains__)
+        return rows.withColumn("_day", self._day()).where(is_among_dates("_day", dates)).drop("_day")
 
     def read_since(self, first: date) -> DataFrame:
-        """The whole periods from the one that holds a date on."""
-        (oldest,) = self._periods_of([first])
-        return self._read_periods(period for period in self._periods() if period >= oldest)
+        contents = self._contents()
+        oldest = contents.period_of(first.isoformat())
+        return self._read(contents, lambda period: period >= oldest).where(self._day() >= first)
 
     def newest_date(self) -> date | None:
         """The newest date of any row, found without reading the older periods."""
-        for period in reversed(self._periods()):
-            newest = self._read_periods([period]).agg(F.max(self._day())).first()[0]
+        contents = self._contents()
+        for period in sorted({period for _, period in contents.folders}, reverse=True):
+            newest = self._read(contents, period.__eq__).agg(F.max(self._day())).first()[0]
             if newest is not None:
                 return newest
         return None
 
     def rebuild(self, rows: DataFrame) -> None:
-        self.replace_periods(self.read(), rows)
+        grain = self._contents().grain
+        write, periods = self._write(rows, grain)
+        self._commits.publish(write, contents=asdict(_Contents(grain, write, {}, [(write, p) for p in periods])))
+
+    def write_days(self, dates: Iterable[date], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows`` the whole content of some dates. A stream's ``batch_id`` is committed together with them."""
+        contents = self._contents() if batch_id is None else replace(self._contents(), batch_id=batch_id)
+        write, periods = self._write(rows, contents.grain)
+        self._commits.publish(write, contents=asdict(contents.patched(write, dates, periods)))
 
     def upsert(self, batch: DataFrame) -> None:
         """Delete and insert by key. Stored rows that the batch lacks survive."""
         with cached(conform(batch, self.schema)) as arrivals:
-            stored = self.read_around(distinct_dates(arrivals, self._day()))
-            survivors = unreplaced_rows(stored, arrivals, ["coin_id", self.time_column])
-            self.replace_periods(stored, survivors.unionByName(arrivals))
+            dates = distinct_dates(arrivals, self._day())
+            survivors = unreplaced_rows(self.read_days(dates), arrivals, [*self.id_columns, self.time_column])
+            self.write_days(dates, survivors.unionByName(arrivals))
 
-    def replace_days(self, coin_days: DataFrame, dates: Iterable[date], rows: DataFrame) -> None:
+    def replace_days(self, coin_days: DataFrame, dates: Collection[date], rows: DataFrame) -> None:
         """Replace some ``(coin_id, day)`` pairs, whose days are ``dates``, with what ``rows`` has for them.
 
         Unlike :meth:`upsert` this withdraws the stored rows of those days that ``rows`` lacks.
         """
-        stored, keys = self.read_around(dates), ["coin_id", "day"]
-        survivors = stored.withColumn("day", self._day()).join(coin_days, keys, "left_anti")
+        keys = ["coin_id", "day"]
+        survivors = self.read_days(dates).withColumn("day", self._day()).join(coin_days, keys, "left_anti")
         arrivals = rows.withColumn("day", self._day()).join(coin_days, keys, "left_semi")
-        self.replace_periods(stored, survivors.unionByName(arrivals))
-
-    def replace_periods(self, stored: DataFrame, rows: DataFrame) -> None:
-        """Write ``rows`` in place of the whole periods that ``stored`` was read from. They may also fill new ones."""
-        an_old_file = dict(file.split("/")[-2:] for file in stored.inputFiles())
-        grain = self._stored_grain()
-        writer = (
-            conform(rows, self.schema)
-            .withColumn(grain, F.trunc(self._day(), "month") if grain == "month" else self._day())
-            .hint("rebalance", grain)
-            .sortWithinPartitions(grain, self.time_column, "coin_id")
-            .write.partitionBy(grain)
-            .option("partitionOverwriteMode", "dynamic")
-        )
-        filesystem.overwrite(self.spark, writer, self.path)
-
-        # Spark replaces only the periods that received a row, so one that lost all its rows is still there.
-        for period, file in an_old_file.items():
-            if filesystem.exists(self.spark, f"{self.path}/{period}/{file}"):
-                small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/{period}")
+        self.write_days(dates, survivors.unionByName(arrivals))
 
-    def _day(self) -> Column:
-        is_date = self.schema[self.time_column].dataType == schemas.DATE
-        return F.col(self.time_column) if is_date else utc_date(self.time_column)
+    def obsolete_folders(self) -> list[str]:
+        """The writes that hold no current row. They may be deleted once no reader of an older state is running."""
+        newest = (self._commits.latest() or {}).get("write", -1)
+        unused = set(self._commits.writes()) - {write for write, _ in self._contents().folders}
+        return [self._commits.path_of(write) for write in sorted(unused) if write < newest]
 
-    def _periods(self) -> list[str]:
-        """The folders' names in time order, such as ``month=2025-01-01``."""
-        return filesystem.matching_names(self.spark, f"{self.path}/{self._stored_grain()}=*")
+    @property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.path)
 
-    def _stored_grain(self) -> Grain:
-        stored = (grain for grain in get_args(Grain) if filesystem.has_match(self.spark, f"{self.path}/{grain}=*"))
-        return next(stored, self.grain)
+    def _contents(self) -> _Contents:
+        commit = self._commits.latest()
+        return _Contents(**commit["contents"]) if commit else _Contents(self.grain)
 
-    def _periods_of(self, dates: Iterable[date]) -> list[str]:
-        grain = self._stored_grain()
-        return [f"{grain}={day.replace(day=1) if grain == 'month' else day}" for day in dates]
+    def _day(self) -> Column:
+        is_date = self.schema[self.time_column].dataType == schemas.DATE
+        return F.col(self.time_column) if is_date else utc_date(self.time_column)
 
-    def _read_periods(self, periods: Iterable[str]) -> DataFrame:
-        return read_folders(self.spark, self.schema, [f"{self.path}/{period}" for period in periods])
+    def _write(self, rows: DataFrame, grain: Grain) -> tuple[int, list[str]]:
+        write = self._commits.next_write()
+        period = self._day() if grain == "day" else F.trunc(self._day(), grain)
+        dated = conform(rows, self.schema).withColumn("period", period)
+        spread = dated if self.is_balanced else dated.hint("rebalance", "period")
+        in_order = spread.sortWithinPartitions("period", self.time_column, *self.id_columns)
+        in_order.write.partitionBy("period").parquet(self._commits.path_of(write))
+        names = filesystem.matching_names(self.spark, f"{self._commits.path_of(write)}/period=*")
+        return write, [name.removeprefix("period=") for name in names]
+
+    def _read(self, contents: _Contents, is_wanted: Callable[[str], bool]) -> DataFrame:
+        wanted = [(write, period) for write, period in contents.folders if is_wanted(period)]
+        folders = [f"{self._commits.path_of(write)}/period={period}" for write, period in wanted]
+        rows = read_folders(self.spark, self.schema, folders, basePath=self.path)
+        patches = {
+            date.fromisoformat(day): write
+            for day, write in contents.patches.items()
+            if is_wanted(contents.period_of(day))
+        }
+        if folders and patches:
+            holders = ", ".join(f"'{day} {write}'" for day, write in patches.items())
+            is_current = F.when(F.col("write") == contents.base, ~is_among_dates("_day", patches).eqNullSafe(True))
+            is_current = is_current.otherwise(F.expr(f"concat_ws(' ', _day, write) IN ({holders})"))
+            rows = rows.withColumn("_day", self._day()).where(is_current)
+        return rows.select(self.schema.names)

@@ -1,23 +1,42 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.operators.keyed import union_batches
+from tickloom.sources import filesystem
+from tickloom.sources.tables import Grain
 
-def landed_files(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The Parquet files that appear under a folder, as a stream. Pass ``maxBytesPerTrigger`` to bound a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+FILE = "_file"
+
+
+def landed_files(spark: SparkSession, paths: str | Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """The Parquet files that appear at or under some paths, as a stream whose rows name their file in ``_file``.
+
+    A path need not exist yet. Pass ``maxBytesPerTrigger`` to bound a batch.
+    """
+
+    def follow(path: str) -> DataFrame:
+        # Spark follows a pattern even if it matches nothing yet, or a single file.
+        parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+        return reader.parquet(f"{parent}/{{{name}}}").select(*schema.names, F.col("_metadata.file_path").alias(FILE))
+
+    return union_batches(*map(follow, [paths] if isinstance(paths, str) else paths))
 
 
 class StreamJob(ABC):
     """A stream with its progress and its tables under one root. A new job on the same root resumes the old one."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = "month"):
         self.spark = spark
         self.root = root
+        self.grain = grain
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:

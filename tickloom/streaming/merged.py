@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.time import date_of_ms
+from tickloom.functions.time import shift_ms, utc_date
 from tickloom.operators import audits, staging
+from tickloom.operators.keyed import distinct_dates, unreplaced_rows
 from tickloom.plans.refresh import merge_coin_dimension
 from tickloom.schemas import INSTANT, LONG, STRING, schema_of
+from tickloom.session import cached
 from tickloom.sources.tables import DatedTable, VersionedTable
 from tickloom.streaming.job import BatchJob
 
-_SESSIONS = schema_of(coin_id=STRING, first_at=INSTANT, last_at=INSTANT, n_rows=LONG, batch_id=LONG)
+_SESSIONS = schema_of(coin_id=STRING, first_at=INSTANT, last_at=INSTANT, n_rows=LONG)
 
 
 class LiveDimension(BatchJob):
@@ -45,28 +47,35 @@ class PriceBoard(BatchJob):
 class FeedSessions(BatchJob):
     """The periods in which each coin was delivered without an outage. A late row can join two of them.
 
-    Sessions are stored by the month in which they end, so a batch rewrites only the months from its
-    oldest row on. Counts must not be added twice, so those rows also record which batch wrote them.
+    Sessions are stored by the day on which they end. A batch merges only those that its rows can reach, and
+    writes only the days on which they ended or now end. Its id is committed with them, so it never counts twice.
     """
 
     @property
     def table(self) -> DatedTable:
-        return DatedTable(self.spark, f"{self.root}/table", _SESSIONS, "last_at")
+        return DatedTable(self.spark, f"{self.root}/table", _SESSIONS, "last_at", self.grain)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first_reached = batch.agg(date_of_ms(F.min("ts_ms") - audits.OUTAGE_MS)).first()[0]
-        if first_reached is None:
-            return
-        stored = self.table.read_since(first_reached)
-        newest_applied = stored.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        newest_applied = self.table.last_batch_id()
         if newest_applied > batch_id:
             raise RuntimeError(f"{self.root} holds batch {newest_applied}, but its stream is at batch {batch_id}")
         if newest_applied == batch_id:
-            # The batch was written, but its job may have stopped before it cleared a month that it had emptied.
-            sessions = stored.where(F.col("batch_id") == batch_id)
-        else:
-            sessions = audits.merge_sessions(stored.drop("batch_id").unionByName(audits.signs_of_life(batch)))
-        self.table.replace_periods(stored, sessions.withColumn("batch_id", F.lit(batch_id)))
+            return
+        with cached(audits.merge_sessions(audits.signs_of_life(batch))) as arrivals:
+            reach = arrivals.groupBy("coin_id").agg(
+                shift_ms(F.min("first_at"), -audits.OUTAGE_MS).alias("from_at"),
+                shift_ms(F.max("last_at"), audits.OUTAGE_MS).alias("to_at"),
+            )
+            if first_reached := reach.agg(utc_date(F.min("from_at"))).first()[0]:
+                near = self.table.read_since(first_reached).join(reach, "coin_id")
+                reached = near.where("last_at >= from_at AND first_at <= to_at").select(_SESSIONS.names)
+                self._replace(reached, audits.merge_sessions(reached.unionByName(arrivals)), batch_id)
+
+    def _replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        with cached(new):
+            dates = distinct_dates(old.unionByName(new), utc_date("last_at"))
+            others = unreplaced_rows(self.table.read_days(dates), old, ["coin_id", "last_at"])
+            self.table.write_days(dates, others.unionByName(new), batch_id)

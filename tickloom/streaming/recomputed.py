@@ -22,8 +22,8 @@ from tickloom.operators.keyed import distinct_dates, union_batches
 from tickloom.schemas import DATE, DOUBLE, INSTANT, INT, LONG, STRING, schema_of
 from tickloom.session import cached, in_parallel
 from tickloom.sources.landing import priced_around
-from tickloom.sources.tables import DatedTable, VersionedTable, read_folders
-from tickloom.streaming.job import BatchJob
+from tickloom.sources.tables import DatedTable, read_folders
+from tickloom.streaming.job import FILE, BatchJob
 
 _SEEN_FILES = schema_of(source=INT, file=STRING, day=DATE)
 
@@ -54,43 +54,46 @@ class RecomputingJob(BatchJob):
 
     @property
     def table(self) -> DatedTable:
-        return DatedTable(self.spark, f"{self.root}/table", self.schema, self.time_column)
+        return DatedTable(self.spark, f"{self.root}/table", self.schema, self.time_column, self.grain)
 
     @property
-    def seen_files(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/seen_files", _SEEN_FILES)
+    def seen_files(self) -> DatedTable:
+        """By day, the files that hold it. A batch reads and writes only the entries of the days it needs."""
+        return DatedTable(self.spark, f"{self.root}/seen_files", _SEEN_FILES, "day", "year", ("source", "file"))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        located = ["coin_id", F.col("_metadata.file_path").alias("file"), self.day().alias("day")]
+        located = ["coin_id", F.col(FILE).alias("file"), self.day().alias("day")]
         arrivals = [stream.select(F.lit(source).alias("source"), *located) for source, stream in enumerate(streams)]
         return super().writers(union_batches(*arrivals))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrivals:
             if dates := distinct_dates(arrivals, "day"):
-                seen = self.seen_files.read().unionByName(arrivals.drop("coin_id"))
+                files = arrivals.drop("coin_id")
+                listed = self.seen_files.read_days(dates).unionByName(files).distinct()
                 in_parallel(
                     self.spark,
-                    lambda: self.seen_files.rebuild(seen.distinct()),
-                    lambda: self._recompute(arrivals.select("coin_id", "day"), dates, seen),
+                    lambda: self.seen_files.write_days(dates, listed),
+                    lambda: self._recompute(arrivals.select("coin_id", "day"), dates, files),
                 )
 
-    def _recompute(self, touched: DataFrame, dates: list[date], seen: DataFrame) -> None:
+    def _recompute(self, touched: DataFrame, dates: list[date], new_files: DataFrame) -> None:
         # Counted from a touched day: the days whose results it can change, and the days that those depend on.
         affected = {-offset for offset in self.reach}
         needed = {day + offset for day in affected for offset in self.reach}
         inputs = [
             rows.withColumn("day", self.day()).join(_shift_days(touched, needed), ["coin_id", "day"], "left_semi")
-            for rows in self._seen_rows(seen, _shift_dates(dates, needed))
+            for rows in self._seen_rows(new_files, _shift_dates(dates, needed))
         ]
         self.table.replace_days(_shift_days(touched, affected), _shift_dates(dates, affected), self.derive(*inputs))
 
-    def _seen_rows(self, seen: DataFrame, dates: set[date]) -> list[DataFrame]:
+    def _seen_rows(self, new_files: DataFrame, dates: set[date]) -> list[DataFrame]:
         """Per source, at least the seen rows of some dates. The names collected are those that any scan would list."""
-        files = seen.where(is_among_dates("day", dates)).select("source", "file").distinct().collect()
+        seen = self.seen_files.read_days(dates).unionByName(new_files.where(is_among_dates("day", dates)))
+        files = seen.select("source", "file").distinct().collect()
         scans = [
             read_folders(self.spark, schema, [unquote(row.file) for row in files if row.source == source])
             for source, schema in enumerate(self.sources)

@@ -1,5 +1,7 @@
 """Streams that append each arriving row, exactly once, to one of two folders."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,9 +14,9 @@ from tickloom.plans.ingest import save_watermarks
 from tickloom.plans.lake import Lake
 from tickloom.session import cached, in_parallel
 from tickloom.sources import filesystem
-from tickloom.sources.landing import price_writer, scan_raw_prices
+from tickloom.sources.landing import price_writer, quarantine, scan_raw_prices
 from tickloom.sources.tables import read_if_present
-from tickloom.streaming.job import BatchJob, StreamJob
+from tickloom.streaming.job import FILE, BatchJob, StreamJob
 
 ACCEPTED = "accepted"
 
@@ -24,7 +26,8 @@ _REJECTED_PRICES = StructType([*schemas.RAW_PRICES, StructField("outcome", schem
 class PayloadLanding(BatchJob):
     """Lands a stream of price responses in the lake at its root, and keeps that lake's watermarks current.
 
-    Every batch has its own folders, so a repeated batch overwrites itself, and watermarks only rise.
+    Every batch has its own folders, and watermarks only rise. A repeated batch leaves prices that have landed
+    completely as they are, since other streams may have seen those files.
     """
 
     @property
@@ -36,13 +39,12 @@ class PayloadLanding(BatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = f"{self.lake.streamed_prices_path}/batch={batch_id}"
-        set_aside = f"{self.lake.quarantine_path('chart')}/batch={batch_id}"
-        with cached(payloads.parse_charts(batch)) as parsed:
-            in_parallel(
-                self.spark,
-                lambda: filesystem.overwrite(self.spark, price_writer(payloads.chart_rows(parsed)), landed),
-                lambda: filesystem.overwrite(self.spark, payloads.unreadable(parsed).write, set_aside),
-            )
+        with cached(payloads.parse_charts(batch.drop(FILE))) as parsed:
+            unreadable, prices = payloads.unreadable(parsed), price_writer(payloads.chart_rows(parsed))
+            actions = [partial(quarantine, unreadable, self.lake.quarantine_path("chart"), f"batch {batch_id}")]
+            if not filesystem.exists(self.spark, f"{landed}/_SUCCESS"):
+                actions.append(partial(filesystem.overwrite, self.spark, prices, landed))
+            in_parallel(self.spark, *actions)
         save_watermarks(self.lake.watermarks, scan_raw_prices(self.spark, landed))
 
 
@@ -64,7 +66,7 @@ class PriceQuarantine(StreamJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        labelled = stream.withColumn("outcome", price_outcome())
+        labelled = stream.drop(FILE).withColumn("outcome", price_outcome())
         routes = {
             "clean": labelled.where(F.col("outcome") == ACCEPTED).drop("outcome"),
             "quarantine": labelled.where(F.col("outcome") != ACCEPTED),

@@ -44,17 +44,13 @@ class WordClassifier:
     bias: float
 
     def margins(self, words: pa.Array) -> np.ndarray:
-        # Open slots in a table of first hash bits turn away most subsequences before the binary search.
-        is_used = np.zeros(1 << 20, bool)
-        is_used[self.keys >> (_KEY_BITS - 20)] = True
+        keys, weights = pa.array(self.keys), np.append(self.weights, 0)
         margins = np.full(len(words), self.bias)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             part = words[start : start + _WORDS_AT_ONCE]
             found = subsequences(part)
-            word, key, weight = (values[is_used[found.key >> (_KEY_BITS - 20)]] for values in found)
-            places = np.searchsorted(self.keys, key).clip(max=len(self.keys) - 1)
-            terms = np.where(self.keys[places] == key, weight * self.weights[places], 0)
-            margins[start : start + len(part)] += np.bincount(word, terms, len(part))
+            places = pc.index_in(found.key, keys).fill_null(len(keys)).to_numpy()
+            margins[start : start + len(part)] += np.bincount(found.word, found.weight * weights[places], len(part))
         return margins
 
 

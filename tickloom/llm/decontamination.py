@@ -28,6 +28,7 @@ so that the then there these they this to was we what when where which while who
 _NUMBER, _UNIT, _NAME, _PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
 _MIN_ITEM_TOKENS = 5
 _MIN_LITERALS = 3
+_FILTER_WORDS = 1 << 20
 _MAX_CONFLICT_SHARE = 0.1
 _VERBATIM_SHARE = 0.75
 
@@ -68,7 +69,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_coverage
     widths = [row.width for row in index.select("width").distinct().collect()]
     texts = _templates(keyed_texts(documents)).withColumn("width", F.explode(F.lit(widths or [window])))
     words = F.slice("words", F.col("start") + 1, "width")
-    windows = _windows(texts, window).select("key", "hash", "start", words.alias("found"))
+    windows = _possibly_among(_windows(texts, window), index).select("key", "hash", "start", words.alias("found"))
 
     # A window of hardly anything but slots fits any table of figures, unless the values agree too.
     matches = windows.join(broadcast_if_small(index, 32 * window + 96), "hash")
@@ -92,6 +93,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, window: int, min_coverage
     )
 
 
+def _possibly_among(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Drop the windows that a Bloom filter of the index rules out, so that few are shuffled if the index is large.
+
+    The filter is a table of at most ``_FILTER_WORDS`` 64-bit words, of which a window sets three bits in one.
+    """
+    word = F.shiftright("hash", 18).bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {skip}) & 63))" for skip in (0, 6, 12)))
+    bloom = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    probed = windows.withColumn("word", word).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
+
+
 def _is_consistent(slots: Column) -> Column:
     def distinct(among: Column, *sides: str) -> Column:
         return F.size(F.array_distinct(F.transform(among, lambda slot: F.concat_ws(" ", *(slot[s] for s in sides)))))

@@ -87,7 +87,7 @@ def _scramble(value: Column, seed: Column) -> Column:
     def replace_all(is_hex: Column) -> Column:
         return F.array_join(F.transform(F.split(value, ""), lambda character, at: replace(is_hex, character, at)), "")
 
-    return let(value.rlike("^[0-9a-fA-F]{12,}$"), replace_all)
+    return let(value.rlike("^[0-9a-fA-F:]{10,}$"), replace_all)
 
 
 def _invent_word(value: Column, seed: Column, attempt: int) -> Column:
@@ -120,6 +120,19 @@ def _invent_card(value: Column, seed: Column, attempt: int) -> Column:
     return let(F.concat(F.left(value, F.lit(1)), account), with_check_digit)
 
 
+def _invent_account(value: Column, seed: Column, attempt: int) -> Column:
+    """An IBAN of the same country, with right check digits."""
+    country = F.left(value, F.lit(2))
+
+    def with_check_digits(account: Column) -> Column:
+        characters = F.split(F.concat(account, country, F.lit("00")), "")
+        numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+        rest = F.aggregate(numbers, F.lit(0), lambda so_far, n: (so_far * F.when(n > 9, 100).otherwise(10) + n) % 97)
+        return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+    return let(_scramble(F.substr(value, F.lit(5)), seed), with_check_digits)
+
+
 def _invent_address(value: Column, seed: Column, attempt: int) -> Column:
     """Octets of as many digits as before, while there is room among those."""
 
@@ -131,14 +144,14 @@ def _invent_address(value: Column, seed: Column, attempt: int) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
 
-def _number(body: str, invent: Callable[[Column, Column, int], Column], label: str = "") -> Kind:
+def _number(body: str, invent: Callable[[Column, Column, int], Column], label: str = "", digit: str = "0-9") -> Kind:
     """A kind that is identified by its digits, however they are grouped."""
     return Kind(
-        rf"(?:{body})(?!\d)",
+        rf"(?:{body})(?![{digit}])",
         invent,
         label,
-        value=lambda written: F.regexp_replace(written, r"\D", ""),
-        render=lambda digits, written: interleave(F.split(written, r"\d"), F.split(digits, "")),
+        value=lambda written: F.regexp_replace(written, f"[^{digit}]", ""),
+        render=lambda digits, written: interleave(F.split(written, f"[{digit}]"), F.split(digits, "")),
     )
 
 
@@ -147,6 +160,7 @@ def _in_case_of(value: Column, body: Column) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9a-fA-F]{1,4}+"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
 
 # Where two kinds match at one place, the earlier wins.
@@ -160,11 +174,18 @@ IDENTIFIERS = {
     "secret": Kind(
         r"(?=[^\s\"']{0,64}[A-Za-z\d])[^\s\"']{6,}+",
         _invent_word,
-        label=rf"{_SECRET_LABEL} {{0,3}}(?:=|:(?= {{0,3}}\S{{0,64}}[\d\"'])) {{0,3}}[\"']?",
+        label=rf"{_SECRET_LABEL} {{0,3}}(?:=|:(?= {{0,3}}(?:[\"']|[^\s\"']{{0,64}}\d))) {{0,3}}[\"']?",
     ),
     "access_key": Kind(r"(?<=A)[A-Z\d]{16}|(?<!A)[A-Za-z\d]{20,}+", _invent_word, label="A[KS]IA|gh[pousr]_|sk-"),
     "card": _number(r"(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", _invent_card),
     "ip_address": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)", _invent_address),
+    "ipv6_address": Kind(
+        rf"(?=[0-9a-fA-F]{{4}}:)(?=[0-9a-fA-F:]{{10}})(?:(?:{_HEX}:){{7}}|(?:{_HEX}:){{1,6}}:(?:{_HEX}:){{0,5}}){_HEX}",
+        lambda value, seed, attempt: _scramble(value, seed),
+        value=F.lower,
+        render=_in_case_of,
+    ),
+    "iban": _number(r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _invent_account, digit="0-9A-Z"),
     "social_security": _number(r"\d{3}-\d\d-\d{4}", _invent_digits),
     "phone": _number(
         r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|(?<=\+\d{1,3}[ .-]?)\(?\d(?:\)?[ .-]?\d){6,10}",

@@ -25,8 +25,8 @@ _MAX_ATTEMPTS = 64
 def replace_personal_data(documents: DataFrame, secret: str, count_as: str | None = None) -> DataFrame:
     """Every row with all its columns, and surrogates in its ``text``. ``count_as`` names a column for their number.
 
-    E-mail and IPv4 addresses, phone, card and social security numbers, passwords, access keys and people are
-    found. A person is a title or a common given name followed by capitalised words; those words are then
+    It finds e-mail and IP addresses, phone, card, bank account and social security numbers, passwords, access
+    keys and people. A person is a title or a common given name followed by capitalised words; those words are then
     replaced wherever the document uses them, alone too. A null text, or one without any entity, stays as it is.
     Ids may be null or repeated. Query plans hold a hash of ``secret`` that is as sensitive as the secret itself.
     """
@@ -35,11 +35,12 @@ def replace_personal_data(documents: DataFrame, secret: str, count_as: str | Non
     surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key)
     rendered = _by_kind({name: kind.render(F.col("surrogate"), F.col("body")) for name, kind in IDENTIFIERS.items()})
     replacement = F.concat("label", rendered.otherwise(F.col("surrogate"))).alias("replacement")
+    is_name = ~F.col("kind").isin(*IDENTIFIERS) & F.col("value").rlike(rf"\A{entities.NAME_WORD}\z")
     edits = store(
         mentions.join(broadcast_if_small(surrogates, 2 * F.octet_length("value") + 64), _ENTITY)
         .groupBy("key")
         .agg(
-            F.collect_set(F.when(~F.col("kind").isin(*IDENTIFIERS), F.col("value"))).alias("names"),
+            F.collect_set(F.when(is_name, F.col("value"))).alias("names"),
             F.sort_array(F.collect_set(F.struct("place", replacement)))["replacement"].alias("replacements"),
         )
     )

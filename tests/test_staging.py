@@ -96,3 +96,9 @@ def test_a_change_back_starts_a_new_version(spark):
         (2, None, at(2), at(4), False, 2),
         (3, "ABC", at(4), None, True, 1),
     ]
+
+
+def test_a_stamp_without_a_zone_is_not_read_in_the_sessions(spark):
+    stamps = ["2025-01-01T00:00:00", "2025-01-01T00:00:00Z", "2025-01-01T02:00:00+02:00"]
+    typed = staging.type_prices(raw_prices(spark, [("a", 0, 1.0, None, None, stamp) for stamp in stamps]))
+    assert rows_of(typed, "loaded_at") == [(None,), (at(),), (at(),)]

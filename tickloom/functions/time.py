@@ -27,12 +27,13 @@ def parse_instant(text: Column | str) -> Column:
 
 
 def parse_stamp(text: Column | str = "_loaded_at") -> Column:
-    """Read a load stamp, null if unreadable.
+    """Read a load stamp; null if it is unreadable or names no zone.
 
-    This runs for every landed row, so it skips the pattern test of :func:`parse_instant` and
-    spells UTC as ``Z``, which Spark resolves faster than an offset.
+    This runs for every landed row, so a stamp in UTC skips the pattern test of :func:`parse_instant`
+    and is spelled with ``Z``, which Spark resolves faster than an offset.
     """
-    return F.replace(text, F.lit("+00:00"), F.lit("Z")).try_cast("timestamp")
+    in_utc = F.replace(text, F.lit("+00:00"), F.lit("Z")).try_cast("timestamp")
+    return F.when(as_column(text).endswith("+00:00"), in_utc).otherwise(parse_instant(text))
 
 
 def newest_load() -> Column:

@@ -11,7 +11,7 @@ from tickloom.plans.lake import Lake
 from tickloom.queries.lakes import empty_lake, lake_with_state, with_final_watermark
 from tickloom.sources import landing
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 
 
 def scan_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +29,23 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.flatten_market_chart(Dataset(spark, data_dir).chart_payloads())
 
 
+def _set_unreadable_aside(parsed: DataFrame) -> DataFrame:
+    """Parse once, keeping a response's text only if it is unreadable, and write those to a quarantine."""
+    stored = materialize(parsed.withColumn("payload", F.when(F.isnull("body"), F.col("payload"))))
+    landing.quarantine(payloads.unreadable(stored), scratch_folder(parsed.sparkSession, "quarantine"), "all runs")
+    return stored
+
+
 def flatten_market_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price responses as raw rows. The unreadable ones are written to a quarantine."""
     parsed = payloads.parse_charts(Dataset(spark, data_dir).chart_payloads())
-    landing.quarantine(payloads.unreadable(parsed), scratch_folder(spark, "quarantine"), "all runs")
-    return payloads.chart_rows(parsed)
+    return payloads.chart_rows(_set_unreadable_aside(parsed))
 
 
 def flatten_coin_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata pages as raw rows. The unreadable ones are written to a quarantine."""
     parsed = payloads.parse_markets(Dataset(spark, data_dir).market_payloads())
-    landing.quarantine(payloads.unreadable(parsed), scratch_folder(spark, "quarantine"), "all runs")
-    return payloads.market_rows(parsed)
+    return payloads.market_rows(_set_unreadable_aside(parsed))
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

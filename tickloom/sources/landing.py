@@ -41,8 +41,8 @@ def scan_raw_prices(
     def scan(*folders: str) -> DataFrame:
         rows = read_folders(spark, schemas.RAW_PRICES, folders)
         if without and folders:
-            label = F.substring_index("_metadata.file_path", "/", -2)
-            rows = rows.where(~label.isin(list(without)))
+            labels = ", ".join(map(repr, without))
+            rows = rows.where(f"substring_index(_metadata.file_path, '/', -2) NOT IN ({labels})")
         if PRICE_MONTH in rows.columns:
             month = F.col(PRICE_MONTH)
         else:

@@ -69,6 +69,13 @@ def test_odd_rows_get_a_score_each_and_keep_their_columns(spark, classifier):
     assert toxicity.score_toxicity(rows.limit(0), classifier).isEmpty()
 
 
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    toxic = ["the weather is fine you dimwit"] * 200 + [f"{prose(n, 3)} dimwit {prose(-n, 3)}" for n in range(6)]
+    texts = documents(spark, [*toxic, "the weather is fine", "you", *(prose(n, 30) for n in range(300))])
+    trained = toxicity.fit_toxicity(texts, labels(spark, [(n, int(n < 206)) for n in range(508)]), landmarks=200)
+    assert rows_of(toxicity.drop_toxic(texts, trained), "doc_id") == [(n,) for n in range(206, 508)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 0)]])
 def test_without_a_toxic_example_everything_passes(spark, rows):
     texts = documents(spark, ["dimwit"])

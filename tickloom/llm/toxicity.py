@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm import arrays
 from tickloom.llm.steps import store, texts_of
@@ -28,10 +29,13 @@ _MIN_SPACED_LETTERS = 4
 _WORD_PART = re.compile(rf"[^\W_]{{1,{_MAX_WORD_CHARS}}}")
 _SCORE_SLOPE = 3.0
 
-_LABEL_NOISE = 0.03
+# How often an insult, and a word with an insult's stem, is expected in a clean text.
+_LABEL_NOISE, _STEM_NOISE = 0.03, 0.1
+_STEM_LENGTHS = (3, 5, 7)
 # The log odds from which a word counts as an insult by its labels alone.
 _FIRM_EVIDENCE = 7.0
 _SUSPECTS_PER_TEXT = 8
+_MIN_COMPANIONS = 5
 _MAX_WITNESSES = 4000
 _GAPPED_WITNESSES = 256
 _GAPPED_TRUST = 0.2
@@ -39,6 +43,7 @@ _CLEAN_WORDS_PER_ROUND = 2500
 _ROUNDS = 4
 _COST = 10.0
 
+_USES = pa.schema({"word": pa.string(), "toxic_id": pa.int64(), "context": pa.string(), "clean": pa.int64()})
 _HARMLESS = WordClassifier(np.zeros(0, np.int64), np.zeros(0), -1.0)
 
 
@@ -59,8 +64,11 @@ def fit_toxicity(
         .limit(max_examples)
     )
     examples = texts_of(documents).join(F.broadcast(drawn), "doc_id").withColumn("text", F.make_valid_utf8("text"))
-    uses = store(examples.mapInArrow(_word_uses, "word string, toxic_id long, clean long"))
-    counts = store(uses.groupBy("word").agg(F.count("toxic_id").alias("toxic"), F.sum("clean").alias("clean")))
+    uses = examples.mapInArrow(_word_uses, from_arrow_schema(_USES))
+    uses = store(uses.withColumn("context", F.when(F.col("toxic_id").isNotNull(), F.hash("context"))))
+    # Copies of one toxic text would make all its words look guilty, so only different contexts count.
+    settings = F.count_distinct(F.nvl2("word", "context", "toxic_id"))
+    counts = store(uses.groupBy("word").agg(settings.alias("toxic"), F.sum("clean").alias("clean")))
     totals = counts.where(F.col("word").isNull()).first()
     if totals is None:
         return _HARMLESS
@@ -140,27 +148,49 @@ def _join_spaced_letters(tokens: pa.Array, running: np.ndarray, offsets: np.ndar
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each distinct word of a toxic text, and each word's count of clean texts. All texts have word null."""
-    schema = pa.schema({"word": pa.string(), "toxic_id": pa.int64(), "clean": pa.int64()})
+    """A row for each distinct word of a toxic text with its first neighbours, and each word's count of clean texts.
+
+    The null word is in every text.
+    """
     for batch in arrays.bounded_batches(batches, "text", _BATCH_BYTES // 2):
         words, running, offsets = _words(batch["text"])
+        running, offsets = np.insert(running, offsets[1:], len(words)), offsets + np.arange(len(offsets))
         words = pa.concat_arrays([words, pa.nulls(1, pa.string())])
-        in_every_text = np.arange(1, len(batch) + 1) * len(words) - 1
-        pairs = np.sort(np.concatenate([arrays.owners_of(offsets) * len(words) + running, in_every_text]))
-        text, word = np.divmod(pairs[arrays.run_offsets(pairs)[:-1]], len(words))
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
-        toxic_ids = batch["doc_id"].take(text[is_toxic])
-        yield pa.record_batch([words.take(word[is_toxic]), toxic_ids, np.zeros(len(toxic_ids), int)], schema=schema)
-        clean = np.bincount(word[~is_toxic], minlength=len(words))
-        yield pa.record_batch([words, pa.nulls(len(words), pa.int64()), clean], schema=schema).filter(clean > 0)
+        texts = arrays.owners_of(offsets)
+        _, firsts = np.unique(texts * len(words) + running, return_index=True)
+        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[texts[firsts]]
+
+        toxic = firsts[is_toxic]
+        before, word, after = (words.take(running.take(toxic + step, mode="wrap")) for step in (-1, 0, 1))
+        context = pc.binary_join_element_wise(before, after, " ", null_handling="replace")
+        yield pa.record_batch([word, batch["doc_id"].take(texts[toxic]), context, np.zeros_like(toxic)], schema=_USES)
+        clean = np.bincount(running[firsts[~is_toxic]], minlength=len(words))
+        unset = [pa.nulls(len(words), kind) for kind in (pa.int64(), pa.string())]
+        yield pa.record_batch([words, *unset, clean], schema=_USES).filter(clean > 0)
 
 
 def _suspects(uses: DataFrame, counts: DataFrame, toxic_share: float) -> pd.DataFrame:
-    """Each toxic text's likeliest insults, by the log odds that a word's labels are not chance."""
-    for_toxic, for_clean = math.log((1 - _LABEL_NOISE) / toxic_share), math.log(_LABEL_NOISE / (1 - toxic_share))
-    weighed = counts.select("word", (F.col("toxic") * for_toxic + F.col("clean") * for_clean).alias("evidence"))
+    """Each toxic text's likeliest insults, by the log odds that a word's labels are not chance.
+
+    A rare form of an insult has little evidence of its own, so it is helped by a stem that has plenty.
+    """
+
+    def log_odds(toxic: Column, clean: Column, noise: float) -> Column:
+        return toxic * math.log((1 - noise) / toxic_share) + clean * math.log(noise / (1 - toxic_share))
+
+    stems = F.array([F.when(F.length("word") > length, F.substring("word", 1, length)) for length in _STEM_LENGTHS])
+    stemmed = counts.withColumn("stem", F.explode_outer(F.array_compact(stems)))
+    surplus = F.least(log_odds(F.sum("toxic"), F.sum("clean"), _STEM_NOISE) - _FIRM_EVIDENCE, F.lit(_FIRM_EVIDENCE))
+    helpful = stemmed.groupBy("stem").agg(surplus.alias("help")).where(F.col("help") > 0)
+    weighed = (
+        stemmed.withColumn("own", log_odds(F.col("toxic"), F.col("clean"), _LABEL_NOISE))
+        .where(F.col("own") > 0)
+        .join(helpful.hint("rebalance"), "stem", "left")
+        .groupBy("word")
+        .agg(F.max(F.col("own") + F.zeroifnull("help")).alias("evidence"))
+    )
     strongest = Window.partitionBy("toxic_id").orderBy(F.desc("evidence"), F.xxhash64("word"))
-    found = uses.drop("clean").dropna().join(weighed.where(F.col("evidence") > 0), "word")
+    found = uses.select("word", "toxic_id").dropna().join(weighed.hint("rebalance"), "word")
     suspects = found.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= _SUSPECTS_PER_TEXT)
     return suspects.toArrow().to_pandas().sort_values(["toxic_id", "rank"], ignore_index=True)
 
@@ -191,12 +221,16 @@ def _witnesses(suspects: pd.DataFrame, classifier: WordClassifier) -> pd.Series:
     margin = classifier.margins(distinct.dictionary)[distinct.indices.to_numpy()]
     guilt = suspects["evidence"] + _FIRM_EVIDENCE * margin
     is_best = suspects.index.isin(guilt.groupby(suspects["toxic_id"]).idxmax())
-    # Copies of one text make all its rare words look guilty; an insult is found beside different witnesses.
+    # A word that is no text's likeliest insult counts if it resembles one, or is found beside different ones.
     best_word = suspects["toxic_id"].map(suspects[is_best].set_index("toxic_id")["word"])
-    is_widespread = best_word.groupby(suspects["word"]).transform("nunique") >= 3
+    is_widespread = best_word.groupby(suspects["word"]).transform("nunique") >= _MIN_COMPANIONS
     is_confirmed = (suspects["evidence"] >= _FIRM_EVIDENCE) & (is_widespread | (margin > 0))
-    evidence = suspects[is_best | is_confirmed].groupby("word")["evidence"].first()
-    return np.exp(evidence.nlargest(_MAX_WITNESSES).clip(upper=_FIRM_EVIDENCE) - _FIRM_EVIDENCE)
+
+    # Little evidence is enough if a text has hardly any other suspect.
+    rivals = suspects.groupby("toxic_id")["word"].transform("size")
+    trust = np.maximum(np.exp(suspects["evidence"].clip(upper=_FIRM_EVIDENCE) - _FIRM_EVIDENCE), 1 / rivals**2)
+    chosen = suspects.assign(trust=trust)[is_best | is_confirmed].groupby("word")[["evidence", "trust"]].max()
+    return chosen.nlargest(_MAX_WITNESSES, "evidence")["trust"]
 
 
 def _most_offending(clean_words: DataFrame, classifier: WordClassifier) -> dict[str, int]:

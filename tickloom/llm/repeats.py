@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tickloom.llm import arrays
 from tickloom.llm.anchors import ANCHOR_BYTES, Fragments, find_fragments, hash_strings
 from tickloom.llm.steps import store, texts_of
-from tickloom.llm.suffix_array import maximal_repeats
+from tickloom.llm.suffix_array import Repeats, maximal_repeats
+from tickloom.operators.keyed import union_batches
 from tickloom.session import task_count
 
 _BLOCK_BYTES = 1 << 20
@@ -41,22 +42,24 @@ _FRAGMENTS = (
 )
 _MEMBERS = (
     "anchor long, bytes binary,"
-    " repeats array<struct<number int, skip int, length int, occurrences long, first_doc_id long>>"
+    " repeats array<struct<number int, skip int, length int, occurrences long, first_doc_id long>>,"
+    " covers array<struct<skip int, length int, first_doc_id long>>"
 )
 _CLEANED = "doc_id long, n_bytes long, kept binary, spans array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
 class RepeatIndex:
-    """The stored blocks, their recurring fragments, and the repeats in each distinct fragment."""
+    """The stored blocks, and for each pass its recurring fragments and the repeats in each distinct one."""
 
     blocks: DataFrame
-    fragments: DataFrame
-    members: DataFrame
+    passes: list[tuple[DataFrame, DataFrame]]
 
     def groups(self) -> DataFrame:
-        """Every occurrence of every repeat: ``repeat_id, occurrences, first_doc_id, doc_id, start, length`` in bytes."""
-        return self._occurrences().drop("block", "row")
+        """Every occurrence of every repeat: ``repeat_id, occurrences, first_doc_id, doc_id, start, length``."""
+        repeat_id = F.struct("anchor", "number").alias("repeat_id")
+        found = union_batches(*self._placed("repeats"))
+        return found.select(repeat_id, "occurrences", "first_doc_id", "doc_id", "start", "length")
 
     def remove_later_copies(self) -> DataFrame:
         """Remove each byte that lies in a repeat which also occurs in a document with a smaller id.
@@ -65,27 +68,31 @@ class RepeatIndex:
         A cut can fall inside a character. Rows with equal ids remove nothing from each other, and a row with
         a null id neither loses bytes nor costs others any.
         """
-        later = self._occurrences().where(F.col("doc_id") > F.col("first_doc_id"))
-        by_block = later.repartition(task_count(later.sparkSession), "block").groupBy("block")
+        later = [
+            store(covers.where(F.col("doc_id") > F.col("first_doc_id")).select("block", "row", "start", "length"))
+            for covers in self._placed("covers")
+        ]
+        by_block = union_batches(*later).repartition(task_count(self.blocks.sparkSession), "block").groupBy("block")
         cuts = by_block.agg(F.collect_list(F.struct("row", "start", "length")).alias("cuts"))
         return self.blocks.join(cuts.hint("merge"), "block", "left").mapInArrow(_cut_blocks, _CLEANED)
 
-    def _occurrences(self) -> DataFrame:
-        located = self.fragments.select("anchor", F.xxhash64("bytes").alias("fragment"), "block", "places")
-        joined = located.join(self.members.hint("merge"), ["anchor", "fragment"])
-        return (
-            joined.select("anchor", "block", "places", F.inline("repeats"))
-            .select("*", F.inline("places"))
-            .withColumns({"repeat_id": F.struct("anchor", "number"), "start": F.col("start") + F.col("skip")})
-            .select("repeat_id", "occurrences", "first_doc_id", "doc_id", "start", "length", "block", "row")
-        )
+    def _placed(self, parts: str) -> Iterator[DataFrame]:
+        """For each pass, some parts of its distinct fragments at each place where the corpus has them."""
+        for fragments, members in self.passes:
+            located = fragments.select("anchor", F.xxhash64("bytes").alias("fragment"), "block", "places")
+            joined = located.join(members.hint("merge"), ["anchor", "fragment"])
+            placed = joined.select("anchor", "block", "places", F.inline(parts)).select("*", F.inline("places"))
+            yield placed.withColumn("start", F.col("start") + F.col("skip"))
 
 
-def find_repeats(documents: DataFrame, min_length: int = 50, hot_count: int = _MAX_COUNT) -> RepeatIndex:
+def find_repeats(
+    documents: DataFrame, min_length: int = 50, hot_count: int = _MAX_COUNT, passes: int = 3
+) -> RepeatIndex:
     """Find all strings of ``min_length`` bytes or more that occur twice. None crosses documents; a null text is empty.
 
     An anchor that occurs ``hot_count`` times is split: each of its windows is sent by its own hash.
-    Copies within a block travel as one row, so no suffix array grows with the corpus.
+    Copies within a block travel as one row, so no suffix array grows with the corpus. The anchors
+    are worked off in ``passes`` shares, so that only one share's shuffle files take up disk at a time.
     """
     if not ANCHOR_BYTES <= min_length <= _MAX_WINDOW or not 2 <= hot_count <= _MAX_COUNT:
         raise ValueError(f"min_length must be {ANCHOR_BYTES} to {_MAX_WINDOW}, and hot_count 2 to {_MAX_COUNT}")
@@ -95,14 +102,20 @@ def find_repeats(documents: DataFrame, min_length: int = 50, hot_count: int = _M
 
     buckets = max(2 * tasks, (blocks.agg(F.sum("size")).first()[0] or 0) // _BUCKET_BYTES)
     dealt = blocks.mapInArrow(partial(_deal_anchors, min_length, buckets), "bucket long, block long, anchors binary")
-    counted = dealt.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_recurring, "block long, anchors binary")
-    recurring = store(counted).repartition(tasks, "block").groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
+    by_bucket = dealt.repartition(tasks, "bucket").groupBy("bucket")
+    counted = store(by_bucket.applyInArrow(_recurring, "block long, anchors binary"))
+    recurring = counted.repartition(tasks, "block").groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
     cut = partial(_recurring_fragments, min_length, hot_count)
     fragments = store(blocks.join(recurring.hint("merge"), "block").mapInArrow(cut, _FRAGMENTS))
 
+    shares = [fragments.where(F.pmod("anchor", F.lit(passes)) == share) for share in range(passes)]
+    return RepeatIndex(blocks, [(share, _repeats_by_fragment(share, min_length, tasks)) for share in shares])
+
+
+def _repeats_by_fragment(fragments: DataFrame, min_length: int, tasks: int) -> DataFrame:
     in_order = fragments.drop("block", "places").repartition(tasks, "anchor").sortWithinPartitions("anchor", "bytes")
     members = in_order.mapInArrow(partial(_scan_anchors, min_length), _MEMBERS)
-    return RepeatIndex(blocks, fragments, store(members.select("anchor", F.xxhash64("bytes").alias("fragment"), "repeats")))
+    return store(members.withColumn("fragment", F.xxhash64("bytes")).drop("bytes"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,15 +241,39 @@ def _scan_anchors(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
         order = np.argsort(found.string, kind="stable")
         repeat, runs = arrays.owners_of(found.offsets)[order], arrays.run_offsets(found.string[order])
+        first_doc_ids = _smallest(fragments["first_doc_id"].take(found.string), found.offsets)
         repeats = {
             "number": numbers[repeat],
             "skip": found.start[order].astype(np.int32),
             "length": found.length[repeat].astype(np.int32),
             "occurrences": np.add.reduceat(copies[found.string], found.offsets[:-1])[repeat],
-            "first_doc_id": _smallest(fragments["first_doc_id"].take(found.string), found.offsets).take(repeat),
+            "first_doc_id": first_doc_ids.take(repeat),
         }
-        members = fragments.select(["anchor", "bytes"]).take(found.string[order[runs[:-1]]])
-        yield members.append_column("repeats", arrays.list_array(pa.record_batch(repeats).to_struct_array(), runs))
+        holders = found.string[order[runs[:-1]]]
+        yield (
+            fragments.select(["anchor", "bytes"])
+            .take(holders)
+            .append_column("repeats", arrays.list_array(pa.record_batch(repeats).to_struct_array(), runs))
+            .append_column("covers", _covers(found, first_doc_ids, len(fragments), min_length).take(holders))
+        )
+
+
+def _covers(found: Repeats, first_doc_ids: pa.Array, fragments: int, min_length: int) -> pa.ListArray:
+    """Flatten each fragment's nested repeats into stretches of windows that have the same first document."""
+    nobody, width = np.iinfo(np.int64).max, min_length - ANCHOR_BYTES + 2
+    repeat = arrays.owners_of(found.offsets)
+    windows = found.length[repeat] - min_length + 1
+    firsts = np.full(fragments * width, nobody)
+    claims = np.repeat(first_doc_ids.fill_null(nobody).to_numpy()[repeat], windows)
+    np.minimum.at(firsts, arrays.ranges(found.string * width + found.start, windows), claims)
+
+    runs = arrays.run_offsets(firsts)
+    is_claimed = firsts[runs[:-1]] != nobody
+    starts, lengths = runs[:-1][is_claimed], np.diff(runs)[is_claimed] + min_length - 1
+    skips = (starts % width).astype(np.int32)
+    fields = {"skip": skips, "length": lengths.astype(np.int32), "first_doc_id": firsts[starts]}
+    covers = pa.record_batch(fields).to_struct_array()
+    return arrays.list_array(covers, np.searchsorted(starts, np.arange(fragments + 1) * width))
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,14 +67,14 @@ def test_removal_follows_the_definition_on_odd_rows(spark, length, hot_count):
     assert sorted(result, key=str) == sorted(by_definition(rows, length), key=str)
 
 
-def test_a_group_lists_all_its_occurrences(spark):
-    shared = prose(1)[:50]
+def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark):
+    shared = prose(1, 200)[:700]
     texts = [f"{prose(n + 2)}{n}{shared}{n}" for n in range(5)] + [f"{shared}|{shared}"]
     groups = rows_of(
         find_repeats(documents(spark, texts)).groups(), "doc_id", "start", "length", "occurrences", "first_doc_id"
     )
     assert groups == [
-        (n, found.start(), 50, 7, 0) for n, text in enumerate(texts) for found in re.finditer(shared, text)
+        (n, found.start(), 700, 7, 0) for n, text in enumerate(texts) for found in re.finditer(shared, text)
     ]
 
 

@@ -27,8 +27,12 @@ class Fragments(NamedTuple):
 
 def find_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> Fragments:
     """Fragments that hold each ``window``-byte string within a text exactly once."""
-    nothing = Fragments(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
-    return Fragments(*map(np.concatenate, zip(nothing, *_fragments_by_stretch(data, offsets, window), strict=True)))
+    stretches = _runs_by_stretch(data, offsets, window)
+    starts, windows, positions = np.concatenate([np.zeros((3, 0), np.int64), *stretches], axis=1)
+    # A run that the border of a stretch has cut in two is one fragment.
+    firsts = arrays.run_offsets(positions)[:-1]
+    anchors = hash_strings(data, positions[firsts], ANCHOR_BYTES)
+    return Fragments(starts[firsts], np.add.reduceat(windows, firsts), anchors)
 
 
 def hash_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -43,7 +47,8 @@ def _words_at_every_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
 
 
-def _fragments_by_stretch(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Fragments]:
+def _runs_by_stretch(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[np.ndarray]:
+    """The starts, lengths and anchor positions of the runs of windows, for a cache-sized stretch at a time."""
     # Windows that start between one of these cuts and the next all cross a border, or none does.
     cuts = np.sort(np.concatenate([offsets, offsets - window + 1]))
     for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
@@ -53,8 +58,7 @@ def _fragments_by_stretch(data: np.ndarray, offsets: np.ndarray, window: int) ->
         starts = np.flatnonzero(is_start)
         windows = np.diff(starts, append=len(anchors))
         fits = first + starts + window <= offsets[np.searchsorted(offsets, first + starts, "right")]
-        starts = starts[fits]
-        yield Fragments(first + starts, windows[fits], hash_strings(data, first + anchors[starts], ANCHOR_BYTES))
+        yield np.stack([first + starts, windows, first + anchors[starts]])[:, fits]
 
 
 def _anchor_positions(data: np.ndarray, window: int) -> np.ndarray:

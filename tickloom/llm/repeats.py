@@ -7,8 +7,9 @@ One suffix array over a corpus would move every byte many times, so it is built
 3. Each anchor's distinct fragments get an enhanced suffix array, whose interval tree gives the maximal repeats.
 4. The occurrences of each repeat go back to their blocks.
 
-A repeat is maximal within its fragments, so a long passage is found as a chain of overlapping repeats.
-That bounds the depth of the tree, without which a group of near copies has cubically many occurrences.
+A repeat is maximal within its fragments, so a long passage is found as a chain of overlapping repeats, which
+are fused afterwards. That bounds the depth of the tree, without which a group of near copies has cubically
+many occurrences.
 """
 
 from collections.abc import Iterator
@@ -18,14 +19,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
 from tickloom.llm.anchors import ANCHOR_BYTES, Fragments, find_fragments, hash_strings
 from tickloom.llm.steps import store, texts_of
 from tickloom.llm.suffix_array import Repeats, maximal_repeats
-from tickloom.operators.keyed import union_batches
+from tickloom.operators.keyed import join_aggregate, union_batches
 from tickloom.session import task_count
 
 _BLOCK_BYTES = 1 << 20
@@ -56,10 +57,28 @@ class RepeatIndex:
     passes: list[tuple[DataFrame, DataFrame]]
 
     def groups(self) -> DataFrame:
-        """Every occurrence of every repeat: ``repeat_id, occurrences, first_doc_id, doc_id, start, length``."""
-        repeat_id = F.struct("anchor", "number").alias("repeat_id")
-        found = union_batches(*self._placed("repeats"))
-        return found.select(repeat_id, "occurrences", "first_doc_id", "doc_id", "start", "length")
+        """Every occurrence of every repeated passage, its byte ``start`` and ``length`` in ``doc_id``.
+
+        The rows of a passage share ``repeat_id``, ``occurrences`` and ``first_doc_id``. Overlapping repeats are
+        fused for as long as they occur in the same places, so a passage ends where its copies part or others join.
+        """
+        found = union_batches(*self._placed("repeats")).withColumn("repeat_id", F.struct("anchor", "number"))
+        origins = found.groupBy("repeat_id").agg(F.min("start").alias("origin"))
+        pieces = (
+            join_aggregate(found, origins, ["repeat_id"])
+            .groupBy("repeat_id", "origin", (F.col("origin") + F.col("length")).alias("end"))
+            .agg(F.bit_xor(F.xxhash64("block", "row", F.col("start") - F.col("origin"))).alias("pattern"))
+        )
+        in_order = Window.partitionBy("pattern").orderBy("origin")
+        reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        passages = (
+            pieces.withColumn("follows_gap", F.col("origin") > reach)
+            .withColumn("passage", F.count_if("follows_gap").over(in_order))
+            .groupBy("pattern", "passage")
+            .agg(F.min_by("repeat_id", "origin").alias("repeat_id"), (F.max("end") - F.min("origin")).alias("length"))
+        )
+        fused = found.drop("length").join(passages, "repeat_id")
+        return fused.select("repeat_id", "occurrences", "first_doc_id", "doc_id", "start", "length")
 
     def remove_later_copies(self) -> DataFrame:
         """Remove each byte that lies in a repeat which also occurs in a document with a smaller id.

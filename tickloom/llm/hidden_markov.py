@@ -36,7 +36,13 @@ class HiddenMarkovModel:
         emitted, moved, started = counts[: -states - 1].T, counts[-states - 1 : -1], counts[-1]
         sizes = _normalized(emitted.sum(axis=1) + 1)
         transition = (1 - _LEAK) * _normalized(moved + _TRANSITION_PRIOR) + _LEAK / states
-        return cls(_normalized(started + _TRANSITION_PRIOR), transition, _normalized(emitted + _SYMBOL_PRIOR * sizes[:, None]))
+        # Taking columns from a matrix that is not in row order would copy all of it, at every step.
+        emission = np.ascontiguousarray(_normalized(emitted + _SYMBOL_PRIOR * sizes[:, None]))
+        return cls(_normalized(started + _TRANSITION_PRIOR), transition, emission)
+
+    def in_single_precision(self) -> "HiddenMarkovModel":
+        """A copy that moves half the bytes, and is precise enough for the counts of short sequences."""
+        return HiddenMarkovModel(*(part.astype(np.float32) for part in (self.initial, self.transition, self.emission)))
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each whole sequence."""
@@ -51,8 +57,8 @@ class HiddenMarkovModel:
         order, stepwise, steps = _in_step(symbols, offsets)
         states, n_symbols = self.emission.shape
         forward = list(self._forward(stepwise, steps))
-        backward, moved = np.ones((states, len(order))), np.zeros((states, states))
-        posterior = np.empty((states, len(symbols)))
+        backward, moved = np.ones((states, len(order)), self.emission.dtype), np.zeros((states, states))
+        posterior = np.empty((states, len(symbols)), self.emission.dtype)
         for step in reversed(range(len(forward))):
             belief, scale = forward.pop()
             now, running = slice(steps[step], steps[step + 1]), len(scale)

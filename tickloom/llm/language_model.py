@@ -26,7 +26,7 @@ _SMOOTHING = 0.1
 _SHARED_SYMBOLS = 509
 _MIN_OWN_COUNT = 3
 _SEGMENT_TOKENS = 256
-_BLOCK_TOKENS = 1 << 17
+_BLOCK_TOKENS = 1 << 18
 _BATCH_BYTES = 6 << 20
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_logs double, model_logs double, rare array<string>"
@@ -82,7 +82,8 @@ def fit_language_model(
     expected = _sum_counts(segments, partial(seed_counts, states, n_symbols), shape)
     symbol_mass = expected[:n_symbols].sum(axis=1) + _SMOOTHING * (np.arange(n_symbols) >= lexicon.own_symbols)
     for _ in range(iterations):
-        expected = _sum_counts(segments, HiddenMarkovModel.from_counts(expected).expected_counts, shape)
+        current = HiddenMarkovModel.from_counts(expected).in_single_precision()
+        expected = _sum_counts(segments, current.expected_counts, shape)
     chain = HiddenMarkovModel.from_counts(expected)
     return LanguageModel(token_counts, train_tokens or 0, distinct_tokens, lexicon, symbol_mass, chain)
 

@@ -10,11 +10,12 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
@@ -25,6 +26,8 @@ END = " "
 _SMOOTHING = 0.1
 _SHARED_SYMBOLS = 509
 _MIN_OWN_COUNT = 3
+_MAX_LEXICON_BYTES = 64
+_BANDS_PER_DOUBLING = 8
 _SEGMENT_TOKENS = 256
 _BLOCK_TOKENS = 1 << 18
 _BATCH_BYTES = 6 << 20
@@ -60,7 +63,11 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, states: int = 16, iterations: int = 4, max_symbols: int = 1 << 14, max_broadcast_tokens: int = 1 << 18
+    documents: DataFrame,
+    states: int = 16,
+    iterations: int = 4,
+    max_symbols: int = 1 << 14,
+    max_broadcast_tokens: int = 1 << 18,
 ) -> LanguageModel:
     """Train on every token of every row. A null text is just an end token, and repeated rows count each time.
 
@@ -71,10 +78,11 @@ def fit_language_model(
     texts = texts_of(documents).select("text")
     partial_counts = texts.mapInArrow(_count_tokens, "token string, count long")
     token_counts = store(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    train_tokens, distinct_tokens = token_counts.agg(F.sum("count"), F.count("*")).first()
-    frequent = token_counts.orderBy(F.desc("count"), "token").limit(max_broadcast_tokens).toArrow()
-    counts = frequent["count"].to_numpy()
-    lexicon = Lexicon(frequent["token"].combine_chunks(), counts, min(max_symbols, int((counts >= _MIN_OWN_COUNT).sum())))
+    bands = token_counts.groupBy(F.floor(_BANDS_PER_DOUBLING * F.log2("count"))).agg(
+        F.min("count").alias("lowest"), F.count("*").alias("distinct"), F.sum("count").alias("running")
+    )
+    histogram = sorted(bands.collect(), reverse=True)
+    lexicon = _lexicon(token_counts, histogram, max_symbols, max_broadcast_tokens)
 
     n_symbols = lexicon.own_symbols + _SHARED_SYMBOLS
     shape = (n_symbols + states + 1, states)
@@ -85,7 +93,8 @@ def fit_language_model(
         current = HiddenMarkovModel.from_counts(expected).in_single_precision()
         expected = _sum_counts(segments, current.expected_counts, shape)
     chain = HiddenMarkovModel.from_counts(expected)
-    return LanguageModel(token_counts, train_tokens or 0, distinct_tokens, lexicon, symbol_mass, chain)
+    train_tokens, distinct_tokens = sum(band.running for band in histogram), sum(band.distinct for band in histogram)
+    return LanguageModel(token_counts, train_tokens, distinct_tokens, lexicon, symbol_mass, chain)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,6 +123,16 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _lexicon(token_counts: DataFrame, histogram: list[Row], max_symbols: int, max_tokens: int) -> Lexicon:
+    """Take whole bands of counts, from the top, while they fit. That needs no sort of the vocabulary."""
+    totals = accumulate(band.distinct for band in histogram)
+    fitting = [band.lowest for band, total in zip(histogram, totals, strict=True) if total <= max_tokens]
+    is_frequent = (F.col("count") >= min(fitting, default=math.inf)) & (F.octet_length("token") <= _MAX_LEXICON_BYTES)
+    frequent = token_counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    counts = frequent["count"].to_numpy()
+    return Lexicon(frequent["token"].combine_chunks(), counts, min(max_symbols, int((counts >= _MIN_OWN_COUNT).sum())))
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words, running, offsets = arrays.split_words(texts)
     tokens = pa.concat_arrays([words, pa.array([END], words.type)])
@@ -133,9 +152,8 @@ def _segments(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         symbols = lexicon.look_up(tokens)[0].astype(np.int32)[running]
         cuts = np.append(np.flatnonzero(arrays.ranges(0, np.diff(offsets)) % _SEGMENT_TOKENS == 0), len(symbols))
         blocks = arrays.run_offsets(cuts[:-1] // _BLOCK_TOKENS)
-        yield pa.record_batch(
-            {"symbols": arrays.binary_array(symbols, cuts[blocks]), "lengths": arrays.binary_array(np.diff(cuts), blocks)}
-        )
+        lengths = arrays.binary_array(np.diff(cuts), blocks)
+        yield pa.record_batch({"symbols": arrays.binary_array(symbols, cuts[blocks]), "lengths": lengths})
 
 
 def _sum_counts(segments: DataFrame, count: Callable[..., np.ndarray], shape: tuple[int, int]) -> np.ndarray:

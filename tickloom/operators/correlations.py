@@ -90,14 +90,17 @@ class CurrentPairs:
 
     @classmethod
     def of(cls, tiles: Tiles) -> "CurrentPairs":
-        """The date is nearly always the newest on which two coins have enough returns each, so that is tried first."""
-        dates = F.slice("price_date", tiles.min_obs, F.size("price_date"))
-        seasoned = tiles.series.select(F.explode(dates).alias("day")).groupBy("day").count()
-        day = seasoned.where(F.col("count") > 1).agg(F.max("day")).first()[0]
-        present = tiles.having(day)
-        if day is None or not present.newest_dates().isEmpty():
-            return cls(present, day)
-        day = tiles.newest_dates().agg(F.max("newest")).first()[0]
+        """The date cannot be after the newest on which two coins have enough returns each.
+
+        Nearly always two such coins have the same last dates, which settles it. Otherwise shared dates are counted.
+        """
+        later_dates = F.posexplode(F.slice("price_date", tiles.min_obs, F.size("price_date"))).alias("skipped", "day")
+        seasoned = tiles.series.select("price_date", later_dates)
+        day = seasoned.groupBy("day").count().where(F.col("count") > 1).agg(F.max("day")).first()[0]
+        last_dates = F.slice("price_date", F.col("skipped") + 1, tiles.min_obs)
+        twins = seasoned.where(F.col("day") == F.lit(day)).groupBy(last_dates).count().where(F.col("count") > 1)
+        if day and twins.isEmpty():
+            day = tiles.newest_dates().agg(F.max("newest")).first()[0]
         return cls(tiles.having(day), day)
 
     def reduce(

@@ -32,7 +32,7 @@ def test_declared_furniture_goes_even_if_it_varies(spark):
     def page(n):
         return f"""<html><head><title>t</title><style>p {{}}</style><script>x = "</p>{n}"</script></head>
         <body><header><h1>Site</h1></header><nav><a href=/>{n}</a></nav><div class="cookieNotice">{n}</div>
-        <div class="page with-sidebar"><article><header><h1>Title {n}</h1></header><p title="a>b">{prose(n, 200)}</p>
+        <div class="page sidebar-left"><article><header><h1>Title {n}</h1></header><p title="a>b">{prose(n, 200)}</p>
         <div class="ad">{prose(-n)}</div><div class="x">Follow us</div><p hidden>{n}</p><form>{n}<input></form>
         <p>All rights reserved.</p></article><aside>{prose(n + 50, 9)}</aside><div class="z{n}">{prose(n + 70, 9)}</div>
         <section id="comments"><article>{prose(n + 90)}</article></section></div><footer>{n}</footer>"""
@@ -48,6 +48,7 @@ def test_broken_markup_references_and_white_space(spark):
         "<form><div><h1>In</h1>a form</div></form>": "In a form",
         "<p>un<button>x</button> <svg/>done <a href='cut": "un done",
         f"&#{'9' * 5000}; \U0001f71b": "� \U0001f71b",
+        "<article><h1>Title</h1><div class='text has-ads'>body</div></article>": "Title body",
         "<nav>only a menu</nav>": "",
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>long</p>" * 50_000: " ".join(["long"] * 50_000),

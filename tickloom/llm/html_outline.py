@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id\s*=|role|hidden|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-ads" or "tag-social" say what an element comes with, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by what they do to the flow of text.
@@ -151,6 +153,6 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     return [word.lower() for word in _NAME_WORD.findall(names)], is_hidden

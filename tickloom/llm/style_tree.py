@@ -147,7 +147,7 @@ def _declared_roles(page: Outline) -> list[tuple[float, bool]]:
     for node in reversed(nodes[1:]):
         chars[node.parent] += chars[node]
 
-    # A wrapper around the whole article may well be called "with-sidebar", or be a form.
+    # A wrapper around the whole article may well be called "sidebar-left", or be a form.
     firsts = {node.tag: node for node in reversed(nodes) if node.tag in ("main", "article", "h1")}
     wrappers = {node for node in _with_ancestors(list(firsts.values())) if 2 * chars[node] > chars[nodes[0]]}
     wrappers |= _with_ancestors([firsts.get("main")])

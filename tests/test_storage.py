@@ -43,6 +43,16 @@ def test_an_upsert_replaces_by_key_and_leaves_other_periods_alone(spark, tmp_pat
     assert table.newest_date() == day(70)
 
 
+def test_overlapping_writes_of_scattered_days_leave_the_newest_row_of_each(spark, tmp_path):
+    table, expected = DatedTable(spark, f"{tmp_path}/table", DAILY), dict.fromkeys(range(60), 0.0)
+    table.rebuild(daily(spark, *[("a", *entry) for entry in expected.items()]))
+    for value, numbers in enumerate([range(0, 70, 2), range(20, 40), range(0, 70, 3)], 1):
+        table.upsert(daily(spark, *[("a", number, float(value)) for number in numbers]))
+        expected |= dict.fromkeys(numbers, value)
+    assert rows_of(table.read()) == [("a", day(number), value) for number, value in sorted(expected.items())]
+    assert rows_of(table.read_days([day(1), day(22), day(33)]), "value") == [(0.0,), (2.0,), (3.0,)]
+
+
 def test_withdrawing_a_periods_last_row_empties_it(spark, tmp_path):
     table = DatedTable(spark, f"{tmp_path}/a table", DAILY)
     table.rebuild(daily(spark, ("a", 0, 1.0), ("a", 40, 2.0)))

@@ -5,6 +5,7 @@ A load stamp is an instant in UTC as ``datetime.isoformat`` writes it. Stamps th
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ SECOND_MS = 1_000
 HOUR_MS = HOUR_S * SECOND_MS
 DAY_MS = DAY_S * SECOND_MS
 
+_MAX_DATE_RANGES = 8
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -76,10 +78,17 @@ def elapsed_ms(start: Column | str, end: Column | str) -> Column:
     return F.unix_millis(end) - F.unix_millis(start)
 
 
+def among_dates_sql(column: str, dates: Iterable[date]) -> str:
+    """A condition as SQL text, since years of dates are slow to pass one by one. A few runs of days become ranges."""
+    ordered = sorted(set(dates))
+    runs = [list(run) for _, run in groupby(enumerate(ordered), lambda entry: entry[1].toordinal() - entry[0])]
+    if len(runs) > _MAX_DATE_RANGES:
+        return f"{column} IN ({', '.join(f'DATE {str(day)!r}' for day in ordered)})"
+    return " OR ".join(f"{column} >= DATE '{run[0][1]}' AND {column} <= DATE '{run[-1][1]}'" for run in runs) or "false"
+
+
 def is_among_dates(column: str, dates: Iterable[date]) -> Column:
-    """Like ``isin``, but built from one piece of text, as years of dates are slow to pass one by one."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+    return F.expr(among_dates_sql(column, dates))
 
 
 def midnight_ms(day: date) -> int:

@@ -101,7 +101,9 @@ class Lake:
     @property
     def coin_correlations(self) -> DatedTable:
         path, schema = f"{self.root}/marts/coin_correlations", schemas.COIN_CORRELATIONS
-        return DatedTable(self.spark, path, schema, grain=self.grain, id_columns=schemas.PAIR_KEY, is_balanced=True)
+        # Every task writes a file of its own for each period, in date order, so the periods are one step longer.
+        grain = "month" if self.grain == "day" else "year"
+        return DatedTable(self.spark, path, schema, grain=grain, id_columns=schemas.PAIR_KEY, is_balanced=True)
 
     @property
     def coin_history(self) -> VersionedTable:

@@ -5,9 +5,11 @@ writes only the days it touches.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.time import is_among_dates, utc_date
+from tickloom.functions.time import among_dates_sql, is_among_dates, utc_date
 from tickloom.operators.keyed import distinct_dates, unreplaced_rows
 from tickloom.session import cached, small_frame
 from tickloom.sources import filesystem
@@ -219,14 +221,12 @@ class DatedTable(Table):
         wanted = [(write, period) for write, period in contents.folders if is_wanted(period)]
         folders = [f"{self._commits.path_of(write)}/period={period}" for write, period in wanted]
         rows = read_folders(self.spark, self.schema, folders, basePath=self.path)
-        patches = {
-            date.fromisoformat(day): write
-            for day, write in contents.patches.items()
-            if is_wanted(contents.period_of(day))
-        }
-        if folders and patches:
-            holders = ", ".join(f"'{day} {write}'" for day, write in patches.items())
-            is_current = F.when(F.col("write") == contents.base, ~is_among_dates("_day", patches).eqNullSafe(True))
-            is_current = is_current.otherwise(F.expr(f"concat_ws(' ', _day, write) IN ({holders})"))
-            rows = rows.withColumn("_day", self._day()).where(is_current)
+        days_of = defaultdict(list)
+        for day, write in contents.patches.items():
+            if is_wanted(contents.period_of(day)):
+                days_of[write].append(date.fromisoformat(day))
+        if folders and days_of:
+            held = " ".join(f"WHEN {write} THEN {among_dates_sql('_day', days)}" for write, days in days_of.items())
+            patched = among_dates_sql("_day", chain(*days_of.values()))
+            rows = rows.withColumn("_day", self._day()).where(f"CASE write {held} ELSE ({patched}) IS NOT TRUE END")
         return rows.select(self.schema.names)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import decontamination, near_duplicates, pieces, surrogates, toxicity
 from tickloom.llm.queries import read_table, surrogate_secret
-from tickloom.llm.steps import store
+from tickloom.llm.steps import prefer_small_arrow_batches, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, finds toxic."""
+    prefer_small_arrow_batches(spark)
     classifier = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, classifier)
 
@@ -39,6 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
+    prefer_small_arrow_batches(spark)
     return pieces.encode_documents(docs, pieces.default_model_path(), verify=True)
 
 

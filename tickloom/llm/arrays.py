@@ -50,6 +50,8 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: i
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
         yield from (batch[rows] for rows in bounded_slices(sizes, max_bytes))
+        # A worker outlives its tasks, and would otherwise hold on to its largest working set.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import scratch_folder
@@ -10,6 +10,7 @@ from tickloom.sources.scratch import scratch_folder
 BROADCAST_LIMIT_SETTING = "spark.tickloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_GROUP_BYTES = 8 << 20
 
 
@@ -36,6 +37,12 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     return table.hint("broadcast" if size <= limit else "merge")
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a limit that suits long texts, unless it has one. A task holds several copies of a batch."""
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, "7m")
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as an empty one."""
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

@@ -32,10 +32,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put stand-ins in the place of personal data, and keep ``n_chars`` true to the new text."""
-    replaced = surrogates.replace_personal_data(docs, surrogate_secret(spark))
     if "n_chars" not in docs.columns:
-        return replaced
-    return replaced.withColumn("n_chars", F.nvl(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+        return surrogates.replace_personal_data(docs, surrogate_secret(spark))
+    unused_name = "_" * (max(map(len, docs.columns)) + 1)
+    replaced = surrogates.replace_personal_data(docs, surrogate_secret(spark), count_as=unused_name)
+    n_chars = F.when(F.col(unused_name) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return replaced.withColumn("n_chars", n_chars).drop(unused_name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

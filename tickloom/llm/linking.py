@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
 from tickloom.llm.steps import broadcast_if_small, store
+from tickloom.operators.keyed import join_aggregate
 from tickloom.session import task_count
 
 # Takes two lists of payloads, and tells for each of the first which of the second are related to it.
@@ -28,7 +29,7 @@ def spanning_links(members: DataFrame, related: Relation, block_size: int) -> Da
     near copies takes linear work, and no link is lost in a group of another kind.
     """
     tasks = task_count(members.sparkSession)
-    share = F.greatest(F.lit(1 / block_size), F.octet_length("payload") / _BLOCK_BYTES)
+    share = F.greatest(F.lit(1 / block_size), F.least(F.octet_length("payload") / _BLOCK_BYTES, F.lit(0.5)))
     drawn = members.withColumn("draw", F.xxhash64("group", "id", "payload"))
     sizes = drawn.groupBy("group").agg(F.ceil(F.sum(share)).alias("blocks"), F.min("draw").alias("hub"))
     large = broadcast_if_small(store(sizes.where(F.col("blocks") > 1)))
@@ -48,7 +49,7 @@ def spanning_links(members: DataFrame, related: Relation, block_size: int) -> Da
         F.ceil(F.sum(F.when(~F.col("is_stray"), share))).alias("others"),
     )
     draw, strays, block = F.hash("id", "payload"), F.col("strays"), F.col("block")
-    placed = split.join(counts.dropna(), "group").withColumn(
+    placed = join_aggregate(split, counts.dropna(), ["group"]).withColumn(
         "block", F.when(F.col("is_stray"), F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "others"))
     )
     partners = F.sequence(F.lit(0), F.when(block < strays, strays + F.col("others")).otherwise(strays) - 1)
@@ -72,8 +73,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         roles = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
         if not roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).count():
             return links
-        raised = links.join(lowest, "root", "left").select("id", F.nvl("low", "root").alias("root"))
-        gathered = raised.join(raised.groupBy("id").agg(F.min("root").alias("low")), "id")
+        raised = links.join(lowest.hint("rebalance"), "root", "left")
+        raised = raised.select("id", F.nvl("low", "root").alias("root"))
+        gathered = join_aggregate(raised, raised.groupBy("id").agg(F.min("root").alias("low")), ["id"])
         mover = F.when(F.col("root") == F.col("low"), F.col("id")).otherwise(F.col("root"))
         links = gathered.select(mover.alias("id"), F.col("low").alias("root"))
 
@@ -96,7 +98,7 @@ def _first_connected(is_linked: np.ndarray) -> np.ndarray:
 
 
 def _link_within(related: Relation, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member's root in its block. Members of split groups also keep their payload, and say if they missed the hub."""
+    """Each member's root in its block. Those of split groups keep their payload, and say if they missed the hub."""
     for batch in batches:
         members, offsets = arrays.flat_list(batch["members"])
         ids, payloads, is_hub = members.flatten()

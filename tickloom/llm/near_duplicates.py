@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import arrays, minhash
 from tickloom.llm.linking import connected_components, spanning_links
 from tickloom.llm.steps import broadcast_if_small, keyed_rows, keyed_texts, store
+from tickloom.session import task_count
 
 _BATCH_BYTES = 2 << 20
 
@@ -41,17 +42,18 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1 or radius >= minhash.SIGNATURE_LENGTH:
         raise ValueError(f"signatures cannot index a threshold of {threshold}")
     texts = keyed_texts(documents)
-    key = texts.schema["key"].dataType.simpleString()
-    signed = store(texts.mapInArrow(partial(_sign, words_per_shingle), f"key {key}, n_shingles long, digest binary, payload binary"))
+    schema = "key struct<doc_id long, text_hash long>, n_shingles long, digest binary, payload binary"
+    signed = store(texts.mapInArrow(partial(_sign, words_per_shingle), schema))
 
     # Documents with equal sets are one class, and only the first of each is indexed.
     linkable = signed.where(F.col("key.doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = linkable.groupBy("digest").agg(F.min("key").alias("key"), F.min("payload").alias("payload"))
     classes = store(firsts.withColumn("id", F.col("key.doc_id")))
 
-    entries = index_entries(classes, radius)
+    entries = index_entries(classes.repartition(task_count(documents.sparkSession), "digest"), radius)
     shared = store(entries.groupBy("group").count().where(F.col("count") > 1).select("group"))
-    buckets = store(entries.join(broadcast_if_small(shared, 16), "group").drop("payload").join(classes, "id").select(entries.columns))
+    met = entries.drop("payload").join(broadcast_if_small(shared, 96), "group")
+    buckets = store(met.join(classes.select("id", "payload"), "id"))
     close = connected_components(spanning_links(buckets, partial(minhash.within_radius, radius), block_size))
 
     neighbourhoods = close.select(F.explode(F.array("id", "root")).alias("id"), F.col("root").alias("group")).distinct()

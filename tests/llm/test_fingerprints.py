@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ def test_the_wide_lanes_are_a_modular_sum_of_digests(spark):
     assert fingerprints(spark, text)[0][:128] == lanes.sum(axis=0).astype(">u4").tobytes().hex()
 
 
+def test_the_narrow_lanes_are_signed_counts_of_shingles(spark):
+    lines = [prose(1, 900), "alone", prose(2, 40), "é " * 70_000 + "end"]
+    shingles = Counter(
+        tuple(words[start : start + 4]) for words in map(str.split, lines) for start in range(max(len(words) - 3, 1))
+    )
+    table = spark.createDataFrame([(list(words), n) for words, n in shingles.items()], "words array<string>, n long")
+    lanes = np.zeros(256, np.int64)
+    for drawn, n in table.select(F.hash("words"), "n").collect():
+        lanes[drawn >> 2 & 255] += -n if drawn & 2 else n
+    assert fingerprints(spark, "\n".join(lines))[0][128:] == lanes.astype(">u2").tobytes().hex()
+
+
 def test_order_and_blank_lines_do_not_matter_but_repeats_do(spark):
     first, reordered, repeated, *empty = fingerprints(spark, "a\nb", "\n b\r\n\na\n", "a\nb\nb", None, "", " \n")
     assert first == reordered != repeated
@@ -50,6 +63,14 @@ def test_likeness_follows_the_share_of_common_paragraphs_at_any_length(spark):
     assert [value for (value,) in found] == approx([1, 1, 1 / 3, 0, 0.5, 0, 0], abs=0.1)
 
 
+def test_likeness_sees_an_edit_inside_a_single_paragraph(spark):
+    old, new = prose(1, 400).split(), prose(2, 400).split()
+    edits = documents(spark, [" ".join(old[:kept] + new[kept:]) for kept in (399, 300, 200, 0)])
+    alike = likeness(fingerprint(F.lit(" ".join(old))), fingerprint(F.col("text")))
+    found = [value for _, value in rows_of(edits.select("doc_id", alike.alias("likeness")))]
+    assert found == approx([1, 0.6, 1 / 3, 0], abs=0.1) and found[0] < 1
+
+
 def test_every_row_is_kept(spark):
     rows = documents(spark, ["a", "a", "a"], [1, 1, None])
     assert rows_of(fingerprint_documents(rows), "doc_id") == [(None,), (1,), (1,)]

@@ -6,7 +6,8 @@ or subtracting its vector, without the rest of the text.
 
 The vector has two parts. 16 lanes of 32 bits are the paragraph's SHA-512 and decide equality; they guard
 against accident, not against an attacker who crafts thousands of paragraphs. In 256 lanes of 16 bits
-the paragraph has a single +1 or -1. Their sum is a count sketch, which tells how much two texts share.
+each shingle of four words in the paragraph adds +1 or -1. Their sum is a count sketch, which tells how
+much two texts share, even if no paragraph was left untouched.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,7 @@ _DIGEST = (0, 16, 8)
 _SKETCH = (128, 256, 4)
 _Part = tuple[int, int, int]
 
+_SHINGLE_WORDS = 4
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
@@ -35,8 +37,8 @@ def fingerprint(text: Column) -> Column:
     Paragraphs are the lines, trimmed, that are not blank. A null text, or one without any, gives all zeros.
     """
     lines = F.transform(F.split(F.nvl(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    digests = F.transform(F.array_remove(lines, ""), lambda paragraph: F.sha2(paragraph, 512))
-    return let(digests, lambda hashed: F.lower(F.concat(_digest_sum(hashed), _sketch_sum(hashed))))
+    paragraphs = F.array_remove(lines, "")
+    return let(paragraphs, lambda found: F.lower(F.concat(_digest_sum(found), _sketch_sum(found))))
 
 
 def insert_paragraphs(existing: Column, text: Column) -> Column:
@@ -50,7 +52,10 @@ def delete_paragraphs(existing: Column, text: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """An estimate, from 0 to 1, of the Jaccard similarity of two fingerprints' paragraphs; 1 only if they are equal."""
+    """An estimate, from 0 to 1, of the Jaccard similarity of two texts' shingles, from their fingerprints alone.
+
+    It is 1 only for equal fingerprints, and null if either is null. Unrelated texts get up to about 0.1.
+    """
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
@@ -67,21 +72,32 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).when(left != right, let(F.array(counts(left), counts(right)), estimate))
 
 
-def _digest_sum(digests: Column) -> Column:
+def _digest_sum(paragraphs: Column) -> Column:
+    digests = F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 512))
     zeros = F.array_repeat(F.lit(0).cast("long"), _DIGEST[1])
     sums = F.aggregate(digests, zeros, lambda lanes, new: F.zip_with(lanes, _read(new, _DIGEST), lambda a, b: a + b))
     return _write(sums, _DIGEST)
 
 
-def _sketch_sum(digests: Column) -> Column:
-    """A paragraph draws a slot: lane n counts up for slot n, and down for slot n + lanes."""
-    lanes = _SKETCH[1]
+def _sketch_sum(paragraphs: Column) -> Column:
+    """Each shingle, or a paragraph too short to have one, draws an even slot: lane n counts 4n up and 4n + 2 down.
+
+    The odd numbers are sorted in among the draws as dividers, so one sort counts all slots: a slot was
+    drawn as often as there are places between its two dividers.
+    """
+    slots = 4 * _SKETCH[1]
+
+    def draws(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (_SHINGLE_WORDS - 1), F.lit(1)))
+        return F.transform(starts, lambda start: F.hash(F.slice(words, start, _SHINGLE_WORDS)).bitwiseAND(slots - 2))
 
-    def count(slots: Column, lane: Column) -> Column:
-        return F.size(F.array_remove(slots, lane + lanes)) - F.size(F.array_remove(slots, lane))
+    def counts(places: Column) -> Column:
+        return F.transform(_lanes(_SKETCH), lambda n: 2 * places[2 * n + 1] - places[2 * n] - places[2 * n + 2])
 
-    drawn = F.transform(digests, lambda digest: F.pmod(F.hash(digest), F.lit(2 * lanes)))
-    return let(drawn, lambda slots: _write(F.transform(_lanes(_SKETCH), lambda lane: count(slots, lane)), _SKETCH))
+    drawn = F.flatten(F.transform(paragraphs, lambda paragraph: let(F.split(paragraph, " "), draws)))
+    in_order = F.sort_array(F.concat(F.sequence(F.lit(-1), F.lit(slots), F.lit(2)), drawn))
+    divider_places = F.transform(in_order, lambda slot, at: F.when(slot.bitwiseAND(1) == 1, at).otherwise(-1))
+    return _write(let(F.array_remove(divider_places, -1), counts), _SKETCH)
 
 
 def _combine(left: Column, right: Column, operation: Callable[[Column, Column], Column]) -> Column:

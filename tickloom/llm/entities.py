@@ -37,6 +37,22 @@ _ALPHABETS = {
     "βγδζθκλμνξπρσςτφχψ": "βγδζθκλμνπρστφχ",
 }
 _CONSONANTS = "bcdfghjklmnpqrstvwxyz"
+# For any other letter, by Unicode script: the first and last of a run of plain letters to replace it from.
+_SCRIPT_RUNS = {
+    "Arabic": ("ت", "غ"),
+    "Armenian": ("ա", "ֆ"),
+    "Bengali": ("ক", "ন"),
+    "Cyrillic": ("а", "ш"),
+    "Devanagari": ("क", "न"),
+    "Georgian": ("ა", "ჰ"),
+    "Greek": ("α", "ρ"),
+    "Han": ("人", "件"),
+    "Hangul": ("가", "갛"),
+    "Hebrew": ("א", "ת"),
+    "Hiragana": ("か", "ち"),
+    "Katakana": ("カ", "チ"),
+    "Thai": ("ก", "ฮ"),
+}
 # After this many collisions a short value is given a longer stand-in, for which there is more room.
 _ATTEMPTS_PER_LENGTH = 3
 
@@ -78,9 +94,13 @@ def _scramble(value: Column, seed: Column) -> Column:
     def replace(is_hex: Column, character: Column, place: Column) -> Column:
         lower = F.lower(character)
         alphabet = F.when(is_hex & (lower >= "a"), "abcdef")
-        for members, choices in _ALPHABETS.items():
+        for members, choices in {**_ALPHABETS, _CONSONANTS: _CONSONANTS}.items():
             alphabet = alphabet.when(F.contains(F.lit(members), lower), choices)
-        alphabet = alphabet.when(character.rlike(r"\p{L}"), _CONSONANTS).otherwise(character)
+        alphabet = alphabet.when(~character.rlike(r"\p{L}"), character)
+        for script, (first, last) in _SCRIPT_RUNS.items():
+            letters = "".join(map(chr, range(ord(first), ord(last) + 1)))
+            alphabet = alphabet.when(character.rlike(rf"\p{{Is{script}}}"), letters)
+        alphabet = alphabet.otherwise(_CONSONANTS)
         drawn = let(alphabet, lambda choices: F.substring(choices, _draw(seed, place, F.length(choices)) + 1, 1))
         return let(drawn, lambda new: F.when(character == lower, new).otherwise(F.upper(new)))
 

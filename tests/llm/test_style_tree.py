@@ -72,3 +72,10 @@ def test_the_sample_pages_give_their_articles(spark, data_root):
     folder = f"{data_root}/sf0.01"
     stored = rows_of(queries.read_table(spark, folder, "pages"), "page_id", "html")
     assert rows_of(queries.main_texts(spark, folder), "page_id", "text") == [(n, article(page)) for n, page in stored]
+
+
+def test_the_comments_of_a_highlighted_listing_are_part_of_the_article(spark):
+    listing = '<pre><code>x = <span class="token number">1</span> <span class="token comment"># one</span></code></pre>'
+    markup = f'<article><p>{prose(1)}</p>{listing}<span class="comment">Nice post</span></article>'
+    extracted = extract_main_text(pages(spark, [(1, "https://code.example/1", markup)]))
+    assert extracted.first().text == f"{prose(1)} x = 1 # one"

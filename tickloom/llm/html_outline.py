@@ -101,6 +101,9 @@ class Outline:
 
     def _start_element(self, tag: str, attributes: str) -> None:
         words, is_hidden = _read_attributes(attributes)
+        # In a listing, classes such as "comment" colour the code.
+        if tag not in _BLOCKS and self._open[-1].tag == "pre":
+            words = []
         in_article = self._open_tags["article"] or self._open_tags["main"]
         is_site_header = (tag == "header" or "header" in words) and not in_article
         is_named = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)

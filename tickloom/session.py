@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch generates more classes than Spark keeps by default, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind each column expression takes several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _CONCURRENT_ACTIONS = 16

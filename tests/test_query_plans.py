@@ -78,6 +78,13 @@ def test_points_are_ordered_in_slices(query_plan, name):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["downsample_chart", "reconcile_market_caps"])
+def test_the_pass_that_finds_a_coins_times_is_narrow_and_shuffles_no_points(query_plan, name):
+    plan = query_plan(name)
+    assert plan.count("hashpartitioning(coin_id, price_at") == 1
+    assert plan.count("ReadSchema: struct<coin_id:string,ts_ms:bigint,price_usd:double>") == 1
+
+
 def test_pair_days_are_never_shuffled(query_plan):
     plan = query_plan("coin_correlations")
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange") and "Join" not in plan

@@ -56,6 +56,17 @@ def test_the_single_steps_give_the_same_mart(spark, ragged):
     assert_same_rows(stepwise.drop("base_return", "quote_return"), correlations.coin_correlations(returns))
 
 
+@pytest.mark.parametrize("rows", [3, 30])
+def test_packed_pairs_give_what_windows_over_their_rows_give(spark, ragged, rows):
+    series = {coin: values for coin, values in ragged.items() if coin != "steady"} | {"once": [0.1]}
+    packed = correlations.pair_returns(log_returns(spark, series), block_coins=4, packed=True)
+
+    def estimates(pairs):
+        return correlations.rolling_correlation(correlations.rolling_observations(pairs, rows), rows)
+
+    assert_same_rows(correlations.unpack_pairs(estimates(packed)), estimates(correlations.unpack_pairs(packed)))
+
+
 def test_current_correlations_are_the_marts_newest_rows(spark, ragged):
     returns = log_returns(spark, ragged)
     expected = serving.latest_correlations(correlations.coin_correlations(returns))

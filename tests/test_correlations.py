@@ -49,6 +49,16 @@ def test_a_tile_that_fills_several_batches_loses_no_row(spark):
     assert mart.count() == mart.distinct().count() == 100 * 31 * 30 // 2
 
 
+def test_paired_returns_are_those_of_the_shared_dates(spark, ragged):
+    series = ragged | {"once": [0.1], "apart": [None] * 80 + [0.2, 0.3]}
+    assert rows_of(correlations.pair_returns(log_returns(spark, series | {None: [0.4]}), block_coins=4)) == [
+        (base, quote, day(n), x, y)
+        for base, quote in combinations(sorted(series), 2)
+        for n, (x, y) in enumerate(zip(series[base], series[quote]))
+        if None not in (x, y)
+    ]
+
+
 def test_the_single_steps_give_the_same_mart(spark, ragged):
     returns = log_returns(spark, {coin: values for coin, values in ragged.items() if coin != "steady"})
     pairs = correlations.pair_returns(returns, block_coins=3)

@@ -100,6 +100,11 @@ def test_the_pair_steps_shuffle_only_packed_series(query_plan, name):
     assert not re.search("Window|Join", plan)
 
 
+def test_returns_are_paired_without_visiting_the_dates_that_only_one_coin_has(query_plan):
+    plan = query_plan("pair_returns")
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange") and not re.search("map_zip_with|Join", plan)
+
+
 @pytest.fixture
 def executed_plans(spark, data_root, configure):
     """The plan of every action that a query takes on the way to its result."""

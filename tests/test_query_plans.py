@@ -93,9 +93,6 @@ def test_pair_days_are_never_shuffled(query_plan):
 @pytest.mark.parametrize("name", ["rolling_correlation", "rolling_observations", "min_observations"])
 def test_the_pair_steps_shuffle_only_packed_series(query_plan, name):
     plan = query_plan(name)
-    if name == "rolling_observations":
-        assert plan.index("Window") < plan.index("Join") < plan.index("Exchange")
-        return
     assert plan.index("Generate") < plan.index("FlatMapGroupsInArrow") < plan.index("Sort") < plan.index("Exchange")
     assert not re.search("Window|Join", plan)
 

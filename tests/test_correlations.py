@@ -2,6 +2,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.builders import day, log_returns, rows_of
@@ -49,6 +50,13 @@ def test_a_tile_that_fills_several_batches_loses_no_row(spark):
     assert mart.count() == mart.distinct().count() == 100 * 31 * 30 // 2
 
 
+def test_more_pair_days_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(correlations, "_PAIR_DAYS_PER_TASK", 4_000)
+    mart = correlations.coin_correlations(log_returns(spark, {f"coin{n}": noise(24, n) for n in range(60)}))
+    sizes = [size for _, size in rows_of(mart.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 10 * 60 * 59 // 2 and max(sizes) <= 4_000
+
+
 def test_paired_returns_are_those_of_the_shared_dates(spark, ragged):
     series = ragged | {"once": [0.1], "apart": [None] * 80 + [0.2, 0.3]}
     assert rows_of(correlations.pair_returns(log_returns(spark, series | {None: [0.4]}), block_coins=4)) == [

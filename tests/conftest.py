@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -47,3 +48,27 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffled_rows(spark):
+    """How many rows an action writes to shuffles."""
+
+    def written():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        known = [stage for stage in stages if tracker.getStageInfo(stage)]
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+    def run(action):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return written()
+
+    group = uuid.uuid4().hex
+    return run

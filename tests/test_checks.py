@@ -80,3 +80,10 @@ def test_counting_dates_side_by_side_finds_exactly_the_repeated_keys(spark):
     suite = checks.Suite(unique_key=("coin_id", "price_date"), runs_along="price_date")
     counts = suite.measure(small_frame(spark, keys, schema_of(coin_id=STRING, price_date=DATE))).first()
     assert (counts.n_rows, counts.unique_key) == (302, sum(copies > 1 for copies in Counter(keys).values()))
+
+
+def test_checking_a_long_run_of_dates_shuffles_a_few_rows(spark, shuffled_rows):
+    keys = small_frame(spark, [("a", day(n)) for n in range(5_000)], schema_of(coin_id=STRING, price_date=DATE))
+    suite, found = checks.Suite(unique_key=("coin_id", "price_date"), runs_along="price_date"), []
+    assert 0 < shuffled_rows(lambda: found.extend(suite.measure(keys.coalesce(2)).first())) < 50
+    assert found == [1, 5_000, 0]

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.builders import day, log_returns, rows_of
+from tests.builders import day, log_returns, rows_of, universe
 from tests.comparison import assert_same_rows
 from tickloom.operators import comovement, correlations, serving
+from tickloom.plans import refresh
+from tickloom.plans.lake import Lake
 
 
 def noise(days, seed):
@@ -131,3 +133,13 @@ def test_perfect_correlations_stay_within_their_bounds(spark):
 def test_a_minimum_longer_than_the_window_is_refused(spark):
     with pytest.raises(ValueError, match="min_obs"):
         correlations.coin_correlations(log_returns(spark, {}), rows=10, min_obs=11)
+
+
+def test_a_refresh_shuffles_no_pair_days(spark, tmp_path, configure, shuffled_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    series, table = {f"coin{n}": noise(40, n) for n in range(40)}, Lake(spark, str(tmp_path)).coin_correlations
+    table.rebuild(correlations.coin_correlations(log_returns(spark, series)))
+    returns = log_returns(spark, series | {"coin0": noise(41, 50), "new": noise(41, 51), "short": noise(3, 52)})
+    touched = universe(spark, "coin0", "new", "short").withColumn("first_touched", F.lit(day(0)))
+    assert 0 < shuffled_rows(lambda: refresh.refresh_coin_correlations(returns, touched, table)) < 5_000
+    assert_same_rows(table.read(), correlations.coin_correlations(returns))

@@ -85,6 +85,12 @@ def test_the_pass_that_finds_a_coins_times_is_narrow_and_shuffles_no_points(quer
     assert plan.count("ReadSchema: struct<coin_id:string,ts_ms:bigint,price_usd:double>") == 1
 
 
+def test_no_task_sorts_the_points_of_a_chart_twice(query_plan):
+    plan = query_plan("downsample_chart")
+    assert "ShuffledHashJoin" in plan
+    assert max(stage.count("- Sort [") for stage in plan.split("Exchange hashpartitioning")) == 1
+
+
 def test_pair_days_are_never_shuffled(query_plan):
     plan = query_plan("coin_correlations")
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange") and "Join" not in plan

@@ -140,8 +140,10 @@ def downsample_chart(prices: DataFrame, columns: int = CHART_COLUMNS) -> DataFra
 
     point, price = F.struct("price_at", "price_usd"), F.col("price_usd")
     kept = F.array(F.min(point), F.max(point), earliest_with_least(price), earliest_with_least(-price))
+    # A hash join brings neighbouring points together, so they are thinned with one sort. A merge join would take
+    # a second, and a broadcast would put that sort into the task which still holds the one of the deduplication.
     return (
-        points.join(bounds, ["coin_id", "week"])
+        points.join(bounds.hint("shuffle_hash"), ["coin_id", "week"])
         .groupBy("coin_id", bucket.cast("int").alias("bucket"))
         .agg(F.array_distinct(kept).alias("kept"))
         .select("coin_id", "bucket", F.inline("kept"))

@@ -91,6 +91,11 @@ def test_no_task_sorts_the_points_of_a_chart_twice(query_plan):
     assert max(stage.count("- Sort [") for stage in plan.split("Exchange hashpartitioning")) == 1
 
 
+def test_the_lags_of_a_coin_are_summed_up_in_one_task(query_plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", query_plan("lead_lag_profile")) == ["coin_id"]
+
+
 def test_pair_days_are_never_shuffled(query_plan):
     plan = query_plan("coin_correlations")
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange") and "Join" not in plan

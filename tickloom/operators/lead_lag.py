@@ -1,12 +1,17 @@
 """Which coins move ahead of a benchmark coin and which trail it."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import clamp, log_change, tie_key
 from tickloom.functions.time import HOUR_MS, time_bucket
+from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
+_MOVES_PER_TASK = 250_000
+
 
 def hourly_moves(loads: DataFrame) -> DataFrame:
     """The log change of each coin's opening price from one hour to the next, where it has both hours.
@@ -29,17 +34,17 @@ def lead_lag_profile(loads: DataFrame, benchmark: str, max_lag_hours: int = 24,
     """
     moves, is_benchmark = materialize(hourly_moves(loads)), F.col("coin_id") == benchmark
     lags = F.explode(F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours)))
-    # Only the benchmark is repeated per lag. The other coins' moves are shuffled once and summed up as they pair.
-    shifted = (
-        moves.where(is_benchmark)
-        .withColumn("lag_hours", lags)
-        .select((F.col("hour") + F.col("lag_hours")).alias("hour"), "lag_hours", F.col("move").alias("leader"))
-    )
+    # A coin has at most one move per hour, so the benchmark can be broadcast and each other coin stays in one task.
+    # That task keeps sums for its own coins only. Joined by hour, every task would keep them for all coins.
+    leader = moves.where(is_benchmark).select(F.col("hour").alias("leader_hour"), F.col("move").alias("leader"))
+    tasks = max(task_count(loads.sparkSession), math.ceil(moves.count() / _MOVES_PER_TASK))
     both_vary = (F.min("move") < F.max("move")) & (F.min("leader") < F.max("leader"))
     pearson = F.try_divide(F.covar_pop("move", "leader"), F.stddev_pop("move") * F.stddev_pop("leader"))
     profile = (
         moves.where(~is_benchmark)
-        .join(shifted, "hour")
+        .repartition(tasks, "coin_id")
+        .withColumn("lag_hours", lags)
+        .join(F.broadcast(leader), F.col("hour") - F.col("lag_hours") == F.col("leader_hour"))
         .groupBy("coin_id", "lag_hours")
         .agg(F.count("*").alias("n_obs"), F.when(both_vary, clamp(pearson, -1.0, 1.0)).alias("corr_lagged"))
         .where(F.col("n_obs") >= min_obs)

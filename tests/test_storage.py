@@ -178,6 +178,15 @@ def test_compaction_drops_only_exact_copies_and_can_be_repeated(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("copies", [2, 200_000])
+def test_compaction_shuffles_a_row_once_and_a_flood_of_copies_hardly_at_all(spark, tmp_path, shuffled_rows, copies):
+    distinct = [price("a", at(minutes=n), 1.0 + n) for n in range(2_000)]
+    flood = spark.range(copies).crossJoin(raw_prices(spark, distinct[:1])).drop("id")
+    raw = raw_prices(spark, distinct).unionByName(flood)
+    assert 2_000 <= shuffled_rows(lambda: compact_raw_prices(raw, f"{tmp_path}/copy")) < 3_000
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy").drop("price_date"), raw_prices(spark, distinct))
+
+
 def test_compaction_refuses_to_overwrite_its_own_input(spark, tmp_path):
     compacted = compact_raw_prices(raw_prices(spark, [price("a", at(), 1.0)]), f"{tmp_path}/copy")
     with pytest.raises(ValueError, match="input"):

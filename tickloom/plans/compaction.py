@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,23 +14,43 @@ from tickloom.sources.landing import PRICE_MONTH, file_label
 
 COMPACTED_PRICES = StructType([*schemas.RAW_PRICES, StructField("price_date", schemas.DATE)])
 
+# A row with about a hundred thousand copies is met this often in such a sample.
+_SAMPLED_SHARE = 0.001
+_FLOOD_SIGHTINGS = 100
+
 
 def compact_raw_prices(raw: DataFrame, target: str) -> DataFrame:
     """Copy landed prices to ``target`` without exact copies, replacing an earlier copy, and read the result back.
 
     Invalid prices and superseded loads stay, so staging the copy gives what staging ``raw`` gives.
-    A date gets one file, or as many evenly sized ones as it needs.
+    The rows are shuffled once, into evenly sized ranges, and a date gets a file from each range that it lies in.
     """
     spark = raw.sparkSession
     inside_target = f"{urlsplit(filesystem.qualified(spark, target)).path}/"
     if any(unquote(urlsplit(file).path).startswith(inside_target) for file in raw.inputFiles()):
         raise ValueError(f"{target} holds some of the input, which would be lost")
-    rows = raw.select(schemas.RAW_PRICES.names).distinct().withColumn("price_date", date_of_ms("ts_ms"))
-    arranged = rows.hint("rebalance", "price_date").sortWithinPartitions("price_date", "coin_id", "ts_ms")
+    rows = _without_floods(raw.select(schemas.RAW_PRICES.names)).withColumn("price_date", date_of_ms("ts_ms"))
+    point = ("price_date", "coin_id", "ts_ms")
+    values = rows.drop(*point).columns
+    is_new = ~F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(Window.partitionBy(*point).orderBy(*values)))
+    arranged = rows.repartitionByRange(*point).withColumn("is_new", is_new).where("is_new").drop("is_new")
     filesystem.overwrite(spark, arranged.write.partitionBy("price_date"), target)
     return spark.read.schema(COMPACTED_PRICES).parquet(target)
 
 
+def _without_floods(rows: DataFrame) -> DataFrame:
+    """Reduce the rows that have very many copies where they are read, so that no single task receives them all.
+
+    The sample only chooses which rows are reduced early. Every distinct row stays.
+    """
+    digest = F.xxhash64(*rows.columns)
+    sightings = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(digest).count()
+    floods = [value for value, _ in sightings.where(F.col("count") >= _FLOOD_SIGHTINGS).collect()]
+    if not floods:
+        return rows
+    return rows.where(~digest.isin(floods)).unionByName(rows.where(digest.isin(floods)).distinct())
+
+
 def compact_lake(lake: Lake) -> None:
     """Give a lake a new compacted copy of its prices, which it reads from then on in place of the files it covers.
 

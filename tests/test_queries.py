@@ -14,7 +14,8 @@ WITH_SQL = [name for name in QUERIES if has_sql(name)]
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries' results. On small tables a query mostly waits, so several run at once."""
-    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in own if "results" in item.fixturenames}
     pool = ThreadPoolExecutor(4)
     yield {
         name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 from tests.builders import at, closes, day, price, raw_prices, rows_of
 from tickloom import schemas
 from tickloom.operators import serving, staging
@@ -16,6 +18,31 @@ def test_the_matrix_has_an_empty_diagonal_and_leaves_out_lagging_pairs(spark, mo
     assert rows_of(serving.correlation_grid(mirrored, ["a", "b"])) == [("a", None, 0.5), ("b", 0.5, None)]
 
 
+def test_the_matrix_shuffles_strips_and_no_single_cells(spark, configure, shuffled_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    coins, cells = [f"coin{n:02}" for n in range(100)], []
+    values = {pair: n / 5_000 for n, pair in enumerate(combinations(coins, 2)) if n % 7}
+    pairs = small_frame(spark, [(*pair, day(9), corr, 30) for pair, corr in values.items()], schemas.COIN_CORRELATIONS)
+    mirrored = serving.mirror_pairs(pairs.coalesce(2))
+    assert 0 < shuffled_rows(lambda: cells.extend(rows_of(serving.correlation_matrix(mirrored)))) < 2_000
+    assert cells == [
+        (a, b, row, column, values.get((min(a, b), max(a, b))))
+        for row, a in enumerate(coins, start=1)
+        for column, b in enumerate(coins, start=1)
+    ]
+
+
+def test_the_matrix_keeps_repeated_pairs_and_gives_a_nameless_coin_empty_cells(spark):
+    rows = [("a", "b", day(9), 0.5, 30), ("a", "b", day(9), 0.25, 30), (None, "a", day(9), 0.9, 30)]
+    matrix = serving.correlation_matrix(serving.mirror_pairs(small_frame(spark, rows, schemas.COIN_CORRELATIONS)))
+    assert rows_of(matrix, "a", "b", "corr_30d") == [
+        (a, b, corr)
+        for a in (None, "a", "b")
+        for b in (None, "a", "b")
+        for corr in ((0.25, 0.5) if {a, b} == {"a", "b"} else (None,))
+    ]
+
+
 def test_the_default_coin_is_the_preferred_one_or_else_the_first(spark):
     fact = closes(spark, {"b": [1.0, 1.0], "a": [1.0], "Z": [1.0]})
     assert rows_of(serving.tracked_coins(fact, "b")) == [("Z", 1, False), ("a", 2, False), ("b", 3, True)]

@@ -1,3 +1,4 @@
+import random
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -21,6 +22,12 @@ def daily(spark, *rows):
     return small_frame(spark, [(coin, day(number), value) for coin, number, value in rows], DAILY)
 
 
+def noisy_month(spark):
+    """30,000 rows whose values use all their digits."""
+    rng = random.Random(0)
+    return daily(spark, *[(f"coin{n}", number, rng.uniform(-1, 1)) for number in range(30) for n in range(1_000)])
+
+
 def failing(rows):
     """Rows whose computation dies in a task, after the write has begun."""
     return rows.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "executor lost").isNull())
@@ -90,6 +97,13 @@ def test_exporting_again_leaves_no_old_rows_and_keeps_the_schema(spark, tmp_path
     assert exports.read_mart(spark, str(tmp_path), "mart").schema == DAILY
 
 
+def test_an_export_is_smaller_than_its_bare_values_and_loses_no_digit(spark, tmp_path):
+    rows = noisy_month(spark).coalesce(1)
+    exports.export_marts(spark, {"mart": rows}, str(tmp_path))
+    assert sum(map(len, data_files(tmp_path).values())) < 8 * 30_000
+    assert pq.read_table(tmp_path / "mart").to_pylist() == rows.toArrow().to_pylist()
+
+
 def test_a_failed_export_leaves_all_the_old_ones_readable(spark, tmp_path):
     old, new = daily(spark, ("a", 0, 1.0)), daily(spark, ("a", 0, 2.0))
     exports.export_marts(spark, {"first": old, "second": old}, str(tmp_path))

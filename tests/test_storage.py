@@ -60,6 +60,13 @@ def test_overlapping_writes_of_scattered_days_leave_the_newest_row_of_each(spark
     assert rows_of(table.read_days([day(1), day(22), day(33)]), "value") == [(0.0,), (2.0,), (3.0,)]
 
 
+def test_a_dated_table_is_smaller_than_its_bare_values_and_loses_no_digit(spark, tmp_path):
+    rows, table = noisy_month(spark), DatedTable(spark, f"{tmp_path}/table", DAILY)
+    table.rebuild(rows)
+    assert sum(map(len, data_files(tmp_path).values())) < 8 * 30_000
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_withdrawing_a_periods_last_row_empties_it(spark, tmp_path):
     table = DatedTable(spark, f"{tmp_path}/a table", DAILY)
     table.rebuild(daily(spark, ("a", 0, 1.0), ("a", 40, 2.0)))

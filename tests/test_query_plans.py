@@ -140,6 +140,11 @@ def test_raw_prices_are_neither_cached_nor_scanned_again(executed_plans, name, s
     assert "InMemoryTableScan" not in plans
 
 
+def test_a_build_sorts_and_shuffles_the_points_once_for_staging_checks_and_candles(executed_plans):
+    (plan,) = [plan for plan in executed_plans("build_warehouse") if "raw_prices.parquet" in plan]
+    assert (plan.count("Exchange"), plan.count(" Sort [")) == (1, 1)
+
+
 def test_the_lookback_reaches_the_scan(query_plan):
     plan = query_plan("lookback_slice")
     assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(ts_ms," in plan

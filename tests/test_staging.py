@@ -1,6 +1,9 @@
 import random
 
-from tests.builders import INF, NAN, at, price, raw_coins, raw_prices, rows_of, snapshot
+import pytest
+from pyspark.sql import functions as F
+
+from tests.builders import INF, NAN, at, ms, price, raw_coins, raw_prices, rows_of, snapshot
 from tickloom.operators import dimension, staging
 
 
@@ -102,3 +105,26 @@ def test_a_stamp_without_a_zone_is_not_read_in_the_sessions(spark):
     stamps = ["2025-01-01T00:00:00", "2025-01-01T00:00:00Z", "2025-01-01T02:00:00+02:00"]
     typed = staging.type_prices(raw_prices(spark, [("a", 0, 1.0, None, None, stamp) for stamp in stamps]))
     assert rows_of(typed, "loaded_at") == [(None,), (at(),), (at(),)]
+
+
+@pytest.mark.parametrize("dropped", [(), staging.GAUGES])
+def test_staging_by_day_picks_the_same_rows(spark, configure, dropped):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    rng = random.Random(0)
+    choices = (
+        ["a", "A", None],
+        [None, -1, *[ms(at(hours=n)) for n in range(50)]],
+        [1.0, 2.0, 2.0, NAN, None, -1.0],
+        [None, NAN, -5.0, 6.0],
+        [None, 7.0, 8.0],
+        ["", at(3).isoformat(), at(4).isoformat()],
+    )
+    raw = raw_prices(spark, [tuple(map(rng.choice, choices)) for _ in range(2_000)]).drop(*dropped)
+    assert rows_of(staging.stage_prices(raw, by_day=True).drop("price_date")) == rows_of(staging.stage_prices(raw))
+
+
+def test_staging_by_day_reduces_a_flood_of_reloads_before_the_shuffle(spark, shuffled_rows):
+    point, staged = raw_prices(spark, [price("a", at(), 1.0)]), []
+    flood = spark.range(200_000, numPartitions=4).crossJoin(point).withColumn("price_usd", F.col("id") + 1.0)
+    assert 0 < shuffled_rows(lambda: staged.extend(rows_of(staging.stage_prices(flood, by_day=True), "price_usd"))) < 50
+    assert staged == [(200_000.0,)]

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.builders import day, log_returns, rows_of, universe
+from tests.builders import data_files, day, full_day, log_returns, raw_prices, rows_of, universe
 from tests.comparison import assert_same_rows
 from tickloom.operators import comovement, correlations, serving
 from tickloom.plans import refresh
 from tickloom.plans.lake import Lake
+from tickloom.queries import marts
 
 
 def noise(days, seed):
@@ -52,6 +53,25 @@ def test_a_tile_that_fills_several_batches_loses_no_row(spark):
     assert mart.count() == mart.distinct().count() == 100 * 31 * 30 // 2
 
 
+def test_the_keys_of_a_written_mart_take_little_room_beside_its_values(spark, tmp_path):
+    holes = np.random.default_rng(0).random((50, 600)) < 0.1
+    series = {f"coin{n}": np.where(holes[n], None, noise(600, n)).tolist() for n in range(50)}
+    correlations.coin_correlations(log_returns(spark, series)).write.parquet(f"{tmp_path}/mart")
+    pair_days = sum(int((~base & ~quote).sum()) - 14 for base, quote in combinations(holes, 2))
+    written = spark.read.parquet(f"{tmp_path}/mart")
+    assert written.count() == written.distinct().count() == pair_days
+    assert sum(map(len, data_files(tmp_path).values())) < 8.5 * pair_days
+
+
+def test_the_points_behind_the_mart_are_shuffled_once(spark, tmp_path, configure, shuffled_rows):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    points, mart = [row for coin in "abc" for n in range(40) for row in full_day(coin, n, 1.0 + n % 7)], []
+    raw_prices(spark, points).write.parquet(f"{tmp_path}/raw_prices.parquet")
+    shuffled = shuffled_rows(lambda: mart.extend(rows_of(marts.coin_correlations(spark, str(tmp_path)), "corr_30d")))
+    assert len(points) <= shuffled < 1.1 * len(points)
+    assert mart == [(approx(1.0),)] * 3 * 25
+
+
 def test_more_pair_days_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(correlations, "_PAIR_DAYS_PER_TASK", 4_000)
     mart = correlations.coin_correlations(log_returns(spark, {f"coin{n}": noise(24, n) for n in range(60)}))

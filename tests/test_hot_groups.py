@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, rows_of
 from tests.comparison import assert_same_rows
-from tickloom.operators import ordered, pairs, ranking
+from tickloom.operators import ordered, pairs, ranking, ticks
 from tickloom.schemas import DOUBLE, INSTANT, LONG, STRING, schema_of
 from tickloom.session import small_frame
 
@@ -36,6 +36,39 @@ def test_neighbours_cross_slice_borders(spark, before, after):
     assert_same_rows(ordered.with_neighbours(points, columns, before, after), expected)
 
 
+@pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 2), (3, 1)])
+def test_a_filter_on_neighbours_hides_no_neighbour(spark, before, after):
+    points = small_frame(spark, random_points(4, hot=2_000, medium=200, sparse=12, single=1), POINTS)
+    is_high = F.col("price_usd") > F.col("nearby") * 1.2
+
+    def columns(window):
+        return {"nearby": F.avg("price_usd").over(window.rowsBetween(-before, after))}
+
+    expected = points.withColumns(columns(Window.partitionBy("coin_id").orderBy("price_at"))).where(is_high)
+    assert_same_rows(ordered.with_neighbours(points, columns, before, after, is_high), expected)
+
+
+def test_jumps_cross_slice_borders_also_among_null_coins_and_prices(spark):
+    rows = random_points(5, hot=2_000, sparse=60, single=1, nameless=300)
+    odd = [(None if coin == "nameless" else coin, moment, usd if usd > 0.1 else None) for coin, moment, usd in rows]
+    points, whole = small_frame(spark, odd, POINTS), Window.partitionBy("coin_id").orderBy("price_at")
+    expected = (
+        points.withColumn("previous_at", F.lag("price_at").over(whole))
+        .withColumn("previous_usd", F.lag("price_usd").over(whole))
+        .withColumn("ratio", F.col("price_usd") / F.col("previous_usd"))
+        .where("unix_seconds(price_at) - unix_seconds(previous_at) <= 7200 AND (ratio > 1.1 OR ratio < 0.9)")
+    )
+    assert rows_of(ticks.price_jumps(points)) == rows_of(expected)
+    assert ticks.price_jumps(points.limit(0)).isEmpty()
+
+
+def test_the_jumps_of_a_coin_that_always_jumps_do_not_meet_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    points = small_frame(spark, [("hot", at(minutes=n), 1.0 + n % 2) for n in range(14_400)], POINTS)
+    sizes = [size for _, size in ticks.price_jumps(points).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 14_399 and max(sizes) < 5_000
+
+
 def test_an_asof_join_finds_the_newest_row_however_old(spark):
     asks = random_points(1, hot=1_500, sparse=20, unmatched=5)
     offers = random_points(2, hot=6, sparse=900, unasked=5) + [("hot", asks[0][1], None)]

@@ -13,6 +13,7 @@ from tickloom.plans.layers import Layers
 from tickloom.queries.catalog import all_queries
 from tickloom.queries.lakes import lake_over
 from tickloom.sources import landing
+from tickloom.streaming.replay import DELIVERIES
 
 
 @pytest.fixture
@@ -145,6 +146,12 @@ def test_a_build_sorts_and_shuffles_the_points_once_for_staging_checks_and_candl
     assert (plan.count("Exchange"), plan.count(" Sort [")) == (1, 1)
 
 
+def test_a_batch_of_alerts_stages_and_orders_its_points_once(executed_plans):
+    plans = [plan for plan in executed_plans("stream_jump_alerts") if "Window" in plan]
+    shuffles = [re.findall(r"hashpartitioning\(coin_id#\d+, (price_at|_slice)#", plan) for plan in plans]
+    assert shuffles == [["_slice", "price_at"]] * DELIVERIES
+
+
 def test_the_lookback_reaches_the_scan(query_plan):
     plan = query_plan("lookback_slice")
     assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(ts_ms," in plan

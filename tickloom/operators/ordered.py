stream_jump_alerts: find jumps in one pass over the slices

Symptom: Keeping the alerts current shuffled six times the size of the input.
Evidence: Jumps inside a slice and jumps across its border were two branches of a union. Spark does not reuse their shuffles above a cached table, so every batch was joined, deduplicated and ordered twice.
Fix: with_neighbours and with_previous take the caller's filter. The rows that pass go along with the border rows in a single branch, and stay grouped by slice so that a coin with many jumps does not fill one task.
Effect: at 1 GB of input CPU 1690 -> 1134 s, shuffle 8.27 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.55 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 6124 -> 4245 s, shuffle 52.10 -> 31.87 GB, spill 0.06 -> 0.03 GB, read 16.48 -> 15.58 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 2361 -> 1440 s, shuffle 10.73 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.06 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 856 -> 856 MB.

@@ -29,11 +29,17 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
 
 
 def with_neighbours(
-    points: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int
+    points: DataFrame,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    before: int,
+    after: int,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add window columns as if the window held all of a coin's points in time order.
 
     ``columns`` builds them from a window, and may look ``before`` rows back and ``after`` rows ahead.
+    ``where`` filters the result. If few rows pass, that is cheaper than a filter afterwards: they can go along
+    with the rows at the borders, so the slices are read and ordered once instead of twice.
     """
     inside, across = inside_slice(), Window.partitionBy("coin_id").orderBy("price_at")
 
@@ -44,18 +50,30 @@ def with_neighbours(
     marked = with_slice(points).withColumns(
         {"_cut_off": near_border(before, after), "_visible": near_border(before + after, before + after)}
     )
-    inner = marked.withColumns(columns(inside)).where(~F.col("_cut_off"))
-    outer = marked.where("_visible").withColumns(columns(across)).where("_cut_off")
-    return inner.unionByName(outer).drop("_slice", "_cut_off", "_visible")
-
-
-def with_previous(points: DataFrame) -> DataFrame:
-    """Each point with ``previous_at`` and ``previous_usd`` of its coin's point before it, null for the first."""
+    inner = marked.withColumns(columns(inside))
+    if where is None:
+        outer = marked.where("_visible").withColumns(columns(across)).where("_cut_off")
+        found = inner.where(~F.col("_cut_off")).unionByName(outer)
+    else:
+        # A row away from the borders is settled already. It stays with its slice, however many of a coin's rows pass.
+        borders = Window.partitionBy("coin_id", F.when(~F.col("_visible"), F.col("_slice"))).orderBy("price_at")
+        settled = {
+            name: F.when(F.col("_cut_off"), value).otherwise(F.col(name)) for name, value in columns(borders).items()
+        }
+        found = inner.where(F.col("_visible") | where).withColumns(settled).where(where)
+    return found.drop("_slice", "_cut_off", "_visible")
+
+
+def with_previous(points: DataFrame, where: Column | None = None) -> DataFrame:
+    """Each point with ``previous_at`` and ``previous_usd`` of its coin's point before it, null for the first.
+
+    ``where`` filters the result, as in :func:`with_neighbours`.
+    """
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous_at": F.lag("price_at").over(window), "previous_usd": F.lag("price_usd").over(window)}
 
-    return with_neighbours(points.select("coin_id", "price_at", "price_usd"), previous, before=1, after=0)
+    return with_neighbours(points.select("coin_id", "price_at", "price_usd"), previous, before=1, after=0, where=where)
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_on: str, right_on: str) -> DataFrame:

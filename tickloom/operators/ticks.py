@@ -114,11 +114,9 @@ def price_jumps(
     prices: DataFrame, rise: float = 1.1, fall: float = 0.9, max_gap_ms: int = 2 * HOUR_MS
 ) -> DataFrame:
     """Points whose ratio to a recent predecessor is above ``rise`` or below ``fall``."""
-    return (
-        with_previous(prices)
-        .withColumn("ratio", F.col("price_usd") / F.col("previous_usd"))
-        .where((elapsed_ms("previous_at", "price_at") <= max_gap_ms) & ~F.col("ratio").between(fall, rise))
-    )
+    ratio = F.col("price_usd") / F.col("previous_usd")
+    is_jump = (elapsed_ms("previous_at", "price_at") <= max_gap_ms) & ~ratio.between(fall, rise)
+    return with_previous(prices, where=is_jump).withColumn("ratio", ratio)
 
 
 def hourly_grid(prices: DataFrame, max_age_hours: int = 24) -> DataFrame:
